@@ -1 +1,25 @@
-"""Bibliographic record linkage on Spark."""
+"""Bibliographic record linkage on Spark: find the catalog volumes that match wanted works."""
+
+from shelfmark.lookup import lookup_files
+from shelfmark.operators.linkage import CatalogIndex, Linkage, index_catalog, link, prepare_requests
+from shelfmark.operators.report import match_report
+from shelfmark.rules import MatchRules
+from shelfmark.sources.catalog_dump import read_catalog_dump
+from shelfmark.sources.exports import write_report
+from shelfmark.sources.request_files import read_request_files
+
+__version__ = "0.1.0"
+
+__all__ = [
+    "CatalogIndex",
+    "Linkage",
+    "MatchRules",
+    "index_catalog",
+    "link",
+    "lookup_files",
+    "match_report",
+    "prepare_requests",
+    "read_catalog_dump",
+    "read_request_files",
+    "write_report",
+]

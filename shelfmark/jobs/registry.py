@@ -1,7 +1,8 @@
-"""The jobs by name, for the command line."""
+"""The jobs by name."""
 
 import inspect
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -13,3 +14,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def sql_statement(job: str) -> str:
+    """An independent DuckDB statement of a job's result, for the few jobs that SQL states exactly."""
+    return resources.files(__package__).joinpath(f"{job}.sql").read_text(encoding="utf-8")

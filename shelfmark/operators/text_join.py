@@ -35,7 +35,7 @@ def title_join(
     The result has the columns of both and ``title_score``, and each pair of rows once.
     """
     find = partial(candidate_pairs, rate=edit_rate(threshold), whole=False)
-    return _passing_titles(_candidates(left, right, titles, on, find), titles, threshold)
+    return _passing_titles(_candidates(left, right, titles, on, find, _INDEXED_BUDGET), titles, threshold)
 
 
 def title_self_join(rows: DataFrame, title: str, threshold: float, on: Sequence[str]) -> DataFrame:
@@ -47,8 +47,8 @@ def title_self_join(rows: DataFrame, title: str, threshold: float, on: Sequence[
     left, right = (rows.selectExpr(*on, *(f"{name} AS {name}_{side}" for name in others)) for side in "ab")
     a, b = titles = (f"{title}_a", f"{title}_b")
     find = partial(candidate_pairs, rate=edit_rate(threshold), whole=False, both_ways=False)
-    pairs = _candidates(left, right, titles, on, find).where(f"length({a}) < length({b}) OR {a} < {b}")
-    return _passing_titles(pairs, titles, threshold)
+    pairs = _candidates(left, right, titles, on, find, _INDEXED_BUDGET)
+    return _passing_titles(pairs.where(f"length({a}) < length({b}) OR {a} < {b}"), titles, threshold)
 
 
 def spelling_join(
@@ -57,7 +57,7 @@ def spelling_join(
     """Like :func:`title_join`, but on the ``similarity`` of whole texts."""
     find = partial(candidate_pairs, rate=edit_rate(threshold), whole=True)
     return (
-        _candidates(left, right, texts, on, find)
+        _candidates(left, right, texts, on, find, _INDEXED_BUDGET)
         .withColumn("similarity", spelling_similarity(*texts, floor=threshold))
         .where(passes(F.col("similarity"), threshold))
     )
@@ -87,12 +87,7 @@ def _passing_titles(pairs: DataFrame, titles: tuple[str, str], threshold: float)
 
 
 def _candidates(
-    left: DataFrame,
-    right: DataFrame,
-    texts: tuple[str, str],
-    on: Sequence[str],
-    find: PairFinder,
-    budget: Budget = _INDEXED_BUDGET,
+    left: DataFrame, right: DataFrame, texts: tuple[str, str], on: Sequence[str], find: PairFinder, budget: Budget
 ) -> DataFrame:
     left, right = (
         rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (text, *on)))

@@ -51,7 +51,7 @@ class BatchTable:
         reader = self._spark.read.schema(f"{self._schema}, batch bigint, attempt string")
         if folders:
             reader = reader.option("basePath", self._path)
-        return reader.parquet(*folders).drop("attempt")
+        return reader.parquet(*map(filesystem.literal, folders)).drop("attempt")
 
 
 class KeyedTable:

@@ -18,8 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``, in order."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    return sorted(status.getPath().toString() for status in _glob(spark, f"{literal_folder}/{pattern}"))
+    return sorted(status.getPath().toString() for status in _glob(spark, f"{literal(folder)}/{pattern}"))
+
+
+def literal(path: str) -> str:
+    """Escape ``path`` for Spark's readers, which would take brackets and stars for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def require_input(spark: SparkSession, path: str) -> None:

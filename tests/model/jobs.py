@@ -547,8 +547,9 @@ class Expected(Tables):
             yield pair.pair_id, len(names), key in names, subset, pair.author_matched
 
     def pair_author_fuzzy(self):
-        for p in self.judged:
-            yield p.pair_id, rules.best_name_similarity(*p.authors), p.author_matched, rules.authors_match(*p.authors, 0.7)
+        for pair in self.judged:
+            fuzzily = rules.authors_match(*pair.authors, 0.7)
+            yield pair.pair_id, rules.best_name_similarity(*pair.authors), pair.author_matched, fuzzily
 
     def rule_accuracy_grid(self):
         grid = []
