@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_BLANKS = "".join(map(chr, range(0x21)))
+
 # Spark has no function for Unicode normalization, but it ships the ICU library.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 _ICU_CHARACTER = "com.ibm.icu.lang.UCharacter"
@@ -17,7 +19,7 @@ def has_text(text: ColumnOrName) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """Remove spaces and control characters (up to U+0020) from both ends."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(text, F.lit(_BLANKS))
 
 
 def tidy(text: ColumnOrName) -> Column:

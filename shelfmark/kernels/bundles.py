@@ -1,12 +1,12 @@
 """Turn one bundle of a text join, as Spark delivers it, into the pairs of rows to be scored."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-_PAIRS_PER_BATCH = 10_000
+_BATCH_ROWS = 10_000
 
 
 class Side(NamedTuple):
@@ -38,19 +38,20 @@ def pairing(
             Side(lefts[texts[0]].to_pylist(), group[has_partner & is_left]),
             Side(rights[texts[1]].to_pylist(), group[has_partner & ~is_left]),
         )
-        for i, j in _in_batches(found):
+        for i, j in in_batches(found):
             columns = lefts.take(i).columns + rights.take(j).columns
             yield pa.record_batch(columns, left_columns + right_columns)
 
     return pair_up
 
 
-def _in_batches(found: IndexPairs) -> Iterator[np.ndarray]:
-    held = np.empty((2, 0), np.int64)
-    for pairs in found:
-        held = np.concatenate([held, pairs], axis=1)
-        while held.shape[1] >= _PAIRS_PER_BATCH:
-            full, held = np.split(held, [_PAIRS_PER_BATCH], axis=1)
+def in_batches(chunks: Iterable[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+    """Regroup chunks of equally long columns into batches of a size that NumPy and Arrow handle well."""
+    held = None
+    for columns in chunks:
+        held = np.stack(columns) if held is None else np.concatenate([held, columns], axis=1)
+        while held.shape[1] >= _BATCH_ROWS:
+            full, held = np.split(held, [_BATCH_ROWS], axis=1)
             yield full
-    if held.size:
+    if held is not None and held.size:
         yield held

@@ -3,8 +3,9 @@
 A pattern that may take k edits is cut into k + 1 segments. Some segment i then survives unchanged,
 with i edits before it, at most k - i after it and at most j in the next j segments (Li et al.,
 "Pass-Join", 2011; Kärkkäinen and Na, "Faster Filters for Approximate String Matching", 2007). So
-each segment is looked up within a window of positions, and a hit counts only if similar letters
-follow it and the two texts have similar letter counts. Hash collisions can only add candidates.
+each segment is looked up within a window of positions. A hit then has to pass three ever dearer
+tests: similar letters follow it, the texts have similar letter counts, and their heads are close.
+Hash collisions can only add candidates.
 """
 
 import math
@@ -13,12 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.kernels.bundles import IndexPairs, Side
+from shelfmark.kernels.bit_vectors import HEAD_LENGTH, head_distances
+from shelfmark.kernels.bundles import IndexPairs, Side, in_batches
 
 _WIDEST_SEGMENT = 6
 _ANCHOR_WIDTH = 8
-_HITS_PER_CHUNK = 1 << 16
+_LETTER_CLASSES = 32
 _LONGEST_COUNTED = 255
+_HITS_PER_CHUNK = 1 << 16
+_SIEVE_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -27,48 +31,54 @@ def candidate_pairs(left: Side, right: Side, rate: float, whole: bool, both_ways
 
     Args:
         rate: The edits allowed per character.
-        whole: True compares whole texts. False compares the shorter text with the beginning of
-            the longer, and also looks for it anywhere in the longer.
-        both_ways: False leaves out the mirror image of pairs of unequal length, for self-joins.
+        whole: True compares whole texts, and the longer one is the pattern. False compares the
+            shorter, as the pattern, with the beginning of the longer, and also seeks it inside.
+        both_ways: False takes patterns from the left only, which is enough for a self-join.
     """
     lefts, rights = _Texts(left), _Texts(right)
-    yield from _search(lefts, rights, rate, whole, equal_lengths=True)
+    yield from _Search(lefts, rights, rate, whole, equal_lengths=True).pairs()
     if both_ways:
-        yield from ((i, j) for j, i in _search(rights, lefts, rate, whole, equal_lengths=False))
+        yield from ((i, j) for j, i in _Search(rights, lefts, rate, whole, equal_lengths=False).pairs())
 
 
 class _Texts:
     """Texts laid end to end, with running sums that describe any substring in constant time."""
 
     def __init__(self, side: Side):
-        texts, groups = side
-        self.group = groups.astype(np.uint64)
-        self.length = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.group = side.groups.astype(np.uint64)
+        self.length = np.fromiter(map(len, side.texts), np.int64, len(side.texts))
         self.offset = np.cumsum(self.length + 1) - self.length - 1
-        padded = "\0".join(texts) + "\0" * (_ANCHOR_WIDTH + 2 * _WIDEST_SEGMENT + 1)
+        padded = "\0".join(side.texts) + "\0" * HEAD_LENGTH
         codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-        self._letter = codes & 31
+        self.letter = (codes % _LETTER_CLASSES).astype(np.uint8)
         self._unshift = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
         self._hashes = _running_sum(codes * np.cumprod(np.full(len(codes), _BASE, np.uint64)))
-        counters = np.eye(32, dtype=np.uint8).view(np.uint64).T
-        self._counts = [_running_sum(eight_letters[self._letter]) for eight_letters in counters]
+        counters = np.eye(_LETTER_CLASSES, dtype=np.uint8).view(np.uint64).T
+        self._counts = [_running_sum(eight_letters[self.letter]) for eight_letters in counters]
 
     def hash(self, at: np.ndarray | slice, until: np.ndarray | slice) -> np.ndarray:
         """Polynomial hashes of substrings."""
         return (self._hashes[until] - self._hashes[at]) * self._unshift[at]
 
     def letter_counts(self, at: np.ndarray, until: np.ndarray) -> np.ndarray:
-        """How often substrings hold each of 32 classes of letters, in one byte per class."""
+        """How often substrings hold each class of letters, in one byte per class."""
         return np.stack([sums[until] - sums[at] for sums in self._counts], axis=1).view(np.int8)
 
-    def letter_sets(self, width: int) -> np.ndarray:
-        """At each position, a bit set of the classes of the next ``width`` letters."""
-        bits = np.uint32(1) << self._letter
-        sets = bits[:-width].copy()
-        for step in range(1, width):
-            sets |= bits[step : step - width]
+    def letter_sets(self, at: np.ndarray, width: int) -> np.ndarray:
+        """Bit sets of the classes of the ``width`` letters from each of ``at``."""
+        sets = np.zeros(len(at), np.uint32)
+        for step in range(width):
+            sets |= np.uint32(1) << self.letter[step:][at]
         return sets
 
+    def letter_places(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """For each of ``rows`` and each class, a bit set of its places in the first ``width`` letters."""
+        places, at = np.zeros(len(rows) * _LETTER_CLASSES, np.uint64), self.offset[rows]
+        first_class = np.arange(0, len(places), _LETTER_CLASSES)
+        for step in range(width):
+            places[first_class + self.letter[step:][at]] |= 1 << step
+        return places
+
 
 class _Pieces(NamedTuple):
     """Substrings of the patterns, ordered by row, and where in a text each may start."""
@@ -81,114 +91,128 @@ class _Pieces(NamedTuple):
     next_width: np.ndarray
 
 
-def _search(patterns: _Texts, texts: _Texts, rate: float, whole: bool, equal_lengths: bool) -> IndexPairs:
-    """The candidates whose pattern is in ``patterns``: the longer text if ``whole``, else the shorter."""
-    edits = (patterns.length * rate).astype(np.int64)
-    full_width = math.floor(round(1 / max(rate, 1 / _WIDEST_SEGMENT), 4))
-    pieces = _cut(patterns.length, edits, full_width, anchored=not whole)
-    pattern_counts = patterns.letter_counts(patterns.offset, patterns.offset + patterns.length)
-    pattern_hashes = patterns.hash(patterns.offset, patterns.offset + patterns.length)
+class _Search:
+    """The search for one table's patterns in the other table's texts."""
+
+    def __init__(self, patterns: _Texts, texts: _Texts, rate: float, whole: bool, equal_lengths: bool):
+        self._patterns, self._texts = patterns, texts
+        self._whole, self._equal_lengths = whole, equal_lengths
+        self._edits = (patterns.length * rate).astype(np.int64)
+        self._full_width = math.floor(round(1 / max(rate, 1 / _WIDEST_SEGMENT), 4))
+        self._hashes = patterns.hash(patterns.offset, patterns.offset + patterns.length)
+        self._counts = patterns.letter_counts(patterns.offset, patterns.offset + patterns.length)
+
+    def pairs(self) -> IndexPairs:
+        """Yield the rows of the patterns and of the texts that pass every test."""
+        reported = np.empty(0, np.int64)
+        plausible = (self._sift(*hits) for hits in self._hits(self._cut()))
+        for pattern, text, is_contained in in_batches(plausible):
+            keep = (is_contained == 1) | self._heads_are_close(pattern, text)
+            pairs = np.setdiff1d(pattern[keep] << 32 | text[keep], reported)
+            yield pairs >> 32, pairs & 0xFFFFFFFF
+            # Only the last pattern of a batch can have more hits in the next one.
+            reported = np.concatenate([reported, pairs])
+            reported = reported[reported >> 32 == pattern[-1]]
+
+    def _cut(self) -> _Pieces:
+        """Each pattern's segments, the narrow ones first, and an anchor if it may lie anywhere."""
+        row, i = _expand(self._edits + (1 if self._whole else 2))
+        n, k = self._patterns.length[row], self._edits[row]
+        narrow_width, wide_count = np.divmod(np.minimum(n, (k + 1) * self._full_width), k + 1)
+        narrow_count = k + 1 - wide_count
+        start = i * narrow_width + np.maximum(i - narrow_count, 0)
+        # The beginning of a longer text is at most one character short, if it ends in a space.
+        moves_back = i if self._whole else np.minimum(i, k - i + 1)
+        is_anchor = i > k
+        anchor_width = np.where(n < _ANCHOR_WIDTH, np.minimum(n, self._full_width), _ANCHOR_WIDTH)
+        return _Pieces(
+            row=row,
+            start=np.where(is_anchor, 0, start),
+            width=np.where(is_anchor, anchor_width, narrow_width + (i >= narrow_count)),
+            earliest=np.where(is_anchor, 0, np.maximum(start - moves_back, 0)),
+            latest=np.where(is_anchor, np.sign(n) * self._texts.length.max(), start + np.minimum(i, k - i)),
+            next_width=np.maximum(narrow_width + (i + 1 >= narrow_count), 1),
+        )
 
-    reported = np.empty(0, np.int64)
-    for pattern, text, position in _hits(pieces, patterns, texts, full_width):
-        n, m, offset = patterns.length[pattern], texts.length[text], texts.offset[text]
-        compared = np.minimum(n, m)
+    def _hits(self, pieces: _Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield, in chunks, the pattern, text and position of each hit that similar letters follow."""
+        (place_text, place_position, place_end), first, counts = self._look_up(pieces)
+        piece_end = self._patterns.offset[pieces.row] + pieces.start + pieces.width
+        room = self._patterns.length[pieces.row] - pieces.start - pieces.width
+        # Each segment that a span reaches into allows one edit, which changes at most two letters.
+        contexts = [
+            (
+                self._patterns.letter_sets(piece_end, span),
+                self._texts.letter_sets(place_end, span),
+                np.where(room >= span, 2 * np.ceil(span / pieces.next_width), _LETTER_CLASSES).astype(np.uint8),
+            )
+            for span in (self._full_width, 2 * self._full_width)
+        ]
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_CHUNK)) + 1
+        for chunk in np.split(np.arange(len(counts)), cuts):
+            piece, nth = _expand(counts[chunk])
+            piece += chunk[0]
+            place = first[piece] + nth
+            for expected, present, allowed in contexts:
+                close = np.flatnonzero(np.bitwise_count(expected[piece] ^ present[place]) <= allowed[piece])
+                piece, place = piece[close], place[close]
+            yield pieces.row[piece], place_text[place], place_position[place]
+
+    def _look_up(self, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index the places in the texts by group, substring and position.
+
+        Returns:
+            Each place's text, position and end, and each piece's first place and number of places.
+        """
+        texts = self._texts
+        text_of, position_of = _expand(texts.length + 1)
+        group_of, size = texts.group[text_of], len(text_of)
+        last_position = (1 << int(texts.length.max()).bit_length()) - 1
+        at = self._patterns.offset[pieces.row] + pieces.start
+        sought = _slots(self._patterns.hash(at, at + pieces.width), self._patterns.group[pieces.row])
+
+        entries = []
+        for width in np.flatnonzero(np.bincount(pieces.width)):
+            sieve = np.zeros(1 << _SIEVE_BITS, bool)
+            sieve[sought[pieces.width == width] >> 63 - _SIEVE_BITS] = True
+            offered = _slots(texts.hash(slice(size), slice(width, size + width)), group_of)
+            in_reach = position_of <= pieces.latest[pieces.width == width].max()
+            kept = np.flatnonzero(sieve[offered >> 63 - _SIEVE_BITS] & in_reach)
+            key = offered[kept] & ~last_position | position_of[kept]
+            entries.append(np.stack([key, text_of[kept], position_of[kept], kept + width]))
+        index = np.concatenate(entries, axis=1)
+        index = index.take(np.argsort(index[0]), axis=1)
+
+        sought &= ~last_position
+        first = np.searchsorted(index[0], sought | np.minimum(pieces.earliest, last_position))
+        last = np.searchsorted(index[0], sought | np.minimum(pieces.latest, last_position), "right")
+        return index[1:], first, last - first
+
+    def _sift(self, pattern: np.ndarray, text: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hits at which the whole pattern is contained, or whose letter counts are close enough."""
+        patterns, texts = self._patterns, self._texts
+        n, m, at = patterns.length[pattern], texts.length[text], texts.offset[text]
+        is_contained = texts.hash(at + position, at + np.minimum(position + n, m)) == self._hashes[pattern]
+        changed = np.abs(self._counts[pattern] - texts.letter_counts(at, at + np.minimum(n, m))).sum(axis=1)
         # A substitution changes two letter counts, an insertion or a deletion only one.
-        changed = np.abs(pattern_counts[pattern] - texts.letter_counts(offset, offset + compared))
-        keep = (changed.sum(axis=1) + n - compared <= 2 * edits[pattern]) | (n > _LONGEST_COUNTED)
-        found = texts.hash(offset + position, offset + np.minimum(position + n, m))
-        keep |= found == pattern_hashes[pattern]
-        keep &= np.where(n == m, equal_lengths, (n > m) == whole)
+        keep = is_contained | (changed + np.maximum(n - m, 0) <= 2 * self._edits[pattern]) | (n > _LONGEST_COUNTED)
+        keep &= np.where(n == m, self._equal_lengths, (n > m) == self._whole)
         keep &= patterns.group[pattern] == texts.group[text]
+        return pattern[keep], text[keep], is_contained[keep]
 
-        pairs = np.setdiff1d(pattern[keep] << 32 | text[keep], reported)
-        if len(pairs):
-            yield pairs >> 32, pairs & 0xFFFFFFFF
-            # Only the last pattern of a chunk can have more hits in the next one.
-            reported = np.concatenate([reported, pairs])
-            reported = reported[reported >> 32 == pattern[-1]]
+    def _heads_are_close(self, pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Equally long texts are never closer than their heads; evening out the lengths adds edits."""
+        n, m, at = self._patterns.length[pattern], self._texts.length[text], self._texts.offset[text]
+        lengths = np.minimum(np.minimum(n, m), HEAD_LENGTH)
+        rows, row_number = np.unique(pattern, return_inverse=True)
+        places, first_class = self._patterns.letter_places(rows, lengths.max()), row_number * _LETTER_CLASSES
+        equalities = (places[first_class + self._texts.letter[step:][at]] for step in range(lengths.max()))
+        return head_distances(equalities, lengths) <= self._edits[pattern] + np.maximum(n - m, 1)
 
 
-def _cut(length: np.ndarray, edits: np.ndarray, full_width: int, anchored: bool) -> _Pieces:
-    """Each pattern's segments, the narrow ones first, and an anchor that may start anywhere."""
-    row, i = _expand(edits + 1 + anchored)
-    n, k = length[row], edits[row]
-    narrow_width, wide_count = np.divmod(np.minimum(n, (k + 1) * full_width), k + 1)
-    narrow_count = k + 1 - wide_count
-    start = i * narrow_width + np.maximum(i - narrow_count, 0)
-    # The beginning of a longer text is at most one character short, if it ends in a space.
-    moves_back = np.minimum(i, k - i + 1) if anchored else i
-    is_anchor = i > k
-    return _Pieces(
-        row=row,
-        start=np.where(is_anchor, 0, start),
-        width=np.where(
-            is_anchor,
-            np.where(n < _ANCHOR_WIDTH, np.minimum(n, full_width), _ANCHOR_WIDTH),
-            narrow_width + (i >= narrow_count),
-        ),
-        earliest=np.where(is_anchor, 0, np.maximum(start - moves_back, 0)),
-        latest=np.where(is_anchor, np.sign(n) << 31, start + np.minimum(i, k - i)),
-        next_width=np.maximum(narrow_width + (i + 1 >= narrow_count), 1),
-    )
-
-
-def _hits(
-    pieces: _Pieces, patterns: _Texts, texts: _Texts, full_width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield, in chunks, the pattern, text and position of each hit that similar letters follow."""
-    places, first, counts = _look_up(pieces, patterns, texts)
-    place_text, place_position, place_end = places
-    piece_end = patterns.offset[pieces.row] + pieces.start + pieces.width
-    room = patterns.length[pieces.row] - pieces.start - pieces.width
-    # Each segment that a span reaches into allows one edit, which changes at most two letters.
-    contexts = [
-        (
-            patterns.letter_sets(span)[piece_end],
-            texts.letter_sets(span)[place_end],
-            np.where(room >= span, 2 * np.ceil(span / pieces.next_width), 32).astype(np.uint8),
-        )
-        for span in (full_width, 2 * full_width)
-    ]
-    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_CHUNK)) + 1
-    for chunk in np.split(np.arange(len(counts)), cuts):
-        piece, nth = _expand(counts[chunk])
-        piece += chunk[0]
-        place = first[piece] + nth
-        for expected, present, allowed in contexts:
-            close = np.flatnonzero(np.bitwise_count(expected[piece] ^ present[place]) <= allowed[piece])
-            piece, place = piece[close], place[close]
-        yield pieces.row[piece], place_text[place], place_position[place]
-
-
-def _look_up(pieces: _Pieces, patterns: _Texts, texts: _Texts) -> tuple[np.ndarray, ...]:
-    """Index the places in the texts by substring and position; give each piece's range of them."""
-    text_of, position_of = _expand(texts.length + 1)
-    position_bits = int(texts.length.max()).bit_length()
-    last_position = (1 << position_bits) - 1
-
-    def slots(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        return ((hashes + (groups << 32)) * _BASE >> 1).view(np.int64)
-
-    at = patterns.offset[pieces.row] + pieces.start
-    sought = slots(patterns.hash(at, at + pieces.width), patterns.group[pieces.row])
-    group_of, size = texts.group[text_of], len(text_of)
-    entries = []
-    for width in np.unique(pieces.width):
-        is_sought = np.zeros(1 << 21, bool)
-        is_sought[sought[pieces.width == width] >> 42] = True
-        offered = slots(texts.hash(slice(size), slice(width, size + width)), group_of)
-        reach = pieces.latest[pieces.width == width].max()
-        flat = np.flatnonzero(is_sought[offered >> 42] & (position_of <= reach))
-        key = offered[flat] & ~last_position | position_of[flat]
-        entries.append(np.stack([key, text_of[flat], position_of[flat], flat + width]))
-    index = np.concatenate(entries, axis=1)
-    index = index.take(np.argsort(index[0]), axis=1)
-
-    sought &= ~last_position
-    first = np.searchsorted(index[0], sought | np.minimum(pieces.earliest, last_position))
-    last = np.searchsorted(index[0], sought | np.minimum(pieces.latest, last_position), "right")
-    return index[1:], first, last - first
+def _slots(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """63 well-mixed bits that stand for a substring within a group."""
+    return ((hashes + (groups << 32)) * _BASE >> 1).view(np.int64)
 
 
 def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

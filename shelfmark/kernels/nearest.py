@@ -1,16 +1,15 @@
 """A lossless filter for the title closest to another, when there is no threshold to index on.
 
-Edit distances between the titles' first 64 characters are computed for a whole group at once, one
-machine word per pair (Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching", 1999).
-They bound each whole title's score from both sides, and only titles that can still win are kept.
+The edit distance between two titles' heads is cheap to compute for a whole group at once. It
+bounds their score from both sides, and only the titles that can still win are kept.
 """
 
 import numpy as np
 import pandas as pd
 
+from shelfmark.kernels.bit_vectors import HEAD_LENGTH, head_distances
 from shelfmark.kernels.bundles import IndexPairs, Side
 
-_WORD_BITS = 64
 # Scoring this many titles outright is cheaper than bounding their scores first.
 _FEW_TITLES = 100
 
@@ -32,32 +31,20 @@ def nearest_candidates(left: Side, right: Side) -> IndexPairs:
 class _Titles:
     def __init__(self, titles: list[str]):
         self._length = np.fromiter(map(len, titles), np.int64, len(titles))
-        codes = np.array(titles, f"U{_WORD_BITS}").view(np.uint32).reshape(-1, _WORD_BITS)
+        codes = np.array(titles, f"U{HEAD_LENGTH}").view(np.uint32).reshape(-1, HEAD_LENGTH)
         self._alphabet, self._letters = np.unique(codes.T, return_inverse=True)
 
     def may_be_nearest(self, title: str) -> np.ndarray:
+        places = np.zeros(len(self._alphabet), np.uint64)
+        for place, character in enumerate(title[:HEAD_LENGTH]):
+            places[self._alphabet == ord(character)] |= 1 << place
         compared = np.minimum(self._length, len(title))
-        measured = np.minimum(compared, _WORD_BITS)
-        edits = self._distances(title[:_WORD_BITS], measured)
+        measured = np.minimum(compared, HEAD_LENGTH)
+        edits = head_distances(map(places.take, self._letters[: len(title)]), measured)
         # Dropping a trailing space changes a distance by at most one, as does each further letter.
         fewest, most = edits - 1, edits + 1 + compared - measured
         return fewest / compared <= (most / compared).min() + 1e-6
 
-    def _distances(self, head: str, lengths: np.ndarray) -> np.ndarray:
-        """The edit distance between the first ``lengths`` characters of ``head`` and of each title."""
-        places = np.zeros(len(self._alphabet), np.uint64)
-        for i, character in enumerate(head):
-            places[self._alphabet == ord(character)] |= 1 << i
-        falls = np.zeros(len(lengths), np.uint64)
-        rises, free_steps = ~falls, falls.copy()
-        for i in range(len(head)):
-            equal = places[self._letters[i]] | falls
-            diagonal = ((equal & rises) + rises) ^ rises | equal
-            free_steps |= diagonal & (1 << i)
-            up = (falls | ~(diagonal | rises)) << 1 | 1
-            rises, falls = (diagonal & rises) << 1 | ~(diagonal | up), diagonal & up
-        return lengths - np.bitwise_count(free_steps << (_WORD_BITS - lengths).astype(np.uint64))
-
 
 def _rows_by_group(groups: np.ndarray) -> dict[int, np.ndarray]:
     return pd.Series(groups).groupby(groups).indices

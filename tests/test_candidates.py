@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmark.functions.similarity import edit_rate
-from shelfmark.kernels import candidates
+from shelfmark.kernels import bundles, candidates
 from shelfmark.kernels.bundles import Side
 from shelfmark.kernels.candidates import candidate_pairs
 from tests.model import rules
@@ -74,6 +74,7 @@ def test_repetitive_texts_are_kept(left, right, threshold, whole):
 
 def test_a_pattern_whose_hits_span_chunks_is_reported_once(monkeypatch):
     monkeypatch.setattr(candidates, "_HITS_PER_CHUNK", 2)
+    monkeypatch.setattr(bundles, "_BATCH_ROWS", 3)
     titles = ["annual report of the board", "annual report of the bureau", "annual report"]
     assert_lossless(titles, titles, 0.7, whole=False)
 

@@ -60,8 +60,17 @@ def test_the_learned_lookup_finds_held_out_matches_that_the_rules_miss(spark, sh
     by_rules = shared.match_pairs()
     assert {pair for pair, flagged in found.items() if flagged} <= by_rules
 
-    tested = [pair for pair in shared.candidate_pairs if pair.request_id % 2 and pair.pair_id in shared.labels]
-    truth = {(pair.request_id, pair.volume_id): shared.labels[pair.pair_id] for pair in tested}
+    # A verdict is about the texts that were shown, which are not always those of the tables.
+    asked = {(request.request_id, request.author, request.title) for request in shared.requests}
+    held = {(row.volume_id, row.author, row.title) for row in shared.catalog_volumes}
+    truth = {
+        (pair.request_id, pair.volume_id): shared.labels[pair.pair_id]
+        for pair in shared.candidate_pairs
+        if pair.request_id % 2
+        and pair.pair_id in shared.labels
+        and (pair.request_id, pair.request_author, pair.request_title) in asked
+        and (pair.volume_id, pair.volume_author, pair.volume_title) in held
+    }
     assert sum(truth.get(pair, False) for pair in found) > sum(truth.get(pair, False) for pair in by_rules)
     assert fmean(truth[pair] for pair in found.keys() & truth.keys()) > 0.85
 
