@@ -1,7 +1,7 @@
 """Bibliographic record linkage on Spark: find the catalog volumes that match wanted works."""
 
 from shelfmark.lookup import lookup_files
-from shelfmark.operators.linkage import CatalogIndex, Linkage, index_catalog, link, prepare_requests
+from shelfmark.operators.linkage import CatalogIndex, Linkage, index_catalog, link, link_tables, prepare_requests
 from shelfmark.operators.report import match_report
 from shelfmark.rules import MatchRules
 from shelfmark.sources.catalog_dump import read_catalog_dump
@@ -16,6 +16,7 @@ __all__ = [
     "MatchRules",
     "index_catalog",
     "link",
+    "link_tables",
     "lookup_files",
     "match_report",
     "prepare_requests",

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import is_open, sorted_set
 from shelfmark.functions.keys import catalog_author_key
+from shelfmark.functions.similarity import name_tokens
 from shelfmark.operators.cleaning import distinct_author_keys, request_name_table
 from shelfmark.operators.linkage import key_catalog
 from shelfmark.operators.name_join import fuzzy_name_join, subset_name_join
-from shelfmark.plans.checkpoints import checkpoint, stage
+from shelfmark.plans.checkpoints import Staged, checkpoint, stage
 from shelfmark.plans.counting import count_items, item_classes
 from shelfmark.plans.joins import expand, skew_join
 from shelfmark.plans.ranking import top_per_group
+from shelfmark.plans.rarity import common_words
 from shelfmark.rules import DEFAULT_RULES
 
 _NAMES = ("name_key", "author_key")
@@ -22,7 +24,7 @@ def bibliography(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     names = _requested_names(requests)
     flagged = catalog.withColumn("is_open", is_open("access"))
     rows = checkpoint(key_catalog(flagged, ["volume_id", "is_open"]).where("author_key IS NOT NULL"))
-    accepted = stage(subset_name_join(names, rows.select("author_key").distinct(), _NAMES))
+    accepted = stage(_accepted_authors(names, stage(rows.select("author_key").distinct())))
 
     counted = {
         "n_catalog_keys": "author_key",
@@ -49,9 +51,9 @@ def spelling_suggestions(
     requests: DataFrame, catalog: DataFrame, k: int = 3, threshold: float = DEFAULT_RULES.min_author_sim
 ) -> DataFrame:
     """The ``k`` closest catalog author keys for each requested name that the token rule cannot place."""
-    names, authors = _requested_names(requests), checkpoint(distinct_author_keys(catalog))
-    known = subset_name_join(names, authors, _NAMES).select("name_key").distinct()
-    close = fuzzy_name_join(checkpoint(names.join(known, "name_key", "anti")), authors, _NAMES, threshold)
+    names, authors = _requested_names(requests), stage(distinct_author_keys(catalog))
+    unknown = names.join(_accepted_authors(names, authors).select("name_key").distinct(), "name_key", "anti")
+    close = fuzzy_name_join(checkpoint(unknown), authors.frame, _NAMES, threshold)
     ranked = top_per_group(close, ["name_key"], [F.desc("similarity"), "author_key"], k, "suggestion_rank")
     return ranked.selectExpr(
         "name_key AS author_key", "suggestion_rank", "author_key AS suggested_key", "similarity"
@@ -79,6 +81,10 @@ def heading_variants(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _accepted_authors(names: DataFrame, authors: Staged) -> DataFrame:
+    return subset_name_join(names, authors.frame, _NAMES, common_words(authors, name_tokens("author_key")))
+
+
 def _requested_names(requests: DataFrame) -> DataFrame:
     names = request_name_table(requests).where("author_key != ''")
     return checkpoint(names.selectExpr("author_key AS name_key").distinct())

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import identifiers
-from shelfmark.functions.similarity import name_tokens
+from shelfmark.functions.similarity import name_tokens, passes, title_score
 from shelfmark.operators.cleaning import distinct_author_keys
 from shelfmark.operators.linkage import key_requests
 from shelfmark.operators.name_join import subset_name_join
-from shelfmark.operators.text_join import title_self_join
+from shelfmark.operators.text_join import title_join
 from shelfmark.plans.checkpoints import checkpoint, stage
 from shelfmark.plans.components import label_clusters
 from shelfmark.plans.joins import skew_join
+from shelfmark.plans.rarity import common_words
 from shelfmark.rules import DEFAULT_RULES
 
 
@@ -35,12 +36,12 @@ def name_families(catalog: DataFrame) -> DataFrame:
     """Group the author keys whose token sets contain one another; bare surnames stay alone."""
     tokens = F.sort_array(name_tokens("author_key"))
     # Keys with equal token sets share one node, so they are never compared with each other.
-    members = checkpoint(
+    members = stage(
         distinct_author_keys(catalog).withColumn("node", F.when(F.size(tokens) > 1, F.array_join(tokens, " ")))
     )
-    nodes = members.where("node IS NOT NULL").select("node").distinct()
-    edges = subset_name_join(nodes, nodes.toDF("other"), ("node", "other")).where("node < other")
-    return label_clusters(members, edges, "cluster_key", "n_keys")
+    nodes = members.frame.where("node IS NOT NULL").select("node").distinct()
+    related = subset_name_join(nodes, nodes.toDF("other"), ("node", "other"), common_words(members, tokens))
+    return label_clusters(members.frame, related.where("node < other"), "cluster_key", "n_keys")
 
 
 def request_groups(requests: DataFrame, threshold: float = DEFAULT_RULES.min_title_sim) -> DataFrame:
@@ -54,9 +55,25 @@ def request_groups(requests: DataFrame, threshold: float = DEFAULT_RULES.min_tit
     wishes = checkpoint(
         key_requests(requests).where("wanted_title != ''").selectExpr("request_id", "wanted_title", each_name)
     )
-    works = stage(wishes.groupBy(*work).agg(F.expr("min(request_id) AS first_id")))
-    alike = title_self_join(works.frame.where("name_key != ''"), "wanted_title", threshold, ["name_key"])
-    equal = skew_join(wishes, works, work).where("request_id != first_id")
-    edges = equal.select("request_id", "first_id").union(alike.select("first_id_a", "first_id_b"))
-    members = requests.selectExpr("request_id", "request_id AS node")
-    return label_clusters(members, edges, "cluster_id", "n_requests")
+    works = stage(wishes.groupBy(*work).agg(F.expr("min(request_id) AS node"), F.expr("count(*) AS n_requests")))
+    equal = skew_join(wishes, works, work).where("request_id != node").select("request_id", "node")
+    edges = equal.union(_similar_title_edges(works.frame.where("name_key != ''"), threshold))
+    return label_clusters(requests.selectExpr("request_id", "request_id AS node"), edges, "cluster_id", "n_requests")
+
+
+def _similar_title_edges(works: DataFrame, threshold: float) -> DataFrame:
+    """Enough edges to connect the matching titles under each name.
+
+    The many misspellings of a popular title nearly all match one another. They are tied to the
+    name's most requested title first, and then need not be compared among themselves.
+    """
+    hubs = works.groupBy("name_key").agg(F.expr("max(struct(n_requests, wanted_title, node)) AS hub"))
+    matches_hub = passes(title_score("wanted_title", "hub.wanted_title", floor=threshold), threshold)
+    tied = checkpoint(
+        skew_join(works, hubs, "name_key").select(
+            "name_key", "wanted_title", "node", F.when(matches_hub, F.col("hub.node")).alias("hub")
+        )
+    )
+    loose = tied.where("hub IS NULL").selectExpr("name_key", "wanted_title AS loose_title", "node AS loose_node")
+    others = title_join(loose, tied, ("loose_title", "wanted_title"), threshold, ["name_key"])
+    return tied.select("node", "hub").union(others.select("node", "loose_node")).where("node != hub")

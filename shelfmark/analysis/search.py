@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import isbn_key
 from shelfmark.functions.keys import request_title_key, title_key
-from shelfmark.functions.text import digest, longest_first, words
+from shelfmark.functions.text import digest, words
 from shelfmark.operators.linkage import key_catalog, key_requests
 from shelfmark.operators.pairs import judge_authors, judge_titles
-from shelfmark.plans.checkpoints import checkpoint, stage
+from shelfmark.plans.checkpoints import Staged, checkpoint, stage
 from shelfmark.plans.joins import expand, skew_join
 from shelfmark.plans.ranking import top_per_group
+from shelfmark.plans.rarity import common_words, rare_first
 
 _FEWEST_WORDS = 3
 _PAIRED_NEIGHBOURS = 6
@@ -36,28 +37,30 @@ def by_book_number(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """The catalog title keys whose word set has a ``jaccard`` of ``threshold`` with a request's.
 
-    With the words sorted from long to short, two such titles share two of their leading words,
-    and long words are rare, so the titles are joined on pairs of leading words. Each is paired
-    only with its next six, which at the default threshold is exact for titles under twenty words
-    and very seldom loses a longer one. Titles of fewer than three words take no part.
+    With the rare words sorted first, two such titles share two of their leading words, so the
+    titles are joined on pairs of leading words. Each word is paired only with its next six, which
+    at the default threshold is exact for titles under twenty words and very seldom loses a longer
+    one. Titles of fewer than three words take no part.
     """
-    wanted = stage(requests.select("request_id", request_title_key("title").alias("wanted_title")))
-    left = stage(_word_sets(wanted.frame, "wanted_title").toDF("wanted_title", "wanted_words", "wanted_id"))
-    right = checkpoint(_word_sets(_title_keys(catalog), "title_key"))
-
-    def word_pairs(sets: DataFrame, ordered: str, *columns: str) -> DataFrame:
-        fewest_shared = f"ceil(size({ordered}) * {threshold.numerator} / {threshold.denominator})"
+    keyed = stage(requests.select("request_id", request_title_key("title").alias("wanted_title")))
+    wanted = stage(_word_sets(keyed.frame, "wanted_title").toDF("wanted_title", "wanted_words", "wanted_id"))
+    held = stage(_word_sets(_title_keys(catalog), "title_key"))
+    common = common_words(held, "words")
+
+    def word_pairs(sets: Staged, owner: str, word_set: str) -> DataFrame:
+        spare = f"size({word_set}) * {threshold.denominator - threshold.numerator} div {threshold.denominator}"
+        leading = F.slice(rare_first(word_set, common), 1, F.expr(f"int({spare}) + 2"))
         return (
-            sets.selectExpr(*columns, f"slice({ordered}, 1, int(size({ordered}) - {fewest_shared} + 2)) AS lead")
-            .selectExpr("*", "posexplode_outer(lead) AS (place, word)")
-            .selectExpr("*", f"explode(slice(lead, place + 2, {_PAIRED_NEIGHBOURS})) AS later")
-            .selectExpr(*columns, "xxhash64(word, later) AS signature")
+            sets.frame.select(owner, leading.alias("leading"))
+            .selectExpr("*", "posexplode_outer(leading) AS (place, word)")
+            .selectExpr("*", f"explode(slice(leading, place + 2, {_PAIRED_NEIGHBOURS})) AS later")
+            .selectExpr(owner, "xxhash64(word, later) AS signature")
         )
 
-    hits = skew_join(word_pairs(right, "words", "id"), word_pairs(left.frame, "wanted_words", "wanted_id"), "signature")
-    candidates = skew_join(right, hits.select("id", "wanted_id").distinct(), "id")
+    hits = skew_join(word_pairs(held, "id", "words"), word_pairs(wanted, "wanted_id", "wanted_words"), "signature")
+    candidates = skew_join(held.frame, hits.select("id", "wanted_id").distinct(), "id")
     alike = (
-        skew_join(candidates, left, "wanted_id")
+        skew_join(candidates, wanted, "wanted_id")
         .selectExpr(
             "wanted_title",
             "title_key",
@@ -66,7 +69,7 @@ def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = F
         )
         .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
     )
-    return expand(alike, wanted, "wanted_title").selectExpr(
+    return skew_join(alike, keyed, "wanted_title").selectExpr(
         "request_id", "title_key", "n_shared / n_either AS jaccard"
     )
 
@@ -103,11 +106,11 @@ def _title_keys(catalog: DataFrame) -> DataFrame:
 
 
 def _word_sets(rows: DataFrame, key: str) -> DataFrame:
-    """Each distinct ``key`` with enough words, its ``words`` from long to short, and an ``id``."""
+    """Each distinct ``key`` with enough words, its ``words`` and an ``id``."""
     return (
         rows.select(key)
         .distinct()
         .withColumn("words", words(key))
         .where(f"size(words) >= {_FEWEST_WORDS}")
-        .select(key, longest_first("words").alias("words"), digest(key).alias("id"))
+        .select(key, "words", digest(key).alias("id"))
     )

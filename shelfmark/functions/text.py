@@ -61,12 +61,6 @@ def words(key: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(F.split(key, " "), ""))
 
 
-def longest_first(texts: ColumnOrName) -> Column:
-    """Sort an array of texts from long to short, in the same order wherever they meet."""
-    measured = F.transform(texts, lambda text: F.struct(F.length(text), text.alias("text")))
-    return F.sort_array(measured, asc=False)["text"]
-
-
 def digest(*columns: ColumnOrName) -> Column:
     """128 bits, as hex digits, that identify the columns' names and values; null is a value."""
     encoded = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

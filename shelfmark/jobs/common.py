@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfmark.operators.linkage import CatalogIndex, Linkage, index_catalog, link, prepare_requests
+from shelfmark.operators.linkage import CatalogIndex, Linkage, index_catalog, link_tables, prepare_requests
 from shelfmark.plans.checkpoints import Staged, scratch_path
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.filesystem import require_new_output
 from shelfmark.sources.line_archive import restore_files
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import read_table, read_tables
 
 
 def new_output(spark: SparkSession, output: str | None) -> str:
@@ -46,5 +46,5 @@ def linked_requests(
     catalog_columns: Sequence[str] = (),
 ) -> Linkage:
     """All requests looked up in the whole catalog, keeping the ids and the named columns."""
-    requests = prepare_requests(read_table(spark, data_dir, "requests"), ["request_id", *request_columns])
-    return link(requests, indexed_catalog(spark, data_dir, catalog_columns), rules)
+    requests, catalog = read_tables(spark, data_dir, "requests", "catalog_volumes")
+    return link_tables(requests, catalog, rules, ["request_id", *request_columns], ["volume_id", *catalog_columns])

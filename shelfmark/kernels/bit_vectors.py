@@ -1,28 +1,35 @@
-"""Edit distances between the beginnings of many pairs of texts at once, one machine word per pair.
+"""Edit distances between the beginnings of many pairs of texts at once, 64 characters per word.
 
 See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999).
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-HEAD_LENGTH = 64
+WORD_BITS = 64
 
 
-def head_distances(equalities: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+def head_distances(equalities: Iterable[Sequence[np.ndarray]], lengths: np.ndarray) -> np.ndarray:
     """For each pair, the edit distance between the first ``lengths`` characters of both its texts.
 
-    Args:
-        equalities: For each character of the second texts in turn, one word per pair whose bits
-            tell where the first text holds that character.
-        lengths: At most :data:`HEAD_LENGTH` each. Characters beyond them have no effect.
+    ``equalities`` gives, for each character of the second texts in turn, the words whose bits
+    tell where each pair's first text holds that character. Bits beyond ``lengths`` have no effect.
     """
-    falls = np.zeros(len(lengths), np.uint64)
-    rises, free_steps = ~falls, falls.copy()
-    for step, equal in enumerate(equalities):
-        diagonal = ((equal & rises) + rises) ^ rises | equal | falls
-        free_steps |= diagonal & (1 << step)
-        up = (falls | ~(diagonal | rises)) << 1 | 1
-        rises, falls = (diagonal & rises) << 1 | ~(diagonal | up), diagonal & up
-    return lengths - np.bitwise_count(free_steps << (HEAD_LENGTH - lengths).astype(np.uint64))
+    first_bits = range(0, max(lengths.max(), 1), WORD_BITS)
+    falls = [np.zeros(len(lengths), np.uint64) for _ in first_bits]
+    rises, free_steps = [~word for word in falls], np.array(falls)
+    for step, words in enumerate(equalities):
+        up_carry, down_carry = 1, 0
+        for w, first_bit in enumerate(first_bits):
+            equal = words[w] | down_carry if w else words[w]
+            diagonal = ((equal & rises[w]) + rises[w]) ^ rises[w] | equal | falls[w]
+            if 0 <= step - first_bit < WORD_BITS:
+                free_steps[w] |= diagonal & (1 << step - first_bit)
+            up, down = falls[w] | ~(diagonal | rises[w]), diagonal & rises[w]
+            moved_up = up << 1 | up_carry
+            rises[w], falls[w] = down << 1 | down_carry | ~(diagonal | moved_up), diagonal & moved_up
+            if w + 1 < len(first_bits):
+                up_carry, down_carry = up >> WORD_BITS - 1, down >> WORD_BITS - 1
+    unused_bits = np.clip(np.add.outer(first_bits, WORD_BITS - lengths), 0, WORD_BITS).astype(np.uint64)
+    return lengths - np.bitwise_count(free_steps << unused_bits).sum(axis=0, dtype=np.int64)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.kernels.bit_vectors import HEAD_LENGTH, head_distances
+from shelfmark.kernels.bit_vectors import WORD_BITS, head_distances
 from shelfmark.kernels.bundles import IndexPairs, Side, in_batches
 
 _WIDEST_SEGMENT = 6
@@ -48,7 +48,7 @@ class _Texts:
         self.group = side.groups.astype(np.uint64)
         self.length = np.fromiter(map(len, side.texts), np.int64, len(side.texts))
         self.offset = np.cumsum(self.length + 1) - self.length - 1
-        padded = "\0".join(side.texts) + "\0" * HEAD_LENGTH
+        padded = "\0".join(side.texts) + "\0" * WORD_BITS
         codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
         self.letter = (codes % _LETTER_CLASSES).astype(np.uint8)
         self._unshift = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
@@ -203,10 +203,10 @@ class _Search:
     def _heads_are_close(self, pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Equally long texts are never closer than their heads; evening out the lengths adds edits."""
         n, m, at = self._patterns.length[pattern], self._texts.length[text], self._texts.offset[text]
-        lengths = np.minimum(np.minimum(n, m), HEAD_LENGTH)
+        lengths = np.minimum(np.minimum(n, m), WORD_BITS)
         rows, row_number = np.unique(pattern, return_inverse=True)
         places, first_class = self._patterns.letter_places(rows, lengths.max()), row_number * _LETTER_CLASSES
-        equalities = (places[first_class + self._texts.letter[step:][at]] for step in range(lengths.max()))
+        equalities = ([places[first_class + self._texts.letter[step:][at]]] for step in range(lengths.max()))
         return head_distances(equalities, lengths) <= self._edits[pattern] + np.maximum(n - m, 1)
 
 

@@ -7,11 +7,12 @@ bounds their score from both sides, and only the titles that can still win are k
 import numpy as np
 import pandas as pd
 
-from shelfmark.kernels.bit_vectors import HEAD_LENGTH, head_distances
+from shelfmark.kernels.bit_vectors import WORD_BITS, head_distances
 from shelfmark.kernels.bundles import IndexPairs, Side
 
+_HEAD_LENGTHS = (WORD_BITS, 3 * WORD_BITS)
 # Scoring this many titles outright is cheaper than bounding their scores first.
-_FEW_TITLES = 100
+_FEW_TITLES = 64
 
 
 def nearest_candidates(left: Side, right: Side) -> IndexPairs:
@@ -24,26 +25,35 @@ def nearest_candidates(left: Side, right: Side) -> IndexPairs:
         partners = right_rows[group]
         titles = _Titles([right.texts[j] for j in partners]) if len(partners) > _FEW_TITLES else None
         for i in left_rows:
-            kept = partners[titles.may_be_nearest(left.texts[i])] if titles else partners
+            kept = partners[titles.contenders(left.texts[i])] if titles else partners
             yield np.full(len(kept), i), kept
 
 
 class _Titles:
     def __init__(self, titles: list[str]):
         self._length = np.fromiter(map(len, titles), np.int64, len(titles))
-        codes = np.array(titles, f"U{HEAD_LENGTH}").view(np.uint32).reshape(-1, HEAD_LENGTH)
-        self._alphabet, self._letters = np.unique(codes.T, return_inverse=True)
-
-    def may_be_nearest(self, title: str) -> np.ndarray:
-        places = np.zeros(len(self._alphabet), np.uint64)
-        for place, character in enumerate(title[:HEAD_LENGTH]):
-            places[self._alphabet == ord(character)] |= 1 << place
-        compared = np.minimum(self._length, len(title))
-        measured = np.minimum(compared, HEAD_LENGTH)
-        edits = head_distances(map(places.take, self._letters[: len(title)]), measured)
-        # Dropping a trailing space changes a distance by at most one, as does each further letter.
-        fewest, most = edits - 1, edits + 1 + compared - measured
-        return fewest / compared <= (most / compared).min() + 1e-6
+        codes = np.array(titles, f"U{_HEAD_LENGTHS[-1]}").view(np.uint32).reshape(len(titles), -1)
+        letters, self._alphabet = pd.factorize(codes.T.ravel())
+        self._letters = letters.reshape(-1, len(titles))
+
+    def contenders(self, title: str) -> np.ndarray:
+        """The rows that may be the nearest to ``title``."""
+        places = np.zeros((_HEAD_LENGTHS[-1] // WORD_BITS, len(self._alphabet)), np.uint64)
+        for place, character in enumerate(title[: _HEAD_LENGTHS[-1]]):
+            places[place // WORD_BITS, self._alphabet == ord(character)] |= 1 << place % WORD_BITS
+        rows, letters = np.arange(len(self._length)), self._letters
+        for head_length in _HEAD_LENGTHS:
+            compared = np.minimum(self._length[rows], len(title))
+            measured = np.minimum(compared, head_length)
+            words = places[: head_length // WORD_BITS]
+            edits = head_distances((words.take(step, axis=1) for step in letters[: measured.max()]), measured)
+            # Dropping a trailing space changes a distance by at most one, as does each further letter.
+            fewest, most = edits - 1, edits + 1 + compared - measured
+            rows = rows[fewest / compared <= (most / compared).min() + 1e-6]
+            if len(rows) <= _FEW_TITLES or len(title) <= head_length:
+                break
+            letters = self._letters.take(rows, axis=1)
+        return rows
 
 
 def _rows_by_group(groups: np.ndarray) -> dict[int, np.ndarray]:

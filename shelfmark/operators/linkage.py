@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import catalog_author_key, request_name_keys, request_title_key, title_key
+from shelfmark.functions.similarity import name_tokens
 from shelfmark.functions.text import digest
 from shelfmark.operators.name_join import fuzzy_name_join, subset_name_join
 from shelfmark.operators.text_join import title_join
 from shelfmark.plans.checkpoints import Staged, checkpoint, stage
+from shelfmark.plans.concurrency import side_by_side
 from shelfmark.plans.counting import item_classes
 from shelfmark.plans.joins import expand, skew_join
+from shelfmark.plans.rarity import common_words
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 
 ANY_AUTHOR = ""
@@ -35,23 +38,23 @@ class CatalogIndex:
         rows: Every catalog row: the kept columns, ``title_key`` and ``author_key``.
         cards: The distinct ``filed_under`` and ``title_key``, and for each author key one
             guide card without a title.
+        common_tokens: The name tokens that stand on too many cards to be good for a lookup.
     """
 
     rows: DataFrame
-    cards: DataFrame
+    cards: Staged
+    common_tokens: list[str]
 
     @classmethod
     def of_keyed_rows(cls, rows: DataFrame) -> "CatalogIndex":
         """Index stored rows that already have a ``title_key`` and an ``author_key``."""
-        cards = rows.selectExpr(
-            f"stack(3, '{ANY_AUTHOR}', title_key, author_key, title_key, author_key, NULL)"
-            " AS (filed_under, title_key)"
-        )
-        return cls(rows, checkpoint(cards.where("filed_under IS NOT NULL").distinct()))
+        each_card = f"stack(3, '{ANY_AUTHOR}', title_key, author_key, title_key, author_key, NULL)"
+        cards = stage(rows.selectExpr(each_card).toDF(*CARD).where("filed_under IS NOT NULL").distinct())
+        return cls(rows, cards, common_words(cards.where("title_key IS NULL"), name_tokens("filed_under")))
 
     def author_keys(self) -> DataFrame:
         """Each ``author_key`` of the catalog once."""
-        guides = self.cards.where(f"title_key IS NULL AND filed_under != '{ANY_AUTHOR}'")
+        guides = self.cards.frame.where(f"title_key IS NULL AND filed_under != '{ANY_AUTHOR}'")
         return guides.selectExpr("filed_under AS author_key")
 
     def holdings(self) -> DataFrame:
@@ -144,16 +147,36 @@ def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",))
 
 def link(requests: Staged, catalog: CatalogIndex, rules: MatchRules = DEFAULT_RULES) -> Linkage:
     """Find every match: first the authors that each search accepts, then the titles under them."""
-    probes = checkpoint(_probes(requests.frame.where("wanted_title IS NOT NULL"), catalog, rules))
+    probes = stage(_probes(requests.frame.where("wanted_title IS NOT NULL"), catalog, rules))
+    cards = catalog.cards.frame
+    if probes.fits_broadcast and not catalog.cards.fits_broadcast:
+        # A short list in a large catalog: the cards of other authors need not be shuffled.
+        cards = skew_join(cards, probes, "filed_under", "semi")
     titles = ("wanted_title", "title_key")
-    links = title_join(probes, catalog.cards, titles, rules.min_title_sim, ["filed_under"]).selectExpr(
+    links = title_join(probes.frame, cards, titles, rules.min_title_sim, ["filed_under"]).selectExpr(
         "search_id",
         *CARD,
         "name_similarity",
         "title_score",
         "abs(length(wanted_title) - length(title_key)) AS length_gap",
     )
-    return Linkage(requests, catalog, probes, stage(links))
+    return Linkage(requests, catalog, probes.frame, stage(links))
+
+
+def link_tables(
+    requests: DataFrame,
+    catalog: DataFrame,
+    rules: MatchRules = DEFAULT_RULES,
+    request_columns: Sequence[str] = ("request_id",),
+    catalog_columns: Sequence[str] = ("volume_id",),
+) -> Linkage:
+    """Prepare two raw tables, keeping the named columns, and :func:`link` them."""
+    prepared, index = side_by_side(
+        requests.sparkSession,
+        lambda: prepare_requests(requests, request_columns),
+        lambda: index_catalog(catalog, catalog_columns),
+    )
+    return link(prepared, index, rules)
 
 
 def _probes(requests: DataFrame, catalog: CatalogIndex, rules: MatchRules) -> DataFrame:

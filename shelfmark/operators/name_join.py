@@ -1,36 +1,41 @@
 """Joins of name keys under the author rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.similarity import joined_name, name_tokens
-from shelfmark.functions.text import longest_first
 from shelfmark.operators.text_join import spelling_join
 from shelfmark.plans.joins import skew_join
+from shelfmark.plans.rarity import rare_first
 
 # Longer names are indexed by single tokens, since their pairs would grow quadratically.
 _MOST_PAIRED_TOKENS = 8
 
 
-def subset_name_join(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
+def subset_name_join(
+    left: DataFrame, right: DataFrame, names: tuple[str, str], common_tokens: Sequence[str] = ()
+) -> DataFrame:
     """Join the rows whose name keys are equal or whose token sets contain one another.
 
-    The name with fewer tokens looks up its two longest tokens among the token pairs of the
+    The name with fewer tokens looks up its two rarest tokens among the token pairs of the
     other table, so that a common forename or surname alone makes no candidates.
 
     Args:
         left: The smaller table if there is one.
         right: A table that shares no column names with ``left``.
         names: The names of the left and the right key column.
+        common_tokens: Tokens to look up only as a last resort. They affect the speed alone.
 
     Returns:
         The columns of both tables, each pair of rows once.
     """
-    index = _signed(left, names[0], is_left=True).selectExpr(
+    index = _signed(left, names[0], common_tokens, is_left=True).selectExpr(
         *left.columns, "_signature", "_tokens AS _left_tokens", "_seeks AS _left_seeks"
     )
     return (
-        skew_join(_signed(right, names[1], is_left=False), index, "_signature")
+        skew_join(_signed(right, names[1], common_tokens, is_left=False), index, "_signature")
         .where(
             "_left_seeks <=> (size(_left_tokens) <= size(_tokens)) AND "
             "size(array_intersect(_left_tokens, _tokens)) <=> least(size(_left_tokens), size(_tokens))"
@@ -56,10 +61,10 @@ def fuzzy_name_join(
     return spelling_join(*sides, spellings, threshold, ["_edge"]).drop(*spellings, "_edge")
 
 
-def _signed(rows: DataFrame, name: str, is_left: bool) -> DataFrame:
+def _signed(rows: DataFrame, name: str, common_tokens: Sequence[str], is_left: bool) -> DataFrame:
     """One row for each token or token pair that a name seeks in the other table or offers it."""
     # A name of initials alone stands as its only token, which no other name can have.
-    tokens = longest_first(F.expr(f"if(size(_tokens) = 0, array({name}), _tokens)"))
+    tokens = rare_first(F.expr(f"if(size(_tokens) = 0, array({name}), _tokens)"), common_tokens)
     pairs = (
         "flatten(transform(_tokens, (token, i) -> "
         "transform(slice(_tokens, i + 2, size(_tokens)), later -> token || ' ' || later)))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfmark.functions.fields import id_list_text, sorted_set
 from shelfmark.operators.cleaning import tidy_columns
-from shelfmark.operators.linkage import CARD, Linkage, index_catalog, link, prepare_requests
+from shelfmark.operators.linkage import CARD, Linkage, link_tables
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 
 REPORT_COLUMNS = ("match_title", "match_author", "match_ids")
@@ -49,7 +49,7 @@ def match_report(requests: DataFrame, catalog: DataFrame, rules: MatchRules = DE
     """
     check_request_columns(requests.columns)
     distinct = _by_position(tidy_distinct(requests))
-    linkage = _link_spellings(distinct, catalog, rules)
+    linkage = link_tables(distinct, catalog, rules, distinct.columns, SPELLING_COLUMNS)
     return (
         volumes_by_spelling(linkage, distinct.columns)
         .withColumn("volume_ids", id_list_text("volume_ids"))
@@ -78,7 +78,7 @@ def volumes_by_spelling(linkage: Linkage, request_columns: Sequence[str]) -> Dat
 def flat_matches(requests: DataFrame, catalog: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """One row per matching volume and spelling for each distinct tidied ``author`` and ``title``."""
     distinct = tidy_distinct(requests.select("author", "title"))
-    linkage = _link_spellings(distinct, catalog, rules)
+    linkage = link_tables(distinct, catalog, rules, distinct.columns, SPELLING_COLUMNS)
     volumes = (
         linkage.matched_holdings()
         .selectExpr(*CARD, "volume_id", "title AS match_title", "author AS match_author")
@@ -87,10 +87,6 @@ def flat_matches(requests: DataFrame, catalog: DataFrame, rules: MatchRules = DE
     return linkage.per_match(volumes).selectExpr("volume_id", "title", "match_title", "author", "match_author")
 
 
-def _link_spellings(requests: DataFrame, catalog: DataFrame, rules: MatchRules) -> Linkage:
-    return link(prepare_requests(requests, requests.columns), index_catalog(catalog, SPELLING_COLUMNS), rules)
-
-
 def _by_position(requests: DataFrame) -> DataFrame:
     """Give the columns names that are safe in expressions; users' headers may hold anything."""
     return requests.toDF("author", "title", *(f"extra_{n}" for n in range(2, len(requests.columns))))

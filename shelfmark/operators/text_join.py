@@ -22,7 +22,7 @@ from shelfmark.plans.cells import Budget, split_into_cells
 
 # Rows are weighed by their length, so that a bundle holds about 1.3 million characters.
 _ROW_WEIGHT = "greatest(length({}), 16) / 64"
-_INDEXED_BUDGET = Budget(rows=20_000, pairs=400_000_000)
+_INDEXED_BUDGET = Budget(rows=20_000, pairs=40_000_000)
 _NEAREST_BUDGET = Budget(rows=20_000, pairs=4_000_000)
 
 

@@ -17,6 +17,8 @@ from shelfmark.plans.checkpoints import stage
 
 # Work below this fraction of the budget is not worth a task of its own.
 _SMALLEST_BUNDLE = 0.05
+# Cells are smaller than bundles, so that bundles even out when several keys are hot.
+_CELLS_PER_BUNDLE = 2
 _PARTITIONS_PER_CORE = 8
 
 
@@ -82,7 +84,7 @@ def split_into_cells(
     grids = (
         heavy.frame.selectExpr(
             "_key",
-            f"round(work * {bundles / total}D) AS cells",
+            f"round(work * {_CELLS_PER_BUNDLE * bundles / total}D) AS cells",
             f"int(least(cells, greatest({square if copy_right else 1}, 1))) AS _height",
         )
         .where("cells > 1")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import is_open
-from shelfmark.operators.linkage import index_catalog, link, prepare_requests
+from shelfmark.operators.linkage import link_tables
 from shelfmark.plans.checkpoints import checkpoint
+from shelfmark.plans.concurrency import side_by_side
 from shelfmark.plans.joins import skew_join
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.batch_tables import BatchTable
@@ -60,10 +61,12 @@ def notify_requesters(
         old_requests = between(first - wait, last).where("is_request")
         old_updates = between(first, last + wait).where("NOT is_request")
         # A pair is found exactly once, in the batch that brings the later of its two rows.
-        served = _served(new_requests, new_updates.union(old_updates), wait, rules)
-        if not old_requests.isEmpty():
-            served = served.union(_served(old_requests, new_updates, wait, rules))
-        notices.append(batch, served)
+        served, waited = side_by_side(
+            requests.sparkSession,
+            lambda: _served(new_requests, new_updates.union(old_updates), wait, rules),
+            lambda: _served(old_requests, new_updates, wait, rules) if batch else notices.read([]),
+        )
+        notices.append(batch, served.union(waited))
 
     return StreamJob(events, handle, notices, folder)
 
@@ -72,11 +75,7 @@ def _served(requests: DataFrame, updates: DataFrame, wait: int, rules: MatchRule
     """Time is cut into periods as long as the wait, so only neighbouring periods are paired."""
     period = f"micros div {wait + 1}"
     wanted = requests.selectExpr("id AS request_id", "micros AS asked", f"{period} AS period", "title", "author")
-    linkage = link(
-        prepare_requests(wanted, ["request_id", "asked", "period"]),
-        index_catalog(updates, ["id", "micros", "volume_id"]),
-        rules,
-    )
+    linkage = link_tables(wanted, updates, rules, ["request_id", "asked", "period"], ["id", "micros", "volume_id"])
     hits = linkage.hits().selectExpr("*", f"explode(array({period}, {period} - 1)) AS period")
     return (
         skew_join(hits, linkage.requests, ["search_id", "period"])

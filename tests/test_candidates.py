@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from shelfmark.functions.similarity import edit_rate
 from shelfmark.kernels import bundles, candidates
+from shelfmark.kernels.bit_vectors import head_distances
 from shelfmark.kernels.bundles import Side
 from shelfmark.kernels.candidates import candidate_pairs
 from tests.model import rules
@@ -90,6 +91,19 @@ def test_unrelated_texts_are_rarely_proposed():
     assert len(proposed(left, right, 0.7, False)) < len(left) * len(right) / 1000
 
 
+def test_head_distances_across_machine_words():
+    rng = random.Random(2)
+    first = "".join(rng.choices("abc", k=192))
+    seconds = [(mistyped(first, rng.randrange(60), rng) * 2)[:192] for _ in range(193)]
+    places = {letter: sum(1 << i for i, own in enumerate(first) if own == letter) for letter in LETTERS}
+    equalities = (
+        [np.array([places[letter] >> bit & 2**64 - 1 for letter in letters], np.uint64) for bit in (0, 64, 128)]
+        for letters in zip(*seconds)
+    )
+    expected = [rules.distance(first[:n], second[:n]) for n, second in enumerate(seconds)]
+    assert head_distances(equalities, np.arange(193)).tolist() == expected
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 def test_the_model_distance_equals_the_textbook_recurrence(a, b):

@@ -8,8 +8,9 @@ import pytest
 
 from shelfmark.operators import text_join
 from shelfmark.operators.name_join import subset_name_join
-from shelfmark.plans import joins
+from shelfmark.plans import joins, rarity
 from shelfmark.plans.cells import Budget, split_into_cells
+from shelfmark.plans.checkpoints import stage
 from shelfmark.plans.components import label_clusters
 from shelfmark.plans.counting import count_items, item_classes
 from shelfmark.plans.literals import small_table
@@ -27,7 +28,7 @@ def random_keys(seed, count, longest=30, letters="abé𠀋 +"):
 def small_budgets(monkeypatch):
     monkeypatch.setattr(joins, "_BUDGET", Budget(rows=100, pairs=200))
     monkeypatch.setattr(text_join, "_INDEXED_BUDGET", Budget(rows=20, pairs=50))
-    monkeypatch.setattr(text_join, "_NEAREST_BUDGET", Budget(rows=200, pairs=10_000))
+    monkeypatch.setattr(text_join, "_NEAREST_BUDGET", Budget(rows=1000, pairs=100_000))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -80,13 +81,13 @@ def test_spelling_join(spark, small_budgets, threshold):
     assert_same_rows(text_join.spelling_join(*tables, ("a", "b"), threshold), expected)
 
 
-@pytest.mark.parametrize("shortest", [1, 60])
+@pytest.mark.parametrize("shortest", [1, 130])
 def test_nearest_title_join(spark, small_budgets, shortest):
     def score(a, b):
         return rules.similarity(rules.title_edits(a, b), min(len(a), len(b)))
 
-    left = random_keys(6, 30, longest=100, letters="abcdé𠀋 ")[1:]
-    right = [key for key in random_keys(7, 900, longest=100, letters="abcdé𠀋 ") if len(key) >= shortest]
+    left = random_keys(6, 30, longest=260, letters="abcdé𠀋 ")[1:]
+    right = [key for key in random_keys(7, 900, longest=260, letters="abcdé𠀋 ") if len(key) >= shortest]
     nearest = text_join.nearest_title_join(
         small_table(spark, [(0, key) for key in left], "block int, a string"),
         small_table(spark, [(0, key) for key in right], "block int, b string"),
@@ -98,7 +99,8 @@ def test_nearest_title_join(spark, small_budgets, shortest):
     assert_same_rows(nearest, [(0, a, b, -negated) for a, (negated, b) in best])
 
 
-def test_subset_name_join_with_initials_repeats_and_very_long_names(spark):
+@pytest.mark.parametrize("common", [[], ["nooooo", "noooooooooooo"]])
+def test_subset_name_join_with_initials_repeats_and_very_long_names(spark, common):
     rng, vocabulary = random.Random(8), ["j", "k", "𠀋", *(f"n{'o' * n}" for n in range(1, 14))]
     left, right = (
         sorted({" ".join(rng.choices(vocabulary, k=rng.choice([1, 2, 3, 4, 20, 40]))) for _ in range(120)})
@@ -106,7 +108,14 @@ def test_subset_name_join_with_initials_repeats_and_very_long_names(spark):
     )
     tables = small_table(spark, list(zip(left)), "a string"), small_table(spark, list(zip(right)), "b string")
     expected = [(a, b) for a, b in product(left, right) if rules.authors_match([a], b)]
-    assert_same_rows(subset_name_join(*tables, ("a", "b")), expected)
+    assert_same_rows(subset_name_join(*tables, ("a", "b"), common), expected)
+
+
+def test_common_words_are_sorted_last(spark, monkeypatch):
+    monkeypatch.setattr(rarity, "_SMALL_TABLE_BYTES", 0)
+    table = stage(spark.range(1000, 1300).selectExpr("array('committee', 'x' || id, 'on', 'long' || id) AS words"))
+    ordered = table.frame.select(rarity.rare_first("words", rarity.common_words(table, "words")))
+    assert ordered.first()[0] == ["long1000", "x1000", "committee", "on"]
 
 
 def test_distinct_counts_over_overlapping_sets(spark):
