@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import is_open, sorted_set
 from shelfmark.functions.keys import catalog_author_key
-from shelfmark.functions.similarity import name_tokens
 from shelfmark.operators.cleaning import distinct_author_keys, request_name_table
 from shelfmark.operators.linkage import key_catalog
-from shelfmark.operators.name_join import fuzzy_name_join, subset_name_join
+from shelfmark.operators.name_join import common_name_tokens, fuzzy_name_join, index_names, subset_name_join
 from shelfmark.plans.checkpoints import Staged, checkpoint, stage
 from shelfmark.plans.counting import count_items, item_classes
 from shelfmark.plans.joins import expand, skew_join
 from shelfmark.plans.ranking import top_per_group
-from shelfmark.plans.rarity import common_words
 from shelfmark.rules import DEFAULT_RULES
 
-_NAMES = ("name_key", "author_key")
-
 
 def bibliography(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each requested name, count the catalog's matching author keys, titles and volumes."""
@@ -41,7 +37,7 @@ def bibliography(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     classes = expand(item_classes(items, ["author_key", "kind"], ["kind", "item"]), accepted, "author_key")
     return (
         count_items(classes, ["name_key", "kind"], "n")
-        .unionByName(names, allowMissingColumns=True)
+        .unionByName(names.frame, allowMissingColumns=True)
         .groupBy(F.expr("name_key AS author_key"))
         .agg(*(F.expr(f"sum(if(kind = '{kind}', n, 0)) AS {kind}") for kind in counted))
     )
@@ -52,8 +48,9 @@ def spelling_suggestions(
 ) -> DataFrame:
     """The ``k`` closest catalog author keys for each requested name that the token rule cannot place."""
     names, authors = _requested_names(requests), stage(distinct_author_keys(catalog))
-    unknown = names.join(_accepted_authors(names, authors).select("name_key").distinct(), "name_key", "anti")
-    close = fuzzy_name_join(checkpoint(unknown), authors.frame, _NAMES, threshold)
+    known = _accepted_authors(names, authors).select("name_key").distinct()
+    unknown = stage(names.frame.join(known, "name_key", "anti"))
+    close = fuzzy_name_join(unknown, authors.frame, ("name_key", "author_key"), threshold)
     ranked = top_per_group(close, ["name_key"], [F.desc("similarity"), "author_key"], k, "suggestion_rank")
     return ranked.selectExpr(
         "name_key AS author_key", "suggestion_rank", "author_key AS suggested_key", "similarity"
@@ -81,10 +78,11 @@ def heading_variants(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_authors(names: DataFrame, authors: Staged) -> DataFrame:
-    return subset_name_join(names, authors.frame, _NAMES, common_words(authors, name_tokens("author_key")))
+def _accepted_authors(names: Staged, authors: Staged) -> DataFrame:
+    common_tokens = common_name_tokens(authors, "author_key")
+    return subset_name_join(index_names(names, "name_key"), authors.frame, "author_key", common_tokens)
 
 
-def _requested_names(requests: DataFrame) -> DataFrame:
+def _requested_names(requests: DataFrame) -> Staged:
     names = request_name_table(requests).where("author_key != ''")
-    return checkpoint(names.selectExpr("author_key AS name_key").distinct())
+    return stage(names.selectExpr("author_key AS name_key").distinct())

@@ -7,12 +7,11 @@ from shelfmark.functions.fields import identifiers
 from shelfmark.functions.similarity import name_tokens, passes, title_score
 from shelfmark.operators.cleaning import distinct_author_keys
 from shelfmark.operators.linkage import key_requests
-from shelfmark.operators.name_join import subset_name_join
+from shelfmark.operators.name_join import common_name_tokens, index_names, subset_name_join
 from shelfmark.operators.text_join import title_join
 from shelfmark.plans.checkpoints import checkpoint, stage
 from shelfmark.plans.components import label_clusters
 from shelfmark.plans.joins import skew_join
-from shelfmark.plans.rarity import common_words
 from shelfmark.rules import DEFAULT_RULES
 
 
@@ -36,12 +35,13 @@ def name_families(catalog: DataFrame) -> DataFrame:
     """Group the author keys whose token sets contain one another; bare surnames stay alone."""
     tokens = F.sort_array(name_tokens("author_key"))
     # Keys with equal token sets share one node, so they are never compared with each other.
-    members = stage(
+    members = checkpoint(
         distinct_author_keys(catalog).withColumn("node", F.when(F.size(tokens) > 1, F.array_join(tokens, " ")))
     )
-    nodes = members.frame.where("node IS NOT NULL").select("node").distinct()
-    related = subset_name_join(nodes, nodes.toDF("other"), ("node", "other"), common_words(members, tokens))
-    return label_clusters(members.frame, related.where("node < other"), "cluster_key", "n_keys")
+    nodes = stage(members.where("node IS NOT NULL").select("node").distinct())
+    others, common_tokens = nodes.frame.toDF("other"), common_name_tokens(nodes, "node")
+    related = subset_name_join(index_names(nodes, "node"), others, "other", common_tokens)
+    return label_clusters(members, related.where("node < other"), "cluster_key", "n_keys")
 
 
 def request_groups(requests: DataFrame, threshold: float = DEFAULT_RULES.min_title_sim) -> DataFrame:

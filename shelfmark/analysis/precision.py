@@ -6,8 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.linkage import CARD, CatalogIndex, Linkage, link
-from shelfmark.plans.checkpoints import Staged, checkpoint
+from shelfmark.operators.linkage import CARD, CatalogIndex, Linkage, PreparedRequests, link
+from shelfmark.plans.checkpoints import checkpoint
 from shelfmark.plans.counting import count_items
 from shelfmark.plans.joins import skew_join
 from shelfmark.plans.ranking import top
@@ -79,7 +79,7 @@ def fuzzy_only_authors(linkage: Linkage) -> DataFrame:
 
 
 def threshold_sweep(
-    entries: Staged, catalog: CatalogIndex, percents: Sequence[int] = (50, 60, 70, 80, 90, 100)
+    entries: PreparedRequests, catalog: CatalogIndex, percents: Sequence[int] = (50, 60, 70, 80, 90, 100)
 ) -> DataFrame:
     """The volumes and title keys that each ``entry_id`` finds at each title threshold.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.fields import identifier_values, is_open, publication_year, sorted_set
 from shelfmark.functions.text import lower
 from shelfmark.operators.linkage import CARD, Linkage
-from shelfmark.plans.joins import skew_join
+from shelfmark.plans.checkpoints import stage
+from shelfmark.plans.joins import expand, skew_join
 from shelfmark.plans.ranking import first_per_group, top_per_group
 
 
@@ -65,12 +66,10 @@ def expanded_matches(linkage: Linkage) -> DataFrame:
         numbers = rows.select(*columns, F.expr("3 AS way"), F.explode(identifier_values("oclc_num")))
         return rows.where("bib_key != ''").selectExpr(*columns, "2 AS way", "bib_key AS tie").union(numbers)
 
-    sought = linkage.per_search(ties(linkage.matched_holdings(), *CARD).distinct())
-    tied = skew_join(
-        ties(linkage.catalog.rows, "volume_id"),
-        sought.selectExpr("search_id", "way", "tie").distinct(),
-        ["way", "tie"],
-    )
+    by_search = linkage.per_search(ties(linkage.matched_holdings(), *CARD).distinct())
+    sought = stage(by_search.selectExpr("search_id", "way", "tie").distinct())
+    carriers = skew_join(ties(linkage.catalog.rows, "volume_id"), sought, ["way", "tie"], "semi")
+    tied = expand(carriers.distinct(), sought, ["way", "tie"])
     reached = (
         tied.selectExpr("search_id", "volume_id", "way")
         .union(linkage.hits().selectExpr("search_id", "volume_id", "1"))

@@ -14,19 +14,13 @@ from shelfmark.functions.text import (
     trim,
 )
 
-# Patterns of the name-cleaning rules. Word edges are spelled out because the meaning of \b
-# outside ASCII depends on the Java version.
-_WORD_START = r"(?<![\p{L}\p{M}\p{Nd}_])"
-_WORD_END = r"(?![\p{L}\p{M}\p{Nd}_])"
-TRAILING_DATES = (
-    rf",?\s*(?:{_WORD_START}[bd]\.?\s+)?(?:{_WORD_START}(?:ca\.?|circa)\s+)?"
-    r"-?(?:\d{2,4}|active|approximately)[^,]*,?$"
-)
+# What the name-cleaning rules delete from a name, and where they split a list of names.
+TRAILING_DATES = r",?\s*(?:\b[bd]\.?\s+)?(?:\b(?:ca\.?|circa)\s+)?-?(?:\d{2,4}|active|approximately)[^,]*,?$"
 CATALOG_NOTE = "[from old catalog]"
 TRAILING_PUNCTUATION = r"[,. ]+$"
 BRACKETS = r"[\[\]]"
 ASIDE = r'“.+”|".+"|\(.+\)'
-NAME_SEPARATOR = rf"{_WORD_START}and{_WORD_END}|;"
+NAME_SEPARATOR = r"\band\b|;"
 
 _BLANKS = r"[\x00-\x20]*"
 
@@ -47,8 +41,9 @@ def request_title_key(title: ColumnOrName) -> Column:
 
 def clean_heading(author: ColumnOrName) -> Column:
     """A catalog heading without trailing dates, catalog notes, brackets and asides."""
-    undated = F.replace(F.regexp_replace(author, TRAILING_DATES, ""), F.lit(CATALOG_NOTE))
-    return remove_asides(F.regexp_replace(undated, f"{TRAILING_PUNCTUATION}|{BRACKETS}", ""))
+    undated = F.regexp_replace(author, _with_unicode_words(TRAILING_DATES), "")
+    unannotated = F.replace(undated, F.lit(CATALOG_NOTE))
+    return remove_asides(F.regexp_replace(unannotated, f"{TRAILING_PUNCTUATION}|{BRACKETS}", ""))
 
 
 def remove_asides(name: ColumnOrName) -> Column:
@@ -79,7 +74,7 @@ def catalog_author_key(author: ColumnOrName) -> Column:
 def request_names(author: ColumnOrName) -> Column:
     """The names in a request's author cell, in order; empty if the request names nobody."""
     cell = tidy(F.coalesce(author, F.lit("")))
-    return F.array_remove(F.split(cell, f"{_BLANKS}(?:{NAME_SEPARATOR}){_BLANKS}"), "")
+    return F.array_remove(F.split(cell, f"{_BLANKS}(?:{_with_unicode_words(NAME_SEPARATOR)}){_BLANKS}"), "")
 
 
 def request_name_key(name: ColumnOrName) -> Column:
@@ -99,3 +94,8 @@ def author_label(name_keys: ColumnOrName) -> Column:
 
 def _fold_title(title: ColumnOrName) -> Column:
     return squeeze(drop_punctuation(fold(lower(title))))
+
+
+def _with_unicode_words(pattern: str) -> str:
+    """Make word boundaries know all letters and marks; by default that depends on the Java version."""
+    return pattern.replace(r"\b", r"(?U:\b)")

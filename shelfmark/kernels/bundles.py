@@ -1,4 +1,4 @@
-"""Turn one bundle of a text join, as Spark delivers it, into the pairs of rows to be scored."""
+"""Turn the rows of a text join, as Spark delivers them to a task, into the pairs to be scored."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 _BATCH_ROWS = 10_000
+_CHUNK_BYTES = 2 * 1024 * 1024
 
 
 class Side(NamedTuple):
@@ -16,33 +17,67 @@ class Side(NamedTuple):
     groups: np.ndarray
 
 
+Batches = Iterator[pa.RecordBatch]
 IndexPairs = Iterator[tuple[np.ndarray, np.ndarray]]
 PairFinder = Callable[[Side, Side], IndexPairs]
 
 
-def pairing(
-    find: PairFinder, left_columns: list[str], right_columns: list[str], texts: tuple[str, str]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for ``applyInArrow`` over the union of both tables and a ``_group`` column."""
+class Pairing(NamedTuple):
+    """How to pair two tables that have a text column each and a ``_group`` column."""
 
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bundle = pa.concat_batches(list(batches))
-        group = bundle["_group"].dictionary_encode().indices.to_numpy()
-        is_left = bundle[texts[0]].is_valid().to_numpy(zero_copy_only=False)
-        has_partner = np.isin(group, group[is_left]) & np.isin(group, group[~is_left])
-        if not has_partner.any():
+    find: PairFinder
+    left_columns: list[str]
+    right_columns: list[str]
+    texts: tuple[str, str]
+
+    def within_bundle(self) -> Callable[[Batches], Batches]:
+        """A function for ``applyInArrow`` over a bundle of the union of both tables."""
+
+        def pair_up(batches: Batches) -> Batches:
+            bundle = pa.concat_batches(list(batches))
+            left_text = bundle[self.texts[0]]
+            yield from self._pairs(bundle.filter(left_text.is_valid()), bundle.filter(left_text.is_null()))
+
+        return pair_up
+
+    def against(self, left: pa.Table) -> Callable[[Batches], Batches]:
+        """A function for ``mapInArrow`` over the right table, which carries a short left one along."""
+        left_batches = left.combine_chunks().to_batches()
+
+        def pair_up(batches: Batches) -> Batches:
+            for right in in_chunks(batches, _CHUNK_BYTES):
+                for left_batch in left_batches:
+                    yield from self._pairs(left_batch, right)
+
+        return pair_up
+
+    def _pairs(self, left: pa.RecordBatch, right: pa.RecordBatch) -> Batches:
+        groups = pa.concat_arrays([left["_group"], right["_group"]]).dictionary_encode().indices.to_numpy()
+        left_groups, right_groups = np.split(groups, [len(left)])
+        has_right, has_left = np.isin(left_groups, right_groups), np.isin(right_groups, left_groups)
+        if not has_right.any():
             return
-        lefts = bundle.select(left_columns).filter(has_partner & is_left)
-        rights = bundle.select(right_columns).filter(has_partner & ~is_left)
-        found = find(
-            Side(lefts[texts[0]].to_pylist(), group[has_partner & is_left]),
-            Side(rights[texts[1]].to_pylist(), group[has_partner & ~is_left]),
+        left = left.select(self.left_columns).filter(has_right)
+        right = right.select(self.right_columns).filter(has_left)
+        found = self.find(
+            Side(left[self.texts[0]].to_pylist(), left_groups[has_right]),
+            Side(right[self.texts[1]].to_pylist(), right_groups[has_left]),
         )
         for i, j in in_batches(found):
-            columns = lefts.take(i).columns + rights.take(j).columns
-            yield pa.record_batch(columns, left_columns + right_columns)
+            yield pa.record_batch(left.take(i).columns + right.take(j).columns, self.left_columns + self.right_columns)
+
 
-    return pair_up
+def in_chunks(batches: Batches, size: int) -> Batches:
+    """Join consecutive batches until they reach ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def in_batches(chunks: Iterable[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:

@@ -1,25 +1,17 @@
 """Contraction of the graph edges that one task holds."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MOST_EDGES = 1_000_000
+from shelfmark.kernels.bundles import Batches, in_chunks
+
+_CHUNK_BYTES = 32 * 1024 * 1024
 
 
-def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Batches) -> Batches:
     """Replace edges by ones from each node to the least node that these edges connect it with."""
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= _MOST_EDGES:
-            yield _stars(pa.concat_batches(held))
-            held, count = [], 0
-    if count:
-        yield _stars(pa.concat_batches(held))
+    yield from map(_stars, in_chunks(batches, _CHUNK_BYTES))
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.learning.labels import latest_verdicts, pair_labels
 from shelfmark.maintenance.catalog_store import latest_updates
-from shelfmark.operators.linkage import index_catalog, link
-from shelfmark.plans.checkpoints import Staged, checkpoint
+from shelfmark.operators.linkage import PreparedRequests, index_catalog, link
+from shelfmark.plans.checkpoints import checkpoint
 from shelfmark.plans.joins import skew_join
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.batch_tables import KeyedTable
@@ -23,7 +23,7 @@ class MatchStore:
         """Fill a new store."""
         self._table.merge(0, pairs)
 
-    def refresh(self, requests: Staged, updates: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    def refresh(self, requests: PreparedRequests, updates: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
         """Match only the updated volumes again, and merge the difference into the store.
 
         Returns:

@@ -15,19 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import catalog_author_key, request_name_keys, request_title_key, title_key
-from shelfmark.functions.similarity import name_tokens
 from shelfmark.functions.text import digest
-from shelfmark.operators.name_join import fuzzy_name_join, subset_name_join
+from shelfmark.operators.name_join import common_name_tokens, fuzzy_name_join, index_names, subset_name_join
 from shelfmark.operators.text_join import title_join
 from shelfmark.plans.checkpoints import Staged, checkpoint, stage
 from shelfmark.plans.concurrency import side_by_side
 from shelfmark.plans.counting import item_classes
 from shelfmark.plans.joins import expand, skew_join
-from shelfmark.plans.rarity import common_words
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 
 ANY_AUTHOR = ""
 CARD = ("filed_under", "title_key")
+_SEARCH = ("search_id", "wanted_title")
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class CatalogIndex:
         """Index stored rows that already have a ``title_key`` and an ``author_key``."""
         each_card = f"stack(3, '{ANY_AUTHOR}', title_key, author_key, title_key, author_key, NULL)"
         cards = stage(rows.selectExpr(each_card).toDF(*CARD).where("filed_under IS NOT NULL").distinct())
-        return cls(rows, cards, common_words(cards.where("title_key IS NULL"), name_tokens("filed_under")))
+        return cls(rows, cards, common_name_tokens(cards.where("title_key IS NULL"), "filed_under"))
 
     def author_keys(self) -> DataFrame:
         """Each ``author_key`` of the catalog once."""
@@ -63,12 +62,25 @@ class CatalogIndex:
         return filed.where("title_key IS NOT NULL AND filed_under IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class PreparedRequests(Staged):
+    """Requests cleaned once: the kept columns, ``wanted_title``, ``name_keys`` and ``search_id``.
+
+    Attributes:
+        names: ``search_id``, ``wanted_title`` and each ``name_key`` of the searches with a title.
+        name_index: The same, indexed for the token rule.
+    """
+
+    names: Staged
+    name_index: Staged
+
+
 @dataclass(frozen=True)
 class Linkage:
     """The outcome of a lookup, before it is expanded to single requests and volumes.
 
     Attributes:
-        requests: Every request, as :func:`prepare_requests` gives it.
+        requests: Every request that was looked up.
         catalog: The catalog that was searched.
         probes: ``search_id``, ``wanted_title`` and each ``filed_under`` that the author rule
             lets the search look at, with a ``name_similarity`` where only fuzzy matching does.
@@ -76,7 +88,7 @@ class Linkage:
             ``length_gap`` between the two title keys.
     """
 
-    requests: Staged
+    requests: PreparedRequests
     catalog: CatalogIndex
     probes: DataFrame
     links: Staged
@@ -140,20 +152,19 @@ def index_catalog(catalog: DataFrame, keep: Sequence[str] = ("volume_id",)) -> C
     return CatalogIndex.of_keyed_rows(checkpoint(key_catalog(catalog, keep)))
 
 
-def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> Staged:
+def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> PreparedRequests:
     """Key any table of ``author`` and ``title`` cells, and give each row its ``search_id``."""
-    return stage(key_requests(requests, keep).withColumn("search_id", digest("wanted_title", "name_keys")))
+    keyed = stage(key_requests(requests, keep).withColumn("search_id", digest("wanted_title", "name_keys")))
+    titled = keyed.frame.where("wanted_title IS NOT NULL")
+    names = stage(titled.selectExpr(*_SEARCH, "explode(name_keys) AS name_key").distinct())
+    return PreparedRequests(keyed.frame, keyed.size, names, index_names(names, "name_key"))
 
 
-def link(requests: Staged, catalog: CatalogIndex, rules: MatchRules = DEFAULT_RULES) -> Linkage:
+def link(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules = DEFAULT_RULES) -> Linkage:
     """Find every match: first the authors that each search accepts, then the titles under them."""
-    probes = stage(_probes(requests.frame.where("wanted_title IS NOT NULL"), catalog, rules))
-    cards = catalog.cards.frame
-    if probes.fits_broadcast and not catalog.cards.fits_broadcast:
-        # A short list in a large catalog: the cards of other authors need not be shuffled.
-        cards = skew_join(cards, probes, "filed_under", "semi")
+    probes = stage(_probes(requests, catalog, rules))
     titles = ("wanted_title", "title_key")
-    links = title_join(probes.frame, cards, titles, rules.min_title_sim, ["filed_under"]).selectExpr(
+    links = title_join(probes, catalog.cards.frame, titles, rules.min_title_sim, ["filed_under"]).selectExpr(
         "search_id",
         *CARD,
         "name_similarity",
@@ -179,16 +190,18 @@ def link_tables(
     return link(prepared, index, rules)
 
 
-def _probes(requests: DataFrame, catalog: CatalogIndex, rules: MatchRules) -> DataFrame:
-    search, names = ("search_id", "wanted_title"), ("name_key", "author_key")
-    named = requests.selectExpr(*search, "explode(name_keys) AS name_key").distinct()
+def _probes(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules) -> DataFrame:
     authors = catalog.author_keys()
-    title_only = requests.where("size(name_keys) = 0").selectExpr(*search, f"'{ANY_AUTHOR}' AS filed_under")
-    by_tokens = subset_name_join(named, authors, names).selectExpr(*search, "author_key")
-    probes = title_only.union(by_tokens).selectExpr("*", "float(NULL) AS similarity")
+    title_only = requests.frame.where("wanted_title IS NOT NULL AND size(name_keys) = 0")
+    by_tokens = subset_name_join(requests.name_index, authors, "author_key", catalog.common_tokens)
+    probes = title_only.selectExpr(*_SEARCH, f"'{ANY_AUTHOR}' AS filed_under", "float(NULL) AS similarity").union(
+        by_tokens.selectExpr(*_SEARCH, "author_key", "NULL")
+    )
     if rules.fuzzy_authors:
-        by_spelling = fuzzy_name_join(named, authors, names, rules.min_author_sim, rules.shared_name_edge)
-        probes = probes.union(by_spelling.selectExpr(*search, "author_key", "similarity"))
-    return probes.groupBy(*search, "filed_under").agg(
+        by_spelling = fuzzy_name_join(
+            requests.names, authors, ("name_key", "author_key"), rules.min_author_sim, rules.shared_name_edge
+        )
+        probes = probes.union(by_spelling.selectExpr(*_SEARCH, "author_key", "similarity"))
+    return probes.groupBy(*_SEARCH, "filed_under").agg(
         F.expr("if(count(similarity) = count(*), max(similarity), NULL) AS name_similarity")
     )

@@ -7,75 +7,86 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.similarity import joined_name, name_tokens
 from shelfmark.operators.text_join import spelling_join
+from shelfmark.plans.checkpoints import Staged, stage
 from shelfmark.plans.joins import skew_join
-from shelfmark.plans.rarity import rare_first
+from shelfmark.plans.rarity import common_words, rare_first
 
 # Longer names are indexed by single tokens, since their pairs would grow quadratically.
 _MOST_PAIRED_TOKENS = 8
 
 
-def subset_name_join(
-    left: DataFrame, right: DataFrame, names: tuple[str, str], common_tokens: Sequence[str] = ()
-) -> DataFrame:
+def index_names(rows: Staged, name: str) -> Staged:
+    """Prepare a table with a ``name`` key as the left side of :func:`subset_name_join`."""
+    signed = _signed(rows.frame, name, common_name_tokens(rows, name), is_left=True)
+    return stage(signed.withColumnsRenamed({"_tokens": "_left_tokens", "_seeks": "_left_seeks"}))
+
+
+def common_name_tokens(rows: Staged, name: str) -> list[str]:
+    """The tokens that too many of a table's names hold to be good for a lookup."""
+    return common_words(rows, name_tokens(name))
+
+
+def subset_name_join(index: Staged, right: DataFrame, name: str, common_tokens: Sequence[str]) -> DataFrame:
     """Join the rows whose name keys are equal or whose token sets contain one another.
 
     The name with fewer tokens looks up its two rarest tokens among the token pairs of the
     other table, so that a common forename or surname alone makes no candidates.
 
     Args:
-        left: The smaller table if there is one.
-        right: A table that shares no column names with ``left``.
-        names: The names of the left and the right key column.
-        common_tokens: Tokens to look up only as a last resort. They affect the speed alone.
+        index: The smaller table, from :func:`index_names`.
+        right: A table that shares no column names with it.
+        name: The right table's key column.
+        common_tokens: The right table's :func:`common_name_tokens`; they affect only the speed.
 
     Returns:
         The columns of both tables, each pair of rows once.
     """
-    index = _signed(left, names[0], common_tokens, is_left=True).selectExpr(
-        *left.columns, "_signature", "_tokens AS _left_tokens", "_seeks AS _left_seeks"
-    )
     return (
-        skew_join(_signed(right, names[1], common_tokens, is_left=False), index, "_signature")
+        skew_join(_signed(right, name, common_tokens, is_left=False), index, "_signature")
         .where(
             "_left_seeks <=> (size(_left_tokens) <= size(_tokens)) AND "
             "size(array_intersect(_left_tokens, _tokens)) <=> least(size(_left_tokens), size(_tokens))"
         )
-        .selectExpr(*left.columns, *right.columns)
+        .drop("_signature", "_tokens", "_seeks", "_left_tokens", "_left_seeks")
     )
 
 
 def fuzzy_name_join(
-    left: DataFrame, right: DataFrame, names: tuple[str, str], threshold: float, shared_edge: int = 0
+    left: Staged, right: DataFrame, names: tuple[str, str], threshold: float, shared_edge: int = 0
 ) -> DataFrame:
     """Join the rows whose names, without initials and spaces, reach a ``similarity``.
 
     A positive ``shared_edge`` makes the join approximate: it compares only the names that agree
     in that many first or that many last letters, and gives those that agree in both twice.
     """
-    spellings = ("_left_spelling", "_right_spelling")
-    sides = [rows.withColumn(to, joined_name(name)) for rows, name, to in zip((left, right), names, spellings)]
-    if not shared_edge:
-        return spelling_join(*sides, spellings, threshold).drop(*spellings)
-    edges = "explode(array(left({0}, {1}) || ' ', ' ' || right({0}, {1}))) AS _edge"
-    sides = [rows.selectExpr("*", edges.format(text, shared_edge)) for rows, text in zip(sides, spellings)]
-    return spelling_join(*sides, spellings, threshold, ["_edge"]).drop(*spellings, "_edge")
+    spellings, on = ("_left_spelling", "_right_spelling"), ["_edge"] if shared_edge else []
+
+    def spelled(rows: DataFrame, name: str, spelling: str) -> DataFrame:
+        rows = rows.withColumn(spelling, joined_name(name))
+        edges = f"array(left({spelling}, {shared_edge}) || ' ', ' ' || right({spelling}, {shared_edge}))"
+        return rows.selectExpr("*", f"explode({edges}) AS _edge") if shared_edge else rows
+
+    # A spelling at most doubles a row, and its two edges at most triple the result.
+    bound = left.size * (6 if shared_edge else 2)
+    lefts, rights = spelled(left.frame, names[0], spellings[0]), spelled(right, names[1], spellings[1])
+    return spelling_join(Staged(lefts, bound), rights, spellings, threshold, on).drop(*spellings, *on)
 
 
 def _signed(rows: DataFrame, name: str, common_tokens: Sequence[str], is_left: bool) -> DataFrame:
     """One row for each token or token pair that a name seeks in the other table or offers it."""
     # A name of initials alone stands as its only token, which no other name can have.
     tokens = rare_first(F.expr(f"if(size(_tokens) = 0, array({name}), _tokens)"), common_tokens)
-    pairs = (
-        "flatten(transform(_tokens, (token, i) -> "
-        "transform(slice(_tokens, i + 2, size(_tokens)), later -> token || ' ' || later)))"
-    )
+    pair = "least({0}, {1}) || ' ' || greatest({0}, {1})"
+    rarest_pair = pair.format("_tokens[0]", "_tokens[1]")
+    with_later = f"transform(slice(_tokens, i + 2, size(_tokens)), later -> {pair.format('token', 'later')})"
+    pairs = f"flatten(transform(_tokens, (token, i) -> {with_later}))"
     unpaired = "transform(_tokens, token -> token || ' ')"
     return (
         rows.withColumn("_tokens", name_tokens(name))
         .withColumn("_tokens", tokens)
         .selectExpr(
             "*",
-            "if(size(_tokens) = 1, _tokens, array(_tokens[0] || ' ' || _tokens[1], _tokens[0] || ' ')) AS _sought",
+            f"if(size(_tokens) = 1, _tokens, array({rarest_pair}, _tokens[0] || ' ')) AS _sought",
             f"_tokens || if(size(_tokens) <= {_MOST_PAIRED_TOKENS}, {pairs}, {unpaired}) AS _offered",
         )
         .selectExpr("*", "posexplode(_sought || _offered) AS (_place, _phrase)")

@@ -5,7 +5,8 @@ Inside each task, an index of text segments proposes candidate pairs without los
 Spark's own expressions decide them. A text has about as many index entries as characters, so
 building the index after the shuffle moves a small fraction of what a join on segments would.
 
-All inputs are read twice and should be cheap to read, like a checkpoint.
+A left table that is staged and measures at most 2 MiB is sent to every task instead, and the right
+one is not shuffled at all. Otherwise both are read twice and should be cheap to read.
 """
 
 from collections.abc import Sequence
@@ -13,21 +14,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.similarity import edit_rate, passes, spelling_similarity, title_score, title_similarity
-from shelfmark.kernels.bundles import PairFinder, pairing
+from shelfmark.kernels.bundles import PairFinder, Pairing
 from shelfmark.kernels.candidates import candidate_pairs
 from shelfmark.kernels.nearest import nearest_candidates
 from shelfmark.plans.cells import Budget, split_into_cells
+from shelfmark.plans.checkpoints import Staged
 
 # Rows are weighed by their length, so that a bundle holds about 1.3 million characters.
 _ROW_WEIGHT = "greatest(length({}), 16) / 64"
 _INDEXED_BUDGET = Budget(rows=20_000, pairs=40_000_000)
 _NEAREST_BUDGET = Budget(rows=20_000, pairs=4_000_000)
+_SHORT_LIST_BYTES = 2 * 1024 * 1024
 
 
 def title_join(
-    left: DataFrame, right: DataFrame, titles: tuple[str, str], threshold: float, on: Sequence[str] = ()
+    left: DataFrame | Staged, right: DataFrame, titles: tuple[str, str], threshold: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """Join the rows that are equal in ``on`` and whose title keys pass the title rule.
 
@@ -52,7 +56,7 @@ def title_self_join(rows: DataFrame, title: str, threshold: float, on: Sequence[
 
 
 def spelling_join(
-    left: DataFrame, right: DataFrame, texts: tuple[str, str], threshold: float, on: Sequence[str] = ()
+    left: DataFrame | Staged, right: DataFrame, texts: tuple[str, str], threshold: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """Like :func:`title_join`, but on the ``similarity`` of whole texts."""
     find = partial(candidate_pairs, rate=edit_rate(threshold), whole=True)
@@ -87,18 +91,28 @@ def _passing_titles(pairs: DataFrame, titles: tuple[str, str], threshold: float)
 
 
 def _candidates(
-    left: DataFrame, right: DataFrame, texts: tuple[str, str], on: Sequence[str], find: PairFinder, budget: Budget
+    left: DataFrame | Staged,
+    right: DataFrame,
+    texts: tuple[str, str],
+    on: Sequence[str],
+    find: PairFinder,
+    budget: Budget,
 ) -> DataFrame:
+    is_short = isinstance(left, Staged) and left.fits_broadcast and left.size <= _SHORT_LIST_BYTES
     left, right = (
         rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (text, *on)))
-        for rows, text in zip((left, right), texts)
+        for rows, text in zip((left.frame if isinstance(left, Staged) else left, right), texts)
     )
+    right_fields = [field for field in right.schema if field.name not in on]
+    pairing = Pairing(find, left.columns, [field.name for field in right_fields], texts)
+    schema = StructType([*left.schema, *right_fields]).toNullable()
+
+    def grouped(rows: DataFrame, cell: str) -> DataFrame:
+        return rows.selectExpr("*", f"to_json(struct({', '.join([cell, *on])})) AS _group")
+
+    if is_short:
+        return grouped(right, "0").mapInArrow(pairing.against(grouped(left, "0").toArrow()), schema)
     weights = (_ROW_WEIGHT.format(texts[0]), _ROW_WEIGHT.format(texts[1]))
     cells = split_into_cells(left, right, on, budget, weights=weights)
     both = cells.place(cells.left.unionByName(cells.right, allowMissingColumns=True))
-    pair_up = pairing(find, left.columns, [name for name in right.columns if name not in on], texts)
-    return (
-        both.selectExpr("*", f"to_json(struct({', '.join(['_cell', *on])})) AS _group")
-        .groupBy("_bundle")
-        .applyInArrow(pair_up, both.drop("_cell", "_bundle").schema)
-    )
+    return grouped(both, "_cell").groupBy("_bundle").applyInArrow(pairing.within_bundle(), schema)

@@ -22,7 +22,8 @@ def component_roots(edges: DataFrame) -> Staged:
     set_aside = []
     while True:
         # Bringing a node's edges together before contracting them is the small-star step.
-        stars = stage(active.hint("rebalance", "node").mapInArrow(contract, active.schema.toNullable()))
+        gathered = active.hint("rebalance", "node").sortWithinPartitions("node")
+        stars = stage(gathered.mapInArrow(contract, active.schema.toNullable()))
         tangled = stage(_tangled_nodes(stars.frame))
         if tangled.is_empty:
             break

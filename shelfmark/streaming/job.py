@@ -1,13 +1,16 @@
 """A stream together with the table that it keeps up to date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.sources.batch_tables import BatchTable, KeyedTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -35,7 +38,8 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.source.writeStream.outputMode("update").foreachBatch(self._handle_once)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with _state_partitioned_by_cores(self.source.sparkSession):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def _handle_once(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_batch(batch):
@@ -43,3 +47,20 @@ class StreamJob:
             rows.write.format("noop").mode("append").save()
         else:
             self.handle(rows, batch)
+
+
+@contextmanager
+def _state_partitioned_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, a stream that starts now gets one state partition per core.
+
+    A stream keeps that number for good and commits a file per partition in every batch, so Spark's
+    default of 200 suits neither a small machine nor a large cluster.
+    """
+    if spark.conf.get(_PARTITIONS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)

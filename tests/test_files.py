@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 
 import pytest
 
@@ -111,6 +112,33 @@ def test_a_dump_without_header_and_quoting(spark, tmp_path):
     assert_same_rows(catalog.select("volume_id", "title", "author"), volumes)
 
 
+def test_random_well_formed_records_are_read_as_the_model_reads_them(spark, tmp_path):
+    rng = random.Random(4)
+
+    def record(separator, inside):
+        def text(pieces):
+            return "".join(rng.choices([*" a\\#'é\x01\u2028", *pieces], k=rng.randrange(4)))
+
+        forms = [lambda: text([]), lambda: "x" + text('"'), lambda: f'"{text([separator, *inside])}"']
+        fields = [rng.choice(forms)() for _ in range(rng.randint(1, 5))]
+        return separator.join([*fields, rng.choice(["", "z", '"z"', '"z' + text([separator])])])
+
+    requests = [line for line in (record(",", ['""']) for _ in range(3000)) if rules.trim(line)]
+    (tmp_path / "r.csv").write_text("\n".join(["a,b,c,d", *requests]), encoding="utf-8")
+    expected = [files.split_record(line, ",", 4, doubled_quotes=True) for line in requests]
+    assert_same_rows(read_request_files(spark, str(tmp_path / "r.csv")), expected)
+
+    dump = ["v\tallow\t" + record("\t", []) for _ in range(3000)]
+    (tmp_path / "d.tsv").write_text("\n".join(["header", *dump]), encoding="utf-8")
+    expected = [files.split_record(line, "\t", 7, doubled_quotes=False)[2:] for line in dump]
+    assert_same_rows(read_catalog_dump(spark, str(tmp_path / "d.tsv")).select(*CATALOG_COLUMNS[2:7]), expected)
+
+
+def test_a_quote_that_opens_at_the_very_end_of_a_line_stays_as_text(spark, tmp_path):
+    (tmp_path / "r.csv").write_text('author,title\nNess,"\n')
+    assert_same_rows(read_request_files(spark, str(tmp_path)), [("Ness", '"')])
+
+
 def test_long_archived_files_are_restored_in_pieces(spark, sample, tmp_path):
     restore_files(read_table(spark, sample.folder, "catalog_lines"), str(tmp_path / "dump"), lines_per_piece=20)
     assert len(list(tmp_path.rglob("part-*"))) > 8

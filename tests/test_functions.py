@@ -1,5 +1,7 @@
 """Worked examples of the cleaning and comparison rules, including their surprising edges."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from shelfmark.functions import keys, similarity
@@ -126,6 +128,33 @@ def test_request_name_keys(spark):
     assert_cleans(spark, REQUEST_NAME_KEYS, keys.request_name_keys, rules.name_keys)
 
 
+def test_keys_of_random_junk_equal_the_model(spark):
+    # Made-up fragments that each set off some cleaning step.
+    fragments = [*"abdİΣжé\u0301ßﬁ™⑴𠀋_+-–'.,,;()[]\"“”  \t\x01\u00a0", "and", "19", "ca.", "active", keys.CATALOG_NOTE]
+    rng = random.Random(3)
+    texts = {"".join(rng.choices(fragments, k=rng.randrange(14))) for _ in range(20_000)}
+    cleaned = small_table(spark, list(zip(texts)), "text string").select(
+        "text",
+        keys.title_key("text"),
+        keys.request_title_key("text"),
+        keys.forename_first(keys.clean_heading("text")),
+        keys.catalog_author_key("text"),
+        keys.request_name_keys("text"),
+    )
+    expected = [
+        (
+            text,
+            rules.title_key(text),
+            rules.title_key(rules.tidy(text)),
+            rules.reorder(rules.heading(text)),
+            rules.author_key(text),
+            rules.name_keys(text),
+        )
+        for text in texts
+    ]
+    assert_same_rows(cleaned, expected)
+
+
 def test_author_rules(spark):
     pairs = small_table(spark, [case[:2] for case in AUTHOR_PAIRS], "author_key string, name string")
     judged = judge_authors_fuzzily(pairs.withColumn("name_keys", F.array("name")))

@@ -3,6 +3,9 @@
 import duckdb
 import pytest
 
+from shelfmark.analysis.catalog_quality import estimated_key_counts
+from shelfmark.analysis.coverage import greedy_library_cover
+from shelfmark.jobs.common import linked_requests
 from shelfmark.jobs.registry import JOBS, sql_statement
 from shelfmark.sources.tables import SCHEMAS
 from tests import sample_tables
@@ -53,3 +56,18 @@ def test_the_approximate_lookup_adds_nothing_and_loses_little(spark, shared):
     assert found.keys() <= exact
     assert len(found) >= 0.9 * len(exact)
     assert len({request for request, _ in found}) >= 0.95 * len({request for request, _ in exact})
+
+
+def test_estimates_beyond_the_sketch_size_are_close_and_ignore_repeats(spark):
+    catalog = spark.range(60_000).selectExpr("'S' AS source", "'t' || id AS title", "'a' AS author", "'1' AS bib_key")
+    once, twice = (
+        {row.n_title_keys for row in estimated_key_counts(rows).collect()}
+        for rows in (catalog.coalesce(1), catalog.union(catalog).repartition(5))
+    )
+    assert once == twice
+    assert once.pop() == pytest.approx(60_000, rel=0.05)
+
+
+def test_the_library_cover_does_not_depend_on_how_many_picks_a_pass_settles(spark, sample):
+    linkage = linked_requests(spark, sample.folder, catalog_columns=["source"])
+    assert_same_rows(greedy_library_cover(linkage, contenders=2), sample.library_cover())

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from shelfmark.operators import text_join
-from shelfmark.operators.name_join import subset_name_join
+from shelfmark.operators.name_join import index_names, subset_name_join
 from shelfmark.plans import joins, rarity
 from shelfmark.plans.cells import Budget, split_into_cells
 from shelfmark.plans.checkpoints import stage
@@ -49,12 +49,14 @@ def test_a_key_with_a_third_of_both_tables_is_shared_evenly(spark):
     assert max(work.values()) < 250_000
 
 
+@pytest.mark.parametrize("as_short_list", [False, True])
 @pytest.mark.parametrize("threshold", [0.0, 0.5, 0.68, 0.8, 1.1])
-def test_title_join(spark, small_budgets, threshold):
+def test_title_join(spark, small_budgets, threshold, as_short_list):
     left = [(n % 2, key) for n, key in enumerate([None, *random_keys(1, 80)])]
     right = [(n % 3, key) for n, key in enumerate([None, *random_keys(2, 200)])]
+    left_table = small_table(spark, left, "block int, a string")
     joined = text_join.title_join(
-        small_table(spark, left, "block int, a string"),
+        stage(left_table) if as_short_list else left_table,
         small_table(spark, right, "block int, b string"),
         ("a", "b"),
         threshold,
@@ -108,7 +110,8 @@ def test_subset_name_join_with_initials_repeats_and_very_long_names(spark, commo
     )
     tables = small_table(spark, list(zip(left)), "a string"), small_table(spark, list(zip(right)), "b string")
     expected = [(a, b) for a, b in product(left, right) if rules.authors_match([a], b)]
-    assert_same_rows(subset_name_join(*tables, ("a", "b"), common), expected)
+    joined = subset_name_join(index_names(stage(tables[0]), "a"), tables[1], "b", common)
+    assert_same_rows(joined.select("a", "b"), expected)
 
 
 def test_common_words_are_sorted_last(spark, monkeypatch):
