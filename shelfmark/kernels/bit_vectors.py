@@ -33,3 +33,24 @@ def head_distances(equalities: Iterable[Sequence[np.ndarray]], lengths: np.ndarr
                 up_carry, down_carry = up >> WORD_BITS - 1, down >> WORD_BITS - 1
     unused_bits = np.clip(np.add.outer(first_bits, WORD_BITS - lengths), 0, WORD_BITS).astype(np.uint64)
     return lengths - np.bitwise_count(free_steps << unused_bits).sum(axis=0, dtype=np.int64)
+
+
+def diverges(first: str, second: str, edits: int) -> bool:
+    """Whether some equally long beginnings of two long texts differ by more than ``edits``.
+
+    This is the same recurrence for a single pair, with all its words in one Python integer.
+    """
+    places: dict[str, int] = {}
+    for place, character in enumerate(first):
+        places[character] = places.get(character, 0) | 1 << place
+    rises = all_bits = (1 << len(first)) - 1
+    falls = 0
+    for step, character in enumerate(second[: len(first)]):
+        equal = places.get(character, 0)
+        diagonal = (((equal & rises) + rises) ^ rises | equal | falls) & all_bits
+        edits -= 1 - (diagonal >> step & 1)
+        if edits < 0:
+            return True
+        moved_up = (falls | all_bits ^ (diagonal | rises)) << 1 | 1
+        rises, falls = ((diagonal & rises) << 1 | ~(diagonal | moved_up)) & all_bits, diagonal & moved_up
+    return False

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.kernels.bit_vectors import WORD_BITS, head_distances
+from shelfmark.kernels.bit_vectors import WORD_BITS, diverges, head_distances
 from shelfmark.kernels.bundles import IndexPairs, Side, in_batches
 
 _WIDEST_SEGMENT = 6
@@ -25,6 +25,9 @@ _HITS_PER_CHUNK = 1 << 16
 _SIEVE_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 
+_Triple = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Triples = Iterator[_Triple]
+
 
 def candidate_pairs(left: Side, right: Side, rate: float, whole: bool, both_ways: bool = True) -> IndexPairs:
     """Yield the left and right rows that share a group and may match, each pair once.
@@ -45,7 +48,7 @@ class _Texts:
     """Texts laid end to end, with running sums that describe any substring in constant time."""
 
     def __init__(self, side: Side):
-        self.group = side.groups.astype(np.uint64)
+        self.text, self.group = side.texts, side.groups.astype(np.uint64)
         self.length = np.fromiter(map(len, side.texts), np.int64, len(side.texts))
         self.offset = np.cumsum(self.length + 1) - self.length - 1
         padded = "\0".join(side.texts) + "\0" * WORD_BITS
@@ -53,8 +56,8 @@ class _Texts:
         self.letter = (codes % _LETTER_CLASSES).astype(np.uint8)
         self._unshift = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
         self._hashes = _running_sum(codes * np.cumprod(np.full(len(codes), _BASE, np.uint64)))
-        counters = np.eye(_LETTER_CLASSES, dtype=np.uint8).view(np.uint64).T
-        self._counts = [_running_sum(eight_letters[self.letter]) for eight_letters in counters]
+        counters = np.eye(_LETTER_CLASSES, dtype=np.uint8).view(np.uint64)
+        self._counts = _running_sum(counters.take(self.letter, axis=0))
 
     def hash(self, at: np.ndarray | slice, until: np.ndarray | slice) -> np.ndarray:
         """Polynomial hashes of substrings."""
@@ -62,7 +65,7 @@ class _Texts:
 
     def letter_counts(self, at: np.ndarray, until: np.ndarray) -> np.ndarray:
         """How often substrings hold each class of letters, in one byte per class."""
-        return np.stack([sums[until] - sums[at] for sums in self._counts], axis=1).view(np.int8)
+        return (self._counts.take(until, axis=0) - self._counts.take(at, axis=0)).view(np.int8)
 
     def letter_sets(self, at: np.ndarray, width: int) -> np.ndarray:
         """Bit sets of the classes of the ``width`` letters from each of ``at``."""
@@ -104,15 +107,10 @@ class _Search:
 
     def pairs(self) -> IndexPairs:
         """Yield the rows of the patterns and of the texts that pass every test."""
-        reported = np.empty(0, np.int64)
-        plausible = (self._sift(*hits) for hits in self._hits(self._cut()))
+        plausible = (self._with_close_letters(*pairs) for pairs in self._distinct(self._hits(self._cut())))
         for pattern, text, is_contained in in_batches(plausible):
             keep = (is_contained == 1) | self._heads_are_close(pattern, text)
-            pairs = np.setdiff1d(pattern[keep] << 32 | text[keep], reported)
-            yield pairs >> 32, pairs & 0xFFFFFFFF
-            # Only the last pattern of a batch can have more hits in the next one.
-            reported = np.concatenate([reported, pairs])
-            reported = reported[reported >> 32 == pattern[-1]]
+            yield pattern[keep], text[keep]
 
     def _cut(self) -> _Pieces:
         """Each pattern's segments, the narrow ones first, and an anchor if it may lie anywhere."""
@@ -134,7 +132,7 @@ class _Search:
             next_width=np.maximum(narrow_width + (i + 1 >= narrow_count), 1),
         )
 
-    def _hits(self, pieces: _Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _hits(self, pieces: _Pieces) -> _Triples:
         """Yield, in chunks, the pattern, text and position of each hit that similar letters follow."""
         (place_text, place_position, place_end), first, counts = self._look_up(pieces)
         piece_end = self._patterns.offset[pieces.row] + pieces.start + pieces.width
@@ -149,16 +147,18 @@ class _Search:
             for span in (self._full_width, 2 * self._full_width)
         ]
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_CHUNK)) + 1
+        (expected, present, allowed), (expected_on, present_on, allowed_on) = contexts
         for chunk in np.split(np.arange(len(counts)), cuts):
-            piece, nth = _expand(counts[chunk])
-            piece += chunk[0]
-            place = first[piece] + nth
-            for expected, present, allowed in contexts:
-                close = np.flatnonzero(np.bitwise_count(expected[piece] ^ present[place]) <= allowed[piece])
-                piece, place = piece[close], place[close]
+            sizes = counts[chunk]
+            place = np.arange(sizes.sum()) + (first[chunk] + sizes - np.cumsum(sizes)).repeat(sizes)
+            differing = np.bitwise_count(expected[chunk].repeat(sizes) ^ present.take(place))
+            close = np.flatnonzero(differing <= allowed[chunk].repeat(sizes))
+            piece, place = chunk.repeat(sizes).take(close), place.take(close)
+            close = np.bitwise_count(expected_on[piece] ^ present_on[place]) <= allowed_on[piece]
+            piece, place = piece[close], place[close]
             yield pieces.row[piece], place_text[place], place_position[place]
 
-    def _look_up(self, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _look_up(self, pieces: _Pieces) -> _Triple:
         """Index the places in the texts by group, substring and position.
 
         Returns:
@@ -174,30 +174,44 @@ class _Search:
         entries = []
         for width in np.flatnonzero(np.bincount(pieces.width)):
             sieve = np.zeros(1 << _SIEVE_BITS, bool)
-            sieve[sought[pieces.width == width] >> 63 - _SIEVE_BITS] = True
+            sieve[sought[pieces.width == width] >> 62 - _SIEVE_BITS] = True
             offered = _slots(texts.hash(slice(size), slice(width, size + width)), group_of)
             in_reach = position_of <= pieces.latest[pieces.width == width].max()
-            kept = np.flatnonzero(sieve[offered >> 63 - _SIEVE_BITS] & in_reach)
+            kept = np.flatnonzero(sieve[offered >> 62 - _SIEVE_BITS] & in_reach)
             key = offered[kept] & ~last_position | position_of[kept]
             entries.append(np.stack([key, text_of[kept], position_of[kept], kept + width]))
         index = np.concatenate(entries, axis=1)
         index = index.take(np.argsort(index[0]), axis=1)
 
-        sought &= ~last_position
-        first = np.searchsorted(index[0], sought | np.minimum(pieces.earliest, last_position))
-        last = np.searchsorted(index[0], sought | np.minimum(pieces.latest, last_position), "right")
-        return index[1:], first, last - first
+        # Looking the pieces up in the order of the index keeps the search in the processor's cache.
+        order = np.argsort(sought)
+        window = np.minimum([pieces.earliest, pieces.latest + 1], last_position + 1) + (sought & ~last_position)
+        window[:, order] = np.searchsorted(index[0], window.take(order, axis=1))
+        return index[1:], window[0], window[1] - window[0]
 
-    def _sift(self, pattern: np.ndarray, text: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The hits at which the whole pattern is contained, or whose letter counts are close enough."""
+    def _distinct(self, hits: _Triples) -> _Triples:
+        """Each pair among the hits once, if its lengths fit, and whether the pattern is contained."""
         patterns, texts = self._patterns, self._texts
-        n, m, at = patterns.length[pattern], texts.length[text], texts.offset[text]
-        is_contained = texts.hash(at + position, at + np.minimum(position + n, m)) == self._hashes[pattern]
-        changed = np.abs(self._counts[pattern] - texts.letter_counts(at, at + np.minimum(n, m))).sum(axis=1)
-        # A substitution changes two letter counts, an insertion or a deletion only one.
-        keep = is_contained | (changed + np.maximum(n - m, 0) <= 2 * self._edits[pattern]) | (n > _LONGEST_COUNTED)
-        keep &= np.where(n == m, self._equal_lengths, (n > m) == self._whole)
-        keep &= patterns.group[pattern] == texts.group[text]
+        unfinished = np.empty(0, np.int64)
+        for pattern, text, position in hits:
+            n, m, at = patterns.length[pattern], texts.length[text], texts.offset[text]
+            fits = np.where(n == m, self._equal_lengths, (n > m) == self._whole)
+            fits &= patterns.group[pattern] == texts.group[text]
+            is_contained = texts.hash(at + position, at + np.minimum(position + n, m)) == self._hashes[pattern]
+            packed = np.sort(np.concatenate([unfinished, (pattern << 32 | text << 1 | is_contained)[fits]]))
+            packed = packed[np.diff(packed >> 1, append=-1) != 0]
+            # Only the last pattern of a chunk can have more hits in the next one.
+            is_last = packed >> 32 == packed.max(initial=0) >> 32
+            unfinished = packed[is_last]
+            yield _unpack(packed[~is_last])
+        yield _unpack(unfinished)
+
+    def _with_close_letters(self, pattern: np.ndarray, text: np.ndarray, is_contained: np.ndarray) -> _Triple:
+        """A substitution changes two letter counts, an insertion or a deletion only one."""
+        n, m, at = self._patterns.length[pattern], self._texts.length[text], self._texts.offset[text]
+        changes = self._counts.take(pattern, axis=0) - self._texts.letter_counts(at, at + np.minimum(n, m))
+        close = np.abs(changes).sum(axis=1, dtype=np.int16) + np.maximum(n - m, 0) <= 2 * self._edits[pattern]
+        keep = close | (is_contained == 1) | (n > _LONGEST_COUNTED)
         return pattern[keep], text[keep], is_contained[keep]
 
     def _heads_are_close(self, pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -207,12 +221,21 @@ class _Search:
         rows, row_number = np.unique(pattern, return_inverse=True)
         places, first_class = self._patterns.letter_places(rows, lengths.max()), row_number * _LETTER_CLASSES
         equalities = ([places[first_class + self._texts.letter[step:][at]]] for step in range(lengths.max()))
-        return head_distances(equalities, lengths) <= self._edits[pattern] + np.maximum(n - m, 1)
+        allowed = self._edits[pattern] + np.maximum(n - m, 1)
+        close = head_distances(equalities, lengths) <= allowed
+        # A long text may take more edits than its head has characters.
+        for i in np.flatnonzero(close & (n > _LONGEST_COUNTED)):
+            close[i] = not diverges(self._patterns.text[pattern[i]], self._texts.text[text[i]], int(allowed[i]))
+        return close
 
 
 def _slots(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """63 well-mixed bits that stand for a substring within a group."""
-    return ((hashes + (groups << 32)) * _BASE >> 1).view(np.int64)
+    """62 well-mixed bits that stand for a substring within a group."""
+    return ((hashes + (groups << 32)) * _BASE >> 2).view(np.int64)
+
+
+def _unpack(packed: np.ndarray) -> _Triple:
+    return packed >> 32, (packed & 0xFFFFFFFF) >> 1, packed & 1
 
 
 def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,4 +245,4 @@ def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _running_sum(values: np.ndarray) -> np.ndarray:
-    return np.cumulative_sum(values, include_initial=True)
+    return np.cumulative_sum(values, axis=0, include_initial=True)

@@ -26,7 +26,7 @@ from shelfmark.plans.checkpoints import Staged
 # Rows are weighed by their length, so that a bundle holds about 1.3 million characters.
 _ROW_WEIGHT = "greatest(length({}), 16) / 64"
 _INDEXED_BUDGET = Budget(rows=20_000, pairs=40_000_000)
-_NEAREST_BUDGET = Budget(rows=20_000, pairs=4_000_000)
+_NEAREST_BUDGET = Budget(rows=40_000, pairs=160_000_000, left_cost=40)
 _SHORT_LIST_BYTES = 2 * 1024 * 1024
 
 
@@ -105,14 +105,15 @@ def _candidates(
     )
     right_fields = [field for field in right.schema if field.name not in on]
     pairing = Pairing(find, left.columns, [field.name for field in right_fields], texts)
-    schema = StructType([*left.schema, *right_fields]).toNullable()
 
     def grouped(rows: DataFrame, cell: str) -> DataFrame:
         return rows.selectExpr("*", f"to_json(struct({', '.join([cell, *on])})) AS _group")
 
     if is_short:
+        schema = StructType([*left.schema, *right_fields])
         return grouped(right, "0").mapInArrow(pairing.against(grouped(left, "0").toArrow()), schema)
     weights = (_ROW_WEIGHT.format(texts[0]), _ROW_WEIGHT.format(texts[1]))
     cells = split_into_cells(left, right, on, budget, weights=weights)
     both = cells.place(cells.left.unionByName(cells.right, allowMissingColumns=True))
+    schema = both.drop("_cell", "_bundle").schema
     return grouped(both, "_cell").groupBy("_bundle").applyInArrow(pairing.within_bundle(), schema)

@@ -24,10 +24,14 @@ _PARTITIONS_PER_CORE = 8
 
 @dataclass(frozen=True)
 class Budget:
-    """How many input rows, or pairs of rows with equal keys, fill one bundle."""
+    """How many input rows, or pairs of rows with equal keys, fill one bundle.
+
+    A left row counts as ``left_cost`` rows, so a high cost gives cells with few left rows.
+    """
 
     rows: int
     pairs: int
+    left_cost: int = 1
 
 
 @dataclass(frozen=True)
@@ -120,7 +124,7 @@ def _work_by_key(
 ) -> DataFrame:
     """Each key's rows on either side and its ``work``, counted in full bundles."""
     return (
-        left.selectExpr(key, f"double({weights[0]}) AS n_left", "0D AS n_right")
+        left.selectExpr(key, f"double({weights[0]}) * {budget.left_cost} AS n_left", "0D AS n_right")
         .union(right.selectExpr(key, "0D", f"double({weights[1]})"))
         .groupBy("_key")
         .agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))

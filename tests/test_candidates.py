@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from shelfmark.functions.similarity import edit_rate
 from shelfmark.kernels import bundles, candidates
-from shelfmark.kernels.bit_vectors import head_distances
+from shelfmark.kernels.bit_vectors import diverges, head_distances
 from shelfmark.kernels.bundles import Side
 from shelfmark.kernels.candidates import candidate_pairs
 from tests.model import rules
@@ -91,6 +91,12 @@ def test_unrelated_texts_are_rarely_proposed():
     assert len(proposed(left, right, 0.7, False)) < len(left) * len(right) / 1000
 
 
+def test_long_unrelated_texts_are_not_proposed():
+    rng = random.Random(3)
+    left, right = (["".join(rng.choices(LETTERS, k=2000)) for _ in range(10)] for _ in "ab")
+    assert proposed(left, right, 0.7, False) == []
+
+
 def test_head_distances_across_machine_words():
     rng = random.Random(2)
     first = "".join(rng.choices("abc", k=192))
@@ -102,6 +108,7 @@ def test_head_distances_across_machine_words():
     )
     expected = [rules.distance(first[:n], second[:n]) for n, second in enumerate(seconds)]
     assert head_distances(equalities, np.arange(193)).tolist() == expected
+    assert [diverges(first, seconds[-1], expected[-1] + spare) for spare in (-1, 0)] == [True, False]
 
 
 @settings(deadline=None, database=None, derandomize=True)
