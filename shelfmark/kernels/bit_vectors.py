@@ -1,6 +1,7 @@
 """Edit distances between the beginnings of many pairs of texts at once, 64 characters per word.
 
-See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999).
+A column of the usual table is held as the places where its value rises or falls by one, as in
+Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999).
 """
 
 from collections.abc import Iterable, Sequence
@@ -23,14 +24,14 @@ def head_distances(equalities: Iterable[Sequence[np.ndarray]], lengths: np.ndarr
         up_carry, down_carry = 1, 0
         for w, first_bit in enumerate(first_bits):
             equal = words[w] | down_carry if w else words[w]
-            diagonal = ((equal & rises[w]) + rises[w]) ^ rises[w] | equal | falls[w]
+            diagonal = (((equal & rises[w]) + rises[w]) ^ rises[w]) | equal | falls[w]
             if 0 <= step - first_bit < WORD_BITS:
-                free_steps[w] |= diagonal & (1 << step - first_bit)
+                free_steps[w] |= diagonal & (1 << (step - first_bit))
             up, down = falls[w] | ~(diagonal | rises[w]), diagonal & rises[w]
-            moved_up = up << 1 | up_carry
-            rises[w], falls[w] = down << 1 | down_carry | ~(diagonal | moved_up), diagonal & moved_up
+            moved_up = (up << 1) | up_carry
+            rises[w], falls[w] = (down << 1) | down_carry | ~(diagonal | moved_up), diagonal & moved_up
             if w + 1 < len(first_bits):
-                up_carry, down_carry = up >> WORD_BITS - 1, down >> WORD_BITS - 1
+                up_carry, down_carry = up >> (WORD_BITS - 1), down >> (WORD_BITS - 1)
     unused_bits = np.clip(np.add.outer(first_bits, WORD_BITS - lengths), 0, WORD_BITS).astype(np.uint64)
     return lengths - np.bitwise_count(free_steps << unused_bits).sum(axis=0, dtype=np.int64)
 
@@ -42,15 +43,15 @@ def diverges(first: str, second: str, edits: int) -> bool:
     """
     places: dict[str, int] = {}
     for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << place
+        places[character] = places.get(character, 0) | (1 << place)
     rises = all_bits = (1 << len(first)) - 1
     falls = 0
     for step, character in enumerate(second[: len(first)]):
         equal = places.get(character, 0)
-        diagonal = (((equal & rises) + rises) ^ rises | equal | falls) & all_bits
-        edits -= 1 - (diagonal >> step & 1)
+        diagonal = ((((equal & rises) + rises) ^ rises) | equal | falls) & all_bits
+        edits -= 1 - ((diagonal >> step) & 1)
         if edits < 0:
             return True
-        moved_up = (falls | all_bits ^ (diagonal | rises)) << 1 | 1
-        rises, falls = ((diagonal & rises) << 1 | ~(diagonal | moved_up)) & all_bits, diagonal & moved_up
+        moved_up = ((falls | ~(diagonal | rises)) << 1) | 1
+        rises, falls = (((diagonal & rises) << 1) | ~(diagonal | moved_up)) & all_bits, diagonal & moved_up
     return False

@@ -22,7 +22,9 @@ _ANCHOR_WIDTH = 8
 _LETTER_CLASSES = 32
 _LONGEST_COUNTED = 255
 _HITS_PER_CHUNK = 1 << 16
+_SLOT_BITS = 62
 _SIEVE_BITS = 20
+_SIEVE_SHIFT = _SLOT_BITS - _SIEVE_BITS
 _BASE = 0x9E3779B97F4A7C15
 
 _Triple = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -138,7 +140,7 @@ class _Search:
         piece_end = self._patterns.offset[pieces.row] + pieces.start + pieces.width
         room = self._patterns.length[pieces.row] - pieces.start - pieces.width
         # Each segment that a span reaches into allows one edit, which changes at most two letters.
-        contexts = [
+        (expected, present, allowed), (expected_on, present_on, allowed_on) = [
             (
                 self._patterns.letter_sets(piece_end, span),
                 self._texts.letter_sets(place_end, span),
@@ -147,7 +149,6 @@ class _Search:
             for span in (self._full_width, 2 * self._full_width)
         ]
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_CHUNK)) + 1
-        (expected, present, allowed), (expected_on, present_on, allowed_on) = contexts
         for chunk in np.split(np.arange(len(counts)), cuts):
             sizes = counts[chunk]
             place = np.arange(sizes.sum()) + (first[chunk] + sizes - np.cumsum(sizes)).repeat(sizes)
@@ -171,14 +172,15 @@ class _Search:
         at = self._patterns.offset[pieces.row] + pieces.start
         sought = _slots(self._patterns.hash(at, at + pieces.width), self._patterns.group[pieces.row])
 
+        # A sieve keeps most of the substrings that no piece seeks out of the index.
         entries = []
         for width in np.flatnonzero(np.bincount(pieces.width)):
             sieve = np.zeros(1 << _SIEVE_BITS, bool)
-            sieve[sought[pieces.width == width] >> 62 - _SIEVE_BITS] = True
+            sieve[sought[pieces.width == width] >> _SIEVE_SHIFT] = True
             offered = _slots(texts.hash(slice(size), slice(width, size + width)), group_of)
             in_reach = position_of <= pieces.latest[pieces.width == width].max()
-            kept = np.flatnonzero(sieve[offered >> 62 - _SIEVE_BITS] & in_reach)
-            key = offered[kept] & ~last_position | position_of[kept]
+            kept = np.flatnonzero(sieve[offered >> _SIEVE_SHIFT] & in_reach)
+            key = (offered[kept] & ~last_position) | position_of[kept]
             entries.append(np.stack([key, text_of[kept], position_of[kept], kept + width]))
         index = np.concatenate(entries, axis=1)
         index = index.take(np.argsort(index[0]), axis=1)
@@ -198,10 +200,10 @@ class _Search:
             fits = np.where(n == m, self._equal_lengths, (n > m) == self._whole)
             fits &= patterns.group[pattern] == texts.group[text]
             is_contained = texts.hash(at + position, at + np.minimum(position + n, m)) == self._hashes[pattern]
-            packed = np.sort(np.concatenate([unfinished, (pattern << 32 | text << 1 | is_contained)[fits]]))
+            packed = np.sort(np.concatenate([unfinished, _pack(pattern, text, is_contained)[fits]]))
             packed = packed[np.diff(packed >> 1, append=-1) != 0]
             # Only the last pattern of a chunk can have more hits in the next one.
-            is_last = packed >> 32 == packed.max(initial=0) >> 32
+            is_last = (packed >> 32) == (packed.max(initial=0) >> 32)
             unfinished = packed[is_last]
             yield _unpack(packed[~is_last])
         yield _unpack(unfinished)
@@ -230,8 +232,13 @@ class _Search:
 
 
 def _slots(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """62 well-mixed bits that stand for a substring within a group."""
-    return ((hashes + (groups << 32)) * _BASE >> 2).view(np.int64)
+    """Well-mixed bits that stand for a substring within a group."""
+    return (((hashes + (groups << 32)) * _BASE) >> (WORD_BITS - _SLOT_BITS)).view(np.int64)
+
+
+def _pack(pattern: np.ndarray, text: np.ndarray, is_contained: np.ndarray) -> np.ndarray:
+    """One number per hit, which sorts by pair and puts a hit with containment last."""
+    return (pattern << 32) | (text << 1) | is_contained
 
 
 def _unpack(packed: np.ndarray) -> _Triple:

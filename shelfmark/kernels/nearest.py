@@ -40,7 +40,7 @@ class _Titles:
         """The rows that may be the nearest to ``title``."""
         places = np.zeros((_HEAD_LENGTHS[-1] // WORD_BITS, len(self._alphabet)), np.uint64)
         for place, character in enumerate(title[: _HEAD_LENGTHS[-1]]):
-            places[place // WORD_BITS, self._alphabet == ord(character)] |= 1 << place % WORD_BITS
+            places[place // WORD_BITS, self._alphabet == ord(character)] |= 1 << (place % WORD_BITS)
         rows, letters = np.arange(len(self._length)), self._letters
         for head_length in _HEAD_LENGTHS:
             compared = np.minimum(self._length[rows], len(title))

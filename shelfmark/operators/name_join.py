@@ -41,6 +41,7 @@ def subset_name_join(index: Staged, right: DataFrame, name: str, common_tokens:
     Returns:
         The columns of both tables, each pair of rows once.
     """
+    # Null-safe comparisons keep Spark from deriving null checks that would tokenize each name again.
     return (
         skew_join(_signed(right, name, common_tokens, is_left=False), index, "_signature")
         .where(
@@ -80,6 +81,7 @@ def _signed(rows: DataFrame, name: str, common_tokens: Sequence[str], is_left: b
     rarest_pair = pair.format("_tokens[0]", "_tokens[1]")
     with_later = f"transform(slice(_tokens, i + 2, size(_tokens)), later -> {pair.format('token', 'later')})"
     pairs = f"flatten(transform(_tokens, (token, i) -> {with_later}))"
+    # The trailing space marks the tokens of a long name, which every seeker tries as well.
     unpaired = "transform(_tokens, token -> token || ' ')"
     return (
         rows.withColumn("_tokens", name_tokens(name))

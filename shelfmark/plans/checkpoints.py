@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,7 @@ class Staged:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the session's shared checkpoint folder."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    _use_shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -57,18 +56,24 @@ def stage(frame: DataFrame) -> Staged:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared checkpoint folder that does not exist yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_use_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _use_shared_folder(spark: SparkSession) -> str:
+    """Direct checkpoints to the folder that the session names, and return that folder.
+
+    Only a session on a single machine may leave it unnamed, and then gets a temporary one.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
-    return context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="shelfmark-")
+    if current is None or urlsplit(folder).path not in current:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def _total_bytes(schema: StructType) -> Column:

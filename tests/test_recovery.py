@@ -109,8 +109,10 @@ def test_notices_do_not_depend_on_which_stream_is_ahead(spark, sample, tmp_path,
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert scratch_path(named, "x").startswith("hdfs:///shared/x-")
+    assert chosen == ["hdfs:///shared/"]
