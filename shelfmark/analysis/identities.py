@@ -9,7 +9,7 @@ tie, an undated or abbreviated heading can never chain two namesakes together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.keys import catalog_author_key, title_key
+from shelfmark.functions.keys import CATALOG_NOTE, forename_first, name_key, remove_asides, title_key
 from shelfmark.functions.text import lower
 from shelfmark.operators.text_join import spelling_join
 from shelfmark.plans.checkpoints import checkpoint, stage
@@ -17,11 +17,13 @@ from shelfmark.plans.components import label_clusters
 from shelfmark.plans.joins import skew_join
 from shelfmark.plans.ranking import first_per_group
 
+# Powers of two, so that one kind of evidence outweighs all the weaker kinds together.
 EVIDENCE_WEIGHTS = {"year": 8, "title": 4, "language": 2, "name": 1}
 MIN_RESPELLING_SIMILARITY = 0.85
 
-_DATES_ONWARD = r"(?s),[^,]*\d.*"
+_DATES_ONWARD = r"(?s)[,\]][a-z.\s-]*\d.*"
 _ROLE = r",\s*(?:author|comp|compiler|ed|editor|ill|illustrator|tr|translator)\.?\s*$"
+_EMPTY_PART = r",\s*(?=,)|[,. ]+$"
 _SPELLED_OUT_INITIALS = r",\s*(?:\p{L}\p{M}*\.[\s-]*)+\(([^()]+)\)"
 _NOT_LIFE_DATES = r"(?s)\b(?:fl\.|active).*"
 _BIRTH = r"(?<!\bd\.\s|\bd\.\sca\.\s|-ca\.\s|-|\d)(\d{4})"
@@ -62,17 +64,18 @@ def _parsed_headings(catalog: DataFrame) -> DataFrame:
     def year(pattern: str) -> Column:
         return F.regexp_extract("dates", pattern, 1).try_cast("int")
 
-    bare = F.regexp_replace(F.regexp_replace("author", f"{_DATES_ONWARD}|{_ROLE}", ""), r",\s*,", ",")
+    bare = F.regexp_replace(F.replace("author", F.lit(CATALOG_NOTE)), f"{_DATES_ONWARD}|{_ROLE}|{_EMPTY_PART}", "")
+    spelled_out = F.regexp_replace(bare, _SPELLED_OUT_INITIALS, ", $1")
     return (
         catalog.groupBy("author")
         .agg(F.expr("count(DISTINCT volume_id) AS n_volumes"))
         .withColumns(
             {
-                "name": catalog_author_key(F.regexp_replace(bare, _SPELLED_OUT_INITIALS, ", $1")),
+                "name": name_key(forename_first(remove_asides(spelled_out))),
                 "dates": F.regexp_replace(F.regexp_extract("author", _DATES_ONWARD, 0), _NOT_LIFE_DATES, ""),
             }
         )
-        .where("name IS NOT NULL")
+        .where("name != ''")
         .select("author", "n_volumes", "name", year(_BIRTH).alias("birth"), year(_DEATH).alias("death"))
         .selectExpr(
             "*",
@@ -123,9 +126,15 @@ def _respellings(clues: DataFrame) -> DataFrame:
 
 def _best_ties(candidates: DataFrame) -> DataFrame:
     years, other_years = (f"array_compact(array({side}.birth, {side}.death))" for side in ("profile", "other"))
+    # A lone birth and a lone death year make one life only if a title ties them together.
+    lifespan = "coalesce(profile.death - other.birth, other.death - profile.birth)"
+    dates_agree = (
+        f"size(array_except({years}, {other_years})) = 0"
+        f" OR (kind = 'title' AND other.n_dates = 1 AND {lifespan} BETWEEN 15 AND 110)"
+    )
     weights = ", ".join(f"'{kind}', {weight}" for kind, weight in EVIDENCE_WEIGHTS.items())
     scored = (
-        candidates.where(f"other > profile AND size(array_except({years}, {other_years})) = 0")
+        candidates.where(f"other > profile AND ({dates_agree})")
         .groupBy("profile.profile_id", "other")
         .agg(F.expr(f"bit_or(map({weights})[kind]) AS evidence"))
     )

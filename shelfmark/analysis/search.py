@@ -17,6 +17,7 @@ from shelfmark.plans.rarity import common_words, rare_first
 
 _FEWEST_WORDS = 3
 _PAIRED_NEIGHBOURS = 6
+_RARE_SHARE = 0.02
 
 
 def by_book_number(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -77,27 +78,53 @@ def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = F
 def by_word_weight(entries: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` catalog title keys closest to each ``entry_id``'s title by IDF-weighted cosine.
 
-    The words of a title stay together in one task, so its scores against all entries are summed
-    and cut to the best ``k`` there, and only those are shuffled.
+    Words like "the" would pair every entry with much of the catalog. So each entry is first scored
+    against the titles that share one of its rarer words. Its ``k``-th score there is a bar, and
+    a title that shares only words too light to reach the bar is never scored. The result is exact.
     """
-    titles = checkpoint(_title_keys(catalog).where("title_key != ''").distinct())
-    postings = titles.select("title_key", F.explode(words("title_key")).alias("word"))
-    weight = f"ln({titles.count() + 1} / (count(*) + 1)) + 1"
-    weights = stage(postings.groupBy("word").agg(F.expr(f"pow({weight}, 2) AS square")))
-
-    def weighed(rows: DataFrame, owner: str) -> DataFrame:
-        found = skew_join(rows, weights, "word").repartition(rows.sparkSession.sparkContext.defaultParallelism, owner)
-        return found.selectExpr("*", f"sqrt(sum(square) OVER (PARTITION BY {owner})) AS norm")
-
+    keys = checkpoint(_title_keys(catalog).where("title_key != ''").distinct())
+    n_titles = keys.count()
+    postings = keys.select("title_key", F.explode(words("title_key")).alias("word"))
+    weights = stage(
+        postings.groupBy("word").agg(
+            F.expr(f"pow(ln({n_titles + 1} / (count(*) + 1)) + 1, 2) AS square"),
+            F.expr(f"count(*) <= {n_titles * _RARE_SHARE} AS is_rare"),
+        )
+    )
+    titles = checkpoint(
+        skew_join(postings, weights, "word")
+        .groupBy("title_key")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(word, square))) AS squares"),
+            F.expr("sqrt(sum(square)) AS norm"),
+        )
+    )
     keyed = entries.select("entry_id", request_title_key("title").alias("wanted_title"))
-    sought = weighed(keyed.select("entry_id", F.explode(words("wanted_title")).alias("word")), "entry_id")
-    scores = (
-        skew_join(weighed(postings, "title_key"), sought.selectExpr("entry_id", "word", "norm AS entry_norm"), "word")
-        .groupBy("title_key", "entry_id")
-        .agg(F.expr("sum(square) / (max(norm) * max(entry_norm)) AS cosine"))
+    sought = stage(
+        skew_join(keyed.withColumn("word", F.explode(words("wanted_title"))), weights, "word").selectExpr(
+            "entry_id",
+            "word",
+            "is_rare",
+            "sort_array(collect_list(word) OVER (PARTITION BY entry_id)) AS entry_words",
+            "sqrt(sum(square) OVER (PARTITION BY entry_id)) AS entry_norm",
+            "sum(square) OVER (PARTITION BY entry_id ORDER BY square) AS this_and_lighter",
+        )
     )
-    best_first = [F.round("cosine", 9).desc(), "title_key"]
-    hits = top_per_group(scores, ["entry_id"], best_first, k, "hit_rank")
+
+    def best_titles(entry_words: DataFrame | Staged, bar: str) -> DataFrame:
+        shared = "aggregate(entry_words, 0D, (total, word) -> total + coalesce(squares[word], 0))"
+        scored = (
+            skew_join(titles.selectExpr("*", "explode(map_keys(squares)) AS word"), entry_words, "word")
+            .where(f"this_and_lighter / (norm * entry_norm) >= {bar}")
+            .selectExpr("entry_id", "title_key", f"{shared} / (norm * entry_norm) AS cosine")
+            .distinct()
+        )
+        return top_per_group(scored, ["entry_id"], [F.round("cosine", 9).desc(), "title_key"], k, "hit_rank")
+
+    # The bar is lowered a little, so that titles which tie with it after rounding still compete.
+    first_hits = best_titles(sought.where("is_rare"), "0")
+    bars = first_hits.where(f"hit_rank = {k}").selectExpr("entry_id", "cosine - 1e-8 AS bar")
+    hits = best_titles(sought.frame.join(bars, "entry_id", "left"), "coalesce(bar, 0)")
     return hits.selectExpr("entry_id", "hit_rank", "title_key", "cosine")
 
 

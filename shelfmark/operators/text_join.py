@@ -5,7 +5,7 @@ Inside each task, an index of text segments proposes candidate pairs without los
 Spark's own expressions decide them. A text has about as many index entries as characters, so
 building the index after the shuffle moves a small fraction of what a join on segments would.
 
-A left table that is staged and measures at most 2 MiB is sent to every task instead, and the right
+A left table that is staged and measures at most 3 MiB is sent to every task instead, and the right
 one is not shuffled at all. Otherwise both are read twice and should be cheap to read.
 """
 
@@ -27,7 +27,7 @@ from shelfmark.plans.checkpoints import Staged
 _ROW_WEIGHT = "greatest(length({}), 16) / 64"
 _INDEXED_BUDGET = Budget(rows=20_000, pairs=40_000_000)
 _NEAREST_BUDGET = Budget(rows=40_000, pairs=160_000_000, left_cost=40)
-_SHORT_LIST_BYTES = 2 * 1024 * 1024
+_SHORT_LIST_BYTES = 3 * 1024 * 1024
 
 
 def title_join(

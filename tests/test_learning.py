@@ -134,8 +134,11 @@ def test_namesakes_are_separated_and_variants_joined(spark):
         ],
         "tal ek orve (1931-)": [
             ("Orvé, Tal Ek, 1931-", "Machine looms", "rus"),
+            ("Orvé, Tal Ek, d. 2001", "Machine looms", None),
+            ("[Orvé, Tal Ek] 1931-", None, None),
             ("Orvé, Tal Ek. [from old catalog]", "Machine looms", "RUS"),
         ],
+        "14th radioactive ores board": [("14th Radioactive Ores Board.", "Poems", "fre")],
         "tal ulm orve": [("Orvé, Tal Ulm", "Poems", "fre")],
     }
     rows = [row for headings in people.values() for row in headings] + [(None, "Poems", "fre"), ("...", None, None)]
