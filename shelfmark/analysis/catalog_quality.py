@@ -1,6 +1,6 @@
 """Checks of the catalog by itself: duplicates, doubtful identifiers and rows that match badly."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import IDENTIFIER_COLUMNS, identifiers
@@ -89,21 +89,19 @@ def estimated_key_counts(catalog: DataFrame) -> DataFrame:
     A theta sketch keeps the least hashes of its values, so neither the order of the rows nor
     their repetition changes an estimate.
     """
-
-    def estimate(column: str) -> Column:
-        # Sketches skip empty strings, but the empty key counts.
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.expr(f"'#' || {column}"), _SKETCH_BITS))
-
     counted = {"n_title_keys": "title_key", "n_author_keys": "author_key", "n_records": "bib_key"}
-    return (
+    # The prefix is there because sketches skip empty strings, but the empty key counts.
+    sketches = [f"theta_sketch_agg('#' || {column}, {_SKETCH_BITS}) AS {name}" for name, column in counted.items()]
+    sources = checkpoint(
         key_catalog(catalog, ["source", "bib_key"])
-        .rollup("source")
-        .agg(
-            F.expr("if(grouping(source) = 1, 'all', 'source') AS level"),
-            F.expr("count(*) AS n_rows"),
-            *(estimate(column).alias(name) for name, column in counted.items()),
-        )
-        .selectExpr("level", "source", "n_rows", *counted)
+        .groupBy("source")
+        .agg(F.expr("count(*) AS n_rows"), *map(F.expr, sketches))
+    )
+    merged = (f"theta_union_agg({name}, {_SKETCH_BITS})" for name in counted)
+    return (
+        sources.selectExpr("'source' AS level", "*")
+        .union(sources.selectExpr("'all'", "NULL", "coalesce(sum(n_rows), 0)", *merged))
+        .withColumns({name: F.theta_sketch_estimate(name) for name in counted})
     )
 
 

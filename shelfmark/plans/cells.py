@@ -96,8 +96,9 @@ def split_into_cells(
     )
 
     def deal(rows: DataFrame, own_lines: str, crossed_lines: str, cell: str) -> DataFrame:
+        hashable = ", ".join(name for name, kind in rows.dtypes if "map<" not in kind)
         return (
-            rows.selectExpr("*", key, "xxhash64(*, spark_partition_id()) AS _salt")
+            rows.selectExpr("*", key, f"xxhash64({hashable}, spark_partition_id()) AS _salt")
             .join(F.broadcast(grids) if heavy.fits_broadcast else grids, "_key", "left")
             .selectExpr(
                 "*",

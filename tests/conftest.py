@@ -27,15 +27,13 @@ def spark():
     return session
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """Make every join take the path that it takes when both of its sides are large."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session in which every join takes the path that it takes when both of its sides are large."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")

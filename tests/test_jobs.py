@@ -1,5 +1,7 @@
 """Every job with a fixed output against its brute-force model, on skewed and dirty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -13,16 +15,27 @@ from tests.compare import assert_same_rows, bag
 from tests.model.jobs import FIXED_OUTPUT_JOBS, Expected
 
 
+@pytest.fixture(scope="module")
+def results(request, sample):
+    """The rows of the selected jobs. Jobs this small mostly wait, so several run at a time."""
+
+    def run(session, job):
+        return JOBS[job](session, sample.folder).collect()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["session"], case["job"]): pool.submit(run, request.getfixturevalue(case["session"]), case["job"])
+            for case in cases
+        }
+
+
 @pytest.mark.parametrize("job", FIXED_OUTPUT_JOBS)
-def test_job_equals_its_model(spark, sample, job):
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_job_equals_its_model(results, sample, session, job):
     expected = list(getattr(sample, job)())
     assert expected
-    assert_same_rows(JOBS[job](spark, sample.folder), expected)
-
-
-@pytest.mark.parametrize("job", ["catalog_lookup_fuzzy_authors", "list_coverage", "record_clusters"])
-def test_job_is_the_same_when_nothing_can_be_broadcast(spark, sample, without_broadcasts, job):
-    assert_same_rows(JOBS[job](spark, sample.folder), getattr(sample, job)())
+    assert_same_rows(results[session, job].result(), expected)
 
 
 @pytest.mark.parametrize(
@@ -32,6 +45,7 @@ def test_job_is_the_same_when_nothing_can_be_broadcast(spark, sample, without_br
         ("blocking_key_quality", "catalog_volumes"),
         ("request_clusters", "catalog_volumes"),
         ("rule_accuracy_grid", "candidate_pairs"),
+        ("approx_key_counts", "requests"),
     ],
 )
 def test_job_copes_with_empty_tables(spark, tmp_path, job, present):

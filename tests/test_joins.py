@@ -32,7 +32,8 @@ def small_budgets(monkeypatch):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(spark, small_budgets, without_broadcasts, how):
+def test_a_salted_join_equals_a_plain_one(spark_without_broadcasts, small_budgets, how):
+    spark = spark_without_broadcasts
     rows = small_table(spark, [(0, 0)] * 200 + [(n % 50 or None, n) for n in range(400)], "key int, a int")
     lookup = small_table(spark, [(0, n) for n in range(40)] + [(1, 1), (None, 2), (99, 3)], "key int, b int")
     assert_same_rows(joins.skew_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
