@@ -69,11 +69,11 @@ def _similar_title_edges(works: DataFrame, threshold: float) -> DataFrame:
     """
     hubs = works.groupBy("name_key").agg(F.expr("max(struct(n_requests, wanted_title, node)) AS hub"))
     matches_hub = passes(title_score("wanted_title", "hub.wanted_title", floor=threshold), threshold)
-    tied = checkpoint(
+    tied = stage(
         skew_join(works, hubs, "name_key").select(
             "name_key", "wanted_title", "node", F.when(matches_hub, F.col("hub.node")).alias("hub")
         )
     )
-    loose = tied.where("hub IS NULL").selectExpr("name_key", "wanted_title AS loose_title", "node AS loose_node")
-    others = title_join(loose, tied, ("loose_title", "wanted_title"), threshold, ["name_key"])
-    return tied.select("node", "hub").union(others.select("node", "loose_node")).where("node != hub")
+    loose = tied.where("hub IS NULL").select("name_key", "wanted_title AS loose_title", "node AS loose_node")
+    others = title_join(loose, tied.frame, ("loose_title", "wanted_title"), threshold, ["name_key"])
+    return tied.frame.select("node", "hub").union(others.select("node", "loose_node")).where("node != hub")

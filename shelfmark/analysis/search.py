@@ -16,7 +16,7 @@ from shelfmark.plans.ranking import top_per_group
 from shelfmark.plans.rarity import common_words, rare_first
 
 _FEWEST_WORDS = 3
-_PAIRED_NEIGHBOURS = 6
+_MOST_PAIRED_WORDS = 24
 _RARE_SHARE = 0.02
 
 
@@ -38,30 +38,20 @@ def by_book_number(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """The catalog title keys whose word set has a ``jaccard`` of ``threshold`` with a request's.
 
-    With the rare words sorted first, two such titles share two of their leading words, so the
-    titles are joined on pairs of leading words. Each word is paired only with its next six, which
-    at the default threshold is exact for titles under twenty words and very seldom loses a longer
-    one. Titles of fewer than three words take no part.
+    Titles of fewer than three words take no part. No other pair is missed.
     """
     keyed = stage(requests.select("request_id", request_title_key("title").alias("wanted_title")))
-    wanted = stage(_word_sets(keyed.frame, "wanted_title").toDF("wanted_title", "wanted_words", "wanted_id"))
+    wanted = stage(_word_sets(keyed.frame, "wanted_title"))
     held = stage(_word_sets(_title_keys(catalog), "title_key"))
     common = common_words(held, "words")
-
-    def word_pairs(sets: Staged, owner: str, word_set: str) -> DataFrame:
-        spare = f"size({word_set}) * {threshold.denominator - threshold.numerator} div {threshold.denominator}"
-        leading = F.slice(rare_first(word_set, common), 1, F.expr(f"int({spare}) + 2"))
-        return (
-            sets.frame.select(owner, leading.alias("leading"))
-            .selectExpr("*", "posexplode_outer(leading) AS (place, word)")
-            .selectExpr("*", f"explode(slice(leading, place + 2, {_PAIRED_NEIGHBOURS})) AS later")
-            .selectExpr(owner, "xxhash64(word, later) AS signature")
-        )
-
-    hits = skew_join(word_pairs(held, "id", "words"), word_pairs(wanted, "wanted_id", "wanted_words"), "signature")
+    hits = skew_join(
+        _leading_word_signatures(held.frame, common, threshold),
+        _leading_word_signatures(wanted.frame, common, threshold).toDF("wanted_id", "signature"),
+        "signature",
+    )
     candidates = skew_join(held.frame, hits.select("id", "wanted_id").distinct(), "id")
     alike = (
-        skew_join(candidates, wanted, "wanted_id")
+        skew_join(candidates, wanted.select("wanted_title", "words AS wanted_words", "id AS wanted_id"), "wanted_id")
         .selectExpr(
             "wanted_title",
             "title_key",
@@ -141,3 +131,21 @@ def _word_sets(rows: DataFrame, key: str) -> DataFrame:
         .where(f"size(words) >= {_FEWEST_WORDS}")
         .select(key, "words", digest(key).alias("id"))
     )
+
+
+def _leading_word_signatures(sets: DataFrame, common: list[str], threshold: Fraction) -> DataFrame:
+    """Each ``id`` with signatures, one of which any two titles that reach ``threshold`` share.
+
+    Sort the rare words first, and let a title lack s of its words in the other. Then two of its
+    first s + 2 words are shared, so titles meet on pairs of leading words. A long title would have
+    too many pairs, so it meets those that are long enough to match it on single leading words.
+    """
+    spare = f"int(size(words) * {threshold.denominator - threshold.numerator} div {threshold.denominator})"
+    later_words = f"if(n_words <= {_MOST_PAIRED_WORDS}, slice(leading, place + 2, n_words), array())"
+    no_word = f"if(n_words > {int(_MOST_PAIRED_WORDS * threshold)}, array(''), array())"
+    return (
+        sets.withColumn("leading", F.slice(rare_first("words", common), 1, F.expr(f"{spare} + 2")))
+        .selectExpr("id", "size(words) AS n_words", "leading", "posexplode_outer(leading) AS (place, word)")
+        .selectExpr("id", "word", f"explode({later_words} || {no_word}) AS partner")
+        .selectExpr("id", "xxhash64(word, partner) AS signature")
+    )

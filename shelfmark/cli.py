@@ -14,10 +14,13 @@ from shelfmark.sources.filesystem import require_new_output
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Any failure is raised, so that the process ends with an error."""
+    """Run one command. Any failure ends the process with an error."""
     arguments = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("shelfmark").getOrCreate()
-    arguments.command(spark, arguments)
+    try:
+        arguments.command(spark, arguments)
+    except (FileNotFoundError, FileExistsError, ValueError) as refusal:
+        raise SystemExit(f"shelfmark: {refusal}") from refusal
 
 
 def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:

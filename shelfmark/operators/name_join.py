@@ -60,17 +60,17 @@ def fuzzy_name_join(
     A positive ``shared_edge`` makes the join approximate: it compares only the names that agree
     in that many first or that many last letters, and gives those that agree in both twice.
     """
-    spellings, on = ("_left_spelling", "_right_spelling"), ["_edge"] if shared_edge else []
+    spellings, n = ("_left_spelling", "_right_spelling"), shared_edge
 
     def spelled(rows: DataFrame, name: str, spelling: str) -> DataFrame:
+        edges = f"array(left({spelling}, {n}) || space({n}), space({n}) || right({spelling}, {n}))"
         rows = rows.withColumn(spelling, joined_name(name))
-        edges = f"array(left({spelling}, {shared_edge}) || ' ', ' ' || right({spelling}, {shared_edge}))"
-        return rows.selectExpr("*", f"explode({edges}) AS _edge") if shared_edge else rows
+        return rows.selectExpr("*", f"explode(array_distinct({edges})) AS _edge")
 
     # A spelling at most doubles a row, and its two edges at most triple the result.
-    bound = left.size * (6 if shared_edge else 2)
-    lefts, rights = spelled(left.frame, names[0], spellings[0]), spelled(right, names[1], spellings[1])
-    return spelling_join(Staged(lefts, bound), rights, spellings, threshold, on).drop(*spellings, *on)
+    lefts = Staged(spelled(left.frame, names[0], spellings[0]), left.size * (6 if shared_edge else 2))
+    rights = spelled(right, names[1], spellings[1])
+    return spelling_join(lefts, rights, spellings, threshold, ["_edge"]).drop(*spellings, "_edge")
 
 
 def _signed(rows: DataFrame, name: str, common_tokens: Sequence[str], is_left: bool) -> DataFrame:

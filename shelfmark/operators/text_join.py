@@ -31,7 +31,7 @@ _SHORT_LIST_BYTES = 3 * 1024 * 1024
 
 
 def title_join(
-    left: DataFrame | Staged, right: DataFrame, titles: tuple[str, str], threshold: float, on: Sequence[str] = ()
+    left: DataFrame | Staged, right: DataFrame, titles: tuple[str, str], threshold: float, on: Sequence[str]
 ) -> DataFrame:
     """Join the rows that are equal in ``on`` and whose title keys pass the title rule.
 
@@ -56,7 +56,7 @@ def title_self_join(rows: DataFrame, title: str, threshold: float, on: Sequence[
 
 
 def spelling_join(
-    left: DataFrame | Staged, right: DataFrame, texts: tuple[str, str], threshold: float, on: Sequence[str] = ()
+    left: DataFrame | Staged, right: DataFrame, texts: tuple[str, str], threshold: float, on: Sequence[str]
 ) -> DataFrame:
     """Like :func:`title_join`, but on the ``similarity`` of whole texts."""
     find = partial(candidate_pairs, rate=edit_rate(threshold), whole=True)

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfmark.plans.checkpoints import stage
+from shelfmark.plans.checkpoints import checkpoint
 
 # Work below this fraction of the budget is not worth a task of its own.
 _SMALLEST_BUNDLE = 0.05
 # Cells are smaller than bundles, so that bundles even out when several keys are hot.
 _CELLS_PER_BUNDLE = 2
 _PARTITIONS_PER_CORE = 8
+_MOST_BROADCAST_GRIDS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,11 @@ class Cells:
 
     def join(self, how: str = "inner") -> DataFrame:
         """Join the right table to the left one, cell by cell."""
-        keys = [*self.on, "_cell", "_bundle"]
-        joined = self.place(self.right).join(self.place(self.left).hint("merge"), keys, how)
-        return joined.drop("_cell", "_bundle")
+        left, right = self.left, self.right
+        # Spark would move a filtering join below the placement, and so shuffle its rows twice.
+        if how not in ("semi", "anti"):
+            left, right = self.place(left), self.place(right)
+        return right.join(left.hint("merge"), [*self.on, "_cell", "_bundle"], how).drop("_cell", "_bundle")
 
 
 def split_into_cells(
@@ -72,21 +75,21 @@ def split_into_cells(
         weights: SQL for the number of ordinary rows that a left and a right row count as.
         copy_right: False keeps each right row in a single cell, as outer and anti joins need.
     """
-    key = f"xxhash64({', '.join(on) or 0}) AS _key"
-    whole = Observation()
-    heavy = stage(
+    key = f"xxhash64({', '.join(on)}) AS _key"
+    whole, is_heavy = Observation(), f"work > {_SMALLEST_BUNDLE}"
+    heavy = checkpoint(
         _work_by_key(left, right, key, budget, weights)
-        .observe(whole, F.expr("coalesce(sum(work), 0) AS work"))
-        .where(f"work > {_SMALLEST_BUNDLE}")
+        .observe(whole, F.expr("coalesce(sum(work), 0) AS work"), F.expr(f"count_if({is_heavy}) AS n_heavy"))
+        .where(is_heavy)
     )
     total = max(whole.get["work"], _SMALLEST_BUNDLE)
     cores = left.sparkSession.sparkContext.defaultParallelism
-    bundles = math.ceil(max(total, min(cores, total // _SMALLEST_BUNDLE)))
+    bundles = math.ceil(max(2, total, min(cores, total // _SMALLEST_BUNDLE)))
 
     # Near-square cells need the fewest copies.
     square = "round(sqrt(cells * n_left / greatest(n_right, 1)))"
     grids = (
-        heavy.frame.selectExpr(
+        heavy.selectExpr(
             "_key",
             f"round(work * {_CELLS_PER_BUNDLE * bundles / total}D) AS cells",
             f"int(least(cells, greatest({square if copy_right else 1}, 1))) AS _height",
@@ -94,12 +97,14 @@ def split_into_cells(
         .where("cells > 1")
         .selectExpr("_key", "_height", "int(round(cells / _height)) AS _width")
     )
+    if whole.get["n_heavy"] <= _MOST_BROADCAST_GRIDS:
+        grids = F.broadcast(grids)
 
     def deal(rows: DataFrame, own_lines: str, crossed_lines: str, cell: str) -> DataFrame:
         hashable = ", ".join(name for name, kind in rows.dtypes if "map<" not in kind)
         return (
             rows.selectExpr("*", key, f"xxhash64({hashable}, spark_partition_id()) AS _salt")
-            .join(F.broadcast(grids) if heavy.fits_broadcast else grids, "_key", "left")
+            .join(grids, "_key", "left")
             .selectExpr(
                 "*",
                 f"pmod(_salt, coalesce({own_lines}, 1)) AS _own",

@@ -90,6 +90,8 @@ def test_an_existing_output_is_refused_even_if_empty(spark, paths, tmp_path):
     (tmp_path / "out").mkdir()
     with pytest.raises(FileExistsError):
         lookup_files(spark, *paths)
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["lookup", *paths])
 
 
 @pytest.mark.parametrize("header", ["", "author", '"author,title"', "author,title,Match_IDs"])

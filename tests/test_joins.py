@@ -6,6 +6,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
+from shelfmark.analysis.search import by_word_set
 from shelfmark.operators import text_join
 from shelfmark.operators.name_join import index_names, subset_name_join
 from shelfmark.plans import joins, rarity
@@ -81,7 +82,8 @@ def test_spelling_join(spark, small_budgets, threshold):
     tables = small_table(spark, list(zip(left)), "a string"), small_table(spark, list(zip(right)), "b string")
     scored = [(a, b, rules.spelling_similarity(a, b)) for a, b in product(left, right)]
     expected = [pair for pair in scored if rules.passes(pair[-1], threshold)]
-    assert_same_rows(text_join.spelling_join(*tables, ("a", "b"), threshold), expected)
+    blocked = (table.selectExpr("0 AS block", "*") for table in tables)
+    assert_same_rows(text_join.spelling_join(*blocked, ("a", "b"), threshold, ["block"]).drop("block"), expected)
 
 
 @pytest.mark.parametrize("shortest", [1, 130])
@@ -115,6 +117,20 @@ def test_subset_name_join_with_initials_repeats_and_very_long_names(spark, commo
     assert_same_rows(joined.select("a", "b"), expected)
 
 
+def test_word_set_join_across_short_and_long_titles(spark):
+    rng = random.Random(11)
+    # The words that only one side has are the longest, so they sort before all shared words.
+    wanted = [[f"s{n}w{i}" for i in range(n)] for n in range(2, 45)]
+    held = [own + [f"additional{i}" for i in range(3 * len(own) // 7 + over)] for own in wanted for over in (0, 1)]
+    titles = [" ".join(rng.sample(own, len(own))) for own in wanted + held]
+    table = small_table(spark, list(enumerate(titles)), "request_id int, title string")
+    sets = {title: rules.words(title) for title in titles if len(rules.words(title)) >= 3}
+    scored = [
+        (n, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for n, a in enumerate(titles) if a in sets for b in sets
+    ]
+    assert_same_rows(by_word_set(table, table), [pair for pair in scored if pair[-1] >= 0.7])
+
+
 def test_common_words_are_sorted_last(spark, monkeypatch):
     monkeypatch.setattr(rarity, "_SMALL_TABLE_BYTES", 0)
     table = stage(spark.range(1000, 1300).selectExpr("array('committee', 'x' || id, 'on', 'long' || id) AS words"))
