@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import is_open, sorted_set
 from shelfmark.functions.keys import catalog_author_key
+from shelfmark.functions.rows import stacked
 from shelfmark.operators.cleaning import distinct_author_keys, request_name_table
 from shelfmark.operators.linkage import key_catalog
 from shelfmark.operators.name_join import common_name_tokens, fuzzy_name_join, index_names, subset_name_join
@@ -28,12 +29,9 @@ def bibliography(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         "n_volumes": "volume_id",
         "n_open": "if(is_open, volume_id, NULL)",
     }
-    kinds = ", ".join(f"'{kind}', {item}" for kind, item in counted.items())
-    items = (
-        skew_join(rows, accepted, "author_key", "semi")
-        .selectExpr("author_key", f"stack({len(counted)}, {kinds}) AS (kind, item)")
-        .where("item IS NOT NULL")
-    )
+    each_item = stacked(["kind", "item"], [(f"'{kind}'", item) for kind, item in counted.items()])
+    requested = skew_join(rows, accepted, "author_key", "semi")
+    items = requested.selectExpr("author_key", each_item).where("item IS NOT NULL")
     classes = expand(item_classes(items, ["author_key", "kind"], ["kind", "item"]), accepted, "author_key")
     return (
         count_items(classes, ["name_key", "kind"], "n")

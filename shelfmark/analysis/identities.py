@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import CATALOG_NOTE, forename_first, name_key, remove_asides, title_key
+from shelfmark.functions.rows import stacked
 from shelfmark.functions.text import lower
 from shelfmark.operators.text_join import spelling_join
 from shelfmark.plans.checkpoints import checkpoint, stage
@@ -21,6 +22,7 @@ from shelfmark.plans.ranking import first_per_group
 EVIDENCE_WEIGHTS = {"year": 8, "title": 4, "language": 2, "name": 1}
 MIN_RESPELLING_SIMILARITY = 0.85
 
+# The parts of a heading like "Orvé, T. E. (Tal Ek), b. ca. 1702, author."
 _DATES_ONWARD = r"(?s)[,\]][a-z.\s-]*\d.*"
 _ROLE = r",\s*(?:author|comp|compiler|ed|editor|ill|illustrator|tr|translator)\.?\s*$"
 _EMPTY_PART = r",\s*(?=,)|[,. ]+$"
@@ -87,14 +89,16 @@ def _parsed_headings(catalog: DataFrame) -> DataFrame:
 def _evidence(rows: DataFrame) -> DataFrame:
     """Each profile's distinct life years, languages and main titles of more than one word."""
     main_title = title_key(F.regexp_replace("title", r"(?s)[:;/].*|, by .*", ""))
-    kinds = (
-        "'year', string(birth), 'year', string(death), 'name', '', "
-        "'title', if(contains(main_title, ' '), main_title, NULL), "
-        "'language', regexp_substr(language, '^(?!und)[a-z]{3}$')"
-    )
+    clues = [
+        ("'year'", "string(birth)"),
+        ("'year'", "string(death)"),
+        ("'title'", "if(contains(main_title, ' '), main_title, NULL)"),
+        ("'language'", "regexp_substr(language, '^(?!und)[a-z]{3}$')"),
+        ("'name'", "''"),
+    ]
     return (
         rows.withColumns({"main_title": main_title, "language": lower("lang")})
-        .selectExpr("profile_id", f"stack(5, {kinds}) AS (kind, clue)")
+        .selectExpr("profile_id", stacked(["kind", "clue"], clues))
         .where("clue IS NOT NULL")
         .distinct()
     )
@@ -103,11 +107,14 @@ def _evidence(rows: DataFrame) -> DataFrame:
 def _abbreviations(clues: DataFrame) -> DataFrame:
     """For each clue of a profile, the best profile that shares it and can be shortened to its name."""
     initial = "([^ ])[^ ]*(?= )"
-    shortened = (
-        f"array(name, regexp_replace(name, '(?<= ){initial}', '$1'), regexp_replace(name, '{initial}', '$1'), "
-        "regexp_replace(name, ' .* ', ' '), if(kind = 'language', name, substring_index(name, ' ', -1)))"
-    )
-    forms = f"explode(if(kind = 'name', array(name), array_distinct({shortened}))) AS name"
+    shortenings = [
+        "name",
+        f"regexp_replace(name, '(?<= ){initial}', '$1')",  # tal e orve
+        f"regexp_replace(name, '{initial}', '$1')",  # t e orve
+        "regexp_replace(name, ' .* ', ' ')",  # tal orve
+        "if(kind = 'language', name, substring_index(name, ' ', -1))",  # orve, but only on strong evidence
+    ]
+    forms = f"explode(if(kind = 'name', array(name), array_distinct(array({', '.join(shortenings)})))) AS name"
     fullest = (
         clues.selectExpr("kind", "clue", "profile", forms)
         .groupBy("kind", "clue", "name")

@@ -1,15 +1,18 @@
 """Where the rules match too widely, and what a change of rule would gain or lose."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.rows import stacked
 from shelfmark.operators.linkage import CARD, CatalogIndex, Linkage, PreparedRequests, link
 from shelfmark.plans.checkpoints import checkpoint
 from shelfmark.plans.counting import count_items
 from shelfmark.plans.joins import skew_join
+from shelfmark.plans.literals import small_table
 from shelfmark.plans.ranking import top
 from shelfmark.rules import MatchRules
 
@@ -19,6 +22,7 @@ BLOCKING_SCHEMES = {
     "title_word": "substring_index({title}, ' ', 1)",
     "last_name": "substring_index({name}, ' ', -1)",
 }
+_UNBLOCKED = "unblocked"
 
 
 def ambiguous(linkage: Linkage) -> DataFrame:
@@ -87,13 +91,10 @@ def threshold_sweep(
     """
     linkage = link(entries, catalog, MatchRules(min_title_sim=min(percents) / 100))
     each_percent = f"explode(array({', '.join(map(str, percents))})) AS threshold_pct"
+    items = [("class_id", "class_size", "0"), ("title_key", "0L", "1")]
     counts = (
         linkage.volume_classes()
-        .selectExpr(
-            "search_id",
-            "title_score",
-            "stack(2, class_id, class_size, 0, title_key, 0L, 1) AS (item, n_volumes, n_title_keys)",
-        )
+        .selectExpr("search_id", "title_score", stacked(["item", "n_volumes", "n_title_keys"], items))
         .groupBy("search_id", "item", "n_volumes", "n_title_keys")
         .agg(F.expr("max(title_score) AS best_score"))
         .selectExpr("*", each_percent)
@@ -115,34 +116,28 @@ def blocking_quality(linkage: Linkage) -> DataFrame:
 
     No pair is formed: every count is a sum of products of group sizes.
     """
-
-    def block_sizes(rows: DataFrame, title: str, name: str, *by: str) -> DataFrame:
-        values = [f"'{scheme}', {sql.format(title=title, name=name)}" for scheme, sql in BLOCKING_SCHEMES.items()]
-        stack = f"stack({len(values) + 1}, 'none', '*', {', '.join(values)}) AS (scheme, block)"
-        return rows.selectExpr(*by, stack).where("block != ''").groupBy(*by, "scheme", "block").count()
-
-    # Blocks within one search count its matches; blocks without a search count all pairs.
-    wanted = block_sizes(linkage.requests.frame, "wanted_title", "get(name_keys, 0)", "search_id")
-    matched = linkage.per_search(block_sizes(linkage.matched_holdings(), "title_key", "author_key", *CARD))
-    held = block_sizes(linkage.catalog.rows, "title_key", "author_key")
-    pairs = (
+    wanted = _block_sizes(linkage.requests.frame, "wanted_title", "get(name_keys, 0)", "search_id")
+    matched = linkage.per_search(_block_sizes(linkage.matched_holdings(), "title_key", "author_key", *CARD))
+    held = _block_sizes(linkage.catalog.rows, "title_key", "author_key")
+    # A block within one search counts that search's matches; one without a search counts all pairs.
+    totals = (
         wanted.selectExpr("scheme", "block", "explode(array(search_id, NULL)) AS search", "count AS n", "0 AS m")
         .union(matched.selectExpr("scheme", "block", "search_id", "0", "count"))
         .union(held.selectExpr("scheme", "block", "NULL", "0", "count"))
         .groupBy("scheme", "block", "search")
         .agg(F.expr("sum(n) * sum(m) AS n_pairs"))
+        .groupBy("scheme", F.isnotnull("search"))
+        .sum("n_pairs")
     )
-
-    def total(scheme: str, search: str) -> str:
-        return f"coalesce(sum(n_pairs) FILTER (WHERE scheme = '{scheme}' AND search IS {search}), 0)"
-
-    results = ", ".join(
-        f"struct('{scheme}' AS scheme, {total(scheme, 'NULL')} AS n_candidates, "
-        f"{total('none', 'NOT NULL')} AS n_matches, {total(scheme, 'NOT NULL')} AS n_kept)"
-        for scheme in BLOCKING_SCHEMES
-    )
-    return (
-        pairs.selectExpr(f"array({results}) AS results")
-        .selectExpr("inline(results)")
-        .selectExpr("*", "try_divide(n_kept, n_matches) AS recall")
-    )
+    pairs = Counter({(scheme, matching): count for scheme, matching, count in totals.collect()})
+    rows = [(name, pairs[name, False], pairs[_UNBLOCKED, True], pairs[name, True]) for name in BLOCKING_SCHEMES]
+    schema = "scheme string, n_candidates bigint, n_matches bigint, n_kept bigint"
+    return small_table(totals.sparkSession, rows, schema).selectExpr("*", "try_divide(n_kept, n_matches) AS recall")
+
+
+def _block_sizes(rows: DataFrame, title: str, name: str, *by: str) -> DataFrame:
+    """The ``count`` of rows in each ``block`` of each ``scheme``, and in the one block of no scheme."""
+    schemes = {**BLOCKING_SCHEMES, _UNBLOCKED: "'*'"}
+    blocks = [(f"'{scheme}'", sql.format(title=title, name=name)) for scheme, sql in schemes.items()]
+    blocked = rows.selectExpr(*by, stacked(["scheme", "block"], blocks)).where("block != ''")
+    return blocked.groupBy(*by, "scheme", "block").count()

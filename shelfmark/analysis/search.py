@@ -1,4 +1,4 @@
-"""Other ways into the catalog: by book number, by title words in any order, and by rare words."""
+"""Other ways into the catalog: by book number, and by title words in any order."""
 
 from fractions import Fraction
 
@@ -10,14 +10,12 @@ from shelfmark.functions.keys import request_title_key, title_key
 from shelfmark.functions.text import digest, words
 from shelfmark.operators.linkage import key_catalog, key_requests
 from shelfmark.operators.pairs import judge_authors, judge_titles
-from shelfmark.plans.checkpoints import Staged, checkpoint, stage
+from shelfmark.plans.checkpoints import stage
 from shelfmark.plans.joins import expand, skew_join
-from shelfmark.plans.ranking import top_per_group
 from shelfmark.plans.rarity import common_words, rare_first
 
 _FEWEST_WORDS = 3
 _MOST_PAIRED_WORDS = 24
-_RARE_SHARE = 0.02
 
 
 def by_book_number(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = F
     """
     keyed = stage(requests.select("request_id", request_title_key("title").alias("wanted_title")))
     wanted = stage(_word_sets(keyed.frame, "wanted_title"))
-    held = stage(_word_sets(_title_keys(catalog), "title_key"))
+    held = stage(_word_sets(catalog.select(title_key("title").alias("title_key")), "title_key"))
     common = common_words(held, "words")
     hits = skew_join(
         _leading_word_signatures(held.frame, common, threshold),
@@ -65,63 +63,6 @@ def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = F
     )
 
 
-def by_word_weight(entries: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` catalog title keys closest to each ``entry_id``'s title by IDF-weighted cosine.
-
-    Words like "the" would pair every entry with much of the catalog. So each entry is first scored
-    against the titles that share one of its rarer words. Its ``k``-th score there is a bar, and
-    a title that shares only words too light to reach the bar is never scored. The result is exact.
-    """
-    keys = checkpoint(_title_keys(catalog).where("title_key != ''").distinct())
-    n_titles = keys.count()
-    postings = keys.select("title_key", F.explode(words("title_key")).alias("word"))
-    weights = stage(
-        postings.groupBy("word").agg(
-            F.expr(f"pow(ln({n_titles + 1} / (count(*) + 1)) + 1, 2) AS square"),
-            F.expr(f"count(*) <= {n_titles * _RARE_SHARE} AS is_rare"),
-        )
-    )
-    titles = checkpoint(
-        skew_join(postings, weights, "word")
-        .groupBy("title_key")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(word, square))) AS squares"),
-            F.expr("sqrt(sum(square)) AS norm"),
-        )
-    )
-    keyed = entries.select("entry_id", request_title_key("title").alias("wanted_title"))
-    sought = stage(
-        skew_join(keyed.withColumn("word", F.explode(words("wanted_title"))), weights, "word").selectExpr(
-            "entry_id",
-            "word",
-            "is_rare",
-            "sort_array(collect_list(word) OVER (PARTITION BY entry_id)) AS entry_words",
-            "sqrt(sum(square) OVER (PARTITION BY entry_id)) AS entry_norm",
-            "sum(square) OVER (PARTITION BY entry_id ORDER BY square) AS this_and_lighter",
-        )
-    )
-
-    def best_titles(entry_words: DataFrame | Staged, bar: str) -> DataFrame:
-        shared = "aggregate(entry_words, 0D, (total, word) -> total + coalesce(squares[word], 0))"
-        scored = (
-            skew_join(titles.selectExpr("*", "explode(map_keys(squares)) AS word"), entry_words, "word")
-            .where(f"this_and_lighter / (norm * entry_norm) >= {bar}")
-            .selectExpr("entry_id", "title_key", f"{shared} / (norm * entry_norm) AS cosine")
-            .distinct()
-        )
-        return top_per_group(scored, ["entry_id"], [F.round("cosine", 9).desc(), "title_key"], k, "hit_rank")
-
-    # The bar is lowered a little, so that titles which tie with it after rounding still compete.
-    first_hits = best_titles(sought.where("is_rare"), "0")
-    bars = first_hits.where(f"hit_rank = {k}").selectExpr("entry_id", "cosine - 1e-8 AS bar")
-    hits = best_titles(sought.frame.join(bars, "entry_id", "left"), "coalesce(bar, 0)")
-    return hits.selectExpr("entry_id", "hit_rank", "title_key", "cosine")
-
-
-def _title_keys(catalog: DataFrame) -> DataFrame:
-    return catalog.select(title_key("title").alias("title_key"))
-
-
 def _word_sets(rows: DataFrame, key: str) -> DataFrame:
     """Each distinct ``key`` with enough words, its ``words`` and an ``id``."""
     return (
@@ -136,9 +77,9 @@ def _word_sets(rows: DataFrame, key: str) -> DataFrame:
 def _leading_word_signatures(sets: DataFrame, common: list[str], threshold: Fraction) -> DataFrame:
     """Each ``id`` with signatures, one of which any two titles that reach ``threshold`` share.
 
-    Sort the rare words first, and let a title lack s of its words in the other. Then two of its
-    first s + 2 words are shared, so titles meet on pairs of leading words. A long title would have
-    too many pairs, so it meets those that are long enough to match it on single leading words.
+    Sort the rare words first, and let the other title lack at most s of a title's words. Then
+    two of its first s + 2 words are shared, so titles meet on pairs of leading words. A long title would
+    have too many pairs, so it meets those that are long enough to match it on single leading words.
     """
     spare = f"int(size(words) * {threshold.denominator - threshold.numerator} div {threshold.denominator})"
     later_words = f"if(n_words <= {_MOST_PAIRED_WORDS}, slice(leading, place + 2, n_words), array())"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import identifier_values, is_open, publication_year, sorted_set
+from shelfmark.functions.rows import stacked
 from shelfmark.functions.text import lower
 from shelfmark.operators.linkage import CARD, Linkage
 from shelfmark.plans.checkpoints import stage
@@ -88,10 +89,10 @@ def profile_by_language_and_decade(linkage: Linkage) -> DataFrame:
     rows = linkage.catalog.rows.selectExpr(*columns, "false AS matched").union(
         linkage.matched_holdings().selectExpr(*columns, "true")
     )
-    levels = "'decade', language, year - year % 10, 'lang', language, NULL, 'all', NULL, NULL"
+    levels = [("'decade'", "language", "year - year % 10"), ("'lang'", "language", "NULL"), ("'all'", "NULL", "NULL")]
     return (
         rows.withColumns({"language": lower("lang"), "year": publication_year("rights_date_used")})
-        .selectExpr("volume_id", "matched", f"stack(3, {levels}) AS (level, lang, decade)")
+        .selectExpr("volume_id", "matched", stacked(["level", "lang", "decade"], levels))
         .groupBy("level", "lang", "decade", "volume_id")
         .agg(F.expr("any(matched) AS matched"))
         .groupBy("level", "lang", "decade")

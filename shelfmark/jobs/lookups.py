@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.analysis import search
+from shelfmark.analysis import search, weighted_search
 from shelfmark.jobs.common import linked_requests, new_output, restored_files
 from shelfmark.lookup import lookup_files
 from shelfmark.maintenance.resumable import ResumableLookup
@@ -106,4 +106,4 @@ def approx_reordered_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank five catalog titles for each reading-list entry, with rare words counting most."""
-    return search.by_word_weight(*read_tables(spark, data_dir, "reading_list", "catalog_volumes"))
+    return weighted_search.best_titles(*read_tables(spark, data_dir, "reading_list", "catalog_volumes"))

@@ -9,7 +9,7 @@ from shelfmark.kernels.bundles import Batches, in_chunks
 _CHUNK_BYTES = 32 * 1024 * 1024
 
 
-def contract(batches: Batches) -> Batches:
+def merge_edges(batches: Batches) -> Batches:
     """Replace edges by ones from each node to the least node that these edges connect it with."""
     yield from map(_stars, in_chunks(batches, _CHUNK_BYTES))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import catalog_author_key, request_name_keys, request_title_key, title_key
+from shelfmark.functions.rows import stacked
 from shelfmark.functions.text import digest
 from shelfmark.operators.name_join import common_name_tokens, fuzzy_name_join, index_names, subset_name_join
 from shelfmark.operators.text_join import title_join
@@ -26,6 +27,7 @@ from shelfmark.rules import DEFAULT_RULES, MatchRules
 
 ANY_AUTHOR = ""
 CARD = ("filed_under", "title_key")
+_ANYONE = f"'{ANY_AUTHOR}'"
 _SEARCH = ("search_id", "wanted_title")
 
 
@@ -47,18 +49,18 @@ class CatalogIndex:
     @classmethod
     def of_keyed_rows(cls, rows: DataFrame) -> "CatalogIndex":
         """Index stored rows that already have a ``title_key`` and an ``author_key``."""
-        each_card = f"stack(3, '{ANY_AUTHOR}', title_key, author_key, title_key, author_key, NULL)"
-        cards = stage(rows.selectExpr(each_card).toDF(*CARD).where("filed_under IS NOT NULL").distinct())
+        each_card = stacked(CARD, [(_ANYONE, "title_key"), ("author_key", "title_key"), ("author_key", "NULL")])
+        cards = stage(rows.selectExpr(each_card).where("filed_under IS NOT NULL").distinct())
         return cls(rows, cards, common_name_tokens(cards.where("title_key IS NULL"), "filed_under"))
 
     def author_keys(self) -> DataFrame:
         """Each ``author_key`` of the catalog once."""
-        guides = self.cards.frame.where(f"title_key IS NULL AND filed_under != '{ANY_AUTHOR}'")
+        guides = self.cards.frame.where(f"title_key IS NULL AND filed_under != {_ANYONE}")
         return guides.selectExpr("filed_under AS author_key")
 
     def holdings(self) -> DataFrame:
         """The catalog rows with ``filed_under``, once for each card that they stand behind."""
-        filed = self.rows.selectExpr("*", f"stack(2, '{ANY_AUTHOR}', author_key) AS filed_under")
+        filed = self.rows.selectExpr("*", stacked(["filed_under"], [[_ANYONE], ["author_key"]]))
         return filed.where("title_key IS NOT NULL AND filed_under IS NOT NULL")
 
 
@@ -194,7 +196,7 @@ def _probes(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules
     authors = catalog.author_keys()
     title_only = requests.frame.where("wanted_title IS NOT NULL AND size(name_keys) = 0")
     by_tokens = subset_name_join(requests.name_index, authors, "author_key", catalog.common_tokens)
-    probes = title_only.selectExpr(*_SEARCH, f"'{ANY_AUTHOR}' AS filed_under", "float(NULL) AS similarity").union(
+    probes = title_only.selectExpr(*_SEARCH, f"{_ANYONE} AS filed_under", "float(NULL) AS similarity").union(
         by_tokens.selectExpr(*_SEARCH, "author_key", "NULL")
     )
     if rules.fuzzy_authors:

@@ -85,41 +85,12 @@ def split_into_cells(
     total = max(whole.get["work"], _SMALLEST_BUNDLE)
     cores = left.sparkSession.sparkContext.defaultParallelism
     bundles = math.ceil(max(2, total, min(cores, total // _SMALLEST_BUNDLE)))
-
-    # Near-square cells need the fewest copies.
-    square = "round(sqrt(cells * n_left / greatest(n_right, 1)))"
-    grids = (
-        heavy.selectExpr(
-            "_key",
-            f"round(work * {_CELLS_PER_BUNDLE * bundles / total}D) AS cells",
-            f"int(least(cells, greatest({square if copy_right else 1}, 1))) AS _height",
-        )
-        .where("cells > 1")
-        .selectExpr("_key", "_height", "int(round(cells / _height)) AS _width")
-    )
+    grids = _grids(heavy, _CELLS_PER_BUNDLE * bundles / total, copy_right)
     if whole.get["n_heavy"] <= _MOST_BROADCAST_GRIDS:
         grids = F.broadcast(grids)
-
-    def deal(rows: DataFrame, own_lines: str, crossed_lines: str, cell: str) -> DataFrame:
-        hashable = ", ".join(name for name, kind in rows.dtypes if "map<" not in kind)
-        return (
-            rows.selectExpr("*", key, f"xxhash64({hashable}, spark_partition_id()) AS _salt")
-            .join(grids, "_key", "left")
-            .selectExpr(
-                "*",
-                f"pmod(_salt, coalesce({own_lines}, 1)) AS _own",
-                f"explode(sequence(0, coalesce({crossed_lines}, 1) - 1)) AS _crossed",
-            )
-            .selectExpr(
-                *rows.columns,
-                f"coalesce({cell}, 0) AS _cell",
-                f"int(pmod(_key % {bundles} + coalesce({cell}, 0), {bundles})) AS _bundle",
-            )
-        )
-
     return Cells(
-        left=deal(left, "_height", "_width", "_own * _width + _crossed"),
-        right=deal(right, "_width", "_height", "_crossed * _width + _own"),
+        left=_deal(left, key, grids, bundles, is_left=True),
+        right=_deal(right, key, grids, bundles, is_left=False),
         on=list(on),
         partitions=min(bundles, cores * _PARTITIONS_PER_CORE),
     )
@@ -136,3 +107,35 @@ def _work_by_key(
         .agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
         .selectExpr("*", f"(n_left + n_right) / {budget.rows} + n_left * n_right / {budget.pairs} AS work")
     )
+
+
+def _grids(heavy: DataFrame, cells_per_work: float, copy_right: bool) -> DataFrame:
+    """The ``_height`` and ``_width`` of each key that needs several cells; square ones copy least."""
+    height = "round(sqrt(cells * n_left / greatest(n_right, 1)))" if copy_right else "1"
+    return (
+        heavy.selectExpr("*", f"round(work * {cells_per_work}D) AS cells")
+        .where("cells > 1")
+        .selectExpr("*", f"int(least(cells, greatest({height}, 1))) AS _height")
+        .selectExpr("_key", "_height", "int(round(cells / _height)) AS _width")
+    )
+
+
+def _deal(rows: DataFrame, key: str, grids: DataFrame, bundles: int, is_left: bool) -> DataFrame:
+    """Copy each row to all cells of one grid row (left) or of one grid column (right)."""
+    own, crossed = ("_height", "_width") if is_left else ("_width", "_height")
+    cell = "_own * _width + _crossed" if is_left else "_crossed * _width + _own"
+    hashable = ", ".join(name for name, kind in rows.dtypes if "map<" not in kind)
+    return (
+        rows.selectExpr("*", key, f"xxhash64({hashable}, spark_partition_id()) AS _salt")
+        .join(grids, "_key", "left")
+        .selectExpr(
+            "*",
+            f"pmod(_salt, coalesce({own}, 1)) AS _own",
+            f"explode(sequence(0, coalesce({crossed}, 1) - 1)) AS _crossed",
+        )
+        .selectExpr(
+            *rows.columns,
+            f"coalesce({cell}, 0) AS _cell",
+            f"int(pmod(_key % {bundles} + coalesce({cell}, 0), {bundles})) AS _bundle",
+        )
+    )

@@ -8,7 +8,8 @@ that it holds, and nodes that hang on a single edge are set aside until the end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.kernels.union_find import contract
+from shelfmark.functions.rows import stacked
+from shelfmark.kernels.union_find import merge_edges
 from shelfmark.plans.checkpoints import Staged, stage
 from shelfmark.plans.joins import skew_join
 
@@ -23,7 +24,7 @@ def component_roots(edges: DataFrame) -> Staged:
     while True:
         # Bringing a node's edges together before contracting them is the small-star step.
         gathered = active.hint("rebalance", "node").sortWithinPartitions("node")
-        stars = stage(gathered.mapInArrow(contract, active.schema.toNullable()))
+        stars = stage(gathered.mapInArrow(merge_edges, active.schema.toNullable()))
         tangled = stage(_tangled_nodes(stars.frame))
         if tangled.is_empty:
             break
@@ -61,7 +62,7 @@ def label_clusters(members: DataFrame, edges: DataFrame, cluster: str, size: str
 def _tangled_nodes(stars: DataFrame) -> DataFrame:
     """The nodes that point to a root and have another edge as well, each with its least root."""
     return (
-        stars.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+        stars.selectExpr(stacked(["node", "root"], [("node", "root"), ("root", "NULL")]))
         .groupBy("node")
         .agg(F.expr("min(root) AS root"), F.expr("count(*) AS degree"))
         .where("root IS NOT NULL AND degree > 1")

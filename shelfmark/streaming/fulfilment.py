@@ -34,18 +34,6 @@ def notify_requesters(
     wait = longest_wait // timedelta(microseconds=1)
     log = BatchTable(requests.sparkSession, f"{folder}/events", _EVENT_SCHEMA)
     notices = BatchTable(requests.sparkSession, f"{folder}/notices", _NOTICE_SCHEMA)
-    events = requests.selectExpr(
-        "true AS is_request",
-        "request_id AS id",
-        "unix_micros(submitted_at) AS micros",
-        "title",
-        "author",
-        "string(NULL) AS volume_id",
-    ).union(
-        updates.where(is_open("access")).selectExpr(
-            "false", "update_id", "unix_micros(changed_at)", "title", "author", "volume_id"
-        )
-    )
 
     def handle(arrived: DataFrame, batch: int) -> None:
         earlier = log.read(range(batch))
@@ -55,6 +43,7 @@ def notify_requesters(
         def between(start: int, end: int) -> DataFrame:
             return earlier.where(F.col("micros").between(start, end))
 
+        # A redelivered update keeps its time, so its first delivery lies within this batch's span.
         log.append(batch, arrived.join(between(first, last), ["is_request", "id"], "anti"))
         new = log.read([batch])
         new_requests, new_updates = new.where("is_request"), new.where("NOT is_request")
@@ -68,7 +57,16 @@ def notify_requesters(
         )
         notices.append(batch, served.union(waited))
 
-    return StreamJob(events, handle, notices, folder)
+    return StreamJob(_events(requests, updates), handle, notices, folder)
+
+
+def _events(requests: DataFrame, updates: DataFrame) -> DataFrame:
+    """The requests and the open updates as one stream."""
+    asked = requests.selectExpr("true", "request_id", "unix_micros(submitted_at)", "title", "author", "NULL")
+    offered = updates.where(is_open("access")).selectExpr(
+        "false", "update_id", "unix_micros(changed_at)", "title", "author", "volume_id"
+    )
+    return asked.union(offered).toDF("is_request", "id", "micros", "title", "author", "volume_id")
 
 
 def _served(requests: DataFrame, updates: DataFrame, wait: int, rules: MatchRules) -> DataFrame:
