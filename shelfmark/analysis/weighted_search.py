@@ -25,15 +25,26 @@ def best_titles(entries: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame
     a title that shares only words too light to reach the bar is never scored. The result is exact.
     """
     keys = checkpoint(catalog.select(title_key("title").alias("title_key")).where("title_key != ''").distinct())
-    postings = keys.withColumn("word", F.explode(words("title_key")))
+    postings = _with_each_word(keys, "title_key")
     weights = stage(_word_weights(postings, keys.count()))
-    titles = checkpoint(_title_vectors(postings, weights))
+    norm = F.expr("sqrt(sum(square)) AS norm")
+    titles = checkpoint(skew_join(postings, weights, "word").groupBy("title_key").agg(norm))
     sought = stage(_entry_words(entries, weights))
 
-    first_hits = _rank(titles, sought.where("is_rare"), "0", k)
+    def ranked(openers: Staged, bar: str) -> DataFrame:
+        hits = skew_join(_with_each_word(titles, "title_key"), openers, "word")
+        # This bounds the cosine from above if the word is the heaviest one that the two share.
+        promising = hits.where(f"this_and_lighter / (norm * entry_norm) >= {bar}")
+        return _rank(promising.select("entry_id", "title_key", "norm").distinct(), sought, k)
+
+    first_hits = ranked(sought.where("is_rare"), bar="0")
     # The bar is lowered a little, so that titles which tie with it after rounding still compete.
     bars = first_hits.where(f"hit_rank = {k}").selectExpr("entry_id", f"cosine - 2e-{_RANKING_DECIMALS} AS bar")
-    return _rank(titles, stage(sought.frame.join(bars, "entry_id", "left")), "coalesce(bar, 0)", k)
+    return ranked(stage(sought.frame.join(bars, "entry_id", "left")), bar="coalesce(bar, 0)")
+
+
+def _with_each_word(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("word", F.explode(words(key)))
 
 
 def _word_weights(postings: DataFrame, n_titles: int) -> DataFrame:
@@ -43,32 +54,24 @@ def _word_weights(postings: DataFrame, n_titles: int) -> DataFrame:
     )
 
 
-def _title_vectors(postings: DataFrame, weights: Staged) -> DataFrame:
-    squares = F.expr("map_from_entries(collect_list(struct(word, square))) AS squares")
-    return skew_join(postings, weights, "word").groupBy("title_key").agg(squares, F.expr("sqrt(sum(square)) AS norm"))
-
-
 def _entry_words(entries: DataFrame, weights: Staged) -> DataFrame:
     """One row per entry and word of it that the catalog knows."""
     keyed = entries.select("entry_id", request_title_key("title").alias("wanted_title"))
-    return skew_join(keyed.withColumn("word", F.explode(words("wanted_title"))), weights, "word").selectExpr(
+    return skew_join(_with_each_word(keyed, "wanted_title"), weights, "word").selectExpr(
         "entry_id",
         "word",
+        "square",
         "is_rare",
-        "sort_array(collect_list(word) OVER (PARTITION BY entry_id)) AS entry_words",
         "sqrt(sum(square) OVER (PARTITION BY entry_id)) AS entry_norm",
         "sum(square) OVER (PARTITION BY entry_id ORDER BY square) AS this_and_lighter",
     )
 
 
-def _rank(titles: DataFrame, sought: Staged, bar: str, k: int) -> DataFrame:
-    """Score the titles that could reach ``bar`` if a shared word were their heaviest shared one."""
-    shared = "aggregate(entry_words, 0D, (total, word) -> total + coalesce(squares[word], 0))"
+def _rank(candidates: DataFrame, sought: Staged, k: int) -> DataFrame:
     scored = (
-        skew_join(titles.selectExpr("*", "explode(map_keys(squares)) AS word"), sought, "word")
-        .where(f"this_and_lighter / (norm * entry_norm) >= {bar}")
-        .selectExpr("entry_id", "title_key", f"{shared} / (norm * entry_norm) AS cosine")
-        .distinct()
+        skew_join(_with_each_word(candidates, "title_key"), sought, ["entry_id", "word"])
+        .groupBy("entry_id", "title_key", "norm", "entry_norm")
+        .agg(F.expr("sum(square) / (norm * entry_norm) AS cosine"))
     )
     best_first = [F.round("cosine", _RANKING_DECIMALS).desc(), "title_key"]
     hits = top_per_group(scored, ["entry_id"], best_first, k, "hit_rank")

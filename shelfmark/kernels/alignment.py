@@ -1,10 +1,13 @@
 """The edits behind an edit distance, which Spark's ``levenshtein`` does not reveal."""
 
 import os
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_MOST_CELLS = 4_000_000
 _EDITS = pa.list_(pa.struct([("printed", pa.string()), ("typed", pa.string())]))
 
 
@@ -20,14 +23,13 @@ def edit_script(printed: str, typed: str) -> list[tuple[str, str]]:
     """
     shared = len(os.path.commonprefix([printed, typed]))
     a, b = printed[shared:], typed[shared:]
-    letters, steps = np.fromiter(map(ord, b), np.int32, len(b)), np.arange(len(b) + 1, dtype=np.int32)
-    table = [steps]
-    for character in a:
-        above = table[-1]
-        row = above + 1
-        row[1:] = np.minimum(row[1:], above[:-1] + (letters != ord(character)))
-        table.append(np.minimum.accumulate(row - steps) + steps)
+    if len(a) > 1 and len(a) * len(b) > _MOST_CELLS:
+        # Hirschberg's split keeps the memory linear: cut b where a shortest script halves a.
+        half = len(a) // 2
+        cut = np.argmin(_last_row(a[:half], b) + _last_row(a[half:][::-1], b[::-1])[::-1])
+        return edit_script(a[:half], b[:cut]) + edit_script(a[half:], b[cut:])
 
+    table = list(_rows(a, b))
     edits, i, j = [], len(a), len(b)
     while table[i][j]:
         if i and j and table[i][j] == table[i - 1][j - 1] + (a[i - 1] != b[j - 1]):
@@ -40,3 +42,19 @@ def edit_script(printed: str, typed: str) -> list[tuple[str, str]]:
         if old != new:
             edits.append((old, new))
     return edits[::-1]
+
+
+def _rows(a: str, b: str) -> Iterator[np.ndarray]:
+    """For each beginning of ``a``, its edit distance to each beginning of ``b``."""
+    letters = np.fromiter(map(ord, b), np.int32, len(b))
+    row = steps = np.arange(len(b) + 1, dtype=np.int32)
+    yield row
+    for character in a:
+        below = row + 1
+        below[1:] = np.minimum(below[1:], row[:-1] + (letters != ord(character)))
+        row = np.minimum.accumulate(below - steps) + steps
+        yield row
+
+
+def _last_row(a: str, b: str) -> np.ndarray:
+    return deque(_rows(a, b), maxlen=1)[0]

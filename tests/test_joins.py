@@ -37,7 +37,8 @@ def test_a_salted_join_equals_a_plain_one(spark_without_broadcasts, small_budget
     spark = spark_without_broadcasts
     rows = small_table(spark, [(0, 0)] * 200 + [(n % 50 or None, n) for n in range(400)], "key int, a int")
     lookup = small_table(spark, [(0, n) for n in range(40)] + [(1, 1), (None, 2), (99, 3)], "key int, b int")
-    assert_same_rows(joins.skew_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
+    salted = joins.skew_join(rows.selectExpr("*", "map(a, a) AS unhashable"), lookup, "key", how)
+    assert_same_rows(salted.drop("unhashable"), rows.join(lookup, "key", how))
 
 
 def test_a_key_with_a_third_of_both_tables_is_shared_evenly(spark):

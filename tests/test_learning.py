@@ -1,5 +1,6 @@
 """The learned jobs, by held-out accuracy and on made-up cases whose answer is known."""
 
+import random
 from collections import Counter
 from statistics import fmean
 
@@ -107,6 +108,12 @@ def test_an_edit_script_is_shortest_and_accounts_for_every_letter(printed, typed
     assert Counter(printed + "".join(new for _, new in script)) == Counter(typed + "".join(old for old, _ in script))
 
 
+def test_an_edit_script_of_long_texts_is_shortest():
+    rng = random.Random(1)
+    printed, typed = ("".join(rng.choices("abc", k=length)) for length in (5000, 4000))
+    assert len(edit_script(printed, typed)) == rules.distance(printed, typed)
+
+
 def test_the_sample_is_balanced_weighted_and_repeatable(spark, sample):
     reviewed = {review.pair_id for review in sample.pair_reviews}
     unreviewed = [pair for pair in sample.judged if pair.pair_id not in reviewed]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmark.jobs import upkeep
+from shelfmark.jobs import lookups, upkeep
 from shelfmark.maintenance.catalog_store import CatalogStore
 from shelfmark.maintenance.match_store import MatchStore
 from shelfmark.maintenance.resumable import ResumableLookup
@@ -108,6 +108,15 @@ def test_notices_do_not_depend_on_which_stream_is_ahead(spark, sample, tmp_path,
     assert_same_rows(job.table.read(), sample.stream_request_fulfilment())
 
 
+def test_a_salted_lookup_survives_the_loss_of_all_shuffle_and_cached_data(spark_without_broadcasts, sample):
+    pairs = lookups.match_pairs(spark_without_broadcasts, sample.folder)
+    pairs.collect()
+    context = spark_without_broadcasts.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    assert context.getPersistentRDDs().isEmpty()
+    assert_same_rows(pairs, sample.match_pairs())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
