@@ -10,7 +10,7 @@ from shelfmark.functions.keys import request_title_key, title_key
 from shelfmark.functions.text import digest, words
 from shelfmark.operators.linkage import key_catalog, key_requests
 from shelfmark.operators.pairs import judge_authors, judge_titles
-from shelfmark.plans.checkpoints import stage
+from shelfmark.plans.checkpoints import checkpoint, stage
 from shelfmark.plans.joins import expand, skew_join
 from shelfmark.plans.rarity import common_words, rare_first
 
@@ -19,18 +19,29 @@ _MOST_PAIRED_WORDS = 24
 
 
 def by_book_number(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The volumes that carry a request's ``isbn``, and whether author and title match as well."""
+    """The volumes that carry a request's ``isbn``, and whether author and title match as well.
+
+    The rules are applied once per distinct search and edition, not per request and copy.
+    """
     numbered = requests.withColumn("isbn_key", isbn_key("isbn")).where("isbn_key IS NOT NULL")
-    wanted = stage(key_requests(numbered, ["request_id", "isbn_key"]))
+    search = ("isbn_key", "wanted_title", "name_keys")
+    wanted = stage(key_requests(numbered, ["request_id", "isbn_key"]).withColumn("search_id", digest(*search)))
+
     pieces = catalog.withColumn("piece", F.explode(F.split("isbn", ",")))
     carriers = pieces.select("volume_id", "title", "author", isbn_key("piece").alias("isbn_key"))
-    found = skew_join(carriers, wanted, "isbn_key", "semi").distinct()
-    pairs = expand(key_catalog(found, ["volume_id", "isbn_key"]), wanted, "isbn_key")
-    return (
-        judge_authors(judge_titles(pairs))
-        .groupBy("request_id", "volume_id", "isbn_key")
-        .agg(F.expr("any(author_matched AND title_matched) AS text_matched"))
+    edition = ("isbn_key", "title_key", "author_key")
+    found = key_catalog(skew_join(carriers, wanted, "isbn_key", "semi"), ["volume_id", "isbn_key"])
+    copies = checkpoint(found.distinct().withColumn("edition_id", digest(*edition)))
+
+    searches = stage(wanted.frame.drop("request_id").distinct())
+    judged = judge_authors(judge_titles(expand(copies.drop("volume_id").distinct(), searches, "isbn_key")))
+    verdicts = stage(judged.selectExpr("search_id", "edition_id", "author_matched AND title_matched AS matched"))
+    volumes = (
+        expand(copies.select("edition_id", "volume_id"), verdicts, "edition_id")
+        .groupBy("search_id", "volume_id")
+        .agg(F.expr("any(matched) AS text_matched"))
     )
+    return expand(volumes, wanted, "search_id").select("request_id", "volume_id", "isbn_key", "text_matched")
 
 
 def by_word_set(requests: DataFrame, catalog: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:

@@ -11,7 +11,7 @@ Matching runs on distinct keys, so that a much-requested or much-reprinted work
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import catalog_author_key, request_name_keys, request_title_key, title_key
@@ -30,6 +30,10 @@ CARD = ("filed_under", "title_key")
 _ANYONE = f"'{ANY_AUTHOR}'"
 _SEARCH = ("search_id", "wanted_title")
 
+_MOST_POPULAR_SEARCHES = 32
+_REQUESTS_OF_A_POPULAR_SEARCH = 256
+_SHARES_OF_A_POPULAR_SEARCH = 32
+
 
 @dataclass(frozen=True)
 class CatalogIndex:
@@ -71,10 +75,12 @@ class PreparedRequests(Staged):
     Attributes:
         names: ``search_id``, ``wanted_title`` and each ``name_key`` of the searches with a title.
         name_index: The same, indexed for the token rule.
+        popular: The searches, at most a few dozen, that hundreds of requests make.
     """
 
     names: Staged
     name_index: Staged
+    popular: list[str]
 
 
 @dataclass(frozen=True)
@@ -122,11 +128,18 @@ class Linkage:
 
     def per_request(self, by_search: DataFrame) -> DataFrame:
         """Repeat rows about searches for each request that makes the search."""
-        return expand(by_search, self.requests, "search_id")
+        if not self.requests.popular:
+            return expand(by_search, self.requests, "search_id")
+        # One row may be a long list of ids, so even a single row's requests are shared among tasks.
+        is_popular = F.col("search_id").isin(self.requests.popular)
+        shares = F.when(is_popular, _SHARES_OF_A_POPULAR_SEARCH).otherwise(1)
+        requests = stage(self.requests.frame.withColumn("_share", F.pmod(F.expr("hash(*)"), shares)))
+        copies = by_search.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return expand(copies, requests, ["search_id", "_share"]).drop("_share")
 
     def per_match(self, by_card: DataFrame) -> DataFrame:
         """Repeat rows about cards for each request that matches their card."""
-        return skew_join(self.per_search(by_card), self.requests, "search_id")
+        return self.per_request(self.per_search(by_card))
 
     def volume_classes(self) -> DataFrame:
         """The links, with each ``author_key`` and class of volumes behind them, for counting."""
@@ -156,10 +169,16 @@ def index_catalog(catalog: DataFrame, keep: Sequence[str] = ("volume_id",)) -> C
 
 def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> PreparedRequests:
     """Key any table of ``author`` and ``title`` cells, and give each row its ``search_id``."""
-    keyed = stage(key_requests(requests, keep).withColumn("search_id", digest("wanted_title", "name_keys")))
+    sketch = Observation()
+    keyed = stage(
+        key_requests(requests, keep)
+        .withColumn("search_id", digest("wanted_title", "name_keys"))
+        .observe(sketch, F.expr(f"approx_top_k(search_id, {_MOST_POPULAR_SEARCHES}, 1024) AS commonest"))
+    )
+    popular = [search for search, count in sketch.get["commonest"] if count >= _REQUESTS_OF_A_POPULAR_SEARCH]
     titled = keyed.frame.where("wanted_title IS NOT NULL")
     names = stage(titled.selectExpr(*_SEARCH, "explode(name_keys) AS name_key").distinct())
-    return PreparedRequests(keyed.frame, keyed.size, names, index_names(names, "name_key"))
+    return PreparedRequests(keyed.frame, keyed.size, names, index_names(names, "name_key"), popular)
 
 
 def link(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules = DEFAULT_RULES) -> Linkage:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfmark.jobs import lookups
+from shelfmark.operators.report import match_report
 from shelfmark.plans.cells import Budget, split_into_cells
 
 
@@ -48,3 +49,12 @@ def test_a_salted_join_shuffles_each_side_once(spark, capsys, how):
     left, right = (spark.range(n).selectExpr("id % 2 AS key", "id") for n in (300, 900))
     split_into_cells(left, right, ["key"], Budget(rows=100, pairs=10_000)).join(how).explain()
     assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == 2
+
+
+def test_the_report_rows_of_one_popular_search_are_shared_among_tasks(spark):
+    requests = spark.range(600).selectExpr("'Ola Ness'", "'Salt roads'", "string(id)")
+    catalog = spark.range(2).selectExpr("'v' || id AS volume_id", "'Salt roads.' AS title", "'Ness, Ola' AS author")
+    report = match_report(requests, catalog).selectExpr("spark_partition_id() AS task", "match_ids")
+    shares = report.groupBy("task", "match_ids").count().collect()
+    assert {row.match_ids for row in shares} == {'["v0", "v1"]'}
+    assert sum(row["count"] for row in shares) == 600 > 2 * max(row["count"] for row in shares)
