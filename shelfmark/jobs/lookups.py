@@ -8,6 +8,7 @@ from shelfmark.lookup import lookup_files
 from shelfmark.maintenance.resumable import ResumableLookup
 from shelfmark.operators.report import REPORT_COLUMNS, flat_matches, match_report
 from shelfmark.plans.checkpoints import checkpoint, scratch_path
+from shelfmark.plans.concurrency import side_by_side
 from shelfmark.rules import APPROXIMATE_RULES, DEFAULT_RULES, FUZZY_RULES, STRICT_RULES, MatchRules
 from shelfmark.sources.exports import read_report, write_headerless_csv, write_report
 from shelfmark.sources.tables import REQUEST_FILE_COLUMNS, REQUEST_TEXT_COLUMNS, read_tables
@@ -16,8 +17,11 @@ from shelfmark.sources.tables import REQUEST_FILE_COLUMNS, REQUEST_TEXT_COLUMNS,
 def catalog_lookup_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole lookup, from archived request files and catalog dumps to a written report."""
     output = new_output(spark, output)
-    requests = restored_files(spark, data_dir, "request_lines")
-    catalog = restored_files(spark, data_dir, "catalog_lines")
+    requests, catalog = side_by_side(
+        spark,
+        lambda: restored_files(spark, data_dir, "request_lines"),
+        lambda: restored_files(spark, data_dir, "catalog_lines"),
+    )
     return lookup_files(spark, requests, catalog, output).toDF(*REQUEST_FILE_COLUMNS, *REPORT_COLUMNS)
 
 
