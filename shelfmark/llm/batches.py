@@ -3,6 +3,7 @@
 A kernel takes one Arrow array per input column and returns one array per output column.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -18,6 +19,7 @@ Kernel = Callable[..., Sequence]
 
 SLICE_BYTES = 1024 * 1024
 _BYTES_PER_ROW = 64
+_STRIPES = 256
 
 
 def with_results(
@@ -41,10 +43,11 @@ def flat_map(rows: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = SL
     return map_partitions(rows, lambda batches: (kernel(*p.columns) for p in in_slices(batches, slice_bytes)), schema)
 
 
-def map_groups(rows: DataFrame, kernel: Kernel, schema: str, bundle_bytes: int) -> DataFrame:
+def map_groups(rows: DataFrame, kernel: Kernel, schema: str, bundle_bytes: int = 0) -> DataFrame:
     """Run ``kernel`` on bundles of whole groups. The first column, a long, names the group.
 
     A bundle exceeds ``bundle_bytes`` by at most one group, so callers must bound their groups.
+    By default each bundle is one group.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -62,6 +65,36 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (_as_batch(columns, arrow_schema) for columns in run(batches)), schema)
 
 
+def sum_over_tasks(
+    rows: DataFrame, summarize: Callable[[Iterable[pa.RecordBatch]], tuple[np.ndarray, int]], size: int, dtype: type
+) -> tuple[np.ndarray, int]:
+    """The weighted sum of one integer vector per task, and the sum of the weights.
+
+    The vectors are added stripe by stripe in a shuffle, so only their sum is collected. Being
+    integers, they give the same sum in any order.
+    """
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
+        vector, weight = summarize(in_slices(batches))
+        if weight:
+            stripes = np.array_split(vector.astype(dtype), _STRIPES)
+            yield range(_STRIPES), [stripe.tobytes() for stripe in stripes], [weight] * _STRIPES
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
+        sums, weights = defaultdict(int), defaultdict(int)
+        for batch in batches:
+            for stripe, values, weight in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[stripe] += weight * np.frombuffer(values, dtype).astype(np.int64)
+                weights[stripe] += weight
+        yield list(sums), [values.tobytes() for values in sums.values()], list(weights.values())
+
+    schema = "stripe int, values binary, weight long"
+    summed = sorted(map_partitions(map_partitions(rows, emit, schema).repartition("stripe"), add, schema).collect())
+    if not summed:
+        return np.zeros(size, np.int64), 0
+    return np.frombuffer(b"".join(row["values"] for row in summed), np.int64), summed[0].weight
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their first column exceeds ``limit`` bytes by at most one value."""
     for batch in batches:

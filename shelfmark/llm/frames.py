@@ -37,7 +37,7 @@ def attach(rows: DataFrame, lookup: DataFrame | Staged, on: str | Sequence[str],
 
 
 def component_ids(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The least id in the component of each ``node``, as ``component_id``.
+    """The component of each ``node``: its least node, ``root``, and its least id, ``component_id``.
 
     Args:
         members: An id and its node. Ids that share a node are connected; null nodes are ignored.
@@ -53,4 +53,34 @@ def component_ids(members: DataFrame, edges: DataFrame) -> DataFrame:
     )
     placed = attach(nodes, component_roots(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     components = placed.groupBy("root").agg(F.expr("min(id) AS component_id"), F.expr("sum(n_ids) AS size"))
-    return attach(placed, components.where("size > 1"), "root").select("node", "component_id")
+    return attach(placed, components.where("size > 1"), "root").select("node", "root", "component_id")
+
+
+def into_tiles(rows: DataFrame, weight: str, block_weight: int, is_guest: str = "false") -> DataFrame:
+    """Split each heavy ``group`` of ``rows`` into bounded tiles, so that any two rows share exactly one.
+
+    The rows are dealt by their ``node`` into blocks of about ``block_weight``, and a tile is a block
+    or a pair of blocks. Adds ``tile`` and ``side``: 0 if the tile's rows are to be compared among
+    themselves, otherwise -1 or 1. Two guests need not meet. ``rows`` is read twice.
+    """
+    heavy = (
+        rows.groupBy("group")
+        .agg(F.expr(f"sum({weight}) AS total"), F.expr(f"sum(if({is_guest}, {weight}, 0)) AS visiting"))
+        .where(f"total > {block_weight}")
+        .selectExpr(
+            "group",
+            f"greatest(ceil((total - visiting) / {block_weight}), 1) AS hosts",
+            f"ceil(visiting / {block_weight}) AS guests",
+        )
+    )
+    block = f"if({is_guest}, hosts + pmod(xxhash64(node), guests), pmod(xxhash64(node), hosts))"
+    partners = f"coalesce(if({is_guest}, hosts, hosts + guests), 1)"
+    return (
+        attach(rows, heavy, "group", "left")
+        .selectExpr("*", f"coalesce({block}, 0) AS block", f"explode(sequence(0, {partners} - 1)) AS other")
+        .selectExpr(
+            *rows.columns,
+            "xxhash64(group, least(block, other), greatest(block, other)) AS tile",
+            "int(sign(block - other)) AS side",
+        )
+    )

@@ -6,7 +6,6 @@ at least ``|T| d / (2 - d)`` bigrams with the template and can have at most ``|T
 lower bound rules out nearly all templates for a document; the upper one ends the search for a passage.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import bounds_of, spread
 from shelfmark.llm.batches import with_results
 from shelfmark.llm.license_templates import standard_templates
-from shelfmark.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
+from shelfmark.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
 
-_LETTERS_AND_DIGITS = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", ASCII_LOWER_CASE)
 # Typographic marks and variant spellings, with plain forms of the same length in UTF-8.
-_VARIANTS = {mark.encode(): b" " * len(mark.encode()) for mark in " ©«»‐‑–—‘’“”"} | {b"licenc": b"licens"}
+_MARKS = [mark.encode() for mark in "\N{NO-BREAK SPACE}©«»‐‑–—‘’“”"]
+_VARIANTS = {mark: b" " * len(mark) for mark in _MARKS} | {b"licenc": b"licens"}
 _ROUNDING = 1e-9
 
 
@@ -144,4 +143,4 @@ def _normal_words(texts: list[bytes]) -> Words:
             if variant[0] in text:
                 text = text.replace(variant, form)
         plain.append(text)
-    return Words(pa.array(plain, pa.large_binary()), _LETTERS_AND_DIGITS)
+    return Words(pa.array(plain, pa.large_binary()), LETTERS_AND_DIGITS)

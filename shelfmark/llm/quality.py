@@ -138,13 +138,13 @@ def _text_measures() -> dict[str, Column]:
 
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:
     """Add ``starts``, the ordered positions of the windows that recur; sorting makes those neighbours."""
-    n_windows = f"greatest(size(words) - {_REPEAT_WORDS - 1}, 0)"
-    gram = f"concat_ws(' ', {', '.join(f'words[i + {k}]' for k in range(_REPEAT_WORDS))})"
-    windows = f"transform(slice(words, 1, {n_windows}), (word, i) -> named_struct('gram', {gram}, 'start', i))"
-    recurs = "w.gram = get(windows, i - 1).gram OR w.gram = get(windows, i + 1).gram"
-    return rows.withColumn("windows", F.expr(f"sort_array({windows})")).withColumn(
-        "starts", F.expr(f"sort_array(filter(windows, (w, i) -> {recurs}).start)")
-    )
+    shifted = [F.slice("words", k + 1, F.size("words")).alias(f"word{k}") for k in range(_REPEAT_WORDS)]
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size("words")).alias("start"))
+    # Neighbours differ most often in their last word. Windows that overrun the text hold a null there.
+    equal = " AND ".join(f"windows[i].word{k} = get(windows, i - 1).word{k}" for k in reversed(range(_REPEAT_WORDS)))
+    twins = f"filter(sequence(0, size(words)), i -> {equal})"
+    starts = f"flatten(transform({twins}, i -> array(windows[i - 1].start, windows[i].start)))"
+    return rows.withColumn("windows", F.sort_array(windows)).withColumn("starts", F.sort_array(F.expr(starts)))
 
 
 def _words(text: Column) -> Column:

@@ -5,19 +5,27 @@ Large results, such as texts and token ids, are reported by their sizes and dige
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.embedding_dedup import link_embeddings
+from shelfmark.llm.jaccard_join import JaccardJoin
 from shelfmark.llm.licenses import scan_licenses
+from shelfmark.llm.lm_scoring import score_documents
 from shelfmark.llm.packing import pack_documents
 from shelfmark.llm.quality import clean_lines
 from shelfmark.llm.sentence_pieces import round_trip
 from shelfmark.llm.sharding import assign_shards
-from shelfmark.llm.words import TOKEN_ID
+from shelfmark.llm.substring_dedup import remove_repeats
+from shelfmark.llm.toxicity import score_toxicity, train_toxicity
+from shelfmark.llm.toxicity_model import ToxicityModel
+from shelfmark.llm.words import TOKEN_ID, WORD_PATTERN
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
+# The fifth of the documents that each model never learns from, so that it can be evaluated on them.
+TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = 0, 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +38,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_fold(fold: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder by 5; false for a null id."""
+    return F.expr(f"crc32(string(doc_id)) % 5 <=> {fold}")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that chains of cosines of 0.93 or more connect, and keep one of each group."""
+    linked = link_embeddings(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of both results."""
     return round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL)).selectExpr(
@@ -53,6 +72,13 @@ def feistel_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document has, and report the digest of the words that remain."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), window=50)
+    kept_words = F.regexp_extract_all("kept_text", F.lit(WORD_PATTERN), 0)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", kept_words), 256).alias("kept_sha256"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document declares, with the wording of its strongest notice."""
     return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
@@ -72,6 +98,30 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     )
 
 
+def maxent_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model trained on four fifths of them, and with a unigram baseline."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = documents.withColumn("held_out", in_fold(LANGUAGE_MODEL_FOLD))
+    return score_documents(documents, documents.where("NOT held_out"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 90% Jaccard similarity, on shingles of three words, connect."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90).components()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has learned from four fifths of the labels."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", in_fold(TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier behind :func:`toxicity_scores`."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(TOXICITY_FOLD))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, count the lines that each rule removes, and say whether it is kept."""
     return clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "clean_text")

@@ -1,5 +1,6 @@
 """The words of a batch of texts, as arrays. A word is a run of anything but ASCII white space."""
 
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -9,6 +10,8 @@ from shelfmark.llm.arrays import GOLDEN, bounds_of, from_binary, mix, spread, to
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_LOWER_CASE = bytes(range(256)).lower()
+# Also turns every ASCII character that is no letter or digit into a space.
+LETTERS_AND_DIGITS = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", ASCII_LOWER_CASE)
 TOKEN_ID = np.dtype("<u4")
 
 _BLOCK = 8
