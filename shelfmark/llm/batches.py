@@ -10,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,6 +96,21 @@ def sum_over_tasks(
     return np.frombuffer(b"".join(row["values"] for row in summed), np.int64), summed[0].weight
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A getter for an object that each Python worker builds once and keeps for its later tasks.
+
+    The object lives in the worker's copy of a broadcast, and is released with it.
+    """
+    holder = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def get() -> T:
+        if "built" not in holder.value:
+            holder.value["built"] = cloudpickle.loads(holder.value["recipe"])()
+        return holder.value["built"]
+
+    return get
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their first column exceeds ``limit`` bytes by at most one value."""
     for batch in batches:

@@ -7,7 +7,7 @@ and a task streams through the lengths alone, putting each piece into the tighte
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
+from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmark.llm.arrays import bounds_of, spread, to_binary
-from shelfmark.llm.batches import flat_map
-from shelfmark.llm.words import TOKEN_ID, TokenMemo, Words
+from shelfmark.llm.batches import flat_map, per_worker
+from shelfmark.llm.token_memo import TOKEN_ID, TokenMemo
+from shelfmark.llm.words import Words
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _WORDS_PER_CALL = 256
 _MOST_HOT_IDS = 1000
 _PROBE = " Two  words,\tit's\n\n12 more. "
@@ -45,10 +46,11 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
     lots = max(1, math.ceil(documents.count() / lot_size))
-    cutter = _Cutter(Path(tokenizer_path).read_text(encoding="utf-8"), capacity, end_id)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    cutter = per_worker(documents.sparkSession, partial(_Cutter, definition, capacity, end_id))
     pieces = flat_map(
         documents.select("text", "doc_id"),
-        cutter.cut,
+        lambda texts, doc_ids: cutter().cut(texts, doc_ids),
         "doc_id long, piece int, start long, length long, ids binary",
         _SLICE_BYTES,
     )
@@ -142,10 +144,15 @@ def _salt(documents: DataFrame, lot_size: int) -> Column:
 
 
 class _Cutter:
-    """Turns texts into pieces. Each task builds the tokenizer when it first needs it."""
+    """Turns texts into pieces."""
 
     def __init__(self, definition: str, capacity: int, end_id: int):
-        self._definition, self._capacity, self._end_id = definition, capacity, end_id
+        self._tokenizer, self._capacity, self._end_id = Tokenizer.from_str(definition), capacity, end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # If the tokenizer drops white space, a text's ids are those of its words.
+        drops_spaces = self._encode(_PROBE).ids == self._encode(_PROBE.split()).ids
+        self._memo = TokenMemo(self._encode_words) if drops_spaces else None
 
     def cut(self, texts: pa.Array, doc_ids: pa.Array) -> tuple:
         ids, bounds = self._tokenize(texts)
@@ -160,22 +167,9 @@ class _Cutter:
             encoded = [np.array(self._encode(text or "").ids, TOKEN_ID) for text in texts.to_pylist()]
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
         words = Words(texts)
-        packed, bounds = self._memo.ids(words.spellings(), words.bounds)
+        packed, bounds = self._memo.ids(words, words.bounds)
         return packed.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> TokenMemo | None:
-        """If the tokenizer drops white space, each distinct word need only be tokenized once."""
-        drops_spaces = self._encode(_PROBE).ids == self._encode(_PROBE.split()).ids
-        return TokenMemo(self._encode_words) if drops_spaces else None
-
     def _encode(self, text: str | list[str]):
         return self._tokenizer.encode(text, is_pretokenized=not isinstance(text, str), add_special_tokens=False)
 

@@ -17,9 +17,10 @@ from shelfmark.llm.quality import clean_lines
 from shelfmark.llm.sentence_pieces import round_trip
 from shelfmark.llm.sharding import assign_shards
 from shelfmark.llm.substring_dedup import remove_repeats
+from shelfmark.llm.token_memo import TOKEN_ID
 from shelfmark.llm.toxicity import score_toxicity, train_toxicity
 from shelfmark.llm.toxicity_model import ToxicityModel
-from shelfmark.llm.words import TOKEN_ID, WORD_PATTERN
+from shelfmark.llm.words import WORD_PATTERN
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"

@@ -6,20 +6,22 @@ document, four little-endian bytes each, as data loaders map them into memory.
 """
 
 import re
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from shelfmark.llm.arrays import from_binary, to_binary
-from shelfmark.llm.batches import with_results
+from shelfmark.llm.arrays import bounds_of, from_binary, to_binary
+from shelfmark.llm.batches import per_worker, with_results
 from shelfmark.llm.prefix_table import PrefixTable
-from shelfmark.llm.words import TOKEN_ID, TokenMemo
+from shelfmark.llm.token_memo import TOKEN_ID, TokenMemo
+from shelfmark.llm.words import Spans
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -32,56 +34,57 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     A null text is encoded as an empty one. Rows are encoded alone, so ids may be null or repeat.
     ``model_path`` need only exist where the job is started.
     """
-    codec = PieceCodec.load(model_path)
-    return with_results(documents, ["text"], lambda texts: [codec.encode(texts)], "ids binary", _SLICE_BYTES)
+    codec = _load(documents.sparkSession, model_path)
+    return with_results(documents, ["text"], lambda texts: [codec().encode(texts)], "ids binary", _SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``. Null ids give an empty text, and each stray byte gives U+FFFD."""
-    codec = PieceCodec.load(model_path)
-    return with_results(encoded, ["ids"], lambda ids: [codec.decode(ids)], "decoded string", _SLICE_BYTES)
+    codec = _load(encoded.sparkSession, model_path)
+    return with_results(encoded, ["ids"], lambda ids: [codec().decode(ids)], "decoded string", _SLICE_BYTES)
 
 
 def round_trip(documents: DataFrame, model_path: str) -> DataFrame:
     """:func:`encode_documents` and :func:`decode_documents` in one Python worker per task."""
-    codec = PieceCodec.load(model_path)
+    codec = _load(documents.sparkSession, model_path)
 
     def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        ids = codec.encode(texts)
-        return ids, codec.decode(ids)
+        ids = codec().encode(texts)
+        return ids, codec().decode(ids)
 
     return with_results(documents, ["text"], there_and_back, "ids binary, decoded string", _SLICE_BYTES)
 
 
+def _load(spark: SparkSession, path: str) -> Callable[[], "PieceCodec"]:
+    """Read a model for the workers, unless it is not of the merge type or does not fall back to bytes."""
+    model = Path(path).read_bytes()
+    library = SentencePieceProcessor(model_proto=model)
+    if not library.is_byte(library.piece_to_id("<0x00>")) or min(library.bos_id(), library.eos_id()) < 0:
+        raise ValueError(f"{path} lacks byte pieces or begin and end ids")
+    expected = _pack(*library.encode(_PROBE, add_bos=True, add_eos=True))
+    if PieceCodec(model).encode(pa.array([_PROBE]))[0].as_py() != expected:
+        raise ValueError(f"{path} is not a model of the merge type")
+    return per_worker(spark, partial(PieceCodec, model))
+
+
 class PieceCodec:
-    """A model's encoder and decoder over Arrow arrays. Each task builds the tables when it first needs them."""
+    """A model's encoder and decoder over Arrow arrays. Each builds its tables when it is first used."""
 
     def __init__(self, model: bytes):
         self._model = model
 
-    @classmethod
-    def load(cls, path: str) -> "PieceCodec":
-        """Read a model, and refuse it unless it is of the merge type and falls back to bytes."""
-        model = Path(path).read_bytes()
-        trial = cls(model)
-        library = trial._library
-        if not library.is_byte(library.piece_to_id("<0x00>")) or min(library.bos_id(), library.eos_id()) < 0:
-            raise ValueError(f"{path} lacks byte pieces or begin and end ids")
-        if trial.encode(pa.array([_PROBE]))[0].as_py() != _pack(*library.encode(_PROBE, add_bos=True, add_eos=True)):
-            raise ValueError(f"{path} is not a model of the merge type")
-        return cls(model)
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         normal = [self._library.normalize(text).replace(_SPACE_MARK.encode(), b" ") for text in raw]
-        codes, bounds = from_binary(pa.array(normal, pa.large_binary()))
+        data, bounds = b"".join(normal), bounds_of(list(map(len, normal)))
+        codes = np.frombuffer(data, np.uint8)
         is_cut = np.zeros(len(codes) + 1, bool)
         if self._words_stand_alone:
             is_cut[1:-1] = (codes[1:] == ord(" ")) & (codes[:-1] != ord(" "))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = to_binary(*self._memo.ids(to_binary(codes, cuts), np.searchsorted(cuts, bounds)))
+        ids = to_binary(*self._memo.ids(Spans(data, cuts[:-1], cuts[1:]), np.searchsorted(cuts, bounds)))
         begin, end = _pack(self._library.bos_id()), _pack(self._library.eos_id())
         return pc.binary_join_element_wise(begin, ids.cast(pa.binary()), end, b"")
 

@@ -127,8 +127,7 @@ def _cut_passages(window: int, texts: pa.Array, owners: pa.Array, *columns: pa.A
     firsts, lasts, doc_ids, text_hashes, starts = columns
     words, row = Words(texts), spread(owners.value_lengths().to_numpy())[0]
     first, last = firsts.flatten().to_numpy(), lasts.flatten().to_numpy()
-    begins, ends = words.starts[words.bounds[row] + first], words.ends[words.bounds[row] + last + window - 1]
-    passages = pa.array([words.data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
+    passages = pa.array(words.cut(words.bounds[row] + first, words.bounds[row] + last + window - 1), pa.binary())
     start = starts.to_numpy()[row] + first
     return passages.view(pa.string()), owners.flatten(), doc_ids.take(row), text_hashes.take(row), start
 

@@ -1,48 +1,30 @@
 """The words of a batch of texts, as arrays. A word is a run of anything but ASCII white space."""
 
 import re
-from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, from_binary, mix, spread, to_binary
+from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_binary
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_LOWER_CASE = bytes(range(256)).lower()
 # Also turns every ASCII character that is no letter or digit into a space.
 LETTERS_AND_DIGITS = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", ASCII_LOWER_CASE)
-TOKEN_ID = np.dtype("<u4")
 
 _BLOCK = 8
 _BLOCK_MASKS = np.array([256**size - 1 for size in range(_BLOCK + 1)], np.uint64)
 
 
-class Words:
-    """All words of some texts, in order. A null text has none.
+class Spans:
+    """Byte ranges, from ``starts`` to before ``ends``, of one buffer of ``data``."""
 
-    Attributes:
-        data: The texts as UTF-8, mapped through ``translation``, with a space around each.
-        origins: Where each text starts in ``data``, and where one more would.
-        starts, ends: Where each word lies in ``data``.
-        bounds: The number of each text's first word, and of one past the last word.
-        counts: The number of words of each text.
-    """
-
-    def __init__(self, texts: pa.Array, translation: bytes | None = None):
-        raw = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
-        self.data = b" ".join([b"", *raw, b" " * _BLOCK]).translate(translation)
-        self.origins = 1 + bounds_of([len(text) + 1 for text in raw])
-        codes = np.frombuffer(self.data, np.uint8)
-        self._blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-        edges = np.flatnonzero(self._blank[1:] != self._blank[:-1])
-        self.starts, self.ends = edges[::2] + 1, edges[1::2] + 1
-        self.bounds = np.searchsorted(self.starts, self.origins)
-        self.counts = np.diff(self.bounds)
+    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray):
+        self.data, self.starts, self.ends = data + bytes(_BLOCK), starts, ends
 
-    def spellings(self) -> pa.Array:
-        """The bytes of each word."""
-        return to_binary(np.frombuffer(self.data, np.uint8)[~self._blank], bounds_of(self.ends - self.starts))
+    def cut(self, first: np.ndarray, last: np.ndarray) -> list[bytes]:
+        """The bytes from the start of each ``first`` span to the end of its ``last``."""
+        return [self.data[start:end] for start, end in zip(self.starts[first].tolist(), self.ends[last].tolist())]
 
     def read(self, positions: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         """The ``sizes`` bytes at each position of ``data``, at most eight, as one number."""
@@ -50,17 +32,43 @@ class Words:
         return blocks[positions] & _BLOCK_MASKS[np.minimum(sizes, _BLOCK)]
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all bytes of each word."""
+        """A 64-bit hash of all bytes of each span."""
         sizes = self.ends - self.starts
         hashes = mix(self.read(self.starts, sizes) + sizes.view(np.uint64) * GOLDEN)
         long = np.flatnonzero(sizes > _BLOCK)
         row, block = spread((sizes[long] - 1) // _BLOCK)
-        word, skipped = long[row], (block + 1) * _BLOCK
-        further = mix(self.read(self.starts[word] + skipped, sizes[word] - skipped))
-        np.add.at(hashes, word, mix(further + skipped.view(np.uint64)))
+        span, skipped = long[row], (block + 1) * _BLOCK
+        further = mix(self.read(self.starts[span] + skipped, sizes[span] - skipped))
+        np.add.at(hashes, span, mix(further + skipped.view(np.uint64)))
         return hashes
 
 
+class Words(Spans):
+    """All words of some texts, in order, with their UTF-8 bytes mapped through ``translation``.
+
+    Attributes:
+        origins: Where each text starts in ``data``, and where one more would; a space lies between them.
+        bounds: The number of each text's first word, and of one past the last word.
+        counts: The number of words of each text. A null text has none.
+    """
+
+    def __init__(self, texts: pa.Array, translation: bytes | None = None):
+        raw = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+        data = b" ".join([b"", *raw, b""]).translate(translation)
+        codes = np.frombuffer(data, np.uint8)
+        self._blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+        edges = np.flatnonzero(self._blank[1:] != self._blank[:-1])
+        super().__init__(data, edges[::2] + 1, edges[1::2] + 1)
+        self.origins = 1 + bounds_of([len(text) + 1 for text in raw])
+        self.bounds = np.searchsorted(self.starts, self.origins)
+        self.counts = np.diff(self.bounds)
+
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        codes = np.frombuffer(self.data, np.uint8, len(self._blank))
+        return to_binary(codes[~self._blank], bounds_of(self.ends - self.starts))
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive words, built from runs of half the size."""
     covered = 1
@@ -69,23 +77,3 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
         covered += step
     return hashes
-
-
-class TokenMemo:
-    """Tokenizes texts word by word, and remembers the ids of a bounded number of words."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 400_000):
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def ids(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed ids of all ``words``, and the byte bounds that correspond to the word ``bounds``."""
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode([word.decode(errors="replace") for word in new]), strict=True))
-        packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        values, word_bounds = from_binary(packed.take(coded.indices))
-        return values, word_bounds[bounds]
