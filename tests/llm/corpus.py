@@ -5,11 +5,19 @@ import random
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shelfmark.plans.literals import small_table
 
 SCHEMA = "doc_id long, text string"
 
+# Names of results and of working columns, and names that need quoting.
+CLASHING = (
+    *("row", "words", "lines", "node", "root", "group", "id", "text_hash", "start", "spans", "prefix", "tag", "place"),
+    *("lot", "number", "tail", "count", "ids", "score", "KEPT", "n_words", "shard", "license", "notices", "clean_text"),
+    *("kept_text", "component_id", "a.b", "a `b`"),
+)
+
 ODD_TEXTS = [
     None,
     "",
@@ -63,3 +71,7 @@ def shared_folder(scale="sf0.01"):
 def shared_rows(table, *columns, scale="sf0.01"):
     data = pq.read_table(f"{shared_folder(scale)}/{table}.parquet")
     return list(zip(*(data[name].to_pylist() for name in columns)))
+
+
+def with_clashing_columns(table):
+    return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
