@@ -8,6 +8,7 @@ from shelfmark.functions.text import (
     drop_punctuation,
     fold,
     has_text,
+    is_ascii,
     lower,
     squeeze,
     tidy,
@@ -31,12 +32,12 @@ def title_key(title: ColumnOrName) -> Column:
     A null or blank title has no key and never matches. A title of punctuation alone has the
     empty key, which is contained in every title that holds a letter or digit.
     """
-    return F.when(has_text(title), _fold_title(title))
+    return _fold_title(title, title)
 
 
 def request_title_key(title: ColumnOrName) -> Column:
     """The key of a title as a user typed it, whose white space is tidied first."""
-    return F.when(has_text(title), _fold_title(tidy(title)))
+    return _fold_title(title, tidy(title))
 
 
 def clean_heading(author: ColumnOrName) -> Column:
@@ -92,8 +93,10 @@ def author_label(name_keys: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(F.array_remove(name_keys, ""))), "; ")
 
 
-def _fold_title(title: ColumnOrName) -> Column:
-    return squeeze(drop_punctuation(fold(lower(title))))
+def _fold_title(raw: ColumnOrName, title: ColumnOrName) -> Column:
+    lowered = lower(title)
+    folded = F.when(is_ascii(raw), lowered).otherwise(fold(lowered))
+    return F.when(has_text(raw), squeeze(drop_punctuation(folded)))
 
 
 def _with_unicode_words(pattern: str) -> str:

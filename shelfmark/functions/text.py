@@ -10,6 +10,8 @@ _BLANKS = "".join(map(chr, range(0x21)))
 # Spark has no function for Unicode normalization, but it ships the ICU library.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 _ICU_CHARACTER = "com.ibm.icu.lang.UCharacter"
+# The only capitals that Turkish, Azerbaijani or Lithuanian lower-case in a way of their own.
+_LOCAL_CAPITALS = "IJÌÍĨĮİ"
 
 
 def has_text(text: ColumnOrName) -> Column:
@@ -48,14 +50,22 @@ def fold(text: ColumnOrName) -> Column:
 
 
 def lower(text: ColumnOrName) -> Column:
-    """Lower-case by Unicode rules. Null gives "".
+    """Lower-case by Unicode rules, whatever the JVM's locale. Null gives "".
 
     This is the ICU routine behind Spark's own ``lower``, without the seconds that each JVM
-    spends on building collation tables when that function is first used.
+    spends on building collation tables when that function is first used. The routine follows the
+    default locale, so it never gets to see the capitals on which locales disagree.
     """
+    for capital in _LOCAL_CAPITALS:
+        text = F.replace(text, F.lit(capital), F.lit(capital.lower()))
     return _call_java(_ICU_CHARACTER, "toLowerCase", text)
 
 
+def is_ascii(text: ColumnOrName) -> Column:
+    """True if ``text`` has no character that :func:`fold` could change."""
+    return F.length(text) == F.octet_length(text)
+
+
 def words(key: ColumnOrName) -> Column:
     """The distinct non-empty pieces between the spaces of ``key``."""
     return F.array_distinct(F.array_remove(F.split(key, " "), ""))

@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions import keys, similarity
-from shelfmark.functions.text import digest
+from shelfmark.functions.text import digest, lower
 from shelfmark.operators.pairs import judge_authors_fuzzily
 from shelfmark.plans.literals import small_table
 from tests.compare import assert_same_rows
@@ -155,6 +156,20 @@ def test_keys_of_random_junk_equal_the_model(spark):
     assert_same_rows(cleaned, expected)
 
 
+@pytest.mark.parametrize("language", ["tr-TR", "az", "lt"])
+def test_keys_do_not_follow_the_locale_of_the_jvm(spark, language):
+    texts = ["THE ILIAD", "ILIADÉ", "İZMİR", "I\u0307 I\u0301 J\u0301 Į\u0301 ÌÍĨ", "İΣ ΟΔΟΣ"]
+    columns = keys.title_key("text"), keys.catalog_author_key("text"), keys.request_name_keys("text"), lower("text")
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag(language))
+    try:
+        found = small_table(spark, list(zip(texts)), "text string").select(*columns).collect()
+    finally:
+        locale.setDefault(usual)
+    assert_same_rows(found, [(rules.title_key(t), rules.author_key(t), rules.name_keys(t), t.lower()) for t in texts])
+
+
 def test_author_rules(spark):
     pairs = small_table(spark, [case[:2] for case in AUTHOR_PAIRS], "author_key string, name string")
     judged = judge_authors_fuzzily(pairs.withColumn("name_keys", F.array("name")))
