@@ -1,9 +1,13 @@
 """A lossless filter for the title closest to another, when there is no threshold to index on.
 
 The edit distance between two titles' heads is cheap to compute for a whole group at once. It
-bounds their score from both sides, and only the titles that can still win are kept.
+bounds their score from both sides, and only the titles that can still win are kept. Titles that
+begin alike for the whole length of the sought one score alike, so only the first is measured.
 """
 
+from itertools import groupby, pairwise
+from os.path import commonprefix
+
 import numpy as np
 import pandas as pd
 
@@ -22,7 +26,7 @@ def nearest_candidates(left: Side, right: Side) -> IndexPairs:
     """
     right_rows = _rows_by_group(right.groups)
     for group, left_rows in _rows_by_group(left.groups).items():
-        partners = right_rows[group]
+        partners = np.array(sorted(right_rows[group], key=right.texts.__getitem__))
         titles = _Titles([right.texts[j] for j in partners]) if len(partners) > _FEW_TITLES else None
         for i in left_rows:
             kept = partners[titles.contenders(left.texts[i])] if titles else partners
@@ -30,8 +34,13 @@ def nearest_candidates(left: Side, right: Side) -> IndexPairs:
 
 
 class _Titles:
+    """Titles in code point order."""
+
     def __init__(self, titles: list[str]):
         self._length = np.fromiter(map(len, titles), np.int64, len(titles))
+        # What each title shares with the different one before it.
+        distinct, repeats = zip(*((title, len(list(copies))) for title, copies in groupby(titles)))
+        self._shared = np.repeat([0, *(len(commonprefix(pair)) for pair in pairwise(distinct))], repeats)
         codes = np.array(titles, f"U{_HEAD_LENGTHS[-1]}").view(np.uint32).reshape(len(titles), -1)
         letters, self._alphabet = pd.factorize(codes.T.ravel())
         self._letters = letters.reshape(-1, len(titles))
@@ -41,18 +50,18 @@ class _Titles:
         places = np.zeros((_HEAD_LENGTHS[-1] // WORD_BITS, len(self._alphabet)), np.uint64)
         for place, character in enumerate(title[: _HEAD_LENGTHS[-1]]):
             places[place // WORD_BITS, self._alphabet == ord(character)] |= 1 << (place % WORD_BITS)
-        rows, letters = np.arange(len(self._length)), self._letters
+        rows = np.flatnonzero(self._shared < len(title))
         for head_length in _HEAD_LENGTHS:
             compared = np.minimum(self._length[rows], len(title))
             measured = np.minimum(compared, head_length)
             words = places[: head_length // WORD_BITS]
-            edits = head_distances((words.take(step, axis=1) for step in letters[: measured.max()]), measured)
+            letters = self._letters[: measured.max()].take(rows, axis=1)
+            edits = head_distances((words.take(step, axis=1) for step in letters), measured)
             # Dropping a trailing space changes a distance by at most one, as does each further letter.
             fewest, most = edits - 1, edits + 1 + compared - measured
             rows = rows[fewest / compared <= (most / compared).min() + 1e-6]
             if len(rows) <= _FEW_TITLES or len(title) <= head_length:
                 break
-            letters = self._letters.take(rows, axis=1)
         return rows
 
 

@@ -20,7 +20,7 @@ from shelfmark.functions.text import digest
 from shelfmark.operators.name_join import common_name_tokens, fuzzy_name_join, index_names, subset_name_join
 from shelfmark.operators.text_join import title_join
 from shelfmark.plans.checkpoints import Staged, checkpoint, stage
-from shelfmark.plans.concurrency import side_by_side
+from shelfmark.plans.concurrency import side_by_side, task_count
 from shelfmark.plans.counting import item_classes
 from shelfmark.plans.joins import expand, skew_join
 from shelfmark.rules import DEFAULT_RULES, MatchRules
@@ -30,9 +30,10 @@ CARD = ("filed_under", "title_key")
 _ANYONE = f"'{ANY_AUTHOR}'"
 _SEARCH = ("search_id", "wanted_title")
 
-_MOST_POPULAR_SEARCHES = 32
+_MOST_POPULAR_SEARCHES = 2048
 _REQUESTS_OF_A_POPULAR_SEARCH = 256
-_SHARES_OF_A_POPULAR_SEARCH = 32
+_REQUESTS_PER_SHARE = 16
+_SHARES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -75,12 +76,22 @@ class PreparedRequests(Staged):
     Attributes:
         names: ``search_id``, ``wanted_title`` and each ``name_key`` of the searches with a title.
         name_index: The same, indexed for the token rule.
-        popular: The searches, at most a few dozen, that hundreds of requests make.
+        popular: The searches that hundreds of requests make, at most two thousand, with their counts.
     """
 
     names: Staged
     name_index: Staged
-    popular: list[str]
+    popular: dict[str, int]
+
+    @classmethod
+    def of_keyed_rows(cls, rows: DataFrame) -> "PreparedRequests":
+        """Prepare rows that already have a ``wanted_title`` and ``name_keys``."""
+        sketch, commonest = Observation(), f"approx_top_k(search_id, {_MOST_POPULAR_SEARCHES})"
+        popular = F.expr(f"filter({commonest}, search -> search.count >= {_REQUESTS_OF_A_POPULAR_SEARCH}) AS popular")
+        keyed = stage(rows.withColumn("search_id", digest("wanted_title", "name_keys")).observe(sketch, popular))
+        titled = keyed.frame.where("wanted_title IS NOT NULL")
+        names = stage(titled.selectExpr(*_SEARCH, "explode(name_keys) AS name_key").distinct())
+        return cls(keyed.frame, keyed.size, names, index_names(names, "name_key"), dict(sketch.get["popular"]))
 
 
 @dataclass(frozen=True)
@@ -108,19 +119,19 @@ class Linkage:
 
     def hits(self) -> DataFrame:
         """Each matching catalog row once per search, with the columns of the link."""
-        return skew_join(self.catalog.holdings(), self.links, CARD)
+        return skew_join(self.catalog.holdings(), self.links, CARD, stored=True)
 
     def matched_holdings(self) -> DataFrame:
         """The catalog rows behind each card that has a link. Aggregate these before expanding."""
-        return skew_join(self.catalog.holdings(), self.links, CARD, "semi")
+        return skew_join(self.catalog.holdings(), self.links, CARD, "semi", stored=True)
 
     def matched_requests(self) -> DataFrame:
         """The requests that found something."""
-        return skew_join(self.requests.frame, self.links, "search_id", "semi")
+        return skew_join(self.requests.frame, self.links, "search_id", "semi", stored=True)
 
     def unmatched_requests(self) -> DataFrame:
         """The requests that found nothing."""
-        return skew_join(self.requests.frame, self.links, "search_id", "anti")
+        return skew_join(self.requests.frame, self.links, "search_id", "anti", stored=True)
 
     def per_search(self, by_card: DataFrame) -> DataFrame:
         """Repeat rows about cards for each link to their card."""
@@ -131,8 +142,9 @@ class Linkage:
         if not self.requests.popular:
             return expand(by_search, self.requests, "search_id")
         # One row may be a long list of ids, so even a single row's requests are shared among tasks.
-        is_popular = F.col("search_id").isin(self.requests.popular)
-        shares = F.when(is_popular, _SHARES_OF_A_POPULAR_SEARCH).otherwise(1)
+        popular, most = self.requests.popular, _SHARES_PER_TASK * task_count(by_search.sparkSession)
+        table = ", ".join(f"'{search}', {min(count // _REQUESTS_PER_SHARE, most)}" for search, count in popular.items())
+        shares = F.when(F.col("search_id").isin(list(popular)), F.expr(f"map({table})[search_id]")).otherwise(1)
         requests = stage(self.requests.frame.withColumn("_share", F.pmod(F.expr("hash(*)"), shares)))
         copies = by_search.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
         return expand(copies, requests, ["search_id", "_share"]).drop("_share")
@@ -169,23 +181,17 @@ def index_catalog(catalog: DataFrame, keep: Sequence[str] = ("volume_id",)) -> C
 
 def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> PreparedRequests:
     """Key any table of ``author`` and ``title`` cells, and give each row its ``search_id``."""
-    sketch = Observation()
-    keyed = stage(
-        key_requests(requests, keep)
-        .withColumn("search_id", digest("wanted_title", "name_keys"))
-        .observe(sketch, F.expr(f"approx_top_k(search_id, {_MOST_POPULAR_SEARCHES}, 1024) AS commonest"))
-    )
-    popular = [search for search, count in sketch.get["commonest"] if count >= _REQUESTS_OF_A_POPULAR_SEARCH]
-    titled = keyed.frame.where("wanted_title IS NOT NULL")
-    names = stage(titled.selectExpr(*_SEARCH, "explode(name_keys) AS name_key").distinct())
-    return PreparedRequests(keyed.frame, keyed.size, names, index_names(names, "name_key"), popular)
+    return PreparedRequests.of_keyed_rows(key_requests(requests, keep))
 
 
 def link(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules = DEFAULT_RULES) -> Linkage:
     """Find every match: first the authors that each search accepts, then the titles under them."""
     probes = stage(_probes(requests, catalog, rules))
-    titles = ("wanted_title", "title_key")
-    links = title_join(probes, catalog.cards.frame, titles, rules.min_title_sim, ["filed_under"]).selectExpr(
+    # Searches that differ only in how they spell a name want the same title under the same author.
+    wanted = Staged(probes.frame.select("filed_under", "wanted_title").distinct(), probes.size)
+    cards, titles = _cards_under(probes, catalog), ("wanted_title", "title_key")
+    found = title_join(wanted, cards, titles, rules.min_title_sim, ["filed_under"])
+    links = skew_join(found, probes, wanted.frame.columns).selectExpr(
         "search_id",
         *CARD,
         "name_similarity",
@@ -211,6 +217,13 @@ def link_tables(
     return link(prepared, index, rules)
 
 
+def _cards_under(probes: Staged, catalog: CatalogIndex) -> DataFrame:
+    """The cards of the authors that were asked for. No others reach the title join's shuffle or Python."""
+    authors = probes if probes.fits_broadcast else stage(probes.frame.select("filed_under").distinct())
+    cards = skew_join(catalog.cards.frame, authors, "filed_under", "semi", stored=True)
+    return cards if authors.fits_broadcast else checkpoint(cards)
+
+
 def _probes(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules) -> DataFrame:
     authors = catalog.author_keys()
     title_only = requests.frame.where("wanted_title IS NOT NULL AND size(name_keys) = 0")
@@ -219,9 +232,7 @@ def _probes(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules
         by_tokens.selectExpr(*_SEARCH, "author_key", "NULL")
     )
     if rules.fuzzy_authors:
-        by_spelling = fuzzy_name_join(
-            requests.names, authors, ("name_key", "author_key"), rules.min_author_sim, rules.shared_name_edge
-        )
+        by_spelling = fuzzy_name_join(requests.names, authors, ("name_key", "author_key"), rules.min_author_sim)
         probes = probes.union(by_spelling.selectExpr(*_SEARCH, "author_key", "similarity"))
     return probes.groupBy(*_SEARCH, "filed_under").agg(
         F.expr("if(count(similarity) = count(*), max(similarity), NULL) AS name_similarity")

@@ -1,11 +1,12 @@
 """Joins of name keys under the author rules."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.similarity import joined_name, name_tokens
+from shelfmark.functions.similarity import edit_rate, joined_name, name_tokens
 from shelfmark.operators.text_join import spelling_join
 from shelfmark.plans.checkpoints import Staged, stage
 from shelfmark.plans.joins import skew_join
@@ -13,6 +14,8 @@ from shelfmark.plans.rarity import common_words, rare_first
 
 # Longer names are indexed by single tokens, since their pairs would grow quadratically.
 _MOST_PAIRED_TOKENS = 8
+# The least ratio between the longest and the shortest spelling of a length band.
+_NARROWEST_BAND = 1.2
 
 
 def index_names(rows: Staged, name: str) -> Staged:
@@ -52,25 +55,26 @@ def subset_name_join(index: Staged, right: DataFrame, name: str, common_tokens:
     )
 
 
-def fuzzy_name_join(
-    left: Staged, right: DataFrame, names: tuple[str, str], threshold: float, shared_edge: int = 0
-) -> DataFrame:
+def fuzzy_name_join(left: Staged, right: DataFrame, names: tuple[str, str], threshold: float) -> DataFrame:
     """Join the rows whose names, without initials and spaces, reach a ``similarity``.
 
-    A positive ``shared_edge`` makes the join approximate: it compares only the names that agree
-    in that many first or that many last letters, and gives those that agree in both twice.
+    Each distinct spelling of the left table is compared once, and only with the bands of lengths
+    that the threshold leaves within its reach. No pair is lost.
     """
-    spellings, n = ("_left_spelling", "_right_spelling"), shared_edge
-
-    def spelled(rows: DataFrame, name: str, spelling: str) -> DataFrame:
-        edges = f"array(left({spelling}, {n}) || space({n}), space({n}) || right({spelling}, {n}))"
-        rows = rows.withColumn(spelling, joined_name(name))
-        return rows.selectExpr("*", f"explode(array_distinct({edges})) AS _edge")
-
-    # A spelling at most doubles a row, and its two edges at most triple the result.
-    lefts = Staged(spelled(left.frame, names[0], spellings[0]), left.size * (6 if shared_edge else 2))
-    rights = spelled(right, names[1], spellings[1])
-    return spelling_join(lefts, rights, spellings, threshold, ["_edge"]).drop(*spellings, "_edge")
+    spellings = ("_left_spelling", "_right_spelling")
+    # A spelling at most doubles a row.
+    spelled = Staged(left.frame.withColumn(spellings[0], joined_name(names[0])), 2 * left.size)
+    reach = -math.log(max(1 - edit_rate(threshold), 1e-9))
+    width = max(reach, math.log(_NARROWEST_BAND))
+
+    def band(spelling: str, shift: float) -> str:
+        return f"floor((ln(greatest(length({spelling}), 1)) + {shift}D) / {width}D)"
+
+    bands = f"explode(sequence({band(spellings[0], -reach)}, {band(spellings[0], reach)})) AS _band"
+    sought = stage(spelled.frame.select(spellings[0]).distinct().selectExpr("*", bands))
+    offered = right.withColumn(spellings[1], joined_name(names[1])).withColumn("_band", F.expr(band(spellings[1], 0)))
+    close = spelling_join(sought, offered, spellings, threshold, ["_band"])
+    return skew_join(close, spelled, spellings[0]).drop(*spellings, "_band")
 
 
 def _signed(rows: DataFrame, name: str, common_tokens: Sequence[str], is_left: bool) -> DataFrame:

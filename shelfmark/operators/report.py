@@ -76,8 +76,8 @@ def volumes_by_spelling(linkage: Linkage, request_columns: Sequence[str]) -> Dat
 
 
 def flat_matches(requests: DataFrame, catalog: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """One row per matching volume and spelling for each distinct tidied ``author`` and ``title``."""
-    distinct = tidy_distinct(requests.select("author", "title"))
+    """One row per matching volume and spelling for each distinct tidied author and title, the first two columns."""
+    distinct = tidy_distinct(_by_position(requests).select("author", "title"))
     linkage = link_tables(distinct, catalog, rules, distinct.columns, SPELLING_COLUMNS)
     volumes = (
         linkage.matched_holdings()

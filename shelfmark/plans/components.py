@@ -28,8 +28,8 @@ def component_roots(edges: DataFrame) -> Staged:
         tangled = stage(_tangled_nodes(stars.frame))
         if tangled.is_empty:
             break
-        set_aside.append(skew_join(stars.frame, tangled, "node", "anti"))
-        active = _follow(skew_join(stars.frame, tangled, "node", "semi"), tangled)
+        set_aside.append(skew_join(stars.frame, tangled, "node", "anti", stored=True))
+        active = _follow(skew_join(stars.frame, tangled, "node", "semi", stored=True), tangled)
     for leaves in reversed(set_aside):
         stars = stage(stars.frame.union(_follow(leaves, stars)))
     return stars

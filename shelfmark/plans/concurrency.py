@@ -1,4 +1,4 @@
-"""Independent steps of one job, run side by side."""
+"""How much of a job runs at once."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The partitions for work whose size Spark cannot see: as many as the session asks for, or one per core."""
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+
 
 def side_by_side[A, B](spark: SparkSession, first: Callable[[], A], second: Callable[[], B]) -> tuple[A, B]:
     """Run two steps at once, so that one fills the cores that the other leaves idle.

@@ -20,7 +20,8 @@ def item_classes(members: DataFrame, sets: Sequence[str], item: Sequence[str]) -
     # Two 64-bit hashes of all of an item's sets, in any order.
     fingerprint = " || ' ' || ".join(f"hex(bit_xor(xxhash64({seed}, {set_name})))" for seed in (1, 2))
     classes = members.groupBy(*item).agg(F.expr(f"{fingerprint} AS class_id"))
-    return skew_join(members, classes, item).groupBy(*sets, "class_id").agg(F.expr("count(*) AS class_size"))
+    classed = skew_join(members, classes, item, stored=True)
+    return classed.groupBy(*sets, "class_id").agg(F.expr("count(*) AS class_size"))
 
 
 def count_items(classes: DataFrame, by: Sequence[str], name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.plans.cells import Budget, split_into_cells
 from shelfmark.plans.checkpoints import Staged, checkpoint, stage
+from shelfmark.plans.concurrency import task_count
 
 _BUDGET = Budget(rows=2_000_000, pairs=10_000_000)
 
@@ -17,18 +18,22 @@ def skew_join(
     lookup: DataFrame | Staged,
     on: str | Sequence[str],
     how: Literal["inner", "left", "semi", "anti"] = "inner",
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, the side that is expected to be the smaller one.
 
     ``lookup`` is measured and broadcast if it fits, so that ``rows`` is not shuffled at all.
-    Otherwise the hot keys are salted over several tasks.
+    Otherwise the hot keys are salted over several tasks. That reads ``rows`` twice, first only its
+    keys, so it is checkpointed unless it comes straight from a ``stored`` table.
     """
     on = [on] if isinstance(on, str) else list(on)
     staged = lookup if isinstance(lookup, Staged) else stage(lookup)
     if staged.fits_broadcast:
         return rows.join(F.broadcast(staged.frame), on, how)
     partners = staged.frame.select(*on).distinct() if how in ("semi", "anti") else staged.frame
-    return split_into_cells(partners, checkpoint(rows), on, _BUDGET, copy_right=how == "inner").join(how)
+    rows = rows if stored else checkpoint(rows)
+    return split_into_cells(partners, rows, on, _BUDGET, copy_right=how == "inner").join(how)
 
 
 def expand(rows: DataFrame, lookup: Staged, on: str | Sequence[str]) -> DataFrame:
@@ -38,5 +43,5 @@ def expand(rows: DataFrame, lookup: Staged, on: str | Sequence[str]) -> DataFram
     however many rows each of them goes on to produce.
     """
     if lookup.fits_broadcast:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(task_count(rows.sparkSession))
     return skew_join(rows, lookup, on)

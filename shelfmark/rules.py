@@ -12,17 +12,13 @@ class MatchRules:
             longer one. A title that is contained in the other passes at any threshold.
         fuzzy_authors: Also accept names that are close in spelling but share no tokens.
         min_author_sim: Least similarity of two such names; unused without ``fuzzy_authors``.
-        shared_name_edge: 0 finds every fuzzy name. A positive number looks only at names that
-            agree in that many first or last letters, which is cheaper and loses a few matches.
     """
 
     min_title_sim: float = 0.7
     fuzzy_authors: bool = False
     min_author_sim: float = 0.7
-    shared_name_edge: int = 0
 
 
 DEFAULT_RULES = MatchRules()
 FUZZY_RULES = MatchRules(fuzzy_authors=True)
 STRICT_RULES = MatchRules(min_title_sim=0.9, fuzzy_authors=True, min_author_sim=0.8)
-APPROXIMATE_RULES = MatchRules(fuzzy_authors=True, shared_name_edge=1)

@@ -8,7 +8,7 @@ import pytest
 
 from shelfmark.analysis.search import by_word_set
 from shelfmark.operators import text_join
-from shelfmark.operators.name_join import index_names, subset_name_join
+from shelfmark.operators.name_join import fuzzy_name_join, index_names, subset_name_join
 from shelfmark.plans import joins, rarity
 from shelfmark.plans.cells import Budget, split_into_cells
 from shelfmark.plans.checkpoints import stage
@@ -87,6 +87,15 @@ def test_spelling_join(spark, small_budgets, threshold):
     assert_same_rows(text_join.spelling_join(*blocked, ("a", "b"), threshold, ["block"]).drop("block"), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.0, 0.5, 0.7, 1.0])
+def test_length_bands_lose_no_fuzzy_name(spark, threshold):
+    left, right = ([*random_keys(seed, 60, longest=14), *("n" * n for n in range(2, 45))] for seed in (12, 13))
+    tables = stage(small_table(spark, list(zip(left)), "a string")), small_table(spark, list(zip(right)), "b string")
+    scored = [(a, b, rules.name_similarity(a, b)) for a, b in product(left, right)]
+    found = fuzzy_name_join(*tables, ("a", "b"), threshold).select("a", "b", "similarity")
+    assert_same_rows(found, [pair for pair in scored if rules.passes(pair[-1], threshold)])
+
+
 @pytest.mark.parametrize("shortest", [1, 130])
 def test_nearest_title_join(spark, small_budgets, shortest):
     def score(a, b):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfmark.jobs import lookups
+from shelfmark.operators import linkage
 from shelfmark.operators.report import match_report
 from shelfmark.plans.cells import Budget, split_into_cells
 
@@ -58,3 +59,19 @@ def test_the_report_rows_of_one_popular_search_are_shared_among_tasks(spark):
     shares = report.groupBy("task", "match_ids").count().collect()
     assert {row.match_ids for row in shares} == {'["v0", "v1"]'}
     assert sum(row["count"] for row in shares) == 600 > 2 * max(row["count"] for row in shares)
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_only_the_cards_of_requested_authors_reach_the_title_join(request, monkeypatch, session):
+    spark, title_join, inputs = request.getfixturevalue(session), linkage.title_join, []
+
+    def recording_join(wanted, cards, *options):
+        inputs.extend([wanted.frame.collect(), cards.collect()])
+        return title_join(wanted, cards, *options)
+
+    monkeypatch.setattr(linkage, "title_join", recording_join)
+    requests = spark.sql("VALUES (1, 'Ola Ness7', 'Poems'), (2, 'O. Ness7', 'Poems') AS t (request_id, author, title)")
+    catalog = spark.range(50).selectExpr("'v' || id AS volume_id", "'Poems' AS title", "'Ola Ness' || id AS author")
+    assert sorted(linkage.link_tables(requests, catalog).pairs().collect()) == [(1, "v7"), (2, "v7")]
+    wanted, cards = inputs
+    assert wanted == [("ola ness7", "poems")] and {card.filed_under for card in cards} == {"ola ness7"}
