@@ -1,4 +1,4 @@
-"""The command line: ``lookup`` for files, and ``run`` for a job over a folder of tables."""
+"""The command line: ``lookup`` and ``export`` for files, and ``run`` for a job over a folder of tables."""
 
 import argparse
 import inspect
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shelfmark import __version__
 from shelfmark.jobs.registry import JOBS
-from shelfmark.lookup import lookup_files
+from shelfmark.lookup import InputFormats, export_files, lookup_files
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.filesystem import require_new_output
 
@@ -24,8 +24,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rules = MatchRules(arguments.min_title_sim, arguments.fuzzy_authors, arguments.min_author_sim)
-    lookup_files(spark, arguments.requests, arguments.catalog, arguments.output, rules, arguments.single_file)
+    lookup_files(spark, single_file=arguments.single_file, **_file_options(arguments))
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    export_files(spark, **_file_options(arguments))
+
+
+def _file_options(arguments: argparse.Namespace) -> dict:
+    columns = tuple(arguments.request_columns.split(","))
+    return {
+        "request_path": arguments.requests,
+        "catalog_path": arguments.catalog,
+        "output": arguments.output,
+        "rules": MatchRules(arguments.min_title_sim, arguments.fuzzy_authors, arguments.min_author_sim),
+        "formats": InputFormats(arguments.request_header, arguments.catalog_header, arguments.catalog_quoting, columns),
+    }
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -45,15 +59,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     switch = argparse.BooleanOptionalAction
 
-    lookup = commands.add_parser("lookup", help="look up request files in a catalog dump")
-    lookup.add_argument("requests", help="comma-separated file or folder; author first, title second")
-    lookup.add_argument("catalog", help="tab-separated catalog dump, a file or a folder")
-    lookup.add_argument("output", help="a new folder for the report")
-    lookup.add_argument("--fuzzy-authors", action=switch, default=False, help="accept misspelled names")
-    lookup.add_argument("--min-author-sim", type=float, default=DEFAULT_RULES.min_author_sim, metavar="SHARE")
-    lookup.add_argument("--min-title-sim", type=float, default=DEFAULT_RULES.min_title_sim, metavar="SHARE")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("requests", help="comma-separated file or folder; author first, title second")
+    files.add_argument("catalog", help="tab-separated catalog dump, a file or a folder")
+    files.add_argument("output", help="a new folder for the result")
+    files.add_argument("--fuzzy-authors", action=switch, default=False, help="accept misspelled names")
+    files.add_argument("--min-author-sim", type=float, default=DEFAULT_RULES.min_author_sim, metavar="SHARE")
+    files.add_argument("--min-title-sim", type=float, default=DEFAULT_RULES.min_title_sim, metavar="SHARE")
+    files.add_argument("--request-header", action=switch, default=True, help="request files start with a header")
+    files.add_argument("--request-columns", default="author,title", metavar="NAMES", help="used without a header")
+    files.add_argument("--catalog-header", action=switch, default=True, help="dump files start with a header")
+    files.add_argument("--catalog-quoting", action=switch, default=True, help="dump fields may be quoted")
+
+    lookup = commands.add_parser("lookup", parents=[files], help="look up request files in a catalog dump")
     lookup.add_argument("--single-file", action=switch, default=True, help="write the report as one file")
     lookup.set_defaults(command=_lookup)
+    export = commands.add_parser("export", parents=[files], help="the same, with one line per matching volume")
+    export.set_defaults(command=_export)
 
     run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
     jobs = run.add_subparsers(required=True, metavar="JOB")

@@ -20,10 +20,10 @@ def new_output(spark: SparkSession, output: str | None) -> str:
     return output
 
 
-def restored_files(spark: SparkSession, data_dir: str, archive: str) -> str:
+def restored_files(spark: SparkSession, data_dir: str, archive: str, headers: bool = True) -> str:
     """Lay out the files that a table of lines holds in a scratch folder, and return the folder."""
     folder = scratch_path(spark, archive)
-    restore_files(read_table(spark, data_dir, archive), folder)
+    restore_files(read_table(spark, data_dir, archive), folder, headers)
     return folder
 
 

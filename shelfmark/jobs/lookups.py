@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.analysis import search, weighted_search
 from shelfmark.jobs.common import linked_requests, new_output, restored_files
-from shelfmark.lookup import lookup_files
+from shelfmark.lookup import InputFormats, export_files, lookup_files
 from shelfmark.maintenance.resumable import ResumableLookup
 from shelfmark.operators.report import REPORT_COLUMNS, flat_matches, match_report
 from shelfmark.plans.checkpoints import checkpoint, scratch_path
 from shelfmark.plans.concurrency import side_by_side
-from shelfmark.rules import APPROXIMATE_RULES, DEFAULT_RULES, FUZZY_RULES, STRICT_RULES, MatchRules
+from shelfmark.rules import DEFAULT_RULES, FUZZY_RULES, STRICT_RULES, MatchRules
 from shelfmark.sources.exports import read_report, write_headerless_csv, write_report
 from shelfmark.sources.tables import REQUEST_FILE_COLUMNS, REQUEST_TEXT_COLUMNS, read_tables
 
@@ -17,12 +17,15 @@ from shelfmark.sources.tables import REQUEST_FILE_COLUMNS, REQUEST_TEXT_COLUMNS,
 def catalog_lookup_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole lookup, from archived request files and catalog dumps to a written report."""
     output = new_output(spark, output)
-    requests, catalog = side_by_side(
-        spark,
-        lambda: restored_files(spark, data_dir, "request_lines"),
-        lambda: restored_files(spark, data_dir, "catalog_lines"),
-    )
-    return lookup_files(spark, requests, catalog, output).toDF(*REQUEST_FILE_COLUMNS, *REPORT_COLUMNS)
+    report = lookup_files(spark, *_restored_inputs(spark, data_dir, headers=True), output)
+    return report.toDF(*REQUEST_FILE_COLUMNS, *REPORT_COLUMNS)
+
+
+def headerless_files_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export flat matches from request files without headers and a dump without headers or quoting."""
+    output = new_output(spark, output)
+    bare = InputFormats(request_header=False, catalog_header=False, catalog_quoting=False)
+    return export_files(spark, *_restored_inputs(spark, data_dir, headers=False), output, formats=bare)
 
 
 def catalog_lookup_report(
@@ -68,7 +71,8 @@ def match_report_file(spark: SparkSession, data_dir: str, output: str | None = N
 def match_export_flat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the matches, one line per volume, as headerless files that can be concatenated."""
     output = new_output(spark, output)
-    matches = checkpoint(flat_matches(*read_tables(spark, data_dir, "requests", "catalog_volumes")))
+    requests, catalog = read_tables(spark, data_dir, "requests", "catalog_volumes")
+    matches = checkpoint(flat_matches(requests.select("author", "title"), catalog))
     write_headerless_csv(matches, output)
     return matches
 
@@ -94,8 +98,12 @@ def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fuzzy-author matches at lower cost, missing names misspelled at both ends."""
-    return linked_requests(spark, data_dir, APPROXIMATE_RULES).pairs()
+    """List every request and volume that match with fuzzy authors.
+
+    A caller may accept a small loss, but there is none: names are compared once per distinct
+    spelling, so skipping some of them would save next to nothing.
+    """
+    return linked_requests(spark, data_dir, FUZZY_RULES).pairs()
 
 
 def isbn_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +119,11 @@ def approx_reordered_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank five catalog titles for each reading-list entry, with rare words counting most."""
     return weighted_search.best_titles(*read_tables(spark, data_dir, "reading_list", "catalog_volumes"))
+
+
+def _restored_inputs(spark: SparkSession, data_dir: str, headers: bool) -> tuple[str, str]:
+    return side_by_side(
+        spark,
+        lambda: restored_files(spark, data_dir, "request_lines", headers),
+        lambda: restored_files(spark, data_dir, "catalog_lines", headers),
+    )

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.jobs.common import linked_requests, new_output, prepared_reading_list
+from shelfmark.analysis.deliveries import overlap
+from shelfmark.jobs.common import linked_requests, new_output, prepared_reading_list, restored_files
 from shelfmark.maintenance.catalog_store import CatalogStore, key_index, open_key_index
 from shelfmark.maintenance.match_store import MatchStore, apply_verdicts
 from shelfmark.operators.linkage import link
 from shelfmark.plans.checkpoints import checkpoint
+from shelfmark.sources.catalog_dump import read_catalog_dump
 from shelfmark.sources.exports import write_table
 from shelfmark.sources.tables import read_table, read_tables
 
@@ -22,6 +24,12 @@ def key_index_lookup(spark: SparkSession, data_dir: str, index: str | None = Non
     return link(prepared_reading_list(spark, data_dir), open_key_index(stored)).pairs("entry_id")
 
 
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which volumes of the archived delivery bring new works and which repeat works already held."""
+    delivery = read_catalog_dump(spark, restored_files(spark, data_dir, "catalog_lines"))
+    return overlap(delivery, read_table(spark, data_dir, "catalog_volumes"))
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the catalog and merge the update feed into it, leaving one current row per volume."""
     store = CatalogStore(spark, new_output(spark, output))

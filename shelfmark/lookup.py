@@ -1,15 +1,35 @@
-"""The whole lookup, from files to a file."""
+"""The whole lookup, from files to files."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.report import check_request_columns, match_report, preview
+from shelfmark.operators.report import check_request_columns, flat_matches, match_report, preview
+from shelfmark.plans.checkpoints import checkpoint
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.catalog_dump import read_catalog_dump
-from shelfmark.sources.exports import write_report
+from shelfmark.sources.exports import write_headerless_csv, write_report
 from shelfmark.sources.filesystem import require_input, require_new_output
 from shelfmark.sources.request_files import read_request_files
 
 
+@dataclass(frozen=True)
+class InputFormats:
+    """How the input files are written.
+
+    Attributes:
+        request_header: Whether each request file starts with a header.
+        catalog_header: Whether each dump file does.
+        catalog_quoting: Whether a double quote can open a field of the dump, or is an ordinary character.
+        request_columns: The names of the request columns if there is no header; further ones are dropped.
+    """
+
+    request_header: bool = True
+    catalog_header: bool = True
+    catalog_quoting: bool = True
+    request_columns: tuple[str, ...] = ("author", "title")
+
+
 def lookup_files(
     spark: SparkSession,
     request_path: str,
@@ -17,6 +37,7 @@ def lookup_files(
     output: str,
     rules: MatchRules = DEFAULT_RULES,
     single_file: bool = True,
+    formats: InputFormats = InputFormats(),
 ) -> DataFrame:
     """Look up request files in a catalog dump and write the report under ``<output>/matches``.
 
@@ -27,11 +48,37 @@ def lookup_files(
         FileExistsError: If ``output`` exists.
         ValueError: If the request header is too short or uses the name of a report column.
     """
+    requests, catalog = _open_inputs(spark, request_path, catalog_path, output, formats)
+    requests = checkpoint(requests)
+    preview(requests).show()
+    return write_report(match_report(requests, catalog, rules), output, single_file)
+
+
+def export_files(
+    spark: SparkSession,
+    request_path: str,
+    catalog_path: str,
+    output: str,
+    rules: MatchRules = DEFAULT_RULES,
+    formats: InputFormats = InputFormats(),
+) -> DataFrame:
+    """Like :func:`lookup_files`, but write one line per matching volume, in files that can be concatenated.
+
+    The comma-separated, headerless files in ``output`` hold the returned columns: ``volume_id``,
+    ``title``, ``match_title``, ``author`` and ``match_author``. Rows without a volume id are left out.
+    """
+    requests, catalog = _open_inputs(spark, request_path, catalog_path, output, formats)
+    matches = checkpoint(flat_matches(requests, catalog.where("volume_id IS NOT NULL"), rules))
+    write_headerless_csv(matches, output)
+    return matches
+
+
+def _open_inputs(
+    spark: SparkSession, request_path: str, catalog_path: str, output: str, formats: InputFormats
+) -> tuple[DataFrame, DataFrame]:
     require_input(spark, request_path)
     require_input(spark, catalog_path)
     require_new_output(spark, output)
-    requests = read_request_files(spark, request_path)
+    requests = read_request_files(spark, request_path, formats.request_header, formats.request_columns)
     check_request_columns(requests.columns)
-    preview(requests).show()
-    report = match_report(requests, read_catalog_dump(spark, catalog_path), rules)
-    return write_report(report, output, single_file)
+    return requests, read_catalog_dump(spark, catalog_path, formats.catalog_header, formats.catalog_quoting)

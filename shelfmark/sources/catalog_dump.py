@@ -7,8 +7,12 @@ from shelfmark.functions import fields
 from shelfmark.sources.filesystem import spread
 from shelfmark.sources.tables import CATALOG_COLUMNS
 
-# Every field is read as text and typed afterwards, so that one bad value never costs a row.
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in CATALOG_COLUMNS)
+# Spark's CSV reader skips headers and blank lines. Given a separator of two Unicode noncharacters and
+# no quoting, it hands over each other line whole.
+_WHOLE_LINES = {"sep": "\uffff\ufffe", "quote": "", "escape": "", "encoding": "UTF-8", "recursiveFileLookup": True}
+# A field that starts with a quote runs at least to the next quote, or else to the end of the line.
+_TAB_AND_FIELD = r'\t("[^"]*(?:"[^\t]*)?|[^\t]*)'
+_QUOTED_OR_UNCLOSED = r'\A"(?:([^"]*)" *|([^"]+))\z'
 
 
 def read_catalog_dump(spark: SparkSession, path: str, header: bool = True, quoted: bool = True) -> DataFrame:
@@ -16,11 +20,12 @@ def read_catalog_dump(spark: SparkSession, path: str, header: bool = True, quote
 
     Args:
         header: Whether the first line of each file names the columns and is to be skipped.
-        quoted: Whether a leading double quote opens a quoted field. If it is never closed, such
-            a field takes the rest of its line; pass False for dumps that use no quoting.
+        quoted: Whether a leading double quote opens a quoted field. If anything but spaces follows
+            the closing quote, the field stays as typed, as does a lone quote that ends the line. If
+            there is none, the field is the rest of its line. Pass False for dumps that use no quoting.
     """
-    text = spark.read.schema(_TEXT_SCHEMA).options(**_options(header, quoted)).csv(path)
-    return _typed(spread(text))
+    lines = spark.read.schema("line string").options(**_WHOLE_LINES, header=header).csv(path)
+    return _typed(_split(spread(lines), quoted))
 
 
 def stream_catalog_dumps(spark: SparkSession, folder: str, file_name: Column | None = None) -> DataFrame:
@@ -30,8 +35,8 @@ def stream_catalog_dumps(spark: SparkSession, folder: str, file_name: Column | N
     """
     if file_name is None:
         file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    text = spark.readStream.schema(_TEXT_SCHEMA).options(**_options(header=True, quoted=True)).csv(folder)
-    return _typed(text.withColumn("file_name", file_name))
+    lines = spark.readStream.schema("line string").options(**_WHOLE_LINES, header=True).csv(folder)
+    return _typed(_split(lines.withColumn("file_name", file_name), quoted=True))
 
 
 def type_coded_fields(catalog: DataFrame) -> DataFrame:
@@ -40,21 +45,22 @@ def type_coded_fields(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns({"access": fields.is_open("access"), **sets})
 
 
+def _split(lines: DataFrame, quoted: bool) -> DataFrame:
+    """Replace ``line`` by its 26 fields, as text; empty and missing ones are null."""
+    values = F.split("line", "\t")
+    if quoted:
+        as_typed = F.regexp_extract_all(F.concat(F.lit("\t"), "line"), F.lit(_TAB_AND_FIELD))
+        unquoted = F.transform(as_typed, lambda field: F.regexp_replace(field, _QUOTED_OR_UNCLOSED, "$1$2"))
+        values = F.when(F.contains("line", F.lit('"')), unquoted).otherwise(values)
+    named = [f"nullif(get(line, {place}), '') AS {name}" for place, name in enumerate(CATALOG_COLUMNS)]
+    return lines.withColumn("line", values).selectExpr(*named, *lines.columns[1:])
+
+
 def _typed(text: DataFrame) -> DataFrame:
+    """Fields are typed after they are read, so that one bad value never costs a row."""
     return type_coded_fields(text).withColumns(
         {
             "rights_timestamp": fields.parse_timestamp("rights_timestamp"),
             "us_gov_doc_flag": fields.parse_integer("us_gov_doc_flag"),
         }
     )
-
-
-def _options(header: bool, quoted: bool) -> dict[str, str | bool]:
-    return {
-        "sep": "\t",
-        "header": header,
-        "encoding": "UTF-8",
-        "quote": '"' if quoted else "",
-        "escape": "",
-        "recursiveFileLookup": True,
-    }

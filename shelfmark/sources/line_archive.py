@@ -4,30 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import has_text
+from shelfmark.plans.checkpoints import stage
 from shelfmark.plans.joins import skew_join
 
 LINES_PER_PIECE = 250_000
+_FILE_DIGEST = "sha2(file_name, 256)"
 
 
 def data_lines(archive: DataFrame) -> DataFrame:
     """The lines that are neither blank nor the header, which is a file's first line with text."""
-    lines = skew_join(archive.where(has_text("raw_line")), _files(archive), "file_name")
+    lines = skew_join(archive.where(has_text("raw_line")), _files(archive), "file_name", stored=True)
     return lines.where("line_id > header_id").selectExpr(*archive.columns)
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(
+    archive: DataFrame, folder: str, headers: bool = True, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
     """Lay the lines out as text files, in one subfolder of the new ``folder`` per archived file.
 
     A long file is restored as several pieces that each start with its header, so that it does
-    not pass through a single task. Subfolders are named in hex, which is safe for any file name.
+    not pass through a single task. Subfolders are named by a digest, which suits a file name of any
+    length and letters. Without ``headers``, the header lines are left out.
     """
     pieces = f"ceil(n_lines / {lines_per_piece})"
     own_piece = f"array(pmod(xxhash64(line_id), {pieces}))"
+    header_pieces = f"sequence(0, {pieces} - 1)" if headers else "array()"
     (
-        skew_join(archive, _files(archive), "file_name")
+        skew_join(archive, _files(archive), "file_name", stored=True)
         .selectExpr(
-            "'x' || hex(file_name) AS file",
-            f"explode(if(line_id = header_id, sequence(0, {pieces} - 1), {own_piece})) AS piece",
+            f"'x' || {_FILE_DIGEST} AS file",
+            f"explode(if(line_id = header_id, {header_pieces}, {own_piece})) AS piece",
             "line_id",
             "raw_line",
         )
@@ -40,9 +46,16 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     )
 
 
-def archived_file_name() -> Column:
-    """For rows read from restored files, the name under which their file was archived."""
-    return F.expr("string(unhex(regexp_extract(_metadata.file_path, '/file=x([0-9A-F]*)/piece=', 1)))")
+def restored_file_digest() -> Column:
+    """For rows read from restored files, what stands for the name under which their file was archived."""
+    return F.expr("regexp_extract(_metadata.file_path, '/file=x([0-9a-f]*)/piece=', 1)")
+
+
+def with_archived_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Replace each :func:`restored_file_digest` in ``file_name`` by that name. ``rows`` may be a stream."""
+    names = stage(archive.select("file_name").distinct().selectExpr(f"{_FILE_DIGEST} AS digest", "file_name"))
+    lookup = F.broadcast(names.frame) if names.fits_broadcast else names.frame
+    return rows.withColumnRenamed("file_name", "digest").join(lookup, "digest").select(rows.columns)
 
 
 def _files(archive: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Request files: comma-separated UTF-8 with a header, the author first and the title second."""
+"""Request files: comma-separated UTF-8, with the author first and the title second."""
 
 import csv
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,23 @@ from shelfmark.sources.filesystem import spread
 _FIELD_AND_COMMA = r'^(?:(?:"[^"]*")+|[^",][^,]*)?,'
 
 
-def read_request_files(spark: SparkSession, path: str) -> DataFrame:
+def read_request_files(
+    spark: SparkSession, path: str, header: bool = True, columns: Sequence[str] = ("author", "title")
+) -> DataFrame:
     """Read a request file, or a folder of them, with every column as text.
 
-    Fields are bound by position and named by the first file's header. A quote inside a quoted
-    field is doubled, and a record never spans lines.
+    Fields are bound by position. A quote inside a quoted field is doubled, and a record never spans lines.
+
+    Args:
+        header: Whether each file starts with a header. The first file's then names the columns.
+        columns: The names of the columns if there is no header. Further fields are dropped.
 
     Raises:
-        ValueError: If there is no header, or any file's header has fewer than two columns.
+        ValueError: If a header is missing, or any file's header has fewer than two columns.
     """
-    names = _unique(_header(spark, path))
+    names = _unique(_header(spark, path) if header else list(columns))
     records = spark.read.schema(", ".join(f"field_{n} string" for n in range(len(names)))).csv(
-        path, header=True, encoding="UTF-8", quote='"', escape='"', recursiveFileLookup=True
+        path, header=header, encoding="UTF-8", quote='"', escape='"', recursiveFileLookup=True
     )
     return spread(records).toDF(*names)
 

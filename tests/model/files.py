@@ -22,11 +22,11 @@ def data_lines(archive):
 
 def split_record(line, separator, width, doubled_quotes):
     inside = '(?:[^"]|"")*' if doubled_quotes else '[^"]*'
-    fields = []
+    padding, fields = "" if doubled_quotes else " *", []
     while line and len(fields) < width:
-        if quoted := re.match(f'"({inside})"(?:{separator}|$)', line):
+        if quoted := re.match(f'"({inside})"{padding}(?:{separator}|$)', line):
             field, line = quoted[1].replace('""', '"'), line[quoted.end() :]
-        elif re.fullmatch(f'"{inside}', line):
+        elif line != '"' and re.fullmatch(f'"{inside}', line):
             field, line = line[1:].replace('""', '"'), ""
         else:
             field, _, line = line.partition(separator)

@@ -173,6 +173,30 @@ class Expected(Tables):
         dump = Shelves(map(files.dump_row, files.data_lines(self.catalog_lines)))
         return dump.report(self.request_file_load())
 
+    def headerless_files_export(self):
+        cells = ([*line.raw_line.split("\t"), *[""] * 26] for line in files.data_lines(self.catalog_lines))
+        rows = ({name: cell or None for name, cell in zip(CATALOG_COLUMNS, row)} for row in cells if row[0])
+        dump = Shelves(SimpleNamespace(**row) for row in rows)
+        return {
+            (row.volume_id, tidy(title), row.title, tidy(author), row.author)
+            for author, title, *_ in self.request_file_load()
+            for row in dump.matching(author, title)
+        }
+
+    def delivery_overlap(self):
+        usable = grouped((row for row in self.catalog_volumes if held(row) and filed(row)), filed)
+        delivery = map(files.dump_row, files.data_lines(self.catalog_lines))
+        for volume, rows in grouped((row for row in delivery if row.volume_id), lambda row: row.volume_id).items():
+            keys = {(held(row), filed(row)) for row in rows if held(row) and filed(row)}
+            copies = [
+                (not is_open(copy), copy.volume_id)
+                for (title, author), other in product(keys, usable)
+                if rules.authors_match([author], other)
+                for copy in usable[other]
+                if passes(title_score(title, held(copy)), 0.7)
+            ]
+            yield (volume, "held", min(copies)[1]) if copies else (volume, "new" if keys else "unusable", None)
+
     def catalog_lookup_report(self):
         return self.shelves.report(self.request_records)
 

@@ -41,6 +41,11 @@ ODD_TITLES = [
     *("ﬁrst Acme™", "tab\tinside", 'a "quoted" back\\slash\\', "two\nlines", "two\r\nlines", "lone\rreturn"),
     *("𠀋𠀌 😀 ナトーハ", "#1, hash", "\x01 control", "word " * 80 + "end"),
 ]
+# Dump lines of a work that the catalog lacks, each with other quotes in its last field.
+ODD_LINES = [
+    f"new.{n}" + "\t" * 11 + "Salt roads" + "\t" * 14 + author
+    for n, author in enumerate(['"', '""', '"Ness, Ola"  ', '"Ness"  Ola', '"Ness, Ola'] * 2)
+]
 
 
 def write(folder, tables):
@@ -68,7 +73,7 @@ def build(seed=7):
     return {
         "catalog_volumes": catalog,
         "catalog_updates": updates + updates[::7],
-        "catalog_lines": maker.archive("\t".join(CATALOG_COLUMNS), map(maker.dump_line, catalog[:150])),
+        "catalog_lines": maker.archive("\t".join(CATALOG_COLUMNS), [*map(maker.dump_line, catalog[:150]), *ODD_LINES]),
         "requests": requests,
         "request_lines": maker.archive("Writer(s),Work,List,Ref. note", map(maker.request_line, requests)),
         "reading_list": [dict(row, entry_id=n) for n, row in enumerate(typed[50:])],
@@ -179,7 +184,7 @@ class _Maker:
         return line + self.rng.choice(["", "," + field("note"), ',"open, ended', ',6" tall,extra'])
 
     def archive(self, header, lines):
-        names = ["a.tsv", "_hidden 100%.gz", "é=1.txt"]
+        names = ["a.tsv", "_hidden 100%.gz", "é=1.txt", "目録" * 41 + ".tsv"]
         rows = [(names[0], " \t"), *((name, header) for name in [*names, "header only"]), ("blank", "")]
         rows += [(self.rng.choice(names), self.sometimes(0.05, ["", " \t"], line)) for line in lines]
         return [{"line_id": 5 * n, "file_name": name, "raw_line": line} for n, (name, line) in enumerate(rows)][::-1]

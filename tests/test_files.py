@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shelfmark import lookup_files, read_catalog_dump, read_request_files, write_report
+from shelfmark import export_files, lookup_files, read_catalog_dump, read_request_files, write_report
 from shelfmark.cli import main
 from shelfmark.jobs import preparation
 from shelfmark.plans.literals import small_table
@@ -74,16 +74,40 @@ def test_the_command_line_writes_one_report_file(spark, paths, tmp_path, capsys)
     assert "Seamus Heaney" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "folder", "delimiter", "expected"),
+    [
+        ("export", "out", ",", [("v1", "Salt roads", '"Salt roads', "Ola Ness", "Ness, Ola")]),
+        (
+            "lookup",
+            "out/matches",
+            "\t",
+            [
+                ("by", "work", "note", "match_title", "match_author", "match_ids"),
+                ("Ola Ness", "Salt roads", "urgent", '"Salt roads', "Ness, Ola", '["v1"]'),
+            ],
+        ),
+    ],
+)
+def test_files_without_headers_keep_their_first_records(spark, tmp_path, command, folder, delimiter, expected):
+    (tmp_path / "r.csv").write_text("Ola Ness,Salt roads,urgent\n")
+    (tmp_path / "d.tsv").write_text(dump_text([(volume, '"Salt roads', "Ness, Ola") for volume in ("v1", "")]))
+    switches = ["--no-request-header", "--request-columns=by,work,note", "--no-catalog-header", "--no-catalog-quoting"]
+    main([command, *(str(tmp_path / name) for name in ("r.csv", "d.tsv", "out")), *switches])
+    assert list(records(tmp_path / folder, delimiter)) == expected
+
+
 def test_the_command_line_runs_a_job(spark, sample, tmp_path):
     main(["run", "title_keys", sample.folder, "--save", str(tmp_path / "keys")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "keys")), sample.title_keys())
 
 
 @pytest.mark.parametrize("missing", [0, 1])
-def test_a_missing_input_is_refused(spark, paths, missing):
+@pytest.mark.parametrize("entry_point", [lookup_files, export_files])
+def test_a_missing_input_is_refused(spark, paths, entry_point, missing):
     paths[missing] += ".gone"
     with pytest.raises(FileNotFoundError):
-        lookup_files(spark, *paths)
+        entry_point(spark, *paths)
 
 
 def test_an_existing_output_is_refused_even_if_empty(spark, paths, tmp_path):
@@ -122,8 +146,10 @@ def test_random_well_formed_records_are_read_as_the_model_reads_them(spark, tmp_
             return "".join(rng.choices([*" a\\#'é\x01\u2028", *pieces], k=rng.randrange(4)))
 
         forms = [lambda: text([]), lambda: "x" + text('"'), lambda: f'"{text([separator, *inside])}"']
+        if separator == "\t":
+            forms.append(lambda: f'"{text([])}"' + rng.choice([" ", "  ", "x", "  x ", '"x']))
         fields = [rng.choice(forms)() for _ in range(rng.randint(1, 5))]
-        return separator.join([*fields, rng.choice(["", "z", '"z"', '"z' + text([separator])])])
+        return separator.join([*fields, rng.choice(["", "z", '"z"', '"', '""', '"z' + text([separator])])])
 
     requests = [line for line in (record(",", ['""']) for _ in range(3000)) if rules.trim(line)]
     (tmp_path / "r.csv").write_text("\n".join(["a,b,c,d", *requests]), encoding="utf-8")
@@ -141,6 +167,12 @@ def test_a_quote_that_opens_at_the_very_end_of_a_line_stays_as_text(spark, tmp_p
     assert_same_rows(read_request_files(spark, str(tmp_path)), [("Ness", '"')])
 
 
+def test_quotes_in_the_last_field_of_a_dump_line(spark, tmp_path):
+    authors = {'"': '"', '""': None, '""  ': None, '"Ness"  ': "Ness", '"Ness"  Ola': '"Ness"  Ola', '"Ness': "Ness"}
+    (tmp_path / "d.tsv").write_text(dump_text([("v", "Poems", typed) for typed in authors]))
+    assert_same_rows(read_catalog_dump(spark, str(tmp_path), header=False).select("author"), zip(authors.values()))
+
+
 def test_long_archived_files_are_restored_in_pieces(spark, sample, tmp_path):
     restore_files(read_table(spark, sample.folder, "catalog_lines"), str(tmp_path / "dump"), lines_per_piece=20)
     assert len(list(tmp_path.rglob("part-*"))) > 8

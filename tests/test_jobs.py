@@ -12,15 +12,17 @@ from shelfmark.jobs.registry import JOBS, sql_statement
 from shelfmark.sources.tables import SCHEMAS
 from tests import sample_tables
 from tests.compare import assert_same_rows, bag
+from tests.model.columns import COLUMNS
 from tests.model.jobs import FIXED_OUTPUT_JOBS, Expected
 
 
 @pytest.fixture(scope="module")
 def results(request, sample):
-    """The rows of the selected jobs. Jobs this small mostly wait, so several run at a time."""
+    """The columns and rows of the selected jobs. Jobs this small mostly wait, so several run at a time."""
 
     def run(session, job):
-        return JOBS[job](session, sample.folder).collect()
+        result = JOBS[job](session, sample.folder)
+        return ", ".join(map(" ".join, result.dtypes)), result.collect()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -35,7 +37,9 @@ def results(request, sample):
 def test_job_equals_its_model(results, sample, session, job):
     expected = list(getattr(sample, job)())
     assert expected
-    assert_same_rows(results[session, job].result(), expected)
+    columns, rows = results[session, job].result()
+    assert columns == COLUMNS[job]
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize(
@@ -46,6 +50,9 @@ def test_job_equals_its_model(results, sample, session, job):
         ("request_clusters", "catalog_volumes"),
         ("rule_accuracy_grid", "candidate_pairs"),
         ("approx_key_counts", "requests"),
+        ("headerless_files_export", "request_lines"),
+        ("delivery_overlap", "catalog_lines"),
+        ("stream_dump_ingest", "requests"),
     ],
 )
 def test_job_copes_with_empty_tables(spark, tmp_path, job, present):
@@ -72,6 +79,27 @@ def test_the_approximate_lookup_adds_nothing_and_loses_little(spark, shared):
     assert len({request for request, _ in found}) >= 0.95 * len({request for request, _ in exact})
 
 
+def test_the_approximate_lookup_finds_names_that_differ_at_both_ends(spark, tmp_path):
+    names = [("Tchaikovski", "Chaikovsky, P. I."), ("Iurii Tynianoff", "Tynianov, Yurii")]
+    requests = [{"request_id": n, "author": typed, "title": "Letters"} for n, (typed, _) in enumerate(names)]
+    catalog = [{"volume_id": f"v{n}", "author": filed, "title": "Letters."} for n, (_, filed) in enumerate(names)]
+    sample_tables.write(tmp_path, {"requests": requests, "catalog_volumes": catalog})
+    assert_same_rows(JOBS["approx_match_pairs"](spark, str(tmp_path)), [(0, "v0"), (1, "v1")])
+
+
+def test_the_stored_overrides_leave_out_the_rejected_pairs(spark, sample, tmp_path):
+    JOBS["reviewed_match_overrides"](spark, sample.folder, str(tmp_path / "out"))
+    expected = [row for row in sample.reviewed_match_overrides() if row[2] != "rejected"]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
+def test_a_lookup_in_a_stored_index_needs_no_catalog(spark, sample, tmp_path):
+    JOBS["catalog_key_index"](spark, sample.folder, str(tmp_path / "index"))
+    sample_tables.write(tmp_path, {"reading_list": sample_tables.build()["reading_list"]})
+    found = JOBS["key_index_lookup"](spark, str(tmp_path), index=str(tmp_path / "index"))
+    assert_same_rows(found, sample.key_index_lookup())
+
+
 def test_estimates_beyond_the_sketch_size_are_close_and_ignore_repeats(spark):
     catalog = spark.range(60_000).selectExpr("'S' AS source", "'t' || id AS title", "'a' AS author", "'1' AS bib_key")
     once, twice = (
