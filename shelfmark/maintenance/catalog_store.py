@@ -25,22 +25,22 @@ class CatalogStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge some of the update feed. Portions may come in any order, and more than once."""
-        stored = self.read().selectExpr("volume_id", "struct(changed_at, update_id) AS stored_version")
-        newer = (
-            latest_updates(updates)
-            .join(stored.where("stored_version.update_id IS NOT NULL"), "volume_id", "left")
-            .where("stored_version IS NULL OR struct(changed_at, update_id) > stored_version")
-        )
-        self._table.merge(self._table.next_batch(), newer.drop("stored_version"))
+        self._table.merge(self._table.next_batch(), newer_updates(updates, self.read()))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._table.read()
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each volume's winning update: the latest by time, then by id, whenever it arrived."""
-    return first_per_group(updates, ["volume_id"], [F.desc("changed_at"), F.desc("update_id")])
+def newer_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each volume's winning update, the latest by time and then by id, unless ``applied`` has as late a one."""
+    versions = applied.selectExpr("volume_id", "struct(changed_at, update_id) AS version")
+    return (
+        first_per_group(updates, ["volume_id"], [F.desc("changed_at"), F.desc("update_id")])
+        .join(versions.where("version.update_id IS NOT NULL"), "volume_id", "left")
+        .where("version IS NULL OR struct(changed_at, update_id) > version")
+        .drop("version")
+    )
 
 
 def key_index(catalog: DataFrame) -> DataFrame:

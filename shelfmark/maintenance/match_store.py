@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.learning.labels import latest_verdicts, pair_labels
-from shelfmark.maintenance.catalog_store import latest_updates
+from shelfmark.maintenance.catalog_store import newer_updates
 from shelfmark.operators.linkage import PreparedRequests, index_catalog, link
 from shelfmark.plans.checkpoints import checkpoint
 from shelfmark.plans.joins import skew_join
@@ -11,6 +11,7 @@ from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.batch_tables import KeyedTable
 
 _PAIR = ["request_id", "volume_id"]
+_VERSION = ["volume_id", "update_id", "changed_at"]
 
 
 class MatchStore:
@@ -18,6 +19,8 @@ class MatchStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, "request_id bigint, volume_id string", _PAIR)
+        schema = "volume_id string, update_id bigint, changed_at timestamp"
+        self._versions = KeyedTable(spark, f"{path}/versions", schema, ["volume_id"])
 
     def load(self, pairs: DataFrame) -> None:
         """Fill a new store."""
@@ -26,10 +29,12 @@ class MatchStore:
     def refresh(self, requests: PreparedRequests, updates: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
         """Match only the updated volumes again, and merge the difference into the store.
 
+        Portions of the feed may come in any order, and more than once. One that fails must be repeated.
+
         Returns:
             Every old or new pair, with the ``status`` "kept", "gained" or "lost".
         """
-        changed = index_catalog(latest_updates(updates))
+        changed = index_catalog(newer_updates(updates, self._versions.read()), _VERSION)
         current = link(requests, changed, rules).pairs().selectExpr(*_PAIR, "true AS is_match")
         stored = self.read()
         affected = skew_join(stored, changed.rows.select("volume_id"), "volume_id", "semi")
@@ -40,6 +45,7 @@ class MatchStore:
             .selectExpr(*_PAIR, "is_match IS NULL AS deleted")
         )
         self._table.merge(self._table.next_batch(), difference)
+        self._versions.merge(self._versions.next_batch(), changed.rows.select(_VERSION))
         kept = stored.join(difference, _PAIR, "anti").selectExpr(*_PAIR, "'kept' AS status")
         return kept.union(difference.selectExpr(*_PAIR, "if(deleted, 'lost', 'gained')"))
 

@@ -1,22 +1,29 @@
 """A long lookup that is stored in portions and can be stopped and started again."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import id_list_text, sorted_set
 from shelfmark.operators.linkage import CatalogIndex, Linkage, key_catalog, link, prepare_requests
+from shelfmark.plans.literals import small_table
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.batch_tables import BatchTable
 
+_SETTINGS_SCHEMA = "rules string"
+
 
 class ResumableLookup:
     """Keeps the cleaned catalog and each finished portion of the requests under ``output``.
 
-    Every start on the same output must be given the same tables and rules.
+    Every start on the same output must be given the same tables. The rules are stored with it.
     """
 
     def __init__(self, spark: SparkSession, output: str, portions: int, rules: MatchRules = DEFAULT_RULES):
         self._portions, self._rules = portions, rules
+        self._settings = BatchTable(spark, f"{output}/settings", _SETTINGS_SCHEMA)
         self._catalog_keys = BatchTable(
             spark, f"{output}/catalog_keys", "volume_id string, title_key string, author_key string"
         )
@@ -29,7 +36,16 @@ class ResumableLookup:
         return sorted(set(range(self._portions)) - set(self._answers.finished()))
 
     def run(self, requests: DataFrame, catalog: DataFrame, stop_after: int | None = None) -> None:
-        """Look up the pending portions, or only the first ``stop_after`` of them."""
+        """Look up the pending portions, or only the first ``stop_after`` of them.
+
+        Raises:
+            ValueError: If the output was begun under other rules.
+        """
+        settings = small_table(requests.sparkSession, [(json.dumps(asdict(self._rules)),)], _SETTINGS_SCHEMA)
+        self._settings.append(0, settings)
+        begun_under = MatchRules(**json.loads(self._settings.read().first().rules))
+        if begun_under != self._rules:
+            raise ValueError(f"this lookup was begun under {begun_under} and cannot go on under {self._rules}")
         pending = self.pending()[:stop_after]
         if not pending:
             return

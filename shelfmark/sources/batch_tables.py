@@ -7,7 +7,7 @@ overwritten, renamed or deleted.
 
 import re
 import uuid
-from collections.abc import Collection, Container, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,12 @@ class BatchTable:
 
     def has_batch(self, batch: int) -> bool:
         """True if ``batch`` was stored completely."""
-        return bool(filesystem.find(self._spark, self._path, f"batch={batch}/*/{_MARKER}"))
+        return self.folder_of(batch) is not None
+
+    def folder_of(self, batch: int) -> str | None:
+        """The folder of ``batch`` if it was stored completely, found without listing the other batches."""
+        markers = filesystem.find(self._spark, f"{self._path}/batch={batch}", f"*/{_MARKER}")
+        return markers[-1].removesuffix(f"/{_MARKER}") if markers else None
 
     def finished(self) -> dict[int, str]:
         """The folder of each batch that was stored completely."""
@@ -34,17 +39,16 @@ class BatchTable:
         found = (re.fullmatch(rf"(.*/batch=(\d+)/[^/]+)/{_MARKER}", marker) for marker in markers)
         return {int(match[2]): match[1] for match in found}
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store ``rows`` as ``batch``, unless that batch is stored already."""
         if not self.has_batch(batch):
             attempt = f"{self._path}/batch={batch}/attempt={uuid.uuid4().hex}"
-            rows.write.parquet(attempt)
+            rows.write.parquet(attempt, partitionBy=partition_by)
             filesystem.touch(self._spark, f"{attempt}/{_MARKER}")
 
-    def read(self, only: Container[int] | None = None) -> DataFrame:
-        """The rows of the finished batches, or of those whose number is in ``only``."""
-        folders = [folder for batch, folder in self.finished().items() if only is None or batch in only]
-        return self.read_folders(folders).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of the finished batches."""
+        return self.read_folders(self.finished().values()).drop("batch")
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the :meth:`finished` folders, with their ``batch`` number."""
@@ -102,3 +106,40 @@ class KeyedTable:
     def _overlay(self, current: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changes.where("NOT deleted").selectExpr(*current.columns)
         return changed.unionByName(current.join(changes, self._keys, "anti"))
+
+
+class PartitionedLog:
+    """What a stream must remember, filed under a number ``part`` so that a batch reads only the parts it needs.
+
+    Batches count from 0 without gaps. With a ``fan_in`` of 8, every 8th stores the last 8 together,
+    every 64th the last 64, and so on. A read thus opens a logarithmic number of batches, whose
+    numbers it can compute, and the others may be expired.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 8):
+        self._batches, self._fan_in = BatchTable(spark, path, f"{schema}, part bigint"), fan_in
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add ``rows`` as ``batch``, unless that batch is stored already."""
+        merged = self._between(self._first_held(batch), batch).unionByName(rows)
+        self._batches.append(batch, merged.hint("rebalance", "part"), partition_by="part")
+
+    def before(self, batch: int, parts: Collection[int]) -> DataFrame:
+        """The rows in some ``parts`` of all batches before ``batch``."""
+        return self._between(0, batch).where(F.col("part").isin(list(parts)))
+
+    def _first_held(self, batch: int) -> int:
+        """The first of the batches whose rows ``batch`` stores."""
+        span = 1
+        while (batch + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return batch + 1 - span
+
+    def _between(self, start: int, end: int) -> DataFrame:
+        folders = []
+        while end > start:
+            if (folder := self._batches.folder_of(end - 1)) is None:
+                raise FileNotFoundError(f"batch {end - 1} of a stream's log is missing")
+            folders.append(folder)
+            end = self._first_held(end - 1)
+        return self._batches.read_folders(folders).drop("batch")

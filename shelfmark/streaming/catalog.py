@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import is_open
 from shelfmark.operators.linkage import CARD, CatalogIndex, index_catalog, key_catalog, link, prepare_requests
-from shelfmark.plans.checkpoints import checkpoint
+from shelfmark.plans.checkpoints import checkpoint, stage
 from shelfmark.plans.joins import skew_join
 from shelfmark.rules import DEFAULT_RULES, MatchRules
-from shelfmark.sources.batch_tables import BatchTable, KeyedTable
+from shelfmark.sources.batch_tables import BatchTable, KeyedTable, PartitionedLog
 from shelfmark.streaming.job import StreamJob
 
+_SIGHTING_BUCKETS = 32
+
 
 def ingest_dumps(dump_rows: DataFrame, folder: str) -> StreamJob:
     """Append the typed rows of each arriving dump file to one table."""
@@ -55,11 +57,12 @@ def alert_on_new_matches(
 ) -> StreamJob:
     """Keep one alert per entry and volume that an update matches although ``catalog`` does not.
 
-    Only the matching updates are remembered, to recognize them when they are delivered again.
+    Only the matching updates are remembered, to recognize them when they are delivered again. They
+    are kept in buckets by volume, and a batch reads only the buckets of its own matches.
     """
     spark, pair = updates.sparkSession, ["entry_id", "volume_id"]
     pair_schema = "entry_id bigint, volume_id string"
-    sightings = BatchTable(spark, f"{folder}/sightings", f"{pair_schema}, update_id bigint, changed_at timestamp")
+    sightings = PartitionedLog(spark, f"{folder}/sightings", f"{pair_schema}, update_id bigint, changed_at timestamp")
     alerts = KeyedTable(
         spark, f"{folder}/alerts", f"{pair_schema}, first_changed_at timestamp, n_updates bigint", pair
     )
@@ -70,8 +73,11 @@ def alert_on_new_matches(
         update = ("volume_id", "update_id", "changed_at")
         linkage = link(entries, index_catalog(arrived, update), rules)
         matches = linkage.per_match(linkage.matched_holdings().selectExpr(*CARD, *update).distinct())
-        sightings.append(batch, matches.selectExpr("entry_id", *update).join(known, pair, "anti"))
-        touched = skew_join(sightings.read(), sightings.read([batch]).select(*pair), pair, "semi")
+        bucket = f"pmod(xxhash64(volume_id), {_SIGHTING_BUCKETS}) AS part"
+        new = stage(matches.selectExpr("entry_id", *update, bucket).join(known, pair, "anti"))
+        sightings.append(batch, new.frame)
+        earlier = sightings.before(batch, [row.part for row in new.frame.select("part").distinct().collect()])
+        touched = skew_join(earlier, new, pair, "semi", stored=True).unionByName(new.frame)
         alerts.merge(
             batch,
             touched.groupBy(*pair).agg(

@@ -1,26 +1,30 @@
 """Join the stream of requests to the stream of catalog updates.
 
 Spark's own stream-stream join needs equal keys, and a watermark beyond which it drops rows. Here
-the condition is a similarity and lateness has no bound, so both streams are logged to tables, and
-each batch is matched against the part of the other log that lies within the waiting time.
+the condition is a similarity and lateness has no bound, so the keys of both streams are logged by
+period, and each batch is matched against the periods of the other stream within the waiting time.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import is_open
-from shelfmark.operators.linkage import link_tables
+from shelfmark.operators.linkage import CatalogIndex, PreparedRequests, key_catalog, key_requests, link
 from shelfmark.plans.checkpoints import checkpoint
 from shelfmark.plans.concurrency import side_by_side
 from shelfmark.plans.joins import skew_join
 from shelfmark.rules import DEFAULT_RULES, MatchRules
-from shelfmark.sources.batch_tables import BatchTable
+from shelfmark.sources.batch_tables import BatchTable, PartitionedLog
 from shelfmark.streaming.job import StreamJob
 
-_EVENT_SCHEMA = "is_request boolean, id bigint, micros bigint, title string, author string, volume_id string"
+_EVENT_SCHEMA = (
+    "is_request boolean, id bigint, micros bigint, wanted_title string, name_keys array<string>, "
+    "volume_id string, title_key string, author_key string"
+)
 _NOTICE_SCHEMA = "request_id bigint, update_id bigint, volume_id string, wait_seconds bigint"
+_VOLUME_KEYS = ("volume_id", "title_key", "author_key")
+_PERIOD_MICROS = timedelta(days=7) // timedelta(microseconds=1)
 
 
 def notify_requesters(
@@ -32,51 +36,54 @@ def notify_requesters(
 ) -> StreamJob:
     """Append one notice per request and open, matching update that follows within ``longest_wait``."""
     wait = longest_wait // timedelta(microseconds=1)
-    log = BatchTable(requests.sparkSession, f"{folder}/events", _EVENT_SCHEMA)
+    reach = -(-wait // _PERIOD_MICROS)
+    log = PartitionedLog(requests.sparkSession, f"{folder}/events", _EVENT_SCHEMA)
     notices = BatchTable(requests.sparkSession, f"{folder}/notices", _NOTICE_SCHEMA)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        earlier = log.read(range(batch))
         arrived = checkpoint(arrived.distinct())
-        first, last = arrived.selectExpr("coalesce(min(micros), 0)", "coalesce(max(micros), 0)").first()
+        periods = arrived.select("is_request", "part").distinct().collect()
+        asked = {period.part for period in periods if period.is_request}
+        offered = {period.part for period in periods if not period.is_request}
 
-        def between(start: int, end: int) -> DataFrame:
-            return earlier.where(F.col("micros").between(start, end))
-
-        # A redelivered update keeps its time, so its first delivery lies within this batch's span.
-        log.append(batch, arrived.join(between(first, last), ["is_request", "id"], "anti"))
-        new = log.read([batch])
+        # A redelivered update keeps its time, so its first delivery lies in the same period.
+        new = checkpoint(arrived.join(log.before(batch, asked | offered), ["is_request", "id"], "anti"))
+        log.append(batch, new)
         new_requests, new_updates = new.where("is_request"), new.where("NOT is_request")
-        old_requests = between(first - wait, last).where("is_request")
-        old_updates = between(first, last + wait).where("NOT is_request")
+        old_requests = log.before(batch, {part - step for part in offered for step in range(reach + 1)})
+        old_updates = log.before(batch, {part + step for part in asked for step in range(reach + 1)})
         # A pair is found exactly once, in the batch that brings the later of its two rows.
         served, waited = side_by_side(
             requests.sparkSession,
-            lambda: _served(new_requests, new_updates.union(old_updates), wait, rules),
-            lambda: _served(old_requests, new_updates, wait, rules) if batch else notices.read([]),
+            lambda: _served(new_requests, new_updates.unionByName(old_updates.where("NOT is_request")), wait, rules),
+            lambda: _served(old_requests.where("is_request"), new_updates, wait, rules) if batch else None,
         )
-        notices.append(batch, served.union(waited))
+        notices.append(batch, served.union(waited) if batch else served)
 
     return StreamJob(_events(requests, updates), handle, notices, folder)
 
 
 def _events(requests: DataFrame, updates: DataFrame) -> DataFrame:
-    """The requests and the open updates as one stream."""
-    asked = requests.selectExpr("true", "request_id", "unix_micros(submitted_at)", "title", "author", "NULL")
-    offered = updates.where(is_open("access")).selectExpr(
-        "false", "update_id", "unix_micros(changed_at)", "title", "author", "volume_id"
+    """The keys of the requests and of the open updates as one stream. This is the only time they are cleaned."""
+    asked = key_requests(requests, ["request_id", "submitted_at"]).selectExpr(
+        "true AS is_request", "request_id AS id", "unix_micros(submitted_at) AS micros", "wanted_title", "name_keys"
+    )
+    offered = key_catalog(updates.where(is_open("access")), ["update_id", "changed_at", "volume_id"]).selectExpr(
+        "false AS is_request", "update_id AS id", "unix_micros(changed_at) AS micros", *_VOLUME_KEYS
     )
-    return asked.union(offered).toDF("is_request", "id", "micros", "title", "author", "volume_id")
+    events = asked.unionByName(offered, allowMissingColumns=True)
+    return events.selectExpr("*", f"(micros - pmod(micros, {_PERIOD_MICROS})) div {_PERIOD_MICROS} AS part")
 
 
 def _served(requests: DataFrame, updates: DataFrame, wait: int, rules: MatchRules) -> DataFrame:
-    """Time is cut into periods as long as the wait, so only neighbouring periods are paired."""
-    period = f"micros div {wait + 1}"
-    wanted = requests.selectExpr("id AS request_id", "micros AS asked", f"{period} AS period", "title", "author")
-    linkage = link_tables(wanted, updates, rules, ["request_id", "asked", "period"], ["id", "micros", "volume_id"])
-    hits = linkage.hits().selectExpr("*", f"explode(array({period}, {period} - 1)) AS period")
+    """Time is cut into spans as long as the wait, so only neighbouring spans are paired."""
+    span = f"micros div {wait + 1}"
+    wanted = requests.selectExpr("id AS request_id", "micros AS asked", f"{span} AS span", "wanted_title", "name_keys")
+    offered = updates.select("id", "micros", *_VOLUME_KEYS)
+    linkage = link(PreparedRequests.of_keyed_rows(wanted), CatalogIndex.of_keyed_rows(offered), rules)
+    hits = linkage.hits().selectExpr("*", f"explode(array({span}, {span} - 1)) AS span")
     return (
-        skew_join(hits, linkage.requests, ["search_id", "period"])
+        skew_join(hits, linkage.requests, ["search_id", "span"])
         .where(f"micros - asked BETWEEN 0 AND {wait}")
         .selectExpr("request_id", "id AS update_id", "volume_id", "(micros - asked) div 1000000 AS wait_seconds")
     )

@@ -1,5 +1,6 @@
 """A stream together with the table that it keeps up to date."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.plans.concurrency import PARTITIONS_SETTING
 from shelfmark.sources.batch_tables import BatchTable, KeyedTable
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -28,17 +30,22 @@ class StreamJob:
     table: BatchTable | KeyedTable
     folder: str
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep running in the background, looking for new input at every ``interval``."""
-        return self._start(processingTime=interval)
+    def start(self, interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+        """Keep running in the background, looking for new input at every ``interval``.
 
-    def catch_up(self) -> None:
-        """Process what has arrived since the last run, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        Args:
+            state_partitions: By default the session's number of shuffle partitions. Spark keeps the
+                number of a stream's first run for good, and commits a file per partition in every batch.
+        """
+        return self._start(state_partitions, processingTime=interval)
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
+    def catch_up(self, state_partitions: int | None = None) -> None:
+        """Process what has arrived since the last run, then stop. The argument is that of :meth:`start`."""
+        self._start(state_partitions, availableNow=True).awaitTermination()
+
+    def _start(self, state_partitions: int | None, **trigger: str | bool) -> StreamingQuery:
         writer = self.source.writeStream.outputMode("update").foreachBatch(self._handle_once)
-        with _state_partitioned_by_cores(self.source.sparkSession):
+        with _STARTING, _shuffle_partitions(self.source.sparkSession, state_partitions):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def _handle_once(self, rows: DataFrame, batch: int) -> None:
@@ -50,17 +57,17 @@ class StreamJob:
 
 
 @contextmanager
-def _state_partitioned_by_cores(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, a stream that starts now gets one state partition per core.
-
-    A stream keeps that number for good and commits a file per partition in every batch, so Spark's
-    default of 200 suits neither a small machine nor a large cluster.
-    """
-    if spark.conf.get(_PARTITIONS_SETTING, None) is not None:
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and has no other way to take this one."""
+    before = spark.conf.get(PARTITIONS_SETTING, None)
+    if partitions is None or str(partitions) == before:
         yield
         return
-    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    spark.conf.set(PARTITIONS_SETTING, partitions)
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS_SETTING)
+        if before is None:
+            spark.conf.unset(PARTITIONS_SETTING)
+        else:
+            spark.conf.set(PARTITIONS_SETTING, before)

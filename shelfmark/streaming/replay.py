@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.plans.checkpoints import scratch_path
+from shelfmark.plans.concurrency import task_count
 from shelfmark.sources import filesystem
 from shelfmark.sources.catalog_dump import stream_catalog_dumps
-from shelfmark.sources.line_archive import archived_file_name, restore_files
+from shelfmark.sources.line_archive import restore_files, restored_file_digest, with_archived_names
 from shelfmark.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -25,8 +26,7 @@ class Replay:
         """Deliver a table in runs of about equal size of a numeric column."""
         spark = table.sparkSession
         waiting, inbox = _new_folders(spark)
-        cuts = table.approxQuantile(arrival_order, [n / DELIVERIES for n in range(1, DELIVERIES)], 0.01)
-        run = " + ".join(f"int({arrival_order} > {cut}D)" for cut in cuts) or "0"
+        run = _run_number(table, arrival_order)
         table.selectExpr("*", f"{run} AS parcel").write.partitionBy("parcel").parquet(waiting)
         stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
         return cls(stream, waiting, inbox)
@@ -34,9 +34,15 @@ class Replay:
     @classmethod
     def of_dump_archive(cls, archive: DataFrame) -> "Replay":
         """Deliver the files of an archived catalog dump, each one whole."""
-        waiting, inbox = _new_folders(archive.sparkSession)
-        restore_files(archive, waiting)
-        return cls(stream_catalog_dumps(archive.sparkSession, inbox, archived_file_name()), waiting, inbox)
+        spark = archive.sparkSession
+        waiting, inbox = _new_folders(spark)
+        # Equal runs of the files, in the order of their hashes, keep the parcels few however many files there are.
+        order = "hash(file_name)"
+        run = _run_number(archive.select("file_name").distinct(), order)
+        for parcel in range(DELIVERIES):
+            restore_files(archive.where(f"{run} = {parcel}"), f"{waiting}/parcel={parcel}")
+        dump_rows = stream_catalog_dumps(spark, inbox, restored_file_digest())
+        return cls(with_archived_names(dump_rows, archive), waiting, inbox)
 
     def deliver(self, delivery: int) -> None:
         """Let the parcels of one delivery arrive. Deliveries count from 0 and may come in any order."""
@@ -49,13 +55,21 @@ def backfill(job: StreamJob, replays: Sequence[Replay]) -> DataFrame:
 
     The job stops after each delivery and resumes from its saved progress for the next.
     """
+    partitions = task_count(job.source.sparkSession)
     for delivery in range(DELIVERIES):
         for replay in replays:
             replay.deliver(delivery)
-        job.catch_up()
+        job.catch_up(state_partitions=partitions)
     return job.table.read()
 
 
+def _run_number(rows: DataFrame, order: str) -> str:
+    """SQL that cuts ``rows`` into one run per delivery, by the number that the SQL ``order`` gives."""
+    shares = [n / DELIVERIES for n in range(1, DELIVERIES)]
+    cuts = rows.selectExpr(f"{order} AS place").approxQuantile("place", shares, 0.01)
+    return " + ".join(f"int({order} > {cut}D)" for cut in cuts) or "0"
+
+
 def _new_folders(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_path(spark, "replay")
     filesystem.make_folder(spark, f"{folder}/inbox")

@@ -1,18 +1,21 @@
 """Stored tables and streams must lose and double nothing, whatever is stopped, repeated or reordered."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmark.jobs import lookups, upkeep
+from shelfmark.jobs import lookups, streams, upkeep
+from shelfmark.jobs.common import linked_requests
 from shelfmark.maintenance.catalog_store import CatalogStore
 from shelfmark.maintenance.match_store import MatchStore
 from shelfmark.maintenance.resumable import ResumableLookup
 from shelfmark.plans.checkpoints import CHECKPOINT_SETTING, scratch_path
 from shelfmark.plans.literals import small_table
+from shelfmark.rules import FUZZY_RULES
 from shelfmark.sources import filesystem
-from shelfmark.sources.batch_tables import BatchTable, KeyedTable
+from shelfmark.sources.batch_tables import BatchTable, KeyedTable, PartitionedLog
 from shelfmark.sources.tables import read_table, read_tables
 from shelfmark.streaming.fulfilment import notify_requesters
 from shelfmark.streaming.replay import DELIVERIES, Replay
@@ -52,6 +55,16 @@ def test_a_keyed_table_across_a_snapshot(spark, tmp_path):
         assert_same_rows(table.read(), [row for row in expected.items() if row[1]])
 
 
+def test_a_log_reads_few_batches_and_only_the_wanted_parts(spark, tmp_path):
+    log = PartitionedLog(spark, str(tmp_path), "id bigint", fan_in=3)
+    for batch in range(13):
+        log.append(batch, spark.range(4 * batch, 4 * batch + 4).selectExpr("id", "id % 4 AS part"))
+    for batch, n_opened in ((0, 0), (2, 2), (3, 1), (8, 4), (9, 1), (13, 3)):
+        rows = log.before(batch, [1]).selectExpr("id", "input_file_name() AS file").collect()
+        assert sorted(row.id for row in rows) == list(range(1, 4 * batch, 4))
+        assert len({row.file for row in rows}) == n_opened
+
+
 def test_the_feed_may_be_merged_in_any_order_and_twice(spark, sample, tmp_path):
     catalog, updates = read_tables(spark, sample.folder, "catalog_volumes", "catalog_updates")
     store = CatalogStore(spark, str(tmp_path))
@@ -67,6 +80,22 @@ def test_refreshed_matches_are_the_kept_and_the_gained(spark, sample, tmp_path):
     assert_same_rows(MatchStore(spark, str(tmp_path / "store")).read(), expected)
 
 
+def test_matches_may_be_refreshed_with_late_and_repeated_portions(spark, sample, tmp_path):
+    linkage, updates = linked_requests(spark, sample.folder), read_table(spark, sample.folder, "catalog_updates")
+    store = MatchStore(spark, str(tmp_path))
+    store.load(linkage.pairs())
+    for portion in ("changed_at >= '2024-02-15'", "changed_at < '2024-02-15'", "update_id % 2 = 0"):
+        store.refresh(linkage.requests, updates.where(portion))
+    assert_same_rows(store.read(), [row[:2] for row in sample.match_refresh() if row[2] != "lost"])
+
+
+def test_a_lookup_is_not_resumed_under_other_rules(spark, sample, tmp_path):
+    tables = read_tables(spark, sample.folder, "requests", "catalog_volumes")
+    ResumableLookup(spark, str(tmp_path), portions=2).run(*tables, stop_after=1)
+    with pytest.raises(ValueError, match="begun under"):
+        ResumableLookup(spark, str(tmp_path), portions=2, rules=FUZZY_RULES).run(*tables)
+
+
 def test_a_resumed_lookup_skips_finished_portions_and_redoes_a_half_written_one(spark, sample, tmp_path):
     tables = read_tables(spark, sample.folder, "requests", "catalog_volumes")
     ResumableLookup(spark, str(tmp_path), portions=2).run(*tables, stop_after=1)
@@ -80,7 +109,8 @@ def test_a_resumed_lookup_skips_finished_portions_and_redoes_a_half_written_one(
     stored = set(tmp_path.rglob("*"))
     resumed.run(*tables)
     assert set(tmp_path.rglob("*")) == stored
-    assert len(list(tmp_path.glob("*/batch=0/attempt=*"))) == 2
+    written_once = sorted(attempt.parts[-3] for attempt in tmp_path.glob("*/batch=0/attempt=*"))
+    assert written_once == ["answers_in_2", "catalog_keys", "settings"]
     assert_same_rows(resumed.read(), sample.catalog_lookup_resumable())
 
 
@@ -108,6 +138,31 @@ def test_notices_do_not_depend_on_which_stream_is_ahead(spark, sample, tmp_path,
     assert_same_rows(job.table.read(), sample.stream_request_fulfilment())
 
 
+@pytest.mark.parametrize("job", ["stream_request_fulfilment", "stream_reading_list_alerts"])
+def test_no_late_row_is_lost_over_many_batches_and_compactions(spark, sample, monkeypatch, job):
+    monkeypatch.setattr("shelfmark.streaming.replay.DELIVERIES", 7)
+    for module in ("fulfilment", "catalog"):
+        monkeypatch.setattr(f"shelfmark.streaming.{module}.PartitionedLog", partial(PartitionedLog, fan_in=2))
+    assert_same_rows(getattr(streams, job)(spark, sample.folder), getattr(sample, job)())
+
+
+def test_a_started_stream_keeps_running_with_the_state_partitions_it_was_given(spark, sample, tmp_path):
+    requests = Replay.of_table(read_table(spark, sample.folder, "requests"), "request_id")
+    job, usual = register_demand(requests.stream, str(tmp_path)), spark.conf.get("spark.sql.shuffle.partitions")
+    query = job.start("100 milliseconds", state_partitions=2)
+    try:
+        for delivery in range(DELIVERIES):
+            requests.deliver(delivery)
+            query.processAllAvailable()
+        # The last wait may have ended with a trigger that listed the folder just before the delivery.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.table.read(), sample.stream_request_demand())
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_a_salted_lookup_survives_the_loss_of_all_shuffle_and_cached_data(spark_without_broadcasts, sample):
     pairs = lookups.match_pairs(spark_without_broadcasts, sample.folder)
     pairs.collect()
