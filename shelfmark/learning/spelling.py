@@ -53,10 +53,10 @@ def rescore_near_misses(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
 def edit_costs(edits: DataFrame) -> DataFrame:
     """The edits that cost less than 1, from a table of observed ``field``, ``printed``, ``typed``.
 
-    An edit costs its surprisal relative to the average surprisal of an edit in its field. One
-    sighting is discounted, so that no pair makes its own edits cheap.
+    An edit costs its surprisal relative to the average surprisal of an edit in its field. It counts
+    once per ``pair_id``, and one pair is discounted, so that no pair makes its own edits cheap.
     """
-    counts = checkpoint(edits.groupBy(*_EDIT).agg(F.expr("count(*) AS n")))
+    counts = checkpoint(edits.groupBy(*_EDIT).agg(F.expr("count(DISTINCT pair_id) AS n")))
     fields = counts.groupBy("field").agg(
         F.expr("sum(n) AS total"), F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS entropy")
     )

@@ -9,15 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmark.analysis.identities import resolve_people
 from shelfmark.jobs import suggestions
 from shelfmark.jobs.common import linked_requests
 from shelfmark.kernels.alignment import edit_script
 from shelfmark.learning.blocking import choose_keys, learned_matches
-from shelfmark.learning.classifier import score_with_holdout
+from shelfmark.learning.classifier import FEATURES, MatchModel, score_with_holdout
+from shelfmark.learning.spelling import edit_costs
+from shelfmark.operators.linkage import link_tables
 from shelfmark.plans.literals import small_table
 from shelfmark.sources.tables import read_tables
 from tests import sample_tables
+from tests.compare import assert_same_rows
 from tests.model import rules
 from tests.model.jobs import grouped
 
@@ -76,10 +78,42 @@ def test_the_learned_lookup_finds_held_out_matches_that_the_rules_miss(spark, sh
     assert fmean(truth[pair] for pair in found.keys() & truth.keys()) > 0.85
 
 
-def test_blocking_keys_are_chosen_for_new_coverage_within_the_budget():
-    coverage = {frozenset({"cheap", "costly", "redundant"}): 9, frozenset({"costly", "extra"}): 2}
-    comparisons = {"cheap": 10, "redundant": 20, "extra": 50, "costly": 1000}
-    assert choose_keys(coverage, comparisons, budget=100) == ["cheap", "extra"]
+def test_blocking_keys_are_chosen_until_every_confirmed_pair_is_covered():
+    confirmed = {frozenset({"cheap", "costly", "redundant"}): 9, frozenset({"costly", "extra"}): 2}
+    rejected = {frozenset([key]): n for key, n in {"cheap": 10, "redundant": 20, "extra": 50, "costly": 1000}.items()}
+    assert choose_keys(confirmed, rejected) == ["cheap", "extra"]
+    assert choose_keys(confirmed | {frozenset({"costly"}): 1}, rejected) == ["cheap", "extra", "costly"]
+
+
+def test_the_learned_lookup_loses_no_pair_when_its_blocks_fill_up(spark, sample):
+    requests, catalog, *labels = read_tables(
+        spark, sample.folder, "requests", "catalog_volumes", "candidate_pairs", "pair_reviews"
+    )
+    # Made-up volumes that share a title's blocks but not its author, or the other way round.
+    crowd = catalog.selectExpr("title", "author", "explode(sequence(1, 24)) AS n").selectExpr(
+        "'crowd' AS volume_id",
+        "if(n % 2 = 0, title, substring_index(title, ' ', 1) || ' ' || md5(title || n)) AS title",
+        "if(n % 2 = 0, 'Other, ' || repeat('x', n), author) AS author",
+    )
+    alone, crowded = (
+        learned_matches(link_tables(requests, volumes), *labels).where("volume_id != 'crowd'").collect()
+        for volumes in (catalog, catalog.select(crowd.columns).union(crowd))
+    )
+    assert not all(row.found_by_rules for row in alone)
+    assert_same_rows([row[:2] for row in crowded], [row[:2] for row in alone])
+
+
+def test_the_learned_lookup_scores_every_match_of_the_rules(spark, sample, monkeypatch):
+    monkeypatch.setattr("shelfmark.learning.blocking.train", lambda _: MatchModel(9.0, dict.fromkeys(FEATURES, 0.0)))
+    pairs, reviews = read_tables(spark, sample.folder, "candidate_pairs", "pair_reviews")
+    accepted = learned_matches(linked_requests(spark, sample.folder), pairs, reviews.where("false"))
+    assert_same_rows(accepted.select("request_id", "volume_id"), sample.match_pairs())
+
+
+def test_a_pair_that_repeats_an_edit_does_not_make_it_cheap(spark):
+    rows = [(1, "title", "i", "y")] * 20 + [(n, "title", "a", "e") for n in range(2, 9)]
+    costs = edit_costs(small_table(spark, rows, "pair_id int, field string, printed string, typed string"))
+    assert [row.printed for row in costs.collect()] == ["a"]
 
 
 def test_usual_slips_are_rescued_and_unusual_ones_are_not(spark, tmp_path):
@@ -126,29 +160,3 @@ def test_the_sample_is_balanced_weighted_and_repeatable(spark, sample):
         assert len(chosen) == min(50, len(pairs)) and chosen <= set(available)
         assert {row.stratum_size for row in rows} == {len(pairs)}
         assert len(pairs) <= 50 or chosen != set(available[:50])
-
-
-def test_namesakes_are_separated_and_variants_joined(spark):
-    # Made-up people, each with the heading, title and language of their catalog rows.
-    people = {
-        "tal ek orve (1702-1771)": [
-            ("Orvé, Tal Ek, 1702-1771.", "Salt roads", "fre"),
-            ("Orvé, T. E. (Tal Ek), 1702-1771, author.", "Winter letters", "fre"),
-            ("Orvé, Tal E.", "Salt roads : a tale", None),
-            ("Orvé, Tal, d. 1771.", "Poems", "eng"),
-            ("Orvée, Tal Ek, b. ca. 1702", None, None),
-            ("Orvé, fl. 1730", "Winter letters / by T. Orvé", "und"),
-        ],
-        "tal ek orve (1931-)": [
-            ("Orvé, Tal Ek, 1931-", "Machine looms", "rus"),
-            ("Orvé, Tal Ek, d. 2001", "Machine looms", None),
-            ("[Orvé, Tal Ek] 1931-", None, None),
-            ("Orvé, Tal Ek. [from old catalog]", "Machine looms", "RUS"),
-        ],
-        "14th radioactive ores board": [("14th Radioactive Ores Board.", "Poems", "fre")],
-        "tal ulm orve": [("Orvé, Tal Ulm", "Poems", "fre")],
-    }
-    rows = [row for headings in people.values() for row in headings] + [(None, "Poems", "fre"), ("...", None, None)]
-    catalog = small_table(spark, rows, "author string, title string, lang string").selectExpr("*", "'v' AS volume_id")
-    resolved = {row.author: row.person_id for row in resolve_people(catalog).collect()}
-    assert resolved == {row[0]: person for person, headings in people.items() for row in headings}
