@@ -3,7 +3,8 @@
 Headings that agree in name and life dates form one *profile*. Each profile is then attached to at
 most one better-attested profile: one whose name it abbreviates or respells, whose dates do not
 contradict its own, and with which it shares the most evidence. Since a profile has only one such
-tie, an undated or abbreviated heading can never chain two namesakes together.
+tie, an undated or abbreviated heading can never chain two namesakes together. A half-dated one
+still can, so each group is checked as a whole, and profiles that contradict it are cut loose.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import CATALOG_NOTE, forename_first, name_key, remove_asides, title_key
 from shelfmark.functions.rows import stacked
+from shelfmark.functions.similarity import name_tokens
 from shelfmark.functions.text import lower
 from shelfmark.operators.text_join import spelling_join
 from shelfmark.plans.checkpoints import checkpoint, stage
@@ -53,15 +55,34 @@ def resolve_people(catalog: DataFrame) -> DataFrame:
     clues = checkpoint(skew_join(_evidence(rows), profiles.select("profile_id", "name", "profile"), "profile_id"))
 
     ties = _best_ties(_abbreviations(clues).union(_respellings(clues)))
-    members = profiles.frame.selectExpr("profile_id", "profile_id AS node")
-    grouped = checkpoint(label_clusters(members, ties, "person", "n_profiles").join(profiles.frame, "profile_id"))
-    people = grouped.groupBy("person").agg(F.expr("max(profile) AS best"))
-    resolved = skew_join(grouped, people, "person").select("profile_id", "best")
+    resolved = _people(profiles.frame, checkpoint(ties))
     return skew_join(headings.frame, resolved, "profile_id").selectExpr(
         "author", "best.profile_id AS person_id", "best.birth AS birth_year", "best.death AS death_year", "n_volumes"
     )
 
 
+def _people(profiles: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each ``profile_id`` with the ``best`` profile of its group, once no group holds contradictory dates.
+
+    A group's years are those of the best profiles that have them. Every pass cuts at least one tie.
+    """
+    members = profiles.selectExpr("profile_id", "profile_id AS node")
+    is_swapped = "profile.n_dates = 1 AND coalesce(birth, death) IN (born, died)"
+    while True:
+        grouped = checkpoint(label_clusters(members, ties, "person", "n_profiles").join(profiles, "profile_id"))
+        lives = grouped.groupBy("person").agg(
+            F.expr("max(profile) AS best"),
+            F.expr("max(nvl2(birth, profile, NULL)).birth AS born"),
+            F.expr("max(nvl2(death, profile, NULL)).death AS died"),
+        )
+        placed = skew_join(grouped, lives, "person", stored=True)
+        strangers = placed.where(f"(birth != born OR death != died) AND ({is_swapped}) IS NOT TRUE")
+        strangers = stage(strangers.select("profile_id"))
+        if strangers.is_empty:
+            return placed.select("profile_id", "best")
+        ties = checkpoint(skew_join(ties, strangers, "profile_id", "anti", stored=True))
+
+
 def _parsed_headings(catalog: DataFrame) -> DataFrame:
     def year(pattern: str) -> Column:
         return F.regexp_extract("dates", pattern, 1).try_cast("int")
@@ -90,8 +111,8 @@ def _evidence(rows: DataFrame) -> DataFrame:
     """Each profile's distinct life years, languages and main titles of more than one word."""
     main_title = title_key(F.regexp_replace("title", r"(?s)[:;/].*|, by .*", ""))
     clues = [
-        ("'year'", "string(birth)"),
-        ("'year'", "string(death)"),
+        ("'year'", "'born ' || birth"),
+        ("'year'", "'died ' || death"),
         ("'title'", "if(contains(main_title, ' '), main_title, NULL)"),
         ("'language'", "regexp_substr(language, '^(?!und)[a-z]{3}$')"),
         ("'name'", "''"),
@@ -124,21 +145,25 @@ def _abbreviations(clues: DataFrame) -> DataFrame:
 
 
 def _respellings(clues: DataFrame) -> DataFrame:
-    """The profiles with nearly the same name that share a life year or a title."""
-    strong = clues.where("kind IN ('year', 'title')").select("kind", "clue", "name", "profile")
-    others = strong.toDF("kind", "clue", "other_name", "other")
-    close = spelling_join(strong, others, ("name", "other_name"), MIN_RESPELLING_SIMILARITY, ["kind", "clue"])
+    """The profiles with nearly the same name that share a title, or a life year and one whole part of the name.
+
+    There are only so many years, so a year alone would make blocks that grow with the catalog.
+    """
+    parts = F.when(F.col("kind") == "year", name_tokens("name")).otherwise(F.array(F.lit("")))
+    strong = clues.where("kind IN ('year', 'title')").select("kind", "clue", F.explode(parts), "name", "profile")
+    on = ["kind", "clue", "part"]
+    sides = strong.toDF(*on, "name", "profile"), strong.toDF(*on, "other_name", "other")
+    close = spelling_join(*sides, ("name", "other_name"), MIN_RESPELLING_SIMILARITY, on)
     return close.select("kind", "profile", "other")
 
 
 def _best_ties(candidates: DataFrame) -> DataFrame:
-    years, other_years = (f"array_compact(array({side}.birth, {side}.death))" for side in ("profile", "other"))
-    # A lone birth and a lone death year make one life only if a title ties them together.
+    same_years = " AND ".join(f"(profile.{end} IS NULL OR profile.{end} = other.{end})" for end in ("birth", "death"))
+    # Only a shared title makes one life of a lone birth and a lone death year, or excuses mixing them up.
     lifespan = "coalesce(profile.death - other.birth, other.death - profile.birth)"
-    dates_agree = (
-        f"size(array_except({years}, {other_years})) = 0"
-        f" OR (kind = 'title' AND other.n_dates = 1 AND {lifespan} BETWEEN 15 AND 110)"
-    )
+    is_swapped = "profile.n_dates = 1 AND coalesce(profile.birth, profile.death) IN (other.birth, other.death)"
+    one_life = f"other.n_dates = 1 AND {lifespan} BETWEEN 15 AND 110"
+    dates_agree = f"({same_years}) OR (kind = 'title' AND (({one_life}) OR ({is_swapped})))"
     weights = ", ".join(f"'{kind}', {weight}" for kind, weight in EVIDENCE_WEIGHTS.items())
     scored = (
         candidates.where(f"other > profile AND ({dates_agree})")
