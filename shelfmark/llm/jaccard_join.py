@@ -1,32 +1,28 @@
 """An exact Jaccard self-join of documents on their word shingles.
 
-Under any fixed order of shingles, two similar sets share one among their first few (Chaudhuri, Ganti
-and Kaushik, 2006). Shingles of rare words come first here, so most documents share none and their
-texts are never shuffled. The others meet in groups, which are split into bounded tiles and joined by
-a :class:`SignatureTree`. Documents with equal sets are one *class* (``node``) and are compared once.
+Each document gets a few keys, such that similar documents share one. Most documents share none, and
+their texts are never shuffled. The others meet in groups, which are split into bounded tiles and joined
+by a :class:`SignatureTree`. Documents with equal sets are one *class* (``node``) and are compared once.
 
 Shingles are compared by 64-bit fingerprints and sets by 128-bit ones.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_lists
-from shelfmark.llm.batches import map_groups, sum_over_tasks, with_results
+from shelfmark.llm.batches import map_groups, with_results
 from shelfmark.llm.frames import attach, component_ids, disclose, enclose, into_tiles
+from shelfmark.llm.shingles import Shingler, meeting_keys
 from shelfmark.llm.signature_tree import Pairs, SignatureTree
-from shelfmark.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
 from shelfmark.plans.checkpoints import checkpoint, stage
 
-_COUNTER_BITS = 19
 _BUNDLE_BYTES = 2 * 1024 * 1024
 # What a set costs in a tile besides its shingles; this bounds the number of tiny sets there.
 _SET_WEIGHT = 100
@@ -48,12 +44,12 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < percent <= 100:
             raise ValueError("shingles need a word, and percent must be from 1 to 100")
         self._documents, self._percent, self._block_shingles = documents, percent, block_shingles
-        self._shingler = _Shingler(shingle_words, _word_commonness(documents))
+        self._shingler = Shingler(documents, shingle_words)
         described = with_results(
             documents.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash"),
             ["text"],
             partial(_describe, self._shingler, percent),
-            "node binary, n_shingles long, prefix array<long>",
+            "node binary, n_shingles long, keys array<long>",
         )
         self._profiles = checkpoint(described.drop("text"))
 
@@ -102,7 +98,7 @@ class JaccardJoin:
 
     def _labelled(self) -> DataFrame:
         """The documents, with a ``root`` and a ``component_id`` if they link with any other."""
-        rows = self._profiles.drop("prefix")
+        rows = self._profiles.drop("keys")
         components = component_ids(rows.select("doc_id", "node"), self._links(SignatureTree.spanning_pairs))
         return attach(rows, components, "node", "left")
 
@@ -119,74 +115,25 @@ class JaccardJoin:
         )
 
     def _groups(self) -> DataFrame:
-        """The groups of each class. A shingle's group is named after the first class that has it in its prefix.
+        """The groups of each class. A key's group is named after the first class that has the key.
 
-        So the many shingles that two near copies share lead to one group, not to one each.
+        So the many keys that two near copies share lead to one group, not to one each.
         """
         with_set = self._profiles.where("node IS NOT NULL").withColumn("tag", F.xxhash64("node"))
-        entries = with_set.selectExpr("explode(prefix) AS shingle", "tag")
-        shared = entries.groupBy("shingle").agg(F.expr("min(tag) AS group"), F.expr("max(tag) AS last"))
-        memberships = attach(entries, shared.where("group < last").drop("last"), "shingle").select("tag", "group")
+        entries = with_set.selectExpr("explode(keys) AS key", "tag")
+        shared = entries.groupBy("key").agg(F.expr("min(tag) AS group"), F.expr("max(tag) AS last"))
+        memberships = attach(entries, shared.where("group < last").drop("last"), "key").select("tag", "group")
         classes = with_set.groupBy("tag", "node", "n_shingles").agg(F.expr("min(text_hash) AS text_hash"))
         return memberships.distinct().join(classes, "tag").drop("tag")
 
 
-class _Shingler:
-    """Turns texts into sorted sets of fingerprints, whose top byte grows with the commonness of their words."""
-
-    def __init__(self, size: int, commonness: Broadcast):
-        self._size, self._commonness = size, commonness
-
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, ASCII_LOWER_CASE)
-        hashes = words.hashes()
-        counts = np.maximum(words.counts - self._size + 1, np.minimum(words.counts, 1))
-        bounds = bounds_of(counts)
-        running = bounds_of(self._commonness.value[hashes >> (64 - _COUNTER_BITS)])
-        band = np.minimum(running[self._size :] - running[: -self._size], 255).view(np.uint64)
-        at_word = np.zeros(len(hashes), np.uint64)
-        at_word[: len(band)] = band << 56 | gram_hashes(hashes, self._size) >> 8
-
-        short = np.flatnonzero((words.counts > 0) & (words.counts < self._size))
-        row, place = spread(words.counts[short])
-        first = words.bounds[short][row]
-        at_word[first] = 0
-        np.add.at(at_word, first, mix(hashes[first + place] + place.view(np.uint64) * GOLDEN))
-
-        row, place = spread(counts)
-        shingles = at_word[words.bounds[row] + place]
-        for start, end in pairwise(bounds.tolist()):
-            shingles[start:end].sort()
-        is_new = (place == 0) | (shingles != np.roll(shingles, 1))
-        return shingles[is_new], bounds_of(is_new)[bounds]
-
-
-def _word_commonness(documents: DataFrame) -> Broadcast:
-    """The logarithm of the count of all words, in a fixed number of hashed counters. It only orders shingles."""
-
-    def count(parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
-        counters = np.zeros(2**_COUNTER_BITS, np.int64)
-        for part in parts:
-            hashes = Words(part.column(0), ASCII_LOWER_CASE).hashes()
-            np.add.at(counters, (hashes >> (64 - _COUNTER_BITS)).view(np.int64), 1)
-        return counters, int(counters.any())
-
-    counters, _ = sum_over_tasks(documents.select("text"), count, 2**_COUNTER_BITS, np.uint32)
-    return documents.sparkSession.sparkContext.broadcast(np.log2(counters + 1).astype(np.uint8))
-
-
-def _describe(shingler: _Shingler, percent: int, texts: pa.Array) -> tuple:
+def _describe(shingler: Shingler, percent: int, texts: pa.Array) -> tuple:
     shingles, bounds = shingler.sets(texts)
-    sizes = np.diff(bounds)
-    least_overlap = -(-sizes * percent // 100)
-    prefix_sizes = np.minimum(sizes - least_overlap + 1, sizes)
-    row, place = spread(prefix_sizes)
-    prefixes = to_lists(shingles[bounds[row] + place].view(np.int64), bounds_of(prefix_sizes))
-    return _digests(shingles, bounds), sizes, prefixes
+    return _digests(shingles, bounds), np.diff(bounds), meeting_keys(shingles, bounds, percent)
 
 
 def _join_bundle(
-    shingler: _Shingler, percent: int, join: Callable[[SignatureTree], Pairs], _: pa.Array, texts: pa.Array
+    shingler: Shingler, percent: int, join: Callable[[SignatureTree], Pairs], _: pa.Array, texts: pa.Array
 ) -> list[pa.Array]:
     """All tiles of a bundle share one tree: a link is true wherever it is found."""
     shingles, bounds = shingler.sets(texts.unique())

@@ -6,16 +6,17 @@ and a task streams through the lengths alone, putting each piece into the tighte
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from shelfmark.llm.arrays import bounds_of, spread, to_binary
 from shelfmark.llm.batches import flat_map, per_worker
@@ -23,7 +24,7 @@ from shelfmark.llm.token_memo import TOKEN_ID, TokenMemo
 from shelfmark.llm.words import Words
 
 _SLICE_BYTES = 2 * 1024 * 1024
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 48
 _MOST_HOT_IDS = 1000
 _PROBE = " Two  words,\tit's\n\n12 more. "
 
@@ -151,7 +152,7 @@ class _Cutter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # If the tokenizer drops white space, a text's ids are those of its words.
-        drops_spaces = self._encode(_PROBE).ids == self._encode(_PROBE.split()).ids
+        drops_spaces = self._encode(_PROBE).ids == [i for word in _PROBE.split() for i in self._encode(word).ids]
         self._memo = TokenMemo(self._encode_words) if drops_spaces else None
 
     def cut(self, texts: pa.Array, doc_ids: pa.Array) -> tuple:
@@ -170,12 +171,14 @@ class _Cutter:
         packed, bounds = self._memo.ids(words, words.bounds)
         return packed.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
-    def _encode(self, text: str | list[str]):
-        return self._tokenizer.encode(text, is_pretokenized=not isinstance(text, str), add_special_tokens=False)
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The library is quickest on a few dozen words at a time; its offsets tell them apart again."""
         for some in batched(words, _WORDS_PER_CALL):
-            encoded = self._encode(list(some))
-            packed = np.array(encoded.ids, TOKEN_ID).tobytes()
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize
-            yield from (packed[start:end] for start, end in pairwise(bounds.tolist()))
+            encoded = self._encode(" ".join(some))
+            packed, offsets = np.array(encoded.ids, TOKEN_ID).tobytes(), encoded.offsets
+            starts = accumulate((len(word) + 1 for word in some), initial=0)
+            bounds = [TOKEN_ID.itemsize * bisect_left(offsets, (start,)) for start in starts]
+            yield from (packed[start:end] for start, end in pairwise(bounds))

@@ -2,15 +2,17 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfmark.llm import queries
-from shelfmark.llm.packing import BestFit, assemble_sequences, pack_documents
+from shelfmark.llm.packing import BestFit, _Cutter, assemble_sequences, pack_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
 
@@ -43,6 +45,15 @@ def test_each_item_goes_to_the_tightest_bin(case):
         filled[number] += length
 
 
+def test_tokenizing_word_by_word_equals_tokenizing_whole_texts():
+    fragments = [*"aZ9 \t\n\x0b\x1c\x85\xa0\u2003\u0301\u0323\u0344İΣßÅ각日🙂'.", "\u1100\u1161", "'s", "<|endoftext|>"]
+    rng, path = random.Random(24), queries.tokenizer_file(queries.PACKING_TOKENIZER)
+    rows = [(i, "".join(rng.choices(fragments, k=rng.randrange(20)))) for i in range(20_000)]
+    ids, texts = map(pa.array, zip(*rows))
+    packed = _Cutter(Path(path).read_text(encoding="utf-8"), 2048, 0).cut(texts, ids)[-1]
+    assert packed.to_pylist() == [piece[-1] for piece in expected_pieces(rows, path, 2048)]
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(9)
