@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_groups, with_results
 from shelfmark.llm.frames import attach, component_ids, disclose, enclose, into_tiles
+from shelfmark.llm.key_groups import group_by_shared_keys
 from shelfmark.llm.shingles import Shingler, meeting_keys
 from shelfmark.llm.signature_tree import Pairs, SignatureTree
 from shelfmark.plans.checkpoints import checkpoint, stage
@@ -49,7 +50,7 @@ class JaccardJoin:
             documents.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash"),
             ["text"],
             partial(_describe, self._shingler, percent),
-            "node binary, n_shingles long, keys array<long>",
+            "node binary, n_shingles long, keys binary",
         )
         self._profiles = checkpoint(described.drop("text"))
 
@@ -115,16 +116,10 @@ class JaccardJoin:
         )
 
     def _groups(self) -> DataFrame:
-        """The groups of each class. A key's group is named after the first class that has the key.
-
-        So the many keys that two near copies share lead to one group, not to one each.
-        """
+        """Each ``group`` of each class, with the class's size and the hash of one of its texts."""
         with_set = self._profiles.where("node IS NOT NULL").withColumn("tag", F.xxhash64("node"))
-        entries = with_set.selectExpr("explode(keys) AS key", "tag")
-        shared = entries.groupBy("key").agg(F.expr("min(tag) AS group"), F.expr("max(tag) AS last"))
-        memberships = attach(entries, shared.where("group < last").drop("last"), "key").select("tag", "group")
         classes = with_set.groupBy("tag", "node", "n_shingles").agg(F.expr("min(text_hash) AS text_hash"))
-        return memberships.distinct().join(classes, "tag").drop("tag")
+        return group_by_shared_keys(with_set).join(classes, "tag").drop("tag")
 
 
 def _describe(shingler: Shingler, percent: int, texts: pa.Array) -> tuple:

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_lists
+from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_binary
 from shelfmark.llm.batches import sum_over_tasks
+from shelfmark.llm.key_groups import KEY
 from shelfmark.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
 
 _COUNTER_BITS = 19
@@ -49,7 +50,7 @@ class Shingler:
 
 
 def meeting_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> pa.Array:
-    """A list of keys for each sorted set; two sets with a Jaccard similarity of ``percent`` or more share one.
+    """The packed keys of each sorted set; two sets with a Jaccard similarity of ``percent`` or more share one.
 
     The smaller set of a pair decides which kind of key that is, so a set has the keys for every size
     from that of its smallest possible partner to its own.
@@ -66,8 +67,8 @@ def meeting_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> pa.A
     for n_parts in (fine, coarse * (coarse < fine)):
         found.append(_part_keys(shingles, bounds, n_parts, np.minimum(own, 4 * n_parts // 5)))
     row, keys = map(np.concatenate, zip(*found))
-    by_row = keys[np.argsort(row, kind="stable")].view(np.int64)
-    return to_lists(by_row, bounds_of(np.bincount(row, minlength=len(sizes))))
+    by_row = keys[np.argsort(row, kind="stable")]
+    return to_binary(by_row, bounds_of(np.bincount(row, minlength=len(sizes))) * KEY.itemsize)
 
 
 def _part_count(n_keys: np.ndarray) -> np.ndarray:
