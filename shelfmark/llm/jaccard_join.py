@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents on their word shingles.
 
 Each document gets a few keys, such that similar documents share one. Most documents share none, and
-their texts are never shuffled. The others meet in groups, which are split into bounded tiles and joined
+are compared with nothing. The others meet in groups, which are split into bounded tiles and joined
 by a :class:`SignatureTree`. Documents with equal sets are one *class* (``node``) and are compared once.
 
 Shingles are compared by 64-bit fingerprints and sets by 128-bit ones.
@@ -22,11 +22,14 @@ from shelfmark.llm.frames import attach, component_ids, disclose, enclose, into_
 from shelfmark.llm.key_groups import group_by_shared_keys
 from shelfmark.llm.shingles import Shingler, meeting_keys
 from shelfmark.llm.signature_tree import Pairs, SignatureTree
-from shelfmark.plans.checkpoints import checkpoint, stage
+from shelfmark.plans.checkpoints import Staged, checkpoint, stage
+from shelfmark.plans.components import component_roots
 
 _BUNDLE_BYTES = 2 * 1024 * 1024
-# What a set costs in a tile besides its shingles; this bounds the number of tiny sets there.
-_SET_WEIGHT = 100
+# What a set costs in a tile; the constant bounds the number of tiny sets there.
+_WEIGHT = "n_shingles + 100"
+# Pairing up more blocks than this would cost more than first looking for near copies among them.
+_MOST_PAIRED_BLOCKS = 4
 
 
 class JaccardJoin:
@@ -88,7 +91,8 @@ class JaccardJoin:
         """
         with_set = self._profiles.where("node IS NOT NULL")
         classes = stage(with_set.groupBy("node").agg(F.expr("min(doc_id) AS class_id")))
-        links = self._links(SignatureTree.all_pairs).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links = self._links(into_tiles(self._groups(), _WEIGHT, self._block_shingles), SignatureTree.all_pairs)
+        links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         for end in "ab":
             links = attach(links, classes.select(f"node AS {end}", f"class_id AS id_{end}"), end)
         members = attach(self._profiles.select("doc_id", "node"), classes, "node", "left")
@@ -100,12 +104,26 @@ class JaccardJoin:
     def _labelled(self) -> DataFrame:
         """The documents, with a ``root`` and a ``component_id`` if they link with any other."""
         rows = self._profiles.drop("keys")
-        components = component_ids(rows.select("doc_id", "node"), self._links(SignatureTree.spanning_pairs))
+        components = component_ids(rows.select("doc_id", "node"), self._spanning_links())
         return attach(rows, components, "node", "left")
 
-    def _links(self, join: Callable[[SignatureTree], Pairs]) -> DataFrame:
-        """Send one text of each class to its tiles, and join the classes ``a`` and ``b`` there."""
-        tiles = into_tiles(checkpoint(self._groups()), f"n_shingles + {_SET_WEIGHT}", self._block_shingles)
+    def _spanning_links(self) -> DataFrame:
+        """Enough links to connect every component.
+
+        A huge group mostly holds near copies. Those are connected first, at a cost in proportion to their
+        number, and then need not meet each other again: only the rest of the group is compared with all of it.
+        """
+        members = self._groups()
+        blocks = F.expr(f"ceil(sum({_WEIGHT}) / {self._block_shingles}) AS blocks")
+        huge = stage(members.groupBy("group").agg(blocks).where(f"blocks > {_MOST_PAIRED_BLOCKS}"))
+        if huge.is_empty:
+            return self._links(into_tiles(members, _WEIGHT, self._block_shingles), SignatureTree.spanning_pairs)
+        roots = component_roots(self._links(_two_random_tiles(members, huge), SignatureTree.spanning_pairs))
+        tiles = into_tiles(_unsettled(members, roots), _WEIGHT, self._block_shingles, is_guest="root = main_root")
+        return self._links(tiles, SignatureTree.spanning_pairs).union(roots.frame)
+
+    def _links(self, tiles: DataFrame, join: Callable[[SignatureTree], Pairs]) -> DataFrame:
+        """Send one text of each class to its ``tiles``, and join the classes ``a`` and ``b`` there."""
         routes = tiles.groupBy("text_hash").agg(F.expr("collect_set(tile) AS tiles"))
         texts = attach(self._documents.selectExpr("text", "xxhash64(text) AS text_hash"), routes, "text_hash")
         return map_groups(
@@ -119,7 +137,30 @@ class JaccardJoin:
         """Each ``group`` of each class, with the class's size and the hash of one of its texts."""
         with_set = self._profiles.where("node IS NOT NULL").withColumn("tag", F.xxhash64("node"))
         classes = with_set.groupBy("tag", "node", "n_shingles").agg(F.expr("min(text_hash) AS text_hash"))
-        return group_by_shared_keys(with_set).join(classes, "tag").drop("tag")
+        return checkpoint(group_by_shared_keys(with_set).join(classes, "tag").drop("tag"))
+
+
+def _two_random_tiles(members: DataFrame, huge: Staged) -> DataFrame:
+    """Deal each class into two of the tiles of its first huge group, so that the tiles' components overlap."""
+    return (
+        attach(members, huge, "group")
+        .groupBy("text_hash")
+        .agg(F.expr("min(group) AS group"), F.expr("min_by(blocks, group) AS blocks"))
+        .selectExpr("*", "explode(array(0, 1)) AS draw")
+        .selectExpr("text_hash", "xxhash64(group, pmod(xxhash64(text_hash, draw), blocks)) AS tile")
+    )
+
+
+def _unsettled(members: DataFrame, roots: Staged) -> DataFrame:
+    """The groups that still hold several components, with each member's ``root`` and the heaviest, ``main_root``."""
+    rooted = attach(members, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mains = (
+        rooted.groupBy("group", "root")
+        .agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+        .groupBy("group")
+        .agg(F.expr("max(struct(weight, root)).root AS main_root"), F.expr("count(*) AS n_roots"))
+    )
+    return checkpoint(attach(rooted, mains.where("n_roots > 1").drop("n_roots"), "group"))
 
 
 def _describe(shingler: Shingler, percent: int, texts: pa.Array) -> tuple:
