@@ -18,6 +18,7 @@ LINE_RULES = ("navigation", "boilerplate", "punctuation")
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = r"[#*$%&|<>!?=~^_]{2,}"
 _SENTENCE_END = r"""[.!?:;…。！？؟।]["'”’»)\]」]*\z"""
+_SENTENCE_BREAK = r"""[.!?]["'”’»)\]]*\s|[。！？؟।]"""
 _MENU_SEPARATOR = r" [|>»›•·]\s"
 _REPEAT_WORDS = 3
 
@@ -45,7 +46,8 @@ class QualityRules:
         max_repeat_percent: So do those with more of their words in three-word windows that recur.
         max_noise_share: The runs of symbols, such as ``***`` or ``!!``, that a line may have per word.
         max_separator_share: The menu separators that a line with several of them may have per word.
-        max_notice_chars: A longer line is prose even if it mentions a notice.
+        max_notice_chars: A longer line is prose even if it mentions a notice, or breaks off in
+            mid-sentence after one has ended in its second half.
         max_lost_share: The share of its line characters that a document may lose and still be kept.
     """
 
@@ -99,11 +101,12 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
     is_label = is_short & line.rlike(rf"(?i)\A[\s\p{{Punct}}]*(?:{'|'.join(_LINK_LABELS)})[\s\p{{Punct}}]*\z")
     is_notice = is_short & line.rlike(rf"(?iu)\b(?:{'|'.join(_NOTICES)})")
     ends_sentence = F.right(F.rtrim(line, F.lit(" \t\v\f\r")), F.lit(8)).rlike(_SENTENCE_END)
+    breaks_off = ~is_short & F.right(line, F.shiftright(F.length(line), 1)).rlike(_SENTENCE_BREAK)
     return (
         F.when(~line.rlike(WORD_PATTERN), None)
         .when(is_label | is_dense(_MENU_SEPARATOR, rules.max_separator_share), "navigation")
         .when(is_notice, "boilerplate")
-        .when(~ends_sentence | is_dense(_NOISE, rules.max_noise_share), "punctuation")
+        .when(~(ends_sentence | breaks_off) | is_dense(_NOISE, rules.max_noise_share), "punctuation")
         .alias("rule")
     )
 

@@ -23,6 +23,8 @@ LINES = {
     'She asked: "Is x > y?" \r': None,
     "これは文です。": None,
     "  ": None,
+    f"{PARAGRAPH.replace('word', 'other')} Then it breaks off in the": None,
+    f"Tags. {' '.join(f'tag{i}' for i in range(35))}": "punctuation",
     f"They argued about the privacy policy {PARAGRAPH.replace('word', 'other')}": None,
 }
 
