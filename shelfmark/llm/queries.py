@@ -61,11 +61,14 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feistel_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the documents into 24 shards that are balanced by rows, and list each with its stored size."""
+    """Shuffle the documents into 24 shards that are balanced by rows, and list each with its stored size.
+
+    A null text has the size and the checksum of an empty one.
+    """
     return assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
-        "crc32(text) AS text_crc32",
+        "coalesce(crc32(text), 0) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",

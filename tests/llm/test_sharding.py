@@ -72,3 +72,8 @@ def test_query_lists_every_document_once(spark):
     assert_gapless_and_even(placed, 24)
     texts = [(doc_id, text.encode()) for doc_id, text in shared_rows("documents", "doc_id", "text")]
     assert_same_rows([row[:4] for row in placed], [(i, len(text) + 8, zlib.crc32(text), "rows") for i, text in texts])
+
+
+def test_a_null_text_is_listed_like_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.feistel_sharding(spark, str(tmp_path)).select("size", "text_crc32"), [(8, 0), (8, 0)])
