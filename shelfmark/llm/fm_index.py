@@ -152,7 +152,8 @@ class _MinTree:
         if len(missed := np.flatnonzero(~hits.any(axis=1))):
             block[missed] = self._above.nearest_below(block[missed] + direction, bounds[missed], direction)
             hits[missed] = self._blocks[block[missed]] < bounds[missed, None]
-        return block * _FAN_OUT + (hits.argmax(axis=1) if direction > 0 else _FAN_OUT - 1 - hits[:, ::-1].argmax(axis=1))
+        offset = hits.argmax(axis=1) if direction > 0 else _FAN_OUT - 1 - hits[:, ::-1].argmax(axis=1)
+        return block * _FAN_OUT + offset
 
 
 def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
