@@ -4,6 +4,7 @@ Large results, such as texts and token ids, are reported by their sizes and dige
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def sql_statement(query: str) -> str:
+    """An independent DuckDB statement of the result of one of the three deduplication queries."""
+    return resources.files(__package__).joinpath(f"{query}.sql").read_text(encoding="utf-8")
+
+
 def in_fold(fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder by 5; false for a null id."""
     return F.expr(f"crc32(string(doc_id)) % 5 <=> {fold}")

@@ -4,9 +4,11 @@ import os
 import random
 import re
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from shelfmark.llm.queries import sql_statement
 from shelfmark.plans.literals import small_table
 
 SCHEMA = "doc_id long, text string"
@@ -73,5 +75,13 @@ def shared_rows(table, *columns, scale="sf0.01"):
     return list(zip(*(data[name].to_pylist() for name in columns)))
 
 
+def stated_rows(query):
+    """What a query's SQL statement gives on the shared tables."""
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{shared_folder()}/{table}.parquet'")
+        return database.execute(sql_statement(query)).fetchall()
+
+
 def with_clashing_columns(table):
     return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING))

@@ -13,7 +13,7 @@ from shelfmark.llm.fm_index import FMIndex, WaveletTree
 from shelfmark.llm.substring_dedup import remove_repeats
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import documents, edited, prose, shared_folder, shared_rows, with_odd_rows, words_of
+from tests.llm.corpus import documents, edited, prose, shared_folder, shared_rows, stated_rows, with_odd_rows, words_of
 
 TEXTS = st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=40), min_size=1, max_size=6)
 
@@ -84,9 +84,10 @@ def test_the_layout_around_a_cut_stays(spark):
     assert_same_rows(result.select("doc_id", "kept_text", "spans"), expected)
 
 
-def test_query_equals_brute_force(spark):
+def test_query_equals_brute_force_and_its_sql(spark):
     expected = [
         (doc_id, n_words, n_words - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, n_words, kept in brute_force.words_left(shared_rows("documents", "doc_id", "text"), 50)
     ]
     assert_same_rows(queries.substring_dedup(spark, shared_folder()), expected)
+    assert_same_rows(stated_rows("substring_dedup"), expected)
