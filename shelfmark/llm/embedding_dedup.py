@@ -1,9 +1,10 @@
-"""Near-duplicate vectors, found by an exact range join on the angle between them.
+"""Near-duplicate vectors, found by an exact range join on the distance between their unit vectors.
 
 Pivots drawn from the data divide each label's vectors into cells: a vector is at home with its nearest
-pivot. If ``x`` lies within the angle ``r`` of a vector at home with ``q``, the triangle inequality gives
-``d(x, q) <= d(x, home of x) + 2 r``. So only such boundary vectors visit the cell of ``q`` as guests, and
-each cell is joined on its own (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
+pivot. The way between two linked vectors of different cells crosses the boundary of those cells, so by
+the triangle inequality their distances from it add up to at most the range ``r``. It is enough, then, that
+one cell sends the other its vectors within ``r`` of the boundary as guests, or that both send those within
+``r / 2``. Each cell is joined on its own (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
 """
 
 import math
@@ -15,16 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import to_lists, unite
+from shelfmark.llm.arrays import from_binary, to_binary, to_lists, unite
 from shelfmark.llm.batches import map_groups
 from shelfmark.llm.frames import attach, component_ids, disclose, enclose, into_tiles
 from shelfmark.plans.checkpoints import checkpoint
 
 _MOST_PIVOTS = 512
-# Exceeds the rounding error of an angle, which is largest near 0.
-_ANGLE_SLACK = 1e-6
+# Among fewer pivots most vectors are close to every boundary, and visits both ways would double the guests.
+_PIVOTS_FOR_MUTUAL_VISITS = 32
+# Exceeds the rounding error of a distance, which is largest near 0.
+_SLACK = 1e-6
 _ROWS_PER_PRODUCT = 256
-_VISIT = "struct<cell: long, is_guest: boolean>"
+_VISIT = "struct<cell: long, is_guest: boolean, yields_to: long>"
 
 
 def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.93, block_values: int = 500_000) -> DataFrame:
@@ -51,11 +54,11 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.93, block_value
         .groupBy(F.xxhash64("label", F.size("vector")).alias("space"), "node", "vector")
         .agg(F.expr("count(*) AS copies"))
     )
-    placed = checkpoint(_place_in_cells(points, math.acos(min_cosine), block_values))
+    placed = checkpoint(_place_in_cells(points, math.sqrt(2 - 2 * min_cosine), block_values))
     tiles = into_tiles(placed, "size(vector) + 8", block_values, "is_guest")
     joined = checkpoint(
         map_groups(
-            tiles.select("tile", "node", "vector", "copies", "is_guest", "side"),
+            tiles.select("tile", "node", "vector", "visited", "copies", "is_guest", "yields_to", "side"),
             partial(_join_tile, min_cosine),
             "node binary, root binary, n_links long",
         )
@@ -77,7 +80,11 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.93, block_value
 
 
 def _place_in_cells(points: DataFrame, radius: float, block_values: int) -> DataFrame:
-    """One row per vector and cell (``group``). Each bounded chunk of a space gets a copy of its pivots."""
+    """One row per vector and cell (``group``). Each bounded chunk of a space gets a copy of its pivots.
+
+    Two vectors that visit each other's cells meet twice. So one of them ``yields_to`` its home cell: as a
+    guest it ignores the hosts that have that cell in their bitmap ``visited``. Other rows yield to -1.
+    """
     spaces = points.groupBy("space").agg(
         F.expr(f"ceil(sum(size(vector) + 64) / {block_values}) AS chunks"),
         F.expr(f"ceil(count(*) / least(sqrt(count(*)) / 8, {_MOST_PIVOTS})) AS vectors_per_pivot"),
@@ -89,11 +96,11 @@ def _place_in_cells(points: DataFrame, radius: float, block_values: int) -> Data
     )
     chunks = members.union(pivots).selectExpr("xxhash64(space, chunk) AS chunk", "is_pivot", *points.columns)
     vector_type = points.schema["vector"].dataType.simpleString()
-    schema = f"cells array<{_VISIT}>, space long, node binary, vector {vector_type}, copies long"
+    schema = f"cells array<{_VISIT}>, visited binary, space long, node binary, vector {vector_type}, copies long"
     return (
         map_groups(chunks, partial(_choose_cells, radius), schema)
-        .selectExpr("inline(cells)", *points.columns)
-        .selectExpr("xxhash64(space, cell) AS group", "is_guest", "node", "vector", "copies")
+        .selectExpr("inline(cells)", "visited", *points.columns)
+        .selectExpr("xxhash64(space, cell) AS group", "is_guest", "yields_to", "visited", "node", "vector", "copies")
     )
 
 
@@ -103,21 +110,37 @@ def _choose_cells(radius: float, _: pa.Array, is_pivot: pa.Array, *point: pa.Arr
     members = _unit_rows(vectors.filter(is_member))
     if is_pivot.true_count:
         pivots = _unit_rows(vectors.filter(is_pivot).take(pc.sort_indices(nodes.filter(is_pivot))))
-        angles = np.arccos(np.clip(members @ pivots.T, -1, 1))
     else:
-        angles = np.zeros((len(members), 1))
-    home, cells = angles.argmin(axis=1)[:, None], np.arange(angles.shape[1])
-    is_near = angles <= angles.min(axis=1, keepdims=True) + 2 * radius + _ANGLE_SLACK
-    # Of two cells only one visits the other, so that a pair is found once. Parity evens out the visits.
-    is_due = (cells == home) | ((cells > home) == ((cells + home) % 2 == 0))
-    row, cell = np.nonzero(is_near & is_due)
-    visits = pa.StructArray.from_arrays([cell, cell != home[row, 0]], ["cell", "is_guest"])
-    return to_lists(visits, np.searchsorted(row, np.arange(len(members) + 1))), *(c.filter(is_member) for c in point)
+        pivots = members[:1]
+    cosines = members @ pivots.T
+    home, cells = cosines.argmax(axis=1), np.arange(len(pivots))
+    # Of two cells one leads in visiting the other. Parity evens out the visits.
+    leads = (cells > cells[:, None]) == ((cells + cells[:, None]) % 2 == 0)
+    reach = radius * (0.5 if len(pivots) >= _PIVOTS_FOR_MUTUAL_VISITS else leads)
+    # A vector's cosines with two pivots differ by its distance from their boundary times their own distance.
+    widest_gap = reach * np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0)) + _SLACK
+    is_visited = cosines.max(axis=1, keepdims=True) - cosines <= widest_gap[home]
+
+    row, cell = np.nonzero(is_visited)
+    is_guest = cell != home[row]
+    yields_to = np.where(is_guest & ~leads[home[row], cell], home[row], -1)
+    visits = pa.StructArray.from_arrays([cell, is_guest, yields_to], ["cell", "is_guest", "yields_to"])
+    bitmaps, rows = np.packbits(is_visited, axis=1), np.arange(len(members) + 1)
+    return (
+        to_lists(visits, np.searchsorted(row, rows)),
+        to_binary(bitmaps.ravel(), rows * bitmaps.shape[1]),
+        *(column.filter(is_member) for column in point),
+    )
 
 
-def _join_tile(min_cosine: float, _: pa.Array, nodes: pa.Array, vectors: pa.Array, *flags: pa.Array) -> tuple:
+def _join_tile(
+    min_cosine: float, _: pa.Array, nodes: pa.Array, vectors: pa.Array, visited: pa.Array, *flags: pa.Array
+) -> tuple:
     """Each linked vector's count of links within the tile, and one vector that stands for its component there."""
-    copies, is_guest, side = (column.to_numpy(zero_copy_only=False) for column in flags)
+    copies, is_guest, yields_to, side = (column.to_numpy(zero_copy_only=False) for column in flags)
+    bitmaps = from_binary(visited)[0].reshape(len(nodes), -1)
+    # The last column stands for the cell -1, which nobody visits.
+    is_visited = np.unpackbits(bitmaps, axis=1, count=8 * bitmaps.shape[1] + 1).view(bool)
     unit, root = _unit_rows(vectors), np.arange(len(nodes))
     n_links = np.zeros(len(nodes), np.int64)
     hosts, others = np.flatnonzero((side <= 0) & ~is_guest), np.flatnonzero(side >= 0)
@@ -127,7 +150,8 @@ def _join_tile(min_cosine: float, _: pa.Array, nodes: pa.Array, vectors: pa.Arra
         # Two hosts of the same block meet once, when the earlier of them is on the left.
         right = others[is_foreign[others] | (others > left[0])]
         a, b = np.nonzero((unit[left] @ unit[right].T >= min_cosine) & (is_foreign[right] | (right > left[:, None])))
-        a, b = left[a], right[b]
+        is_counted = ~is_visited[left[a], yields_to[right[b]]]
+        a, b = left[a[is_counted]], right[b[is_counted]]
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
         root = unite(root, a, b)
