@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import bounds_of, spread
 from shelfmark.llm.batches import with_results
 from shelfmark.llm.license_templates import standard_templates
-from shelfmark.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
+from shelfmark.llm.words import Words, gram_hashes, without_marks
 
-# Typographic marks and variant spellings, with plain forms of the same length in UTF-8.
-_MARKS = [mark.encode() for mark in "\N{NO-BREAK SPACE}©«»‐‑–—‘’“”"]
-_VARIANTS = {mark: b" " * len(mark) for mark in _MARKS} | {b"licenc": b"licens"}
 _ROUNDING = 1e-9
 
 
@@ -66,7 +63,7 @@ class _Match(NamedTuple):
 class _Scanner:
     def __init__(self, templates: Sequence[tuple[str, str]], min_dice: float):
         self._licenses, self._min_dice = [name for name, _ in templates], min_dice
-        words = _normal_words([wording.encode() for _, wording in templates])
+        words = _normal_words(pa.array([wording for _, wording in templates], pa.string()))
         if not templates or (words.counts < 2).any():
             raise ValueError("there must be templates, each of at least two words")
         bigrams = gram_hashes(words.hashes(), 2)
@@ -81,7 +78,7 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> list:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        words = _normal_words(raw)
+        words = _normal_words(texts)
         bigrams = gram_hashes(words.hashes(), 2)
         matches: dict[int, list[_Match]] = {}
         for row, template in self._candidates(bigrams, words.bounds):
@@ -135,12 +132,6 @@ class _Scanner:
                 yield best
 
 
-def _normal_words(texts: list[bytes]) -> Words:
-    """Lower-case runs of letters and digits, at the same byte positions as in ``texts``."""
-    plain = []
-    for text in map(bytes.lower, texts):
-        for variant, form in _VARIANTS.items():
-            if variant[0] in text:
-                text = text.replace(variant, form)
-        plain.append(text)
-    return Words(pa.array(plain, pa.large_binary()), LETTERS_AND_DIGITS)
+def _normal_words(texts: pa.Array) -> Words:
+    """Lower-case words without punctuation and with one spelling of "license", at their byte positions in ``texts``."""
+    return Words(texts, lambda data: without_marks(data).replace(b"licenc", b"licens"))

@@ -24,7 +24,7 @@ from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_lists
 from shelfmark.llm.batches import in_slices, map_partitions, sum_over_tasks, with_results
 from shelfmark.llm.frames import disclose
 from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt
-from shelfmark.llm.words import ASCII_LOWER_CASE, Words
+from shelfmark.llm.words import Words
 from shelfmark.plans.checkpoints import checkpoint
 
 _SMOOTHING = 0.5
@@ -177,7 +177,7 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and how many each has."""
-    words = Words(texts, ASCII_LOWER_CASE)
+    words = Words(texts, bytes.lower)
     ending_starts = np.maximum(words.ends - _ENDING_BYTES, words.starts)
     endings = mix(words.read(ending_starts, words.ends - ending_starts)).view(np.int64)
     tokens = words.hashes().view(np.int64) & ~_ENDING_MASK | endings & _ENDING_MASK

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_binary
 from shelfmark.llm.batches import sum_over_tasks
 from shelfmark.llm.key_groups import KEY
-from shelfmark.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
+from shelfmark.llm.words import Words, gram_hashes
 
 _COUNTER_BITS = 19
 # Below either limit too many parts of a set would be empty, and so equal for unrelated sets.
@@ -28,7 +28,7 @@ class Shingler:
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of all texts, and the bounds between the texts."""
-        words = Words(texts, ASCII_LOWER_CASE)
+        words = Words(texts, bytes.lower)
         hashes = words.hashes()
         counts = np.maximum(words.counts - self._size + 1, np.minimum(words.counts, 1))
         bounds = bounds_of(counts)
@@ -109,7 +109,7 @@ def _word_commonness(documents: DataFrame) -> Broadcast:
     def count(parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
         counters = np.zeros(2**_COUNTER_BITS, np.int64)
         for part in parts:
-            hashes = Words(part.column(0), ASCII_LOWER_CASE).hashes()
+            hashes = Words(part.column(0), bytes.lower).hashes()
             np.add.at(counters, (hashes >> (64 - _COUNTER_BITS)).view(np.int64), 1)
         return counters, int(counters.any())
 

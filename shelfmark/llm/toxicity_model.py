@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from shelfmark.llm import gru
 from shelfmark.llm.arrays import bounds_of, mix, spread
-from shelfmark.llm.words import LETTERS_AND_DIGITS, Words
+from shelfmark.llm.words import Words, without_marks
 
 WINDOW, STRIDE = 32, 24
 
@@ -36,7 +36,7 @@ class _Reading:
     """Some texts as overlapping windows over a list of their distinct words; -1 pads a short text."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+        words = Words(pc.utf8_lower(texts), without_marks)
         coded = pa.array(words.hashes()).dictionary_encode()
         codes, sample = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
         sample[codes] = np.arange(len(codes))

@@ -1,6 +1,7 @@
 """The words of a batch of texts, as arrays. A word is a run of anything but ASCII white space."""
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,10 @@ import pyarrow as pa
 from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_binary
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-ASCII_LOWER_CASE = bytes(range(256)).lower()
-# Also turns every ASCII character that is no letter or digit into a space.
-LETTERS_AND_DIGITS = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", ASCII_LOWER_CASE)
 
+_WITHOUT_ASCII_MARKS = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower())
+# The Latin-1, general and CJK punctuation in UTF-8: U+00A0 to U+00BF, U+2000 to U+207F and U+3000 to U+303F.
+_WIDE_MARK = re.compile(rb"\xc2[\xa0-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]")
 _BLOCK = 8
 _BLOCK_MASKS = np.array([256**size - 1 for size in range(_BLOCK + 1)], np.uint64)
 
@@ -44,7 +45,7 @@ class Spans:
 
 
 class Words(Spans):
-    """All words of some texts, in order, with their UTF-8 bytes mapped through ``translation``.
+    """All words of some texts, in order, after ``normalize``, which must keep the number of UTF-8 bytes.
 
     Attributes:
         origins: Where each text starts in ``data``, and where one more would; a space lies between them.
@@ -52,9 +53,9 @@ class Words(Spans):
         counts: The number of words of each text. A null text has none.
     """
 
-    def __init__(self, texts: pa.Array, translation: bytes | None = None):
+    def __init__(self, texts: pa.Array, normalize: Callable[[bytes], bytes] = bytes):
         raw = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
-        data = b" ".join([b"", *raw, b""]).translate(translation)
+        data = normalize(b" ".join([b"", *raw, b""]))
         codes = np.frombuffer(data, np.uint8)
         self._blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
         edges = np.flatnonzero(self._blank[1:] != self._blank[:-1])
@@ -69,6 +70,11 @@ class Words(Spans):
         return to_binary(codes[~self._blank], bounds_of(self.ends - self.starts))
 
 
+def without_marks(data: bytes) -> bytes:
+    """Lower-case A to Z, and turn each byte of punctuation, typographic quotes and spaces included, into a space."""
+    return _WIDE_MARK.sub(lambda mark: b" " * len(mark[0]), data.translate(_WITHOUT_ASCII_MARKS))
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive words, built from runs of half the size."""
     covered = 1

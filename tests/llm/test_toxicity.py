@@ -63,6 +63,14 @@ def test_unseen_forms_of_an_insult_are_known_by_their_characters(model):
     assert related > 0.5 > unrelated
 
 
+def test_typographic_marks_do_not_hide_an_insult(model):
+    words = [*prose(random.Random(23), 8), "zorgly", "w1"]
+    marks = [" ", "\N{NO-BREAK SPACE}", "—", "” “", "» «", "…", "\N{ZERO WIDTH SPACE}", "。"]
+    scores = model.score(pa.array([mark.join(words) for mark in marks]))
+    assert scores[0] > 0.5 and scores == pytest.approx(scores[0])
+    assert not model.score(pa.array(marks)).any()
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     rng = random.Random(21)
     texts = [text_with(rng, 2), text_with(rng, 0), text_with(rng, 3), "zorgly", "...", text_with(rng, 0, 500_000)]
