@@ -1,6 +1,7 @@
 """The wordings by which common licences are declared, under their SPDX identifiers."""
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+UNNAMED = "NOASSERTION"
 
 # How a one-line notice begins.
 _OPENINGS = ("licensed under", "released under", "distributed under", "available under", "SPDX-License-Identifier:")
@@ -8,10 +9,12 @@ _OPENINGS = ("licensed under", "released under", "distributed under", "available
 # The names that such a notice gives to a licence, besides its identifier.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "Apache-1.1": ["the Apache License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC0-1.0": ["Creative Commons Zero"],
+    "EPL-1.0": ["the Eclipse Public License 1.0"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "GPL-1.0-or-later": ["the GNU General Public License"],
@@ -21,12 +24,14 @@ _NAMES = {
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT-0 License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
 # The Creative Commons licences, their versions and the names of their terms.
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 _COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 
 # The granting paragraphs of licence texts and of their standard file headers.
@@ -34,8 +39,8 @@ _GNU_GRANT = """This program is free software: you can redistribute it and/or mo
     {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your
     option) any later version."""
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted
-    provided that the following conditions are met: 1. Redistributions of source code must retain the above
-    copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+    provided that the following conditions are met: Redistributions of source code must retain the above
+    copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must
     reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
     and/or other materials provided with the distribution."""
 _GRANTS = {
@@ -43,7 +48,7 @@ _GRANTS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     "BSD-2-Clause": _BSD_GRANT,
-    "BSD-3-Clause": f"""{_BSD_GRANT} 3. Neither the name of the copyright holder nor the names of its contributors
+    "BSD-3-Clause": f"""{_BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors
         may be used to endorse or promote products derived from this software without specific prior written
         permission.""",
     "GPL-2.0": _GNU_GRANT.format("General", "2"),
@@ -73,8 +78,9 @@ def standard_templates() -> list[tuple[str, str]]:
     names = dict(_NAMES)
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
+        spellings = sorted({spelled, spelled.replace("NoDerivatives", "NoDerivs")})
         for version in _COMMONS_VERSIONS:
-            names[f"CC-{terms}-{version}"] = [f"a Creative Commons {spelled} {version}"]
+            names[f"CC-{terms}-{version}"] = [f"a Creative Commons {spelling} {version}" for spelling in spellings]
     notices = [
         (identifier, f"{opening} {name}")
         for identifier, others in names.items()

@@ -4,8 +4,12 @@ A passage matches a template if the Dice coefficient of their sets of word bigra
 ``2 |P ∩ T| / (|P| + |T|)``, reaches a threshold ``d``. That bounds the passage's size: it must share
 at least ``|T| d / (2 - d)`` bigrams with the template and can have at most ``|T| (2 - d) / d``. The
 lower bound rules out nearly all templates for a document; the upper one ends the search for a passage.
+
+The notices of different licences may differ in a single word, which costs the coefficient little.
+So the coefficient finds a notice, and the words of the licence's identifier confirm its name.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of, spread
 from shelfmark.llm.batches import with_results
-from shelfmark.llm.license_templates import standard_templates
+from shelfmark.llm.license_templates import UNNAMED, standard_templates
 from shelfmark.llm.words import Words, gram_hashes, without_marks
 
 _ROUNDING = 1e-9
@@ -34,6 +38,9 @@ def scan_licenses(
     then the earlier passage and the earlier template. The list is in that order too. ``license`` and
     ``dice`` are those of the first notice, and ``licenses`` are the sorted, distinct licences.
 
+    A passage must hold every word that its template shares with the licence's identifier, such as
+    "MIT" or a version number. Otherwise it is the notice of some other licence, named "NOASSERTION".
+
     Case, punctuation, comment marks and line breaks do not matter. A null or empty text, like any
     without a notice, gets empty lists and nulls. Rows are scanned alone, so ids may be null or repeat.
 
@@ -66,6 +73,8 @@ class _Scanner:
         words = _normal_words(pa.array([wording for _, wording in templates], pa.string()))
         if not templates or (words.counts < 2).any():
             raise ValueError("there must be templates, each of at least two words")
+        identifiers = _normal_words(pa.array(self._licenses))
+        self._name_words = [own & named for own, named in zip(_word_counts(words), _word_counts(identifiers))]
         bigrams = gram_hashes(words.hashes(), 2)
         self._sets = [np.unique(bigrams[start : end - 1]) for start, end in zip(words.bounds, words.bounds[1:])]
         sizes = np.array([len(bigram_set) for bigram_set in self._sets])
@@ -79,7 +88,8 @@ class _Scanner:
     def scan(self, texts: pa.Array) -> list:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         words = _normal_words(texts)
-        bigrams = gram_hashes(words.hashes(), 2)
+        hashes = words.hashes()
+        bigrams = gram_hashes(hashes, 2)
         matches: dict[int, list[_Match]] = {}
         for row, template in self._candidates(bigrams, words.bounds):
             own = bigrams[words.bounds[row] : words.bounds[row + 1] - 1]
@@ -90,11 +100,16 @@ class _Scanner:
             for _, first, template, last, dice in sorted(found):
                 if not taken[first : last + 1].any():
                     taken[first : last + 1] = True
-                    start = words.starts[words.bounds[row] + first] - words.origins[row]
-                    end = words.ends[words.bounds[row] + last + 1] - words.origins[row]
-                    notices[row].append((self._licenses[template], dice, raw[row][start:end].decode(errors="replace")))
+                    passage = words.bounds[row] + np.arange(first, last + 2)
+                    start = words.starts[passage[0]] - words.origins[row]
+                    end = words.ends[passage[-1]] - words.origins[row]
+                    name = self._confirmed_name(template, hashes[passage])
+                    notices[row].append((name, dice, raw[row][start:end].decode(errors="replace")))
         return [notices]
 
+    def _confirmed_name(self, template: int, passage: np.ndarray) -> str:
+        return self._licenses[template] if self._name_words[template] <= Counter(passage) else UNNAMED
+
     def _candidates(self, bigrams: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a text and a template that share enough distinct bigrams."""
         known = pc.index_in(pa.array(bigrams), pa.array(self._known)).fill_null(-1).to_numpy()
@@ -132,6 +147,11 @@ class _Scanner:
                 yield best
 
 
+def _word_counts(words: Words) -> Iterator[Counter]:
+    """How often each text holds each word, by its hash."""
+    return map(Counter, np.split(words.hashes(), words.bounds[1:-1]))
+
+
 def _normal_words(texts: pa.Array) -> Words:
     """Lower-case words without punctuation and with one spelling of "license", at their byte positions in ``texts``."""
     return Words(texts, lambda data: without_marks(data).replace(b"licenc", b"licens"))

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from shelfmark.llm import queries
-from shelfmark.llm.license_templates import RESERVED, standard_templates
+from shelfmark.llm.license_templates import RESERVED, UNNAMED, standard_templates
 from shelfmark.llm.licenses import scan_licenses
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
@@ -63,6 +63,25 @@ def test_edited_several_late_and_missing_notices(spark):
     assert_same_rows(found, [(i, cases.get(text, []), *[not cases.get(text)] * 2) for i, text in rows])
 
 
+def test_a_notice_is_not_named_after_a_licence_that_it_only_resembles(spark):
+    bsd = dict(standard_templates())["BSD-3-Clause"]
+    numbered = bsd.replace("met:", "met: 1.").replace("disclaimer.", "disclaimer. 2.").replace("Neither", "3. Neither")
+    cases = {
+        "SPDX-License-Identifier: LicenseRef-Proprietary": UNNAMED,
+        "SPDX-License-Identifier: Zlib": UNNAMED,
+        "Licensed under the Apache License, Version 1.0": UNNAMED,
+        "Licensed under CC BY-SA 1.0": UNNAMED,
+        "Licensed under the GNU Lesser General Public License": UNNAMED,
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under CC BY-NC-SA 2.5": "CC-BY-NC-SA-2.5",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License": "CC-BY-NC-ND-3.0",
+        "Licensed under the MIT-0 License": "MIT-0",
+        numbered: "BSD-3-Clause",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(cases)))).select("text", "licenses")
+    assert_same_rows(found, [(text, [name]) for text, name in cases.items()])
+
+
 def test_query_finds_the_notices_and_nothing_else(spark):
     expected = [
         (doc_id, sorted(name for notice, name in NOTICES.items() if notice in text))
