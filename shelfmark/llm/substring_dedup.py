@@ -2,10 +2,11 @@
 
 Searching every document in every shard's index would be quadratic, so the shards are defined by
 content. The *anchor* of a window is the least hash among its shorter word runs (Schleimer, Wilkerson
-and Aiken, "Winnowing", 2003), and the anchor's *owner* is the first document that has it. Equal windows
-have the same owner, so it is enough that each passage goes to the shard of its owner; passages whose
-anchors no other document has go nowhere. Each shard builds an :class:`FMIndex` of its earlier passages
-and streams the later ones through it. Hashes only route: words are compared by their bytes.
+and Aiken, "Winnowing", 2003), and the anchor's *owner* is a section of the first document that has it.
+Equal windows have the same owner, so it is enough that each passage goes to the shard of its owner;
+passages whose anchors no other document has go nowhere, and the copies of a very long document are
+spread over many shards. Each shard builds an :class:`FMIndex` of its earlier passages and streams
+the later ones through it. Hashes only route: words are compared by their bytes.
 """
 
 from functools import partial
@@ -26,6 +27,8 @@ from shelfmark.plans.checkpoints import checkpoint, stage
 _PASSAGE = ["doc_id", "text_hash", "start"]
 _PASSAGE_SCHEMA = "doc_id long, text_hash long, start int"
 _ANCHOR_SHARE = 0.4
+# A shard has room for a section and about twenty copies of it.
+_SHARD_BYTES_PER_SECTION_WORD = 128
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 4_000_000) -> DataFrame:
@@ -64,14 +67,15 @@ def _shards(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     An owner with too many passages has them routed again, with whole windows as anchors. The new
     owners hold those very windows, so the other passages need only meet theirs and can be split at will.
     """
-    passages = _shared_passages(texts, window, max(1, int(window * _ANCHOR_SHARE)))
+    section_words = max(window, shard_bytes // _SHARD_BYTES_PER_SECTION_WORD)
+    passages = _shared_passages(texts, window, max(1, int(window * _ANCHOR_SHARE)), section_words)
     crowded = stage(_crowded_owners(passages, shard_bytes))
     groups = attach(passages, crowded, "owner", "anti").selectExpr("xxhash64(owner) AS group", "text", *_PASSAGE)
     if crowded.is_empty:
         return groups
     rest = checkpoint(attach(passages, crowded, "owner", "semi").select(texts.columns).distinct())
-    passages = _shared_passages(rest, window, window)
-    parts = f"if(doc_id = owner, sequence(0, parts - 1), array(pmod(xxhash64({', '.join(_PASSAGE)}), parts)))"
+    passages = _shared_passages(rest, window, window, section_words)
+    parts = f"if(doc_id = earliest, sequence(0, parts - 1), array(pmod(xxhash64({', '.join(_PASSAGE)}), parts)))"
     return groups.union(
         attach(passages, _crowded_owners(passages, shard_bytes), "owner", "left")
         .fillna({"parts": 1})
@@ -82,21 +86,24 @@ def _shards(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
 
 def _crowded_owners(passages: DataFrame, shard_bytes: int) -> DataFrame:
     parts = F.expr(f"ceil(sum(octet_length(text)) / {shard_bytes}) AS parts")
-    return passages.groupBy("owner").agg(parts).where("parts > 1")
+    return passages.groupBy("owner").agg(parts, F.expr("min(doc_id) AS earliest")).where("parts > 1")
 
 
-def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
+def _shared_passages(texts: DataFrame, window: int, anchor_words: int, section_words: int) -> DataFrame:
     """The longest runs of windows whose anchors occur in several documents and have one ``owner``."""
     schema = f"anchor long, first int, last int, {_PASSAGE_SCHEMA}"
     # Finding the anchors a second time costs less than storing them.
     anchors = flat_map(texts, partial(_find_anchors, window, anchor_words), schema)
-    owners = anchors.groupBy("anchor").agg(F.expr("min(doc_id) AS owner"), F.expr("max(doc_id) AS latest"))
+    owners = anchors.groupBy("anchor").agg(
+        F.expr(f"min_by(xxhash64(doc_id, start, first DIV {section_words}), doc_id) AS owner"),
+        F.expr("min(doc_id) < max(doc_id) AS is_shared"),
+    )
 
     def continues(before: str, after: str) -> str:
         return f"({before}.owner = {after}.owner AND {before}.last + 1 = {after}.first) IS TRUE"
 
     ranges = (
-        attach(anchors, owners.where("owner < latest").drop("latest"), "anchor")
+        attach(anchors, owners.where("is_shared").drop("is_shared"), "anchor")
         .groupBy(*_PASSAGE)
         .agg(F.expr("sort_array(collect_set(struct(first, last, owner))) AS runs"))
         .selectExpr(

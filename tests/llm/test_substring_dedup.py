@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmark.llm import queries
+from shelfmark.llm import queries, substring_dedup
 from shelfmark.llm.arrays import bounds_of
 from shelfmark.llm.fm_index import FMIndex, WaveletTree
 from shelfmark.llm.substring_dedup import remove_repeats
@@ -78,6 +78,22 @@ def test_words_left_equal_brute_force(spark, spark_without_broadcasts, rows, win
         assert row.n_removed or row.kept_text == row.text
 
 
+@pytest.mark.parametrize("n_copies", [2, 40])
+def test_the_copies_of_a_very_long_text_are_shuffled_once_and_in_bounded_groups(spark, monkeypatch, n_copies):
+    text, shard_bytes, sizes = " ".join(prose(random.Random(24), 20_000)), 40_000, []
+    map_groups = substring_dedup.map_groups
+
+    def measuring(groups, *arguments):
+        totals = groups.selectExpr("group", "length(text) AS size").groupBy("group").sum("size")
+        sizes.extend(size for _, size in totals.collect())
+        return map_groups(groups, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", measuring)
+    result = remove_repeats(documents(spark, [(i, text) for i in range(n_copies)]), shard_bytes=shard_bytes)
+    assert_same_rows(result.select("doc_id", "n_removed"), [(i, 20_000 * (i > 0)) for i in range(n_copies)])
+    assert max(sizes) <= 2 * shard_bytes and sum(sizes) < 1.3 * n_copies * len(text)
+
+
 def test_the_layout_around_a_cut_stays(spark):
     result = remove_repeats(documents(spark, [(1, "b c d"), (2, "Title\n\nb  c d\nend.\n"), (3, None)]), window=3)
     expected = [(1, "b c d", []), (2, "Title\n\nend.\n", [(1, 4)]), (3, None, [])]
