@@ -98,13 +98,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list each piece with its place and checksum."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The result of :func:`best_fit_packing` for any documents."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The result of :func:`best_fit_packing` for any documents, followed by each piece's ``ids``."""
     return pack_documents(documents, tokenizer_file(PACKING_TOKENIZER)).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
