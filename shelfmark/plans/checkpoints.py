@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.shelfmark.broadcastBytes"
@@ -80,7 +80,7 @@ def _total_bytes(schema: StructType) -> Column:
     terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
     for field in schema:
         name = "`" + field.name.replace("`", "``") + "`"
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"4 * coalesce(octet_length(string({name})), 0)")

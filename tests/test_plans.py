@@ -9,6 +9,7 @@ from shelfmark.jobs import lookups
 from shelfmark.operators import linkage
 from shelfmark.operators.report import match_report
 from shelfmark.plans.cells import Budget, split_into_cells
+from shelfmark.plans.checkpoints import stage
 
 
 @pytest.fixture
@@ -75,3 +76,9 @@ def test_only_the_cards_of_requested_authors_reach_the_title_join(request, monke
     assert sorted(linkage.link_tables(requests, catalog).pairs().collect()) == [(1, "v7"), (2, "v7")]
     wanted, cards = inputs
     assert wanted == [("ola ness7", "poems")] and {card.filed_under for card in cards} == {"ola ness7"}
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(binary(text))", "struct(text)", "map(1, text)"])
+def test_the_size_that_allows_a_broadcast_counts_long_values_of_any_type(spark, value):
+    rows = spark.range(10).selectExpr("repeat('x', 5000) AS text").selectExpr(f"{value} AS value")
+    assert stage(rows).size >= 10 * 5000
