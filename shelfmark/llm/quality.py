@@ -21,6 +21,8 @@ _SENTENCE_END = r"""[.!?:;…。！？؟।]["'”’»)\]」]*\z"""
 _SENTENCE_BREAK = r"""[.!?]["'”’»)\]]*\s|[。！？؟।]"""
 _MENU_SEPARATOR = r" [|>»›•·]\s"
 _REPEAT_WORDS = 3
+# A window's tag holds its position in these bits, and its hash in the others.
+_POSITION_MASK = 2**31 - 1
 
 # Whole lines that are the label of a link or a button.
 _LINK_LABELS = (
@@ -140,14 +142,25 @@ def _text_measures() -> dict[str, Column]:
 
 
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:
-    """Add ``starts``, the ordered positions of the windows that recur; sorting makes those neighbours."""
-    shifted = [F.slice("words", k + 1, F.size("words")).alias(f"word{k}") for k in range(_REPEAT_WORDS)]
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size("words")).alias("start"))
-    # Neighbours differ most often in their last word. Windows that overrun the text hold a null there.
-    equal = " AND ".join(f"windows[i].word{k} = get(windows, i - 1).word{k}" for k in reversed(range(_REPEAT_WORDS)))
-    twins = f"filter(sequence(0, size(words)), i -> {equal})"
-    starts = f"flatten(transform({twins}, i -> array(windows[i - 1].start, windows[i].start)))"
-    return rows.withColumn("windows", F.sort_array(windows)).withColumn("starts", F.sort_array(F.expr(starts)))
+    """Add ``starts``, the ordered positions of the windows that recur; sorting makes those neighbours.
+
+    Numbers sort far faster than words, so only the windows whose hashes recur are compared by their wording.
+    """
+
+    def with_twin(ordered: str, key: str) -> str:
+        before, own, after = (key.format(item) for item in (f"get({ordered}, i - 1)", "own", f"get({ordered}, i + 1)"))
+        return f"filter({ordered}, (own, i) -> {own} = {before} OR {own} = {after})"
+
+    window = ", ".join(f"words[start + {k}]" for k in range(_REPEAT_WORDS))
+    tag = f"(xxhash64({window}) & ~{_POSITION_MASK}L) | start"
+    tags = f"transform(slice(words, {_REPEAT_WORDS}, size(words)), (word, start) -> {tag})"
+    suspects = f"transform({with_twin('tags', f'({{}} | {_POSITION_MASK}L)')}, tag -> int(tag & {_POSITION_MASK}L))"
+    wording = f"concat_ws(' ', {window}) AS wording"
+    return (
+        rows.withColumn("tags", F.sort_array(F.expr(tags)))
+        .withColumn("windows", F.sort_array(F.expr(f"transform({suspects}, start -> struct({wording}, start))")))
+        .withColumn("starts", F.sort_array(F.expr(with_twin("windows", "{}.wording"))["start"]))
+    )
 
 
 def _words(text: Column) -> Column:

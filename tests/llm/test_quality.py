@@ -61,7 +61,8 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
 def test_the_filter_needs_no_python_and_no_shuffle_and_sorts_once(spark, capsys):
     clean_lines(queries.read_table(spark, shared_folder(), "documents")).where("kept").explain("formatted")
     plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Python", "Arrow", "Exchange")) and plan.count("arrays_zip") == 1
+    assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+    assert plan.count("xxhash64") == plan.count("concat_ws") == 1
 
 
 def test_query_measures_exactly_and_agrees_with_the_labels(spark):
@@ -71,3 +72,10 @@ def test_query_measures_exactly_and_agrees_with_the_labels(spark):
     quality = dict(shared_rows("labels", "doc_id", "quality"))
     agreement = [row.kept == quality[row.doc_id] for row in result if row.doc_id in quality and not row.base_failed]
     assert sum(agreement) >= 0.99 * len(agreement)
+
+
+def test_windows_that_merely_share_a_hash_are_no_repeats(spark):
+    # Among this many different windows, about ten pairs have the same hash in their tags.
+    distinct = " ".join(f"w{i}" for i in range(420_000))
+    result = clean_lines(documents(spark, [(1, distinct), (2, f"{distinct} w7 w8 w9 w10")]))
+    assert_same_rows(result.select("doc_id", "n_repeat_words"), [(1, 0), (2, 8)])
