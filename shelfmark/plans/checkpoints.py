@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.shelfmark.broadcastBytes"
@@ -82,6 +82,8 @@ def _total_bytes(schema: StructType) -> Column:
         name = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, IntegralType):
+            terms.append(f"{_BYTES_PER_FIELD}L * coalesce(array_size({name}), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"4 * coalesce(octet_length(string({name})), 0)")
     return F.expr(f"coalesce(sum({' + '.join(terms)}), 0) AS size")

@@ -82,3 +82,8 @@ def test_only_the_cards_of_requested_authors_reach_the_title_join(request, monke
 def test_the_size_that_allows_a_broadcast_counts_long_values_of_any_type(spark, value):
     rows = spark.range(10).selectExpr("repeat('x', 5000) AS text").selectExpr(f"{value} AS value")
     assert stage(rows).size >= 10 * 5000
+
+
+def test_the_size_of_an_array_of_integers_does_not_depend_on_their_digits(spark):
+    short, long = (stage(spark.range(10).selectExpr(f"array_repeat({value}L, 500) AS ids")) for value in (1, 2**62))
+    assert short.size == long.size >= 10 * 500 * 8
