@@ -1,9 +1,9 @@
 """Scoring documents with a language model that is trained on the corpus itself.
 
-The probability of a token is that of its *slot* in context, from a :class:`MaxEnt` model, times the
-token's smoothed share of the slot. Each of the commonest words has a slot to itself; all others, and
-unknown words, share the remaining slots by their endings. So the vocabulary is not capped: it is a
-table of exact counts, of which only a bounded head is broadcast and the tail is joined.
+A :class:`MaxEnt` model predicts a token's *slot*, and then each branch of a :class:`WordTree` down to the
+word itself, all from the context. Each of the commonest words has a slot to itself; all others, and
+unknown words, are filed under the remaining slots by their endings. The vocabulary is not capped: it is a
+table of exact counts, of which only a bounded head is broadcast and the tail is joined to the texts.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). In each step, every task runs
 gradient descent on its share of the documents, and their changes are averaged.
@@ -11,19 +11,19 @@ gradient descent on its share of the documents, and their changes are averaged.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_lists
-from shelfmark.llm.batches import in_slices, map_partitions, sum_over_tasks, with_results
+from shelfmark.llm.batches import flat_map, in_slices, map_partitions, sum_over_tasks, with_results
 from shelfmark.llm.frames import disclose
-from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt
+from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt, Step
+from shelfmark.llm.word_tree import WordTree
 from shelfmark.llm.words import Words
 from shelfmark.plans.checkpoints import checkpoint
 
@@ -64,64 +64,119 @@ def score_documents(documents: DataFrame, training: DataFrame, steps: int = 2, h
 
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.drop("text").columns]
     scored = with_results(
-        documents.select(F.struct(*others).alias("row"), "text"),
-        ["text"],
-        partial(_score, vocabulary, weights),
-        "n_tokens long, n_head long, log_counts double, log_rest double, tail array<long>",
+        vocabulary.with_tails(documents.select(F.struct(*others).alias("row"), "text")),
+        ["text", "tail"],
+        partial(_score, vocabulary.lexicon, weights),
+        "n_tokens long, n_known long, log_counts double, score double",
     )
-    scored = checkpoint(scored.drop("text").withColumn("number", F.monotonically_increasing_id()))
-    # Decimals add up to the same sum in any order.
-    gain = f"double(sum(cast(log10(1 + count / {_SMOOTHING}D) AS decimal(16, 12)))) AS gain"
-    tails = (
-        scored.selectExpr("number", "explode(tail) AS token")
-        .join(counts.where(f"count <= {vocabulary.tail_limit}").hint("merge"), "token")
-        .groupBy("number")
-        .agg(F.expr("count(*) AS n_tail"), F.expr(gain))
-    )
-    log_counts = "log_counts + coalesce(gain, 0)"
     results = {
         "n_tokens": "n_tokens",
-        "n_known": "n_head + coalesce(n_tail, 0)",
+        "n_known": "n_known",
         "train_tokens": f"{vocabulary.total}L",
-        "base_score": f"{log_counts} - n_tokens * {math.log10(vocabulary.smoothed_total)}D",
-        "score": f"{log_counts} + log_rest" if vocabulary.total else "0D",
+        "base_score": f"log_counts - n_tokens * {math.log10(vocabulary.smoothed_total)}D",
+        "score": "score" if vocabulary.total else "0D",
     }
-    joined = scored.drop("tail").join(tails, "number", "left")
-    return disclose(joined.selectExpr("row", *(f"{value} AS {name}" for name, value in results.items())), *results)
+    return disclose(scored.selectExpr("row", *(f"{value} AS {name}" for name, value in results.items())), *results)
 
 
 class _Vocabulary:
-    """What tasks need of the table of counts: its head, the words' slots and each slot's smoothed count."""
+    """The table of counts, split into a head that is broadcast and a tail that is joined."""
 
     def __init__(self, counts: DataFrame, head_size: int):
-        by_ending = counts.groupBy(F.expr(f"token & {_ENDING_MASK}")).agg(F.sum("count"), F.count("*")).collect()
-        self.total = sum(total for _, total, _ in by_ending)
-        self.smoothed_total = self.total + _SMOOTHING * (sum(distinct for _, _, distinct in by_ending) + 1)
-        # Fewer than head_size words can each have a larger share of the tokens than 1 / head_size.
-        self.tail_limit = self.total // head_size
-        head = counts.where(f"count > {self.tail_limit}").toArrow()
-        head = head.sort_by([("count", "descending"), ("token", "ascending")])
-        tokens, head_counts = head["token"].to_numpy(), head["count"].to_numpy()
-        self._head = counts.sparkSession.sparkContext.broadcast((tokens, head_counts))
+        ending = f"token & {_ENDING_MASK}"
+        runs = counts.groupBy(F.expr(ending), "count").agg(F.count("*")).toArrow()
+        endings, run_counts, sizes = (column.to_numpy() for column in runs.columns)
+        self.total = int(run_counts @ sizes)
+        self.smoothed_total = self.total + _SMOOTHING * (int(sizes.sum()) + 1)
+        falling = np.argsort(-run_counts)
+        self._tail_limit = int(run_counts[falling][np.cumsum(sizes[falling]) > head_size].max(initial=0))
+        place = f"row_number() OVER (PARTITION BY {ending}, count ORDER BY token) - 1 AS place"
+        self._tail = counts.where(f"count <= {self._tail_limit}").selectExpr("token", "count", place)
+        head = counts.where(f"count > {self._tail_limit}").toArrow().sort_by("token")
+        lexicon = _Lexicon(endings, run_counts, sizes, head["token"].to_numpy(), head["count"].to_numpy())
+        self.lexicon = counts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def with_tails(self, rows: DataFrame) -> DataFrame:
+        """Add ``tail``, which lists the words of ``text`` that are in the tail, or is null if there are none."""
+        if not self._tail_limit:
+            return rows.withColumn("tail", F.lit(None).cast("array<struct<token: long, count: long, place: int>>"))
+        # Texts whose keys collide share a longer list, which does no harm.
+        key = F.xxhash64("text")
+        tails = (
+            flat_map(rows.select("text", key), partial(_outside_head, self.lexicon), "key long, token long")
+            .join(self._tail.hint("merge"), "token")
+            .groupBy("key")
+            .agg(F.expr("collect_set(struct(token, count, place)) AS tail"))
+        )
+        return rows.withColumn("key", key).join(tails.hint("merge"), "key", "left").drop("key")
+
+
+class _Lexicon:
+    """What tasks need of the vocabulary: its head, each slot's smoothed count, and the tree over all words.
+
+    Words are numbered by slot, falling count and token. Those with the same slot and count form a *run*,
+    so a word of the tail is known by its count and its place in its run.
+    """
 
+    def __init__(
+        self, endings: np.ndarray, counts: np.ndarray, sizes: np.ndarray, head: np.ndarray, head_counts: np.ndarray
+    ):
+        """Takes how many words have each ending and count, and the head's ascending tokens with their counts."""
+        self._distinct_counts = np.union1d(counts, [0])
+        head_slots, own = _shared_slots(head), np.argsort(-head_counts, kind="stable")[:_OWN_SLOTS].copy()
+        head_slots[own] = np.arange(len(own))
+        head_keys = self._key(head_slots, head_counts)
         # Each shared slot also holds one unknown word.
-        self.masses = np.append(np.zeros(_OWN_SLOTS), np.full(SLOTS - _OWN_SLOTS, _SMOOTHING))
-        for ending, total, distinct in by_ending:
-            self.masses[_OWN_SLOTS + ending] += total + _SMOOTHING * distinct
-        own = head_counts[:_OWN_SLOTS] + _SMOOTHING
-        self.masses[: len(own)] = own
-        np.subtract.at(self.masses, _OWN_SLOTS + (tokens[:_OWN_SLOTS] & _ENDING_MASK), own)
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's slot, and its count if it is in the head, or else 0."""
-        index, counts = self._table
-        rank = index.get_indexer(tokens)
-        return np.where((rank >= 0) & (rank < _OWN_SLOTS), rank, _OWN_SLOTS + (tokens & _ENDING_MASK)), counts[rank]
-
-    @cached_property
-    def _table(self) -> tuple[pd.Index, np.ndarray]:
-        tokens, counts = self._head.value
-        return pd.Index(tokens), np.append(counts, 0)
+        singles = np.append(head_keys[own], self._key(np.arange(_OWN_SLOTS, SLOTS), 0))
+        self._keys, order = np.unique(np.append(self._key(_OWN_SLOTS + endings, counts), singles), return_index=True)
+        sizes = np.append(sizes, np.ones_like(singles))[order]
+        np.subtract.at(sizes, self._shared_run(head[own], head_counts[own]), 1)
+        self._slots, rarity = np.divmod(self._keys, len(self._distinct_counts))
+        self._counts, self._starts = self._distinct_counts[::-1][rarity], bounds_of(sizes)
+        self.masses = np.bincount(self._slots, (self._counts + _SMOOTHING) * sizes)
+        self.tree = WordTree(self._slots, self._counts + _SMOOTHING, sizes)
+
+        # A run lies in the head wholly or not at all.
+        held = sizes * np.isin(self._keys, head_keys)
+        numbers = np.repeat(bounds_of(sizes - held)[:-1], held)
+        numbers += np.arange(len(head))
+        self._head, self._numbers = head, np.empty(len(head), np.min_scalar_type(self._starts[-1]))
+        self._numbers[np.argsort(head_keys, kind="stable")] = numbers
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's number if it is in the head, or else -1."""
+        at, numbers = _positions(self._head, tokens), np.full(len(tokens), -1)
+        numbers[at >= 0] = self._numbers[at[at >= 0]]
+        return numbers
+
+    def look_up(self, tokens: np.ndarray, tails: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator[Step]]:
+        """Each token's slot and count, and the steps from the slots to the words."""
+        distinct, which = np.unique(tokens, return_inverse=True)
+        words = self.find(distinct)
+        words[words < 0] = self._starts[self._shared_run(distinct[words < 0], 0)]
+        tail, counts, places = (field.to_numpy() for field in tails.flatten().flatten())
+        at = _positions(distinct, tail)
+        words[at[at >= 0]] = (self._starts[self._shared_run(tail, counts)] + places)[at >= 0]
+        runs = (np.searchsorted(self._starts, words, "right") - 1)[which]
+        return self._slots[runs], self._counts[runs], self.tree.steps(words, which)
+
+    def _shared_run(self, tokens: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        return np.searchsorted(self._keys, self._key(_shared_slots(tokens), counts))
+
+    def _key(self, slots: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        return (slots + 1) * len(self._distinct_counts) - 1 - np.searchsorted(self._distinct_counts, counts)
+
+
+def _shared_slots(tokens: np.ndarray) -> np.ndarray:
+    return _OWN_SLOTS + (tokens & _ENDING_MASK)
+
+
+def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in ``ascending``, or -1."""
+    if not len(ascending):
+        return np.full(len(values), -1)
+    at = np.searchsorted(ascending, values)
+    return np.where(ascending.take(at, mode="clip") == values, at, -1)
 
 
 def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> Broadcast:
@@ -129,41 +184,48 @@ def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> Broadcast:
     weights = np.zeros(WEIGHT_SHAPE, np.float32)
     for step in range(steps):
         current = context.broadcast(weights)
-        share = texts.where(f"pmod(xxhash64(text), {steps}) = {step}")
-        change, n_tokens = sum_over_tasks(share, partial(_descend, vocabulary, current), weights.size, np.int16)
+        share = vocabulary.with_tails(texts.where(f"pmod(xxhash64(text), {steps}) = {step}"))
+        change, n_tokens = sum_over_tasks(share, partial(_descend, vocabulary.lexicon, current), weights.size, np.int16)
         current.unpersist()
         weights = weights + (change * _WEIGHT_UNIT / max(n_tokens, 1)).astype(np.float32).reshape(WEIGHT_SHAPE)
     return context.broadcast(weights)
 
 
-def _descend(vocabulary: _Vocabulary, weights: Broadcast, parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+def _descend(lexicon: Broadcast, weights: Broadcast, parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
     """One task's change of the weights, and the number of tokens behind it."""
-    model, n_tokens = MaxEnt(vocabulary.masses, weights.value.copy()), 0
+    model, n_tokens = MaxEnt(lexicon.value.masses, weights.value.copy()), 0
     for part in parts:
-        tokens, sizes = _tokenize(part.column(0))
-        slots, _ = vocabulary.look_up(tokens)
-        model.learn(_features(tokens, slots, sizes), slots)
+        tokens, sizes = _tokenize(part["text"])
+        slots, _, below = lexicon.value.look_up(tokens, part["tail"])
+        model.learn(_features(tokens, slots, sizes), slots, below)
         n_tokens += len(tokens)
     limits = np.iinfo(np.int16)
     return np.rint((model.weights - weights.value) / _WEIGHT_UNIT).clip(limits.min, limits.max), n_tokens
 
 
-def _score(vocabulary: _Vocabulary, weights: Broadcast, texts: pa.Array) -> tuple:
-    """The sums of each text in which the tokens outside the head count as unknown, and a list of those."""
+def _score(lexicon: Broadcast, weights: Broadcast, texts: pa.Array, tails: pa.Array) -> tuple:
+    """Each text's tokens, its known tokens, and the sums of their log10 smoothed counts and probabilities."""
     tokens, sizes = _tokenize(texts)
-    slots, counts = vocabulary.look_up(tokens)
-    in_context = MaxEnt(vocabulary.masses, weights.value).log10_probabilities(_features(tokens, slots, sizes), slots)
-    firsts, is_head = bounds_of(sizes)[:-1], counts > 0
-    n_head = np.add.reduceat(is_head, firsts, dtype=np.int64)
+    slots, counts, below = lexicon.value.look_up(tokens, tails)
+    model = MaxEnt(lexicon.value.masses, weights.value)
+    in_context = model.log10_probabilities(_features(tokens, slots, sizes), slots, below)
+    firsts = bounds_of(sizes)[:-1]
     return (
         sizes,
-        n_head,
+        np.add.reduceat(counts > 0, firsts, dtype=np.int64),
         np.add.reduceat(np.log10(counts + _SMOOTHING), firsts),
-        np.add.reduceat(in_context - np.log10(np.maximum(vocabulary.masses, _SMOOTHING))[slots], firsts),
-        to_lists(tokens[~is_head], bounds_of(sizes - n_head)),
+        np.add.reduceat(in_context, firsts),
     )
 
 
+def _outside_head(lexicon: Broadcast, texts: pa.Array, keys: pa.Array) -> tuple:
+    """The tokens that the head lacks, each after the key of its text."""
+    tokens, sizes = _tokenize(texts)
+    distinct, which = np.unique(tokens, return_inverse=True)
+    is_outside = (lexicon.value.find(distinct) < 0)[which]
+    return np.repeat(keys.to_numpy(), sizes)[is_outside], tokens[is_outside]
+
+
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     held = []
     for part in in_slices(batches):

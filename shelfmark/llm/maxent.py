@@ -1,11 +1,13 @@
 """A hashed maximum-entropy model with a class-factored softmax, over sparse batches of events.
 
 An event is a few hashed context features and a target *slot*. The model predicts the slot's class and
-then its place in the class (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Each feature
-selects one row of weights per step, so an event costs two small softmaxes.
+then its place in the class (Goodman, "Classes for Fast Maximum Entropy Training", 2001), and further steps
+may lead on to one of the slot's members. Each feature selects one row of weights per step, so an event
+costs a few small softmaxes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +25,18 @@ _SETTLING_USES = 50
 _LOGIT_LIMIT = 40
 
 
+class Step(NamedTuple):
+    """One choice among ``BRANCHING`` branches for each of some events."""
+
+    events: np.ndarray | slice
+    # A hash of the node at which each event chooses.
+    nodes: np.ndarray
+    # A table of the branches' logits under weights of zero, and each event's row in it.
+    log_shares: np.ndarray
+    offsets: np.ndarray
+    targets: np.ndarray
+
+
 class MaxEnt:
     """The model. With weights of zero it gives each slot its ``prior`` probability."""
 
@@ -30,53 +44,70 @@ class MaxEnt:
         self.weights = weights
         by_class = prior.reshape(BRANCHING, BRANCHING)
         # Row c holds the logarithms of the shares within class c, and the last row those of the classes.
-        shares = np.vstack([by_class, by_class.sum(axis=1)]) + np.finfo(np.float32).tiny
-        self._offsets = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._uses = np.zeros(len(weights), np.float32)
+        self._log_shares = log_shares(np.vstack([by_class, by_class.sum(axis=1)]))
+        self._uses = np.zeros(len(weights), np.uint32)
 
-    def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The probability of each slot, given its column of ``features``."""
+    def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
+        """The probability of each slot and of the steps ``below`` it, given its column of ``features``."""
         total = np.zeros(len(slots))
-        for rows, offsets, targets in self._steps(features, slots):
-            for batch in _batches(len(slots)):
-                odds, sums = self._odds(rows[:, batch], offsets[batch])
-                total[batch] += np.log10(odds[np.arange(len(odds)), targets[batch]] / sums)
+        for step in self._steps(slots, below):
+            rows, chances = self._rows(features, step), np.empty(len(step.targets), np.float32)
+            for batch in _batches(len(chances)):
+                odds, sums = self._odds(rows[:, batch], step, batch)
+                chances[batch] = odds[np.arange(len(odds)), step.targets[batch]] / sums
+            total[step.events] += np.log10(chances)
         return total
 
-    def learn(self, features: np.ndarray, slots: np.ndarray) -> None:
+    def learn(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> None:
         """One pass of stochastic gradient descent, in batches that take events evenly from all over the input."""
-        n_batches = max(1, len(slots) // _EVENTS_PER_BATCH)
         # Adding two weights at a time, as one complex number, halves the work of the scattered update.
         flat, lanes = self.weights.view(np.complex64).ravel(), np.arange(BRANCHING // 2)
-        for rows, offsets, targets in self._steps(features, slots):
-            uses = np.bincount(rows.ravel(), minlength=len(self.weights)).astype(np.float32)
-            self._uses += uses
-            # A row that many events of a batch update at once takes smaller steps, or it would overshoot.
-            stable = 4 * n_batches / (len(rows) * np.maximum(uses, 1))
-            rates = np.minimum(_LEARNING_RATE / np.sqrt(1 + self._uses / _SETTLING_USES), stable)
+        for step in self._steps(slots, below):
+            rows, n_batches = self._rows(features, step), max(1, len(step.targets) // _EVENTS_PER_BATCH)
+            rates = self._rates(rows, n_batches)
             for start in range(n_batches):
                 batch = slice(start, None, n_batches)
                 used = np.ascontiguousarray(rows[:, batch])
-                gradient, sums = self._odds(used, offsets[batch])
+                gradient, sums = self._odds(used, step, batch)
                 gradient /= -sums[:, None]
-                gradient[np.arange(len(gradient)), targets[batch]] += 1
-                changes = rates[used][:, :, None] * gradient
+                gradient[np.arange(len(gradient)), step.targets[batch]] += 1
+                changes = np.einsum("fe,eb->feb", rates[:, batch], gradient, order="C")
                 np.add.at(flat, (used[:, :, None] * len(lanes) + lanes).ravel(), changes.view(np.complex64).ravel())
 
-    def _steps(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The weight rows, offset rows and targets for choosing the class, and then for choosing within it."""
+    def _steps(self, slots: np.ndarray, below: Iterable[Step]) -> Iterator[Step]:
+        """Choosing the class, then the slot within it, and then whatever lies below."""
         classes, places = np.divmod(slots, BRANCHING)
         for offsets, targets in ((np.full_like(slots, BRANCHING), classes), (classes, places)):
-            rows = (features + offsets.view(np.uint64) * GOLDEN) >> (64 - _ROW_BITS)
-            yield rows.view(np.int64), offsets, targets
+            yield Step(slice(None), offsets.view(np.uint64) * GOLDEN, self._log_shares, offsets, targets)
+        yield from below
+
+    def _rows(self, features: np.ndarray, step: Step) -> np.ndarray:
+        rows = np.add(features[:, step.events], step.nodes, order="C")
+        rows >>= 64 - _ROW_BITS
+        return rows.view(np.int64)
 
-    def _odds(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self._offsets.take(offsets, axis=0)
+    def _rates(self, rows: np.ndarray, n_batches: int) -> np.ndarray:
+        """Count these uses of ``rows``, and give each its learning rate."""
+        before = self._uses.take(rows)
+        np.add.at(self._uses, rows.ravel(), np.uint32(1))
+        after = self._uses.take(rows)
+        # A row that many events of a batch update at once takes smaller steps, or it would overshoot.
+        stable = 4 * n_batches / len(rows) / (after - before).astype(np.float32)
+        return np.minimum(_LEARNING_RATE / np.sqrt(1 + after.astype(np.float32) / _SETTLING_USES), stable)
+
+    def _odds(self, rows: np.ndarray, step: Step, batch: slice) -> tuple[np.ndarray, np.ndarray]:
+        logits = step.log_shares.take(step.offsets[batch], axis=0)
         for feature in rows:
             logits += self.weights.take(feature, axis=0)
         odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
 
+def log_shares(masses: np.ndarray) -> np.ndarray:
+    """The logarithm of each mass's share of its row."""
+    masses = masses + np.finfo(np.float32).tiny
+    return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def _batches(size: int) -> Iterator[slice]:
     return (slice(start, start + _EVENTS_PER_BATCH) for start in range(0, size, _EVENTS_PER_BATCH))

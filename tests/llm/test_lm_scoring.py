@@ -8,6 +8,7 @@ from shelfmark.llm import queries
 from shelfmark.llm.arrays import mix
 from shelfmark.llm.lm_scoring import score_documents
 from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt
+from shelfmark.llm.word_tree import WordTree
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
 
@@ -59,6 +60,30 @@ def test_word_order_is_learned_from_neighbours_and_across_a_gap(spark, gap):
     assert min(gains[:10]) > max(*gains[10:], 0) + 10
 
 
+@pytest.mark.parametrize("head_size", [2**22, 150, 1])
+def test_context_tells_apart_rare_words_with_the_same_ending(spark, head_size):
+    common = " ".join(f"w{i}" for i in range(140))
+    texts = [common] * 120 + [f"open{k} close{k}ing" for k in range(8)] * 100
+    probes = documents(spark, [(8 * a + b, f"open{a} close{b}ing") for a in range(8) for b in range(8)])
+    scored = score_documents(probes, documents(spark, list(enumerate(texts))), head_size=head_size)
+    scores = np.reshape([row.score for row in sorted(scored.collect())], (8, 8))
+    assert all(row[k] > np.median(row) + 0.1 for k, row in enumerate(scores))
+
+
+def test_every_word_has_its_own_path_and_the_words_stay_a_distribution():
+    slots, masses, sizes = np.array([0, 7, 7, 7, 9]), np.array([90, 40, 2.5, 1.5, 0.5]), np.array([1, 3, 50, 70_000, 2])
+    tree, prior = WordTree(slots, masses, sizes), np.bincount(slots, masses * sizes, SLOTS)
+    words = np.arange(sizes.sum())
+    context = mix(np.arange(1, 6, dtype=np.uint64))[:, None].repeat(len(words), axis=1)
+
+    def probabilities(weights):
+        return 10 ** MaxEnt(prior, weights).log10_probabilities(context, slots.repeat(sizes), tree.steps(words, words))
+
+    untrained = probabilities(np.zeros(WEIGHT_SHAPE, np.float32))
+    np.testing.assert_allclose(untrained, masses.repeat(sizes) / prior.sum(), rtol=1e-4)
+    assert probabilities(np.random.default_rng(17).random(WEIGHT_SHAPE, np.float32)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b"), (None, None)]), documents(spark, [])).collect()
     assert sorted(row[1:] for row in scored) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
