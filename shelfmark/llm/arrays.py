@@ -50,6 +50,17 @@ def to_lists(values, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def compress_shorts(values: np.ndarray) -> bytes:
+    """Values as 16-bit integers, compressed with their high bytes apart from the low ones, which vary far more."""
+    return pa.compress(values.astype("<i2").view(np.uint8).reshape(-1, 2).T.copy(), "zstd", asbytes=True)
+
+
+def decompress_shorts(compressed: bytes, size: int) -> np.ndarray:
+    """The ``size`` values that :func:`compress_shorts` was given."""
+    low, high = np.frombuffer(pa.decompress(compressed, 2 * size, "zstd", asbytes=True), np.uint8).reshape(2, size)
+    return np.stack([low, high], axis=1).view("<i2").ravel()
+
+
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Add the edges ``a``-``b`` to a forest in which every node points to the least of its tree."""
     a, b = root[a], root[b]

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.llm.arrays import compress_shorts, decompress_shorts
+
 Kernel = Callable[..., Sequence]
 
 SLICE_BYTES = 1024 * 1024
@@ -96,6 +98,35 @@ def sum_over_tasks(
     return np.frombuffer(b"".join(row["values"] for row in summed), np.int64), summed[0].weight
 
 
+def mean_over_tasks(
+    rows: DataFrame, summarize: Callable[[Iterable[pa.RecordBatch]], tuple[np.ndarray, int]], size: int
+) -> np.ndarray:
+    """The rounded weighted mean of one long vector of 16-bit integers per task, whose stripes travel compressed."""
+
+    def length(stripe: int) -> int:
+        return size // _STRIPES + (stripe < size % _STRIPES)
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
+        vector, weight = summarize(in_slices(batches))
+        if weight:
+            for stripe, values in enumerate(np.array_split(vector.ravel(), _STRIPES)):
+                yield [stripe], [compress_shorts(values)], [weight]
+
+    def average(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
+        sums, weights = defaultdict(int), defaultdict(int)
+        for batch in batches:
+            for stripe, values, weight in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[stripe] += weight * decompress_shorts(values, length(stripe)).astype(np.int64)
+                weights[stripe] += weight
+        yield list(sums), [compress_shorts(np.rint(values / weights[stripe])) for stripe, values in sums.items()]
+
+    stripes = map_partitions(rows, emit, "stripe int, values binary, weight long").repartition("stripe")
+    means = sorted(map_partitions(stripes, average, "stripe int, values binary").collect())
+    if not means:
+        return np.zeros(size, np.int16)
+    return np.concatenate([decompress_shorts(values, length(stripe)) for stripe, values in means])
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for an object that each Python worker builds once and keeps for its later tasks.
 

@@ -10,7 +10,7 @@ gradient descent on its share of the documents, and their changes are averaged.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,14 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread, to_lists
-from shelfmark.llm.batches import flat_map, in_slices, map_partitions, sum_over_tasks, with_results
+from shelfmark.llm.arrays import GOLDEN, bounds_of, compress_shorts, decompress_shorts, mix, spread, to_lists
+from shelfmark.llm.batches import flat_map, in_slices, map_partitions, mean_over_tasks, per_worker, with_results
 from shelfmark.llm.frames import disclose
-from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt, Step
+from shelfmark.llm.maxent import SLOTS, MaxEnt, Step, weight_shape
 from shelfmark.llm.word_tree import WordTree
 from shelfmark.llm.words import Words
 from shelfmark.plans.checkpoints import checkpoint
 
+_Weights = Callable[[], np.ndarray]
+
 _SMOOTHING = 0.5
 _END_TOKEN = 0
 _OWN_SLOTS = SLOTS // 2
@@ -35,11 +37,16 @@ _ENDING_MASK = SLOTS - _OWN_SLOTS - 1
 _ENDING_BYTES = 2
 _SKIPS = (2, 3)
 _TOKENS_PER_TALLY = 4_000_000
-# Changes of weights travel as 16-bit multiples of this.
+# Weights and their changes travel as 16-bit multiples of this.
 _WEIGHT_UNIT = 2**-10
+_MOST_UNITS = 2**15 - 1
+# A task sends a whole table of changes, so it should learn from about this many tokens for each row.
+_TOKENS_PER_ROW = 8
 
 
-def score_documents(documents: DataFrame, training: DataFrame, steps: int = 2, head_size: int = 2**22) -> DataFrame:
+def score_documents(
+    documents: DataFrame, training: DataFrame, steps: int = 2, head_size: int = 2**22, weight_bytes: int = 2**26
+) -> DataFrame:
     """Train on every token of ``training``, and replace the ``text`` of each document by its scores.
 
     Tokens are words with A to Z in lower case, and then one end token; so a null or empty text has one.
@@ -53,6 +60,7 @@ def score_documents(documents: DataFrame, training: DataFrame, steps: int = 2, h
     Args:
         steps: How often the tasks' weights are averaged during the single pass over ``training``.
         head_size: The most words whose counts are broadcast.
+        weight_bytes: The size up to which the table of weights grows with the training tokens, from 8 MiB.
     """
     if steps < 1 or head_size < 1:
         raise ValueError("steps and head_size must be positive")
@@ -60,7 +68,7 @@ def score_documents(documents: DataFrame, training: DataFrame, steps: int = 2, h
     tallies = map_partitions(texts, _tally, "token long, count long")
     counts = checkpoint(tallies.groupBy("token").agg(F.expr("sum(count) AS count")))
     vocabulary = _Vocabulary(counts, head_size)
-    weights = _train(texts, vocabulary, steps)
+    weights = _train(texts, vocabulary, steps, weight_bytes)
 
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.drop("text").columns]
     scored = with_results(
@@ -179,35 +187,44 @@ def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ascending.take(at, mode="clip") == values, at, -1)
 
 
-def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> Broadcast:
-    context = texts.sparkSession.sparkContext
-    weights = np.zeros(WEIGHT_SHAPE, np.float32)
+def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int, weight_bytes: int) -> _Weights:
+    spark, shape = texts.sparkSession, weight_shape(vocabulary.total, weight_bytes)
+    tasks = max(spark.sparkContext.defaultParallelism, vocabulary.total // (steps * _TOKENS_PER_ROW * shape[0]))
+
+    def send(units: np.ndarray) -> _Weights:
+        return per_worker(spark, partial(_to_weights, compress_shorts(units), shape))
+
+    units = np.zeros(math.prod(shape), np.int32)
     for step in range(steps):
-        current = context.broadcast(weights)
         share = vocabulary.with_tails(texts.where(f"pmod(xxhash64(text), {steps}) = {step}"))
-        change, n_tokens = sum_over_tasks(share, partial(_descend, vocabulary.lexicon, current), weights.size, np.int16)
-        current.unpersist()
-        weights = weights + (change * _WEIGHT_UNIT / max(n_tokens, 1)).astype(np.float32).reshape(WEIGHT_SHAPE)
-    return context.broadcast(weights)
+        units += mean_over_tasks(share.coalesce(tasks), partial(_descend, vocabulary.lexicon, send(units)), units.size)
+        units.clip(-_MOST_UNITS, _MOST_UNITS, out=units)
+    return send(units)
+
+
+def _to_weights(compressed: bytes, shape: tuple[int, int]) -> np.ndarray:
+    return decompress_shorts(compressed, math.prod(shape)).reshape(shape) * np.float32(_WEIGHT_UNIT)
 
 
-def _descend(lexicon: Broadcast, weights: Broadcast, parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+def _descend(lexicon: Broadcast, weights: _Weights, parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
     """One task's change of the weights, and the number of tokens behind it."""
-    model, n_tokens = MaxEnt(lexicon.value.masses, weights.value.copy()), 0
+    model, n_tokens = MaxEnt(lexicon.value.masses, weights().copy()), 0
     for part in parts:
         tokens, sizes = _tokenize(part["text"])
         slots, _, below = lexicon.value.look_up(tokens, part["tail"])
         model.learn(_features(tokens, slots, sizes), slots, below)
         n_tokens += len(tokens)
-    limits = np.iinfo(np.int16)
-    return np.rint((model.weights - weights.value) / _WEIGHT_UNIT).clip(limits.min, limits.max), n_tokens
+    change = model.weights
+    change -= weights()
+    change /= _WEIGHT_UNIT
+    return np.rint(change, out=change).clip(-_MOST_UNITS, _MOST_UNITS, out=change), n_tokens
 
 
-def _score(lexicon: Broadcast, weights: Broadcast, texts: pa.Array, tails: pa.Array) -> tuple:
+def _score(lexicon: Broadcast, weights: _Weights, texts: pa.Array, tails: pa.Array) -> tuple:
     """Each text's tokens, its known tokens, and the sums of their log10 smoothed counts and probabilities."""
     tokens, sizes = _tokenize(texts)
     slots, counts, below = lexicon.value.look_up(tokens, tails)
-    model = MaxEnt(lexicon.value.masses, weights.value)
+    model = MaxEnt(lexicon.value.masses, weights())
     in_context = model.log10_probabilities(_features(tokens, slots, sizes), slots, below)
     firsts = bounds_of(sizes)[:-1]
     return (

@@ -15,14 +15,16 @@ from shelfmark.llm.arrays import GOLDEN
 
 BRANCHING = 16
 SLOTS = BRANCHING**2
-_ROW_BITS = 17
-WEIGHT_SHAPE = (2**_ROW_BITS, BRANCHING)
+# The smallest table of weights. Any table has a power of two of rows.
+WEIGHT_SHAPE = (2**17, BRANCHING)
 
 _EVENTS_PER_BATCH = 2048
 _LEARNING_RATE = 0.08
 # The learning rate of a row falls with the square root of its uses, counted in these units.
 _SETTLING_USES = 50
 _LOGIT_LIMIT = 40
+_WHOLE_ROW = np.dtype((np.void, BRANCHING * np.float32().itemsize))
+_LANES = np.arange(BRANCHING // 2)[:, None]
 
 
 class Step(NamedTuple):
@@ -46,6 +48,7 @@ class MaxEnt:
         # Row c holds the logarithms of the shares within class c, and the last row those of the classes.
         self._log_shares = log_shares(np.vstack([by_class, by_class.sum(axis=1)]))
         self._uses = np.zeros(len(weights), np.uint32)
+        self._writers = np.empty(len(weights), np.int32)
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
         """The probability of each slot and of the steps ``below`` it, given its column of ``features``."""
@@ -60,8 +63,6 @@ class MaxEnt:
 
     def learn(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> None:
         """One pass of stochastic gradient descent, in batches that take events evenly from all over the input."""
-        # Adding two weights at a time, as one complex number, halves the work of the scattered update.
-        flat, lanes = self.weights.view(np.complex64).ravel(), np.arange(BRANCHING // 2)
         for step in self._steps(slots, below):
             rows, n_batches = self._rows(features, step), max(1, len(step.targets) // _EVENTS_PER_BATCH)
             rates = self._rates(rows, n_batches)
@@ -71,8 +72,10 @@ class MaxEnt:
                 gradient, sums = self._odds(used, step, batch)
                 gradient /= -sums[:, None]
                 gradient[np.arange(len(gradient)), step.targets[batch]] += 1
-                changes = np.einsum("fe,eb->feb", rates[:, batch], gradient, order="C")
-                np.add.at(flat, (used[:, :, None] * len(lanes) + lanes).ravel(), changes.view(np.complex64).ravel())
+                for feature, rate in zip(used, rates[:, batch]):
+                    changes = rate.repeat(BRANCHING).reshape(gradient.shape)
+                    changes *= gradient
+                    self._add(feature, changes)
 
     def _steps(self, slots: np.ndarray, below: Iterable[Step]) -> Iterator[Step]:
         """Choosing the class, then the slot within it, and then whatever lies below."""
@@ -83,7 +86,7 @@ class MaxEnt:
 
     def _rows(self, features: np.ndarray, step: Step) -> np.ndarray:
         rows = np.add(features[:, step.events], step.nodes, order="C")
-        rows >>= 64 - _ROW_BITS
+        rows >>= 64 - (len(self.weights) - 1).bit_length()
         return rows.view(np.int64)
 
     def _rates(self, rows: np.ndarray, n_batches: int) -> np.ndarray:
@@ -95,6 +98,21 @@ class MaxEnt:
         stable = 4 * n_batches / len(rows) / (after - before).astype(np.float32)
         return np.minimum(_LEARNING_RATE / np.sqrt(1 + after.astype(np.float32) / _SETTLING_USES), stable)
 
+    def _add(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Add ``changes`` to ``rows``. One change per row is written whole; only repeats need the slow scatter."""
+        uses = np.arange(len(rows), dtype=np.int32)
+        self._writers[rows] = uses
+        writes = self._writers.take(rows) == uses
+        firsts, repeats = np.flatnonzero(writes), np.flatnonzero(~writes)
+        distinct = rows.take(firsts)
+        changed = self.weights.take(distinct, axis=0)
+        changed += changes.take(firsts, axis=0)
+        self.weights.view(_WHOLE_ROW).put(distinct, changed.view(_WHOLE_ROW))
+        # Adding two weights at a time, as one complex number, halves the work of the scattered update.
+        places = rows.take(repeats) * len(_LANES) + _LANES
+        pairs = changes.take(repeats, axis=0).view(np.complex64).T
+        np.add.at(self.weights.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
+
     def _odds(self, rows: np.ndarray, step: Step, batch: slice) -> tuple[np.ndarray, np.ndarray]:
         logits = step.log_shares.take(step.offsets[batch], axis=0)
         for feature in rows:
@@ -103,6 +121,14 @@ class MaxEnt:
         return odds, np.einsum("ij->i", odds)
 
 
+def weight_shape(n_events: int, most_bytes: int) -> tuple[int, int]:
+    """The shape of a table with a row for each training event, as far as ``most_bytes`` allow."""
+    rows = WEIGHT_SHAPE[0]
+    while rows < n_events and 2 * rows * _WHOLE_ROW.itemsize <= most_bytes:
+        rows *= 2
+    return rows, BRANCHING
+
+
 def log_shares(masses: np.ndarray) -> np.ndarray:
     """The logarithm of each mass's share of its row."""
     masses = masses + np.finfo(np.float32).tiny

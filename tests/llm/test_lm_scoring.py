@@ -7,7 +7,7 @@ import pytest
 from shelfmark.llm import queries
 from shelfmark.llm.arrays import mix
 from shelfmark.llm.lm_scoring import score_documents
-from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt
+from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt, weight_shape
 from shelfmark.llm.word_tree import WordTree
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
@@ -84,6 +84,14 @@ def test_every_word_has_its_own_path_and_the_words_stay_a_distribution():
     assert probabilities(np.random.default_rng(17).random(WEIGHT_SHAPE, np.float32)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_weights_grow_with_the_training_tokens_and_all_rows_are_in_reach():
+    assert [weight_shape(n, 2**26)[0] for n in (0, 200_000, 500_000, 10**9)] == [2**17, 2**18, 2**19, 2**20]
+    assert weight_shape(10**9, 2**30)[0] == 2**24
+    model = MaxEnt(np.ones(SLOTS), np.zeros(weight_shape(500_000, 2**26), np.float32))
+    model.learn(mix(np.arange(5000, dtype=np.uint64)).reshape(5, -1), np.arange(1000) % SLOTS)
+    assert all(part.any() for part in np.split(model.weights, 64))
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b"), (None, None)]), documents(spark, [])).collect()
     assert sorted(row[1:] for row in scored) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
