@@ -1,8 +1,9 @@
 """Best-fit packing of tokenized documents into training sequences.
 
 Only documents longer than a sequence are cut, as in Ding et al., "Fewer Truncations Improve Language
-Modeling" (2024). The pieces are dealt at random into *lots*. Spark sorts each lot by falling length,
-and a task streams through the lengths alone, putting each piece into the tightest open sequence.
+Modeling" (2024). Best-fit decreasing needs to know only how many pieces have each length, so it is
+planned once for all pieces, in a space that depends on the capacity alone. Spark ranks the pieces of
+each length, in random *lots* that spread the work, and a piece's rank gives its place in the plan.
 """
 
 import math
@@ -22,6 +23,7 @@ from shelfmark.llm.arrays import bounds_of, spread, to_binary
 from shelfmark.llm.batches import flat_map, per_worker
 from shelfmark.llm.token_memo import TOKEN_ID, TokenMemo
 from shelfmark.llm.words import Words
+from shelfmark.plans.checkpoints import scratch_path
 
 _SLICE_BYTES = 2 * 1024 * 1024
 _WORDS_PER_CALL = 48
@@ -38,42 +40,42 @@ def pack_documents(
     it), ``length``, ``ids`` (four little-endian bytes each), ``sequence_id`` and ``offset``. Other
     columns are dropped. Each document ends with ``end_id``, so a null or empty text is a piece of
     length 1. Rows with null or repeated ids are packed like any others, pieces of equal length go in
-    the order of their ids, and an empty table gives no rows.
+    the order of their lots and then of their ids, and an empty table gives no rows.
 
     Args:
         tokenizer_path: A file of the tokenizers library; it need only exist where the job is started.
-        lot_size: The documents that are packed together. Larger lots waste slightly less room.
+        lot_size: The documents whose pieces are ranked together. It has no effect on how full the sequences are.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
-    lots = max(1, math.ceil(documents.count() / lot_size))
+    spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cutter = per_worker(documents.sparkSession, partial(_Cutter, definition, capacity, end_id))
+    cutter = per_worker(spark, partial(_Cutter, definition, capacity, end_id))
     pieces = flat_map(
         documents.select("text", "doc_id"),
         lambda texts, doc_ids: cutter().cut(texts, doc_ids),
         "doc_id long, piece int, start long, length long, ids binary",
         _SLICE_BYTES,
     )
+    # The pieces are counted before they are placed; as Parquet, their lengths can be read without their ids.
+    path = scratch_path(spark, "pieces")
+    dealt = pieces.withColumn("lot", _lot(documents, lot_size))
+    dealt.write.parquet(path, compression="zstd")
+    dealt = spark.read.schema(dealt.schema).parquet(path)
+    plan = spark.sparkContext.broadcast(_Plan(dict(dealt.groupBy("length").count().collect()), capacity))
 
     @F.arrow_udf("sequence_id long, offset long")
-    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current = bins = None
-        for lot_column, lengths in batches:
-            places = []
-            for lot, length in zip(lot_column.to_pylist(), lengths.to_pylist()):
-                if lot != current:
-                    current, bins = lot, BestFit(capacity)
-                number, offset = bins.place(length)
-                places.append((number * lots + lot, offset))
-            yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        places = plan.value.places(lengths.to_numpy(), ranks.to_numpy())
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
+    earlier = "sum(count) OVER (PARTITION BY length ORDER BY lot) - count AS earlier"
+    rank = "earlier + row_number() OVER (PARTITION BY lot, length ORDER BY doc_id, piece, ids) - 1"
+    by_lot = dealt.groupBy("lot", "length").count().selectExpr("lot", "length", earlier)
     return (
-        pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece", _salt(documents, lot_size)), F.lit(lots)))
-        .repartitionById(lots, F.col("lot").cast("int"))
-        .sortWithinPartitions("lot", F.desc("length"), "doc_id", "piece", "ids")
-        # A place depends on the rows before it, so Spark must neither repeat the call nor filter below it.
-        .withColumn("place", place.asNondeterministic()("lot", "length"))
+        dealt.join(by_lot.hint("shuffle_hash"), ["lot", "length"])
+        .withColumn("rank", F.expr(rank))
+        .withColumn("place", place("length", "rank"))
         .select(*pieces.columns, "place.*")
     )
 
@@ -100,21 +102,36 @@ class BestFit:
         self._capacity, self._opened = capacity, 0
         self._first_leaf = 1 << capacity.bit_length()
         self._offers = [False] * (2 * self._first_leaf)
-        self._bins: list[list[int]] = [[] for _ in range(capacity)]
+        self._bins: list[list[range]] = [[] for _ in range(capacity)]
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item into the tightest bin that holds it, or a new one; return that bin and the offset."""
-        room = self._tightest(length)
-        if room is None:
-            room, number = self._capacity, self._opened
-            self._opened += 1
-        else:
-            number = self._bins[room].pop()
-            self._update(room)
-        if room > length:
-            self._bins[room - length].append(number)
-            self._update(room - length)
-        return number, self._capacity - room
+        [(bins, offset, _)] = self.place_many(length, 1)
+        return bins[0], offset
+
+    def place_many(self, length: int, n_items: int) -> list[tuple[range, int, int]]:
+        """Place equal items in turn; return runs of bins, each with its first offset and the items per bin."""
+        runs = []
+        while n_items:
+            room = self._tightest(length) or self._capacity
+            # The tightest bin stays the tightest for as long as another item fits.
+            each = min(room // length, n_items)
+            wanted = n_items // each
+            if room == self._capacity:
+                bins = range(self._opened, self._opened + wanted)
+                self._opened += wanted
+            else:
+                offered = self._bins[room].pop()
+                bins = offered[::-1][:wanted]
+                if rest := offered[:-wanted]:
+                    self._bins[room].append(rest)
+                self._update(room)
+            if left := room - each * length:
+                self._bins[left].append(bins)
+                self._update(left)
+            runs.append((bins, self._capacity - room, each))
+            n_items -= each * len(bins)
+        return runs
 
     def _tightest(self, length: int) -> int | None:
         """The least room on offer that is at least ``length``: climb to the right, then descend to the left."""
@@ -137,6 +154,32 @@ class BestFit:
             node >>= 1
 
 
+class _Plan:
+    """The places that best-fit decreasing gives to pieces, from the number of pieces of each length."""
+
+    def __init__(self, counts: dict[int, int], capacity: int):
+        bins, lengths = BestFit(capacity), sorted(counts, reverse=True)
+        runs = [run for length in lengths for run in bins.place_many(length, counts[length])]
+        self._runs = np.array([(numbers.start, numbers.step, offset, each) for numbers, offset, each in runs], np.int64)
+        self._starts = bounds_of([len(numbers) * each for numbers, _, each in runs])
+        self._longer = np.zeros(capacity + 1, np.int64)
+        self._longer[lengths] = bounds_of([counts[length] for length in lengths])[:-1]
+
+    def places(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and offset of each piece, given its rank, from 0, among those of its length."""
+        turns = self._longer[lengths] + ranks
+        run = np.searchsorted(self._starts, turns, "right") - 1
+        first, step, offset, each = self._runs[run].T
+        number, before = np.divmod(turns - self._starts[run], each)
+        return first + step * number, offset + before * lengths
+
+
+def _lot(documents: DataFrame, lot_size: int) -> Column:
+    """A piece's lot, from its ``doc_id`` and ``piece``."""
+    lots = max(1, math.ceil(documents.count() / lot_size))
+    return F.pmod(F.xxhash64("doc_id", "piece", _salt(documents, lot_size)), F.lit(lots))
+
+
 def _salt(documents: DataFrame, lot_size: int) -> Column:
     """The input partition for an id that alone would overfill a lot; other rows' lots ignore the layout."""
     hot = documents.groupBy(F.xxhash64(F.col("doc_id").cast("long"))).count().where(f"count > {lot_size}")

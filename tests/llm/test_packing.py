@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfmark.llm import queries
-from shelfmark.llm.packing import BestFit, _Cutter, assemble_sequences, pack_documents
+from shelfmark.llm.packing import BestFit, _Cutter, _lot, assemble_sequences, pack_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
 
@@ -74,6 +74,18 @@ def test_sequences_hold_every_token_once(spark, rows, name):
     assert_same_rows(assemble_sequences(packed), expected)
 
 
+@pytest.mark.parametrize("lot_size", [7, 1000])
+def test_any_lots_give_the_sequences_of_best_fit_decreasing_over_all_pieces(spark, rows, lot_size):
+    path = queries.tokenizer_file(queries.PACKING_TOKENIZER)
+    pieces = pack_documents(documents(spark, rows), path, capacity=64, lot_size=lot_size).collect()
+    levels = []
+    for length in sorted((piece.length for piece in pieces), reverse=True):
+        if fullest := max((level for level in levels if level + length <= 64), default=0):
+            levels.remove(fullest)
+        levels.append(fullest + length)
+    assert sorted(sum(p.length for p in parts) for parts in gapless_sequences(pieces, 64).values()) == sorted(levels)
+
+
 def test_places_depend_neither_on_the_layout_nor_on_a_later_filter(spark, rows):
     path = queries.tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = pack_documents(documents(spark, rows, 1), path, capacity=64, lot_size=60).collect()
@@ -84,7 +96,8 @@ def test_places_depend_neither_on_the_layout_nor_on_a_later_filter(spark, rows):
 def test_an_id_on_very_many_rows_is_spread_over_lots(spark):
     copies = spark.range(0, 600, 1, 6).selectExpr("1 AS doc_id", "'the same' AS text")
     pieces = pack_documents(copies, queries.tokenizer_file(queries.PACKING_TOKENIZER), lot_size=100).collect()
-    assert len(pieces) == 600 and len(gapless_sequences(pieces, 2048)) > 1
+    assert len(pieces) == 600 and len(gapless_sequences(pieces, 2048)) == 1
+    assert copies.selectExpr("bigint(doc_id) AS doc_id", "0 AS piece").select(_lot(copies, 100)).distinct().count() > 1
 
 
 def test_query_packs_close_to_the_lower_bound(spark):
