@@ -3,6 +3,7 @@
 Each word is read as itself and as its character n-grams. Both have a hashed, learned embedding and an
 *evidence*, the log-count ratio of Wang and Manning (2012), which lets the network learn from few
 labels. A text is as toxic as its most toxic window, and it is through that window that it is trained.
+Windows of 32 words overlap by half, so any passage of up to 17 words is read in one piece.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,8 @@ from shelfmark.llm import gru
 from shelfmark.llm.arrays import bounds_of, mix, spread
 from shelfmark.llm.words import Words, without_marks
 
-WINDOW, STRIDE = 32, 24
+WINDOW = 32
+STRIDE = WINDOW // 2
 
 _GRAM_BYTES = 5
 _HIDDEN = 8

@@ -8,7 +8,7 @@ import pytest
 
 from shelfmark.llm import gru, queries
 from shelfmark.llm.toxicity import score_toxicity, train_toxicity
-from shelfmark.llm.toxicity_model import ToxicityModel
+from shelfmark.llm.toxicity_model import WINDOW, ToxicityModel, _Reading
 from shelfmark.plans.literals import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
@@ -57,6 +57,14 @@ def test_an_insult_counts_at_every_position(model):
     assert model.score(pa.array(texts)).min() > 0.5 > model.score(pa.array([" ".join(words)]))[0]
 
 
+@pytest.mark.parametrize("size", [17, 33, 56, 81, 200])
+def test_every_passage_of_half_a_window_is_read_in_one_piece(size):
+    windows = [set(window) for window in _Reading(pa.array([" ".join(f"w{i}" for i in range(size))])).windows.T]
+    length = WINDOW // 2 + 1
+    for start in range(size - length + 1):
+        assert any(window.issuperset(range(start, start + length)) for window in windows)
+
+
 def test_unseen_forms_of_an_insult_are_known_by_their_characters(model):
     filler = " ".join(prose(random.Random(20), 8))
     related, unrelated = model.score(pa.array([f"{filler} {stem}ings {stem}ubs {filler}" for stem in ("zorgl", "quint")]))
