@@ -6,16 +6,33 @@ with i edits before it, at most k - i after it and at most j in the next j segme
 each segment is looked up within a window of positions. A hit then has to pass three ever dearer
 tests: similar letters follow it, the texts have similar letter counts, and their heads are close.
 Hash collisions can only add candidates.
+
+In a crowded group a large share of all pairs have a segment in common. There, bitmaps count how much of
+a pattern each text holds near the right place, for 64 texts at a time, and no hit is handled singly.
 """
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from shelfmark.kernels.bit_vectors import WORD_BITS, diverges, head_distances
-from shelfmark.kernels.bundles import IndexPairs, Side, in_batches
+from shelfmark.kernels.bitmaps import (
+    ALL_BITS,
+    TILE_TEXTS,
+    WORDS_PER_STEP,
+    at_least,
+    bit_places,
+    bitmap,
+    count_bits,
+    free_steps,
+    members,
+    unpacked,
+)
+from shelfmark.kernels.bundles import IndexPairs, Side, in_batches, in_runs, numbered
 
 _WIDEST_SEGMENT = 6
 _ANCHOR_WIDTH = 8
@@ -27,6 +44,18 @@ _SIEVE_BITS = 20
 _SIEVE_SHIFT = _SLOT_BITS - _SIEVE_BITS
 _BASE = 0x9E3779B97F4A7C15
 
+_CROWDED_PAIRS = 1_000_000
+# An index of segments takes some 250 bytes a character, and bitmaps a fraction of that.
+_INDEXED_CHARACTERS = 200_000
+_CROWDED_CHARACTERS = 1_000_000
+_BIGRAM_CLASSES = 251
+# Patterns share the windows of the next of these numbers of edits.
+_WINDOW_EDITS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 24, 32, 48, 64, 96])
+# With these, every other bigram tells enough, at a third of the cost.
+_BIGRAM_WINDOWS = range(3, 13)
+# Measuring a pair singly costs as much as measuring this many in a bitmap.
+_SINGLE_COST = 24
+
 _Triple = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Triples = Iterator[_Triple]
 
@@ -40,10 +69,31 @@ def candidate_pairs(left: Side, right: Side, rate: float, whole: bool, both_ways
             shorter, as the pattern, with the beginning of the longer, and also seeks it inside.
         both_ways: False takes patterns from the left only, which is enough for a self-join.
     """
-    lefts, rights = _Texts(left), _Texts(right)
-    yield from _Search(lefts, rights, rate, whole, equal_lengths=True).pairs()
-    if both_ways:
-        yield from ((i, j) for j, i in _Search(rights, lefts, rate, whole, equal_lengths=False).pairs())
+    for search, left_rows, right_rows in _portions(left, right):
+        lefts, rights = _Texts(left.take(left_rows)), _Texts(right.take(right_rows))
+        for i, j in search(lefts, rights, rate, whole, equal_lengths=True).pairs():
+            yield left_rows[i], right_rows[j]
+        if both_ways:
+            for j, i in search(rights, lefts, rate, whole, equal_lengths=False).pairs():
+                yield left_rows[i], right_rows[j]
+
+
+def _portions(left: Side, right: Side) -> Iterator[tuple[type["_Search"], np.ndarray, np.ndarray]]:
+    """Each crowded group, and then the other groups a few at a time, in pieces of bounded size."""
+    groups = np.unique(np.concatenate([left.groups, right.groups]), return_inverse=True)[1]
+    sizes = np.fromiter(map(len, left.texts + right.texts), np.int64, len(groups)) + _ANCHOR_WIDTH
+    is_left = np.arange(len(groups)) < len(left.texts)
+    is_crowded = np.bincount(groups, is_left) * np.bincount(groups, ~is_left) >= _CROWDED_PAIRS
+    lots = np.cumsum(np.bincount(groups, sizes) * ~is_crowded) // _INDEXED_CHARACTERS
+    lots = np.where(is_crowded, -np.cumsum(is_crowded), lots)[groups]
+    for lot in np.unique(lots):
+        search, limit = (_CrowdSearch, _CROWDED_CHARACTERS) if lot < 0 else (_Search, 2 * _INDEXED_CHARACTERS)
+        rows = np.flatnonzero(lots == lot)
+        rows = rows[np.argsort(sizes[rows], kind="stable")]
+        sides = rows[is_left[rows]], rows[~is_left[rows]]
+        for lefts, rights in product(*([side[run] for run in in_runs(sizes[side], limit)] for side in sides)):
+            if len(lefts) and len(rights):
+                yield search, lefts, rights - len(left.texts)
 
 
 class _Texts:
@@ -58,8 +108,32 @@ class _Texts:
         self.letter = (codes % _LETTER_CLASSES).astype(np.uint8)
         self._unshift = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
         self._hashes = _running_sum(codes * np.cumprod(np.full(len(codes), _BASE, np.uint64)))
+        is_plain = (codes >= ord("a")) & (codes <= ord("z"))
+        self.is_inside_word = is_plain & np.roll(is_plain, 1)
+
+    @cached_property
+    def _counts(self) -> np.ndarray:
         counters = np.eye(_LETTER_CLASSES, dtype=np.uint8).view(np.uint64)
-        self._counts = _running_sum(counters.take(self.letter, axis=0))
+        return _running_sum(counters.take(self.letter, axis=0))
+
+    @cached_property
+    def bigram(self) -> np.ndarray:
+        """A class for each letter together with the one before it."""
+        both = np.roll(self.letter, 1).astype(np.uint16) * _LETTER_CLASSES + self.letter
+        return (both % _BIGRAM_CLASSES).astype(np.uint8)
+
+    def heads(self, classes: np.ndarray, rows: np.ndarray, padding: int) -> np.ndarray:
+        """For each counted position, the class that each of ``rows`` has there, or else ``padding``."""
+        position = np.arange(np.clip(self.length[rows].max(), 1, _LONGEST_COUNTED))[:, None]
+        return np.where(position < self.length[rows], classes.take(self.offset[rows] + position, mode="clip"), padding)
+
+    def holders(self, classes: np.ndarray, rows: np.ndarray, padding: int, depth: int) -> np.ndarray:
+        """For ``depth`` positions and each class, a bitmap of the ``rows`` that hold it; all hold ``padding``."""
+        text, position = numbered(np.minimum(self.length[rows], depth))
+        entry = position * (padding + 1) + classes[self.offset[rows][text] + position]
+        table = bitmap(entry, text, depth * (padding + 1), len(rows)).reshape(depth, padding + 1, -1)
+        table[:, padding] = ALL_BITS
+        return table
 
     def hash(self, at: np.ndarray | slice, until: np.ndarray | slice) -> np.ndarray:
         """Polynomial hashes of substrings."""
@@ -105,7 +179,10 @@ class _Search:
         self._edits = (patterns.length * rate).astype(np.int64)
         self._full_width = math.floor(round(1 / max(rate, 1 / _WIDEST_SEGMENT), 4))
         self._hashes = patterns.hash(patterns.offset, patterns.offset + patterns.length)
-        self._counts = patterns.letter_counts(patterns.offset, patterns.offset + patterns.length)
+
+    @cached_property
+    def _counts(self) -> np.ndarray:
+        return self._patterns.letter_counts(self._patterns.offset, self._patterns.offset + self._patterns.length)
 
     def pairs(self) -> IndexPairs:
         """Yield the rows of the patterns and of the texts that pass every test."""
@@ -116,7 +193,7 @@ class _Search:
 
     def _cut(self) -> _Pieces:
         """Each pattern's segments, the narrow ones first, and an anchor if it may lie anywhere."""
-        row, i = _expand(self._edits + (1 if self._whole else 2))
+        row, i = numbered(self._edits + (1 if self._whole else 2))
         n, k = self._patterns.length[row], self._edits[row]
         narrow_width, wide_count = np.divmod(np.minimum(n, (k + 1) * self._full_width), k + 1)
         narrow_count = k + 1 - wide_count
@@ -148,8 +225,7 @@ class _Search:
             )
             for span in (self._full_width, 2 * self._full_width)
         ]
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_CHUNK)) + 1
-        for chunk in np.split(np.arange(len(counts)), cuts):
+        for chunk in in_runs(counts, _HITS_PER_CHUNK):
             sizes = counts[chunk]
             place = np.arange(sizes.sum()) + (first[chunk] + sizes - np.cumsum(sizes)).repeat(sizes)
             differing = np.bitwise_count(expected[chunk].repeat(sizes) ^ present.take(place))
@@ -166,7 +242,7 @@ class _Search:
             Each place's text, position and end, and each piece's first place and number of places.
         """
         texts = self._texts
-        text_of, position_of = _expand(texts.length + 1)
+        text_of, position_of = numbered(texts.length + 1)
         group_of, size = texts.group[text_of], len(text_of)
         last_position = (1 << int(texts.length.max()).bit_length()) - 1
         at = self._patterns.offset[pieces.row] + pieces.start
@@ -227,10 +303,152 @@ class _Search:
         close = head_distances(equalities, lengths) <= allowed
         # A long text may take more edits than its head has characters.
         for i in np.flatnonzero(close & (n > _LONGEST_COUNTED)):
-            close[i] = not diverges(self._patterns.text[pattern[i]], self._texts.text[text[i]], int(allowed[i]))
+            first, second, edits = self._patterns.text[pattern[i]], self._texts.text[text[i]], int(allowed[i])
+            close[i] = not (diverges(first[: 3 * edits // 2], second, edits) or diverges(first, second, edits))
         return close
 
 
+class _CrowdSearch(_Search):
+    """The search within one crowded group, whose patterns and texts are both ordered by length."""
+
+    def pairs(self) -> IndexPairs:
+        """Yield the rows of the patterns and of the texts that pass every test."""
+        plausible = (self._with_close_letters(*pairs) for pairs in self._plausible())
+        for pattern, text, is_settled in in_batches(plausible):
+            keep = is_settled == 1
+            if not keep.all():
+                keep[~keep] = self._heads_are_close(pattern[~keep], text[~keep])
+            yield pattern[keep], text[keep]
+
+    def _plausible(self) -> _Triples:
+        """Yield, tile by tile, the patterns and texts that may match, and whether they need no more tests."""
+        n, m = self._patterns.length, self._texts.length
+        edge = np.searchsorted(m, n, "right" if self._whole == self._equal_lengths else "left")
+        first, end = (np.searchsorted(m, n - self._edits), edge) if self._whole else (edge, np.full(len(n), len(m)))
+        for tile in np.array_split(np.arange(len(m)), math.ceil(len(m) / TILE_TEXTS)):
+            rows = np.flatnonzero((first <= tile[-1]) & (end > tile[0]))
+            if not len(rows):
+                continue
+            fitting = _before(end[rows], tile) & ~_before(first[rows], tile)
+            close = self._hold_enough(rows, tile) & fitting
+            if not self._whole:
+                contained = self._contained(rows, tile) & fitting
+                yield from _listed(contained, rows, tile, is_settled=True)
+                close &= ~contained
+                is_common = np.bitwise_count(close).sum(axis=1) * _SINGLE_COST > len(tile)
+                is_common &= n[rows] <= _LONGEST_COUNTED
+                if is_common.any():
+                    yield from self._measured(close[is_common], rows[is_common], tile)
+                    close[is_common] = 0
+            yield from _listed(close, rows, tile, is_settled=False)
+
+    def _hold_enough(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
+        """Each letter or bigram that a text lacks nearby takes an edit of its own, unless they overlap."""
+        patterns, texts = self._patterns, self._texts
+        n, edits = patterns.length[rows], self._edits[rows]
+        windows = _WINDOW_EDITS.take(np.searchsorted(_WINDOW_EDITS, edits), mode="clip")
+        depth = min(n[-1], _LONGEST_COUNTED) + windows[-1] // 2 + 1
+        tables = (
+            texts.holders(texts.letter, tile, _LETTER_CLASSES, depth),
+            texts.holders(texts.bigram, tile, _BIGRAM_CLASSES, depth),
+        )
+        passed, stride = np.full((len(rows), tables[0].shape[2]), ALL_BITS), 1
+        for window in np.unique(windows[edits <= windows]):
+            # The wider the window, the more neighbouring positions share one.
+            while 8 * stride <= window:
+                tables, stride = [_halved(table) for table in tables], 2 * stride
+            alike = np.flatnonzero((windows == window) & (edits <= window))
+            reach = (window if self._whole else (window + 1) // 2, window // 2, min(n[alike[-1]], _LONGEST_COUNTED))
+            letters, bigrams = (_nearby(table, stride, *reach) for table in tables)
+            for batch in np.array_split(alike, math.ceil(len(alike) * passed.shape[1] / WORDS_PER_STEP)):
+                own_bigrams = patterns.heads(patterns.bigram, rows[batch], _BIGRAM_CLASSES)
+                if window in _BIGRAM_WINDOWS:
+                    own_bigrams = own_bigrams[1::2]
+                    held = (table.take(own, axis=0) for table, own in zip(bigrams[1::2], own_bigrams))
+                else:
+                    own_letters = patterns.heads(patterns.letter, rows[batch], _LETTER_CLASSES)
+                    held = _held(letters, own_letters, bigrams, own_bigrams)
+                passed[batch] = at_least(count_bits(held), len(own_bigrams) - edits[batch])
+        return passed
+
+    def _contained(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
+        """The texts that hold each pattern whole, from a place that may be a word boundary."""
+        patterns, texts = self._patterns, self._texts
+        n, ends = patterns.length[rows], texts.offset[tile] + texts.length[tile]
+        at = texts.offset[tile[0]] + np.flatnonzero(~texts.is_inside_word[texts.offset[tile[0]] : ends[-1]])
+        text = np.searchsorted(ends, at)
+        room, found = ends[text] - at, bitmap(rows[:0], tile[:0], len(rows), len(tile))
+        widths = (1 << np.frexp(n)[1].astype(np.int64)) // 2
+        for width in np.unique(widths[n > 0]):
+            own, places = np.flatnonzero(widths == width), np.flatnonzero(room >= width)
+            offered = texts.hash(at[places], at[places] + width)
+            order, start = np.argsort(offered), patterns.offset[rows[own]]
+            offered, places, sought = offered[order], places[order], patterns.hash(start, start + width)
+            first = np.searchsorted(offered, sought)
+            counts = np.searchsorted(offered, sought, "right") - first
+            for chunk in in_runs(counts, _HITS_PER_CHUNK):
+                owner, number = numbered(counts[chunk])
+                i, place = own[chunk][owner], places[first[chunk][owner] + number]
+                is_whole = texts.hash(at[place], at[place] + np.minimum(n[i], room[place])) == self._hashes[rows[i]]
+                words, bits = bit_places(text[place[is_whole]])
+                np.bitwise_or.at(found, (i[is_whole], words), bits)
+        return found
+
+    def _measured(self, close: np.ndarray, rows: np.ndarray, tile: np.ndarray) -> _Triples:
+        """Measure in bitmaps the patterns that stay ``close`` to many texts, as a stock phrase makes them."""
+        near = np.flatnonzero(unpacked(np.bitwise_or.reduce(close)))
+        depth = max(self._patterns.length[rows[-1]], 1)
+        places = self._texts.holders(self._texts.letter, tile[near], _LETTER_CLASSES, depth)
+        allowed = self._edits[rows] + 1
+        for batch in in_runs((allowed // 2 + 1) * places.shape[2], WORDS_PER_STEP):
+            # The padding of a shorter pattern equals every letter, so all its steps are free.
+            letters = self._patterns.heads(self._patterns.letter, rows[batch], _LETTER_CLASSES)
+            free = count_bits(free_steps(places, letters, int(allowed[batch].max()) // 2))
+            for i, j in members(at_least(free, len(letters) - allowed[batch])):
+                i, j = batch[i[j < len(near)]], near[j[j < len(near)]]
+                words, bits = bit_places(j)
+                keep = (close[i, words] & bits) != 0
+                yield rows[i[keep]], tile[j[keep]], keep[keep]
+
+
+def _held(
+    letters: list[np.ndarray], own_letters: np.ndarray, bigrams: list[np.ndarray], own_bigrams: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each position, the pairs that need no edit there. Right after an edit, the letter alone is enough."""
+    held = np.uint64(0)
+    for by_letter, letter, by_bigram, bigram in zip(letters, own_letters, bigrams, own_bigrams):
+        after_edit, held = ~held, by_letter.take(letter, axis=0)
+        after_edit |= by_bigram.take(bigram, axis=0)
+        held &= after_edit
+        yield held
+
+
+def _halved(table: np.ndarray) -> np.ndarray:
+    """Merge the positions of a table two by two."""
+    merged = table[::2].copy()
+    merged[: len(table) // 2] |= table[1::2]
+    return merged
+
+
+def _nearby(table: np.ndarray, stride: int, back: int, ahead: int, length: int) -> list[np.ndarray]:
+    """For each position, what the texts hold within its window; each entry of ``table`` spans ``stride``."""
+    back, ahead, length = (math.ceil(span / stride) for span in (back, ahead, max(length, 1)))
+    merged = [np.bitwise_or.reduce(table[max(at - back, 0) : at + ahead + 1]) for at in range(length)]
+    return [window for window in merged for _ in range(stride)]
+
+
+def _before(limits: np.ndarray, tile: np.ndarray) -> np.ndarray:
+    """For each limit, a bitmap of the rows of ``tile`` that come before it."""
+    distinct, which = np.unique(limits, return_inverse=True)
+    rows = tile[0] + np.arange(math.ceil(len(tile) / WORD_BITS) * WORD_BITS)
+    is_before = rows < np.minimum(distinct, tile[-1] + 1)[:, None]
+    return np.packbits(is_before, axis=1, bitorder="little").view(np.uint64)[which]
+
+
+def _listed(table: np.ndarray, rows: np.ndarray, tile: np.ndarray, is_settled: bool) -> _Triples:
+    return ((rows[i], tile[j], np.full(len(i), is_settled)) for i, j in members(table))
+
+
 def _slots(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Well-mixed bits that stand for a substring within a group."""
     return (((hashes + (groups << 32)) * _BASE) >> (WORD_BITS - _SLOT_BITS)).view(np.int64)
@@ -245,11 +463,5 @@ def _unpack(packed: np.ndarray) -> _Triple:
     return packed >> 32, (packed & 0xFFFFFFFF) >> 1, packed & 1
 
 
-def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Repeat each index by its count and number the repeats: [2, 1] gives [0, 0, 1], [0, 1, 0]."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-
-
 def _running_sum(values: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(values, axis=0, include_initial=True)

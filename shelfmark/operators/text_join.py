@@ -23,10 +23,11 @@ from shelfmark.kernels.nearest import nearest_candidates
 from shelfmark.plans.cells import Budget, split_into_cells
 from shelfmark.plans.checkpoints import Staged
 
-# Rows are weighed by their length, so that a bundle holds about 1.3 million characters.
+# Rows are weighed by their length, so that a bundle holds about 7.7 million characters.
+# The larger a cell, the fewer copies of a hot group's rows are shuffled; a task indexes it piece by piece.
 _ROW_WEIGHT = "greatest(length({}), 16) / 64"
-_INDEXED_BUDGET = Budget(rows=20_000, pairs=40_000_000)
-_NEAREST_BUDGET = Budget(rows=40_000, pairs=160_000_000, left_cost=40)
+_INDEXED_BUDGET = Budget(rows=120_000, pairs=1_200_000_000)
+_NEAREST_BUDGET = Budget(rows=120_000, pairs=1_200_000_000, left_cost=40)
 _SHORT_LIST_BYTES = 3 * 1024 * 1024
 
 
