@@ -1,8 +1,9 @@
 """A lossless filter for the title closest to another, when there is no threshold to index on.
 
 The edit distance between two titles' heads is cheap to compute for a whole group at once. It
-bounds their score from both sides, and only the titles that can still win are kept. Titles that
-begin alike for the whole length of the sought one score alike, so only the first is measured.
+bounds their score from both sides, and only the titles that can still win are kept. The best score
+so far narrows the part of the distance table that later titles need. Titles that begin alike for
+the whole length of the sought one score alike, so only the first is kept.
 """
 
 from itertools import groupby, pairwise
@@ -11,12 +12,17 @@ from os.path import commonprefix
 import numpy as np
 import pandas as pd
 
-from shelfmark.kernels.bit_vectors import WORD_BITS, head_distances
-from shelfmark.kernels.bundles import IndexPairs, Side
+from shelfmark.kernels.bit_vectors import WORD_BITS
+from shelfmark.kernels.bitmaps import TILE_TEXTS, WORDS_PER_STEP, banded_distances, bitmap
+from shelfmark.kernels.bundles import IndexPairs, Side, in_runs
 
-_HEAD_LENGTHS = (WORD_BITS, 3 * WORD_BITS)
+_HEAD_LENGTH = 255
 # Scoring this many titles outright is cheaper than bounding their scores first.
 _FEW_TITLES = 64
+_SOUGHT_AT_ONCE = 2048
+# A tile holds fewer titles where the sought ones use more letters than this.
+_USUAL_ALPHABET = 256
+_ROUNDING_MARGIN = 1e-6
 
 
 def nearest_candidates(left: Side, right: Side) -> IndexPairs:
@@ -27,42 +33,85 @@ def nearest_candidates(left: Side, right: Side) -> IndexPairs:
     right_rows = _rows_by_group(right.groups)
     for group, left_rows in _rows_by_group(left.groups).items():
         partners = np.array(sorted(right_rows[group], key=right.texts.__getitem__))
-        titles = _Titles([right.texts[j] for j in partners]) if len(partners) > _FEW_TITLES else None
-        for i in left_rows:
-            kept = partners[titles.contenders(left.texts[i])] if titles else partners
-            yield np.full(len(kept), i), kept
+        if len(partners) <= _FEW_TITLES:
+            yield left_rows.repeat(len(partners)), np.tile(partners, len(left_rows))
+            continue
+        titles = _Titles(right.take(partners).texts)
+        by_length = np.array(sorted(left_rows, key=lambda i: len(left.texts[i])))
+        for sought in np.split(by_length, range(_SOUGHT_AT_ONCE, len(by_length), _SOUGHT_AT_ONCE)):
+            for i, j in titles.contenders(left.take(sought).texts):
+                yield sought[i], partners[j]
+
+
+class _Heads:
+    """The beginnings of titles that are ordered by length."""
+
+    def __init__(self, titles: list[str]):
+        self.length = np.fromiter(map(len, titles), np.int32, len(titles))
+        self.depth = min(int(self.length[-1]), _HEAD_LENGTH)
+        self.codes = np.array(titles, f"U{self.depth}").view(np.uint32).reshape(len(titles), -1)
+
+    def letters(self, alphabet: np.ndarray) -> np.ndarray:
+        """For each position, the place of each title's character in ``alphabet``, from 1, or else 0."""
+        places = np.zeros(alphabet[-1] + 2, np.int32)
+        places[alphabet] = np.arange(1, len(alphabet) + 1)
+        return places.take(self.codes.T, mode="clip")
 
 
 class _Titles:
     """Titles in code point order."""
 
     def __init__(self, titles: list[str]):
-        self._length = np.fromiter(map(len, titles), np.int64, len(titles))
+        self._titles = titles
+        self._by_length = np.argsort(np.fromiter(map(len, titles), np.int64, len(titles)), kind="stable")
         # What each title shares with the different one before it.
         distinct, repeats = zip(*((title, len(list(copies))) for title, copies in groupby(titles)))
         self._shared = np.repeat([0, *(len(commonprefix(pair)) for pair in pairwise(distinct))], repeats)
-        codes = np.array(titles, f"U{_HEAD_LENGTHS[-1]}").view(np.uint32).reshape(len(titles), -1)
-        letters, self._alphabet = pd.factorize(codes.T.ravel())
-        self._letters = letters.reshape(-1, len(titles))
-
-    def contenders(self, title: str) -> np.ndarray:
-        """The rows that may be the nearest to ``title``."""
-        places = np.zeros((_HEAD_LENGTHS[-1] // WORD_BITS, len(self._alphabet)), np.uint64)
-        for place, character in enumerate(title[: _HEAD_LENGTHS[-1]]):
-            places[place // WORD_BITS, self._alphabet == ord(character)] |= 1 << (place % WORD_BITS)
-        rows = np.flatnonzero(self._shared < len(title))
-        for head_length in _HEAD_LENGTHS:
-            compared = np.minimum(self._length[rows], len(title))
-            measured = np.minimum(compared, head_length)
-            words = places[: head_length // WORD_BITS]
-            letters = self._letters[: measured.max()].take(rows, axis=1)
-            edits = head_distances((words.take(step, axis=1) for step in letters), measured)
+        self._rank = np.arange(len(distinct)).repeat(repeats)
+
+    def contenders(self, titles: list[str]) -> IndexPairs:
+        """Yield the rows that may be the nearest to each of ``titles``, which are ordered by length."""
+        sought, best, held = _Heads(titles), np.ones(len(titles)), []
+        alphabet = np.unique(sought.codes)
+        rows = self._by_length[self._shared[self._by_length] < sought.length[-1]]
+        size = max(TILE_TEXTS * _USUAL_ALPHABET // max(len(alphabet), _USUAL_ALPHABET), WORD_BITS)
+        for tile in np.array_split(rows, -(-len(rows) // size)):
+            held.extend(self._within_reach(sought, alphabet, tile, best))
+            # Pairs wait for the later tiles to raise the bar, unless there are too many to hold.
+            if tile[-1] == rows[-1] or sum(len(i) for i, _, _ in held) > _FEW_TITLES * _SOUGHT_AT_ONCE:
+                for i, j, fewest in held:
+                    can_win = fewest <= best[i] + _ROUNDING_MARGIN
+                    yield i[can_win], j[can_win]
+                held = []
+
+    def _within_reach(self, sought: _Heads, alphabet: np.ndarray, tile: np.ndarray, best: np.ndarray) -> list[tuple]:
+        """The pairs that may reach the ``best`` edits per character, which is lowered, with their fewest."""
+        heads, n_letters, found = _Heads([self._titles[j] for j in tile]), len(alphabet) + 1, []
+        position, text = np.nonzero(np.arange(heads.depth)[:, None] < heads.length)
+        entries = position * n_letters + heads.letters(alphabet)[position, text]
+        places = bitmap(entries, text, heads.depth * n_letters, len(tile)).reshape(heads.depth, n_letters, -1)
+        letters, longest = sought.letters(alphabet), np.minimum(sought.length, heads.length[-1])
+        bands = np.minimum(((best + _ROUNDING_MARGIN) * longest + 1).astype(np.int64) // 2, heads.depth)
+        for batch in in_runs((bands + 1) * places.shape[2], WORDS_PER_STEP):
+            own = letters[: min(longest[batch[-1]], heads.depth), batch]
+            edits = banded_distances(places, own, sought.length[batch], int(bands[batch].max()))[:, : len(tile)]
+            compared = np.minimum(sought.length[batch, None], heads.length).astype(np.float32)
             # Dropping a trailing space changes a distance by at most one, as does each further letter.
-            fewest, most = edits - 1, edits + 1 + compared - measured
-            rows = rows[fewest / compared <= (most / compared).min() + 1e-6]
-            if len(rows) <= _FEW_TITLES or len(title) <= head_length:
-                break
-        return rows
+            most = (edits + np.maximum(compared - (_HEAD_LENGTH - 1), 1)) / compared
+            bar = np.minimum(best[batch], most.min(axis=1)).astype(np.float32) + 2 * _ROUNDING_MARGIN
+            i, j = np.divmod(np.flatnonzero(edits <= bar[:, None] * compared + 1), len(tile))
+            edits, i = edits[i, j].astype(np.int64), batch[i]
+            compared = np.minimum(sought.length[i], heads.length[j])
+            last = np.minimum(compared, _HEAD_LENGTH) - 1
+            slack = (sought.codes[i, last] == ord(" ")) | (heads.codes[j, last] == ord(" ")) | (compared > last + 1)
+            np.minimum.at(best, i, (edits + slack + compared - last - 1) / compared)
+            fewest, j = (edits - slack) / compared, tile[j]
+            is_tied, first = ~slack & (fewest == best[i]), np.full(len(best), len(self._rank))
+            np.minimum.at(first, i[is_tied], self._rank[j[is_tied]])
+            keep = np.where(is_tied, self._rank[j] == first[i], fewest <= best[i] + _ROUNDING_MARGIN)
+            keep &= self._shared[j] < sought.length[i]
+            found.append((i[keep], j[keep], fewest[keep]))
+        return found
 
 
 def _rows_by_group(groups: np.ndarray) -> dict[int, np.ndarray]:
