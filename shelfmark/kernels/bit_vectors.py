@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 
 WORD_BITS = 64
+_CARRY_BIT = WORD_BITS - 1
 
 
 def head_distances(equalities: Iterable[Sequence[np.ndarray]], lengths: np.ndarray) -> np.ndarray:
@@ -36,6 +37,37 @@ def head_distances(equalities: Iterable[Sequence[np.ndarray]], lengths: np.ndarr
     return lengths - np.bitwise_count(free_steps << unused_bits).sum(axis=0, dtype=np.int64)
 
 
+def common_lengths(first: np.ndarray, second: np.ndarray, band: int) -> np.ndarray:
+    """For each pair of columns of letters, a length that no common subsequence within ``band`` places exceeds.
+
+    This is the recurrence of Crochemore et al., "A Fast and Practical Bit-Vector Algorithm for the Longest
+    Common Subsequence Problem" (2001). Each word lags one letter behind the word that carries into it, so
+    that one step advances all words of all pairs.
+    """
+    (size, n_pairs), n_letters = first.shape, int(max(first.max(), second.max())) + 1
+    n_words, full = -(-size // _CARRY_BIT), np.uint64(2**_CARRY_BIT - 1)
+    word, bit = np.divmod(np.arange(size), _CARRY_BIT)
+    places = np.zeros(n_words * n_pairs * n_letters, np.uint64)
+    origins = np.arange(0, len(places), n_letters).reshape(n_words, n_pairs)
+    np.add.at(places, (origins[word] + first).ravel(), (1 << bit).astype(np.uint64).repeat(n_pairs))
+    backwards = second[::-1].astype(np.int64)
+    unmatched, carries = np.full((n_words, n_pairs), full), np.zeros((n_words + 1, n_pairs), np.uint64)
+    for step in range(size + n_words - 1):
+        start, end = max(0, step - size + 1, (step - band) // WORD_BITS), (step + band) // WORD_BITS + 1
+        end = min(end, step + 1, n_words)
+        own, lag = unmatched[start:end], size - 1 - step
+        matched = places.take(origins[start:end] + backwards[lag + start : lag + end], mode="wrap")
+        matched &= own
+        moved = own + matched
+        moved += carries[start:end]
+        carries[start] = 0
+        np.right_shift(moved, _CARRY_BIT, out=carries[start + 1 : end + 1])
+        moved &= full
+        own ^= matched
+        own |= moved
+    return n_words * _CARRY_BIT - np.bitwise_count(unmatched).sum(axis=0, dtype=np.int64)
+
+
 def diverges(first: str, second: str, edits: int) -> bool:
     """Whether some equally long beginnings of two long texts differ by more than ``edits``.
 

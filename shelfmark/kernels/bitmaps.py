@@ -12,6 +12,24 @@ WORDS_PER_STEP = 8192
 ALL_BITS = ~np.uint64(0)
 
 
+class Windows:
+    """Unions of runs of tables, each kept so that widening it takes only the tables that it gains."""
+
+    def __init__(self, tables: np.ndarray):
+        self._tables, self._kept = tables, {}
+
+    def moved(self, window: int, start: int, end: int) -> np.ndarray:
+        """The union of the tables from ``start`` to before ``end``, valid until ``window`` moves again."""
+        wanted = set(range(start, min(end, len(self._tables))))
+        held, union = self._kept.get(window, (None, None))
+        if held is None or not held <= wanted:
+            held, union = set(), np.zeros_like(self._tables[0])
+        for place in wanted - held:
+            union |= self._tables[place]
+        self._kept[window] = wanted, union
+        return union
+
+
 def bitmap(rows: np.ndarray, texts: np.ndarray, n_rows: int, n_texts: int) -> np.ndarray:
     """A table in which each of ``texts`` has its bit set in the row that goes with it. No pair may repeat."""
     table = np.zeros((n_rows, -(-n_texts // WORD_BITS)), np.uint64)
@@ -48,30 +66,42 @@ def members(table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def count_bits(tables: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """In how many of the tables each bit is set, as one table per binary digit, the lowest first."""
+    """In how many of the tables each bit is set, as one table per binary digit, the lowest first.
+
+    The tables are overwritten.
+    """
     digits: list[list[np.ndarray]] = [[] for _ in range(WORD_BITS)]
 
     def add(table: np.ndarray, place: int) -> None:
         while len(digits[place]) == 2:
             first, second = digits[place]
-            either = first ^ second
-            digits[place] = [either ^ table]
-            either &= table
-            either |= first & second
-            table, place = either, place + 1
+            second ^= first
+            first ^= table
+            table ^= second
+            first |= second
+            first ^= table
+            digits[place] = [table]
+            table, place = first, place + 1
         digits[place].append(table)
 
     for each in tables:
         add(each, 0)
     for level, held in enumerate(digits):
         if len(held) == 2:
-            add(np.zeros_like(held[0]), level)
+            add(held[0] & held[1], level + 1)
+            held[0] ^= held[1]
     return [held[0] for held in digits if held]
 
 
-def at_least(digits: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
+def at_least(digits: list[np.ndarray], needed: np.ndarray | int) -> np.ndarray:
     """The bits whose :func:`count_bits` reach what their row needs, which is at most the number of tables."""
-    reached, needed = ALL_BITS, np.maximum(needed, 0)[:, None]
+    if isinstance(needed, int) and needed > 0:
+        lowest = (needed & -needed).bit_length()
+        reached = digits[lowest - 1]
+        for place, digit in enumerate(digits[lowest:], lowest):
+            reached = digit & reached if (needed >> place) & 1 else digit | reached
+        return reached
+    reached, needed = ALL_BITS, np.maximum(needed, 0).reshape(-1, 1)
     for place, digit in enumerate(digits):
         is_free = np.where((needed >> place) & 1, np.uint64(0), ALL_BITS)
         if is_free.all():

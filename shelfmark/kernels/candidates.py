@@ -19,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.kernels.bit_vectors import WORD_BITS, diverges, head_distances
+from shelfmark.kernels.bit_vectors import WORD_BITS, common_lengths, diverges, head_distances
 from shelfmark.kernels.bitmaps import (
     ALL_BITS,
     TILE_TEXTS,
     WORDS_PER_STEP,
+    Windows,
     at_least,
     bit_places,
     bitmap,
@@ -44,15 +45,21 @@ _SIEVE_BITS = 20
 _SIEVE_SHIFT = _SLOT_BITS - _SIEVE_BITS
 _BASE = 0x9E3779B97F4A7C15
 
+# Long texts are first aligned over twice their edits and this margin, many pairs at a time.
+_HEAD_MARGIN = 16
+_FEWEST_ALIGNED = 12
+_ALIGNED_CHARACTERS = 400_000
+
 _CROWDED_PAIRS = 1_000_000
 # An index of segments takes some 250 bytes a character, and bitmaps a fraction of that.
 _INDEXED_CHARACTERS = 200_000
 _CROWDED_CHARACTERS = 1_000_000
 _BIGRAM_CLASSES = 251
+_OWN_CLASSES = 170
 # Patterns share the windows of the next of these numbers of edits.
 _WINDOW_EDITS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 24, 32, 48, 64, 96])
 # With these, every other bigram tells enough, at a third of the cost.
-_BIGRAM_WINDOWS = range(3, 13)
+_BIGRAM_EDITS = range(3, 25)
 # Measuring a pair singly costs as much as measuring this many in a bitmap.
 _SINGLE_COST = 24
 
@@ -118,15 +125,19 @@ class _Texts:
 
     @cached_property
     def bigram(self) -> np.ndarray:
-        """A class for each letter together with the one before it."""
-        both = np.roll(self.letter, 1).astype(np.uint16) * _LETTER_CLASSES + self.letter
-        return (both % _BIGRAM_CLASSES).astype(np.uint8)
+        """A number for each letter together with the one before it."""
+        return np.roll(self.letter, 1).astype(np.uint16) * _LETTER_CLASSES + self.letter
 
     def heads(self, classes: np.ndarray, rows: np.ndarray, padding: int) -> np.ndarray:
         """For each counted position, the class that each of ``rows`` has there, or else ``padding``."""
         position = np.arange(np.clip(self.length[rows].max(), 1, _LONGEST_COUNTED))[:, None]
         return np.where(position < self.length[rows], classes.take(self.offset[rows] + position, mode="clip"), padding)
 
+    def cut(self, rows: np.ndarray, sizes: np.ndarray, padding: int) -> np.ndarray:
+        """For each position, the letter that each of ``rows`` has there, or ``padding`` from its size on."""
+        position = np.arange(sizes.max())[:, None]
+        return np.where(position < sizes, self.letter.take(self.offset[rows] + position, mode="clip"), padding)
+
     def holders(self, classes: np.ndarray, rows: np.ndarray, padding: int, depth: int) -> np.ndarray:
         """For ``depth`` positions and each class, a bitmap of the ``rows`` that hold it; all hold ``padding``."""
         text, position = numbered(np.minimum(self.length[rows], depth))
@@ -302,18 +313,36 @@ class _Search:
         allowed = self._edits[pattern] + np.maximum(n - m, 1)
         close = head_distances(equalities, lengths) <= allowed
         # A long text may take more edits than its head has characters.
+        long = np.flatnonzero(close & (n > _LONGEST_COUNTED))
+        close[long] = self._share_enough(pattern[long], text[long], allowed[long])
         for i in np.flatnonzero(close & (n > _LONGEST_COUNTED)):
             first, second, edits = self._patterns.text[pattern[i]], self._texts.text[text[i]], int(allowed[i])
             close[i] = not (diverges(first[: 3 * edits // 2], second, edits) or diverges(first, second, edits))
         return close
 
+    def _share_enough(self, pattern: np.ndarray, text: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """Each letter of a head that is not in a common subsequence takes an edit. Unrelated texts share under half."""
+        patterns, texts = self._patterns, self._texts
+        sizes = np.minimum(np.minimum(patterns.length[pattern], texts.length[text]), 2 * allowed + _HEAD_MARGIN)
+        keep, order = np.ones(len(sizes), bool), np.argsort(-sizes)[: np.count_nonzero(sizes)]
+        for batch in (order[run] for run in in_runs(sizes[order], _ALIGNED_CHARACTERS)):
+            if len(batch) >= _FEWEST_ALIGNED:
+                first = patterns.cut(pattern[batch], sizes[batch], _LETTER_CLASSES)
+                second = texts.cut(text[batch], sizes[batch], _LETTER_CLASSES + 1)
+                shared = common_lengths(first, second, int(allowed[batch].max()) // 2)
+                keep[batch] = sizes[batch] - shared <= allowed[batch]
+        return keep
+
 
 class _CrowdSearch(_Search):
     """The search within one crowded group, whose patterns and texts are both ordered by length."""
 
     def pairs(self) -> IndexPairs:
         """Yield the rows of the patterns and of the texts that pass every test."""
-        plausible = (self._with_close_letters(*pairs) for pairs in self._plausible())
+        plausible = self._plausible()
+        # Of beginnings the bitmaps leave too few to repay counting the letters of every text.
+        if self._whole:
+            plausible = (self._with_close_letters(*pairs) for pairs in plausible)
         for pattern, text, is_settled in in_batches(plausible):
             keep = is_settled == 1
             if not keep.all():
@@ -325,10 +354,7 @@ class _CrowdSearch(_Search):
         n, m = self._patterns.length, self._texts.length
         edge = np.searchsorted(m, n, "right" if self._whole == self._equal_lengths else "left")
         first, end = (np.searchsorted(m, n - self._edits), edge) if self._whole else (edge, np.full(len(n), len(m)))
-        for tile in np.array_split(np.arange(len(m)), math.ceil(len(m) / TILE_TEXTS)):
-            rows = np.flatnonzero((first <= tile[-1]) & (end > tile[0]))
-            if not len(rows):
-                continue
+        for rows, tile in _tiles(first, end, self._edits >= _BIGRAM_EDITS.stop):
             fitting = _before(end[rows], tile) & ~_before(first[rows], tile)
             close = self._hold_enough(rows, tile) & fitting
             if not self._whole:
@@ -342,35 +368,66 @@ class _CrowdSearch(_Search):
                     close[is_common] = 0
             yield from _listed(close, rows, tile, is_settled=False)
 
+    @cached_property
+    def _bigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The classes of the patterns' and the texts' bigrams. Only the rarer bigrams share a class."""
+        counts = np.bincount(self._texts.bigram, minlength=_LETTER_CLASSES**2)
+        rank = np.argsort(np.argsort(-counts, kind="stable"))
+        shared = _OWN_CLASSES + rank % (_BIGRAM_CLASSES - _OWN_CLASSES)
+        classes = np.where(rank < _OWN_CLASSES, rank, shared).astype(np.uint8)
+        return classes[self._patterns.bigram], classes[self._texts.bigram]
+
     def _hold_enough(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
         """Each letter or bigram that a text lacks nearby takes an edit of its own, unless they overlap."""
         patterns, texts = self._patterns, self._texts
         n, edits = patterns.length[rows], self._edits[rows]
         windows = _WINDOW_EDITS.take(np.searchsorted(_WINDOW_EDITS, edits), mode="clip")
         depth = min(n[-1], _LONGEST_COUNTED) + windows[-1] // 2 + 1
-        tables = (
-            texts.holders(texts.letter, tile, _LETTER_CLASSES, depth),
-            texts.holders(texts.bigram, tile, _BIGRAM_CLASSES, depth),
-        )
-        passed, stride = np.full((len(rows), tables[0].shape[2]), ALL_BITS), 1
-        for window in np.unique(windows[edits <= windows]):
+        holders = texts.holders(self._bigrams[1], tile, _BIGRAM_CLASSES, depth)
+        passed, stride = np.full((len(rows), holders.shape[2]), ALL_BITS), 1
+        is_cut = (edits >= _BIGRAM_EDITS.start) & (edits < _BIGRAM_EDITS.stop)
+        nearby = Windows(holders)
+        for length in np.unique(n[is_cut]):
+            alike = slice(*np.searchsorted(n, [length, length + 1]))
+            self._count_bigrams(rows[alike], tile, nearby, out=passed[alike])
+        is_spelled = ~is_cut & (edits <= windows)
+        if not is_spelled.any():
+            return passed
+        depth = min(n[is_spelled][-1], _LONGEST_COUNTED) + windows[is_spelled][-1] // 2 + 1
+        tables = texts.holders(texts.letter, tile, _LETTER_CLASSES, depth), holders[:depth]
+        for window in np.unique(windows[is_spelled]):
             # The wider the window, the more neighbouring positions share one.
             while 8 * stride <= window:
                 tables, stride = [_halved(table) for table in tables], 2 * stride
-            alike = np.flatnonzero((windows == window) & (edits <= window))
+            alike = np.flatnonzero((windows == window) & is_spelled)
             reach = (window if self._whole else (window + 1) // 2, window // 2, min(n[alike[-1]], _LONGEST_COUNTED))
             letters, bigrams = (_nearby(table, stride, *reach) for table in tables)
             for batch in np.array_split(alike, math.ceil(len(alike) * passed.shape[1] / WORDS_PER_STEP)):
-                own_bigrams = patterns.heads(patterns.bigram, rows[batch], _BIGRAM_CLASSES)
-                if window in _BIGRAM_WINDOWS:
-                    own_bigrams = own_bigrams[1::2]
-                    held = (table.take(own, axis=0) for table, own in zip(bigrams[1::2], own_bigrams))
-                else:
-                    own_letters = patterns.heads(patterns.letter, rows[batch], _LETTER_CLASSES)
-                    held = _held(letters, own_letters, bigrams, own_bigrams)
+                own_letters = patterns.heads(patterns.letter, rows[batch], _LETTER_CLASSES)
+                own_bigrams = patterns.heads(self._bigrams[0], rows[batch], _BIGRAM_CLASSES)
+                held = _held(letters, own_letters, bigrams, own_bigrams)
                 passed[batch] = at_least(count_bits(held), len(own_bigrams) - edits[batch])
         return passed
 
+    def _count_bigrams(self, rows: np.ndarray, tile: np.ndarray, nearby: Windows, out: np.ndarray) -> None:
+        """Cut equally long patterns into bigrams, and mark the texts that lack no more of them than edits allow.
+
+        As with segments, so many survive that have no more edits than bigrams before them, nor after them.
+        """
+        n, edits = int(self._patterns.length[rows[0]]), int(self._edits[rows[0]])
+        shortest, longest = self._texts.length[tile[[0, -1]]].tolist() if self._whole else (n - 1, n)
+        least_gap, most_gap, count = max(n - longest, 0), min(n - shortest, edits), n // 2
+        tables = []
+        for before, after in enumerate(reversed(range(count))):
+            back = min(before, after + most_gap, (edits + most_gap) // 2)
+            ahead = min(before, after - least_gap, (edits - least_gap) // 2)
+            tables.append(nearby.moved(before, 2 * before + 1 - back, 2 * before + 2 + ahead))
+        own = self._bigrams[0].take(self._patterns.offset[rows] + np.arange(1, n, 2)[:, None]).astype(np.int64)
+        size = math.ceil(len(rows) / math.ceil(out.size / WORDS_PER_STEP))
+        for start in range(0, len(rows), size):
+            held = (table.take(bigram, axis=0) for table, bigram in zip(tables, own[:, start : start + size]))
+            out[start : start + size] = at_least(count_bits(held), count - edits)
+
     def _contained(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
         """The texts that hold each pattern whole, from a place that may be a word boundary."""
         patterns, texts = self._patterns, self._texts
@@ -381,9 +438,13 @@ class _CrowdSearch(_Search):
         widths = (1 << np.frexp(n)[1].astype(np.int64)) // 2
         for width in np.unique(widths[n > 0]):
             own, places = np.flatnonzero(widths == width), np.flatnonzero(room >= width)
-            offered = texts.hash(at[places], at[places] + width)
-            order, start = np.argsort(offered), patterns.offset[rows[own]]
-            offered, places, sought = offered[order], places[order], patterns.hash(start, start + width)
+            start, begin = patterns.offset[rows[own]], at[places]
+            sought, offered = patterns.hash(start, start + width), texts.hash(begin, begin + width)
+            sieve = np.zeros(1 << _SIEVE_BITS, bool)
+            sieve[_slots(sought, 0) >> _SIEVE_SHIFT] = True
+            order = np.flatnonzero(sieve[_slots(offered, 0) >> _SIEVE_SHIFT])
+            order = order[np.argsort(offered[order])]
+            offered, places = offered[order], places[order]
             first = np.searchsorted(offered, sought)
             counts = np.searchsorted(offered, sought, "right") - first
             for chunk in in_runs(counts, _HITS_PER_CHUNK):
@@ -411,15 +472,28 @@ class _CrowdSearch(_Search):
                 yield rows[i[keep]], tile[j[keep]], keep[keep]
 
 
+def _tiles(first: np.ndarray, end: np.ndarray, is_long: np.ndarray) -> IndexPairs:
+    """Yield patterns and a tile of the texts they reach. Long ones, which are dear and reach few, go apart."""
+    for own in (np.flatnonzero((first < end) & (is_long == kind)) for kind in (False, True)):
+        if not len(own):
+            continue
+        reached = np.arange(first[own].min(), end[own].max())
+        for tile in np.array_split(reached, math.ceil(len(reached) / TILE_TEXTS)):
+            rows = own[(first[own] <= tile[-1]) & (end[own] > tile[0])]
+            if len(rows):
+                yield rows, tile
+
+
 def _held(
     letters: list[np.ndarray], own_letters: np.ndarray, bigrams: list[np.ndarray], own_bigrams: np.ndarray
 ) -> Iterator[np.ndarray]:
     """For each position, the pairs that need no edit there. Right after an edit, the letter alone is enough."""
-    held = np.uint64(0)
+    after_edit = ALL_BITS
     for by_letter, letter, by_bigram, bigram in zip(letters, own_letters, bigrams, own_bigrams):
-        after_edit, held = ~held, by_letter.take(letter, axis=0)
+        held = by_letter.take(letter, axis=0)
         after_edit |= by_bigram.take(bigram, axis=0)
         held &= after_edit
+        np.invert(held, out=after_edit)
         yield held
 
 
@@ -449,7 +523,7 @@ def _listed(table: np.ndarray, rows: np.ndarray, tile: np.ndarray, is_settled: b
     return ((rows[i], tile[j], np.full(len(i), is_settled)) for i, j in members(table))
 
 
-def _slots(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def _slots(hashes: np.ndarray, groups: np.ndarray | int) -> np.ndarray:
     """Well-mixed bits that stand for a substring within a group."""
     return (((hashes + (groups << 32)) * _BASE) >> (WORD_BITS - _SLOT_BITS)).view(np.int64)
 

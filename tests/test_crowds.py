@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shelfmark.kernels import candidates
+from shelfmark.kernels.bit_vectors import common_lengths
 from tests.model import rules
 from tests.test_candidates import LETTERS, THRESHOLDS, assert_lossless, mistyped, proposed
 
@@ -65,6 +66,41 @@ def test_a_crowd_of_names_is_searched_without_listing_its_segment_hits():
     assert len(found) < len(wanted) * len(held) / 200
 
 
+def test_few_names_of_a_crowd_are_looked_at_singly():
+    rng = random.Random(24)
+    wanted, held = ([made_up_words(rng, 1, rng.randint(6, 12)) for _ in range(1500)] for _ in "ab")
+    search = candidates._Search
+    with patch.object(search, "_with_close_letters", autospec=True, side_effect=search._with_close_letters) as singly:
+        assert (0, 1500) in proposed(wanted, [*held, wanted[0]], 0.7, True)
+    assert sum(len(call.args[1]) for call in singly.call_args_list) < 1500
+
+
+def test_very_long_titles_are_not_aligned_one_pair_at_a_time():
+    rng = random.Random(25)
+    held = [made_up_words(rng, rng.randint(60, 120)) for _ in range(30)]
+    wanted = [rules.tidy(mistyped(text, len(text) // 8, rng)) for text in held]
+    with patch.object(candidates, "diverges", wraps=candidates.diverges) as singly:
+        assert sorted(proposed(wanted, held, 0.7, False)) == [(n, n) for n in range(30)]
+    assert singly.call_count < 200
+
+
+@pytest.mark.parametrize("size", [1, 62, 63, 64, 127, 200])
+@pytest.mark.parametrize("band", [0, 5, 70, 200])
+def test_common_lengths_lie_between_the_banded_and_the_longest_subsequence(size, band):
+    first, second = np.random.default_rng(size + band).integers(0, 4, (2, size, 20))
+    second[:, :2] = np.stack([np.roll(first[:, 0], band), np.roll(first[:, 1], -band)], axis=1)
+
+    def longest(reach):
+        row = np.zeros((size + 1, 20), int)
+        for i in range(size):
+            is_match = (second == first[i]) & (abs(np.arange(size) - i) <= reach)[:, None]
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + is_match))
+        return row[-1]
+
+    found = common_lengths(first, second, band)
+    assert ((longest(band) <= found) & (found <= longest(size))).all()
+
+
 def test_the_memory_of_a_search_stays_bounded_as_names_are_added():
     rng = random.Random(23)
     held = ["".join(rng.choices("abcdefghiklmnoprstu", k=20)) for _ in range(100_000)]
