@@ -17,7 +17,7 @@ from shelfmark.plans.ranking import top
 
 def reasons(linkage: Linkage) -> DataFrame:
     """Each unmatched request with the first ``reason`` that explains it."""
-    with_authors = linkage.probes.selectExpr("search_id", "true AS author_found").distinct()
+    with_authors = linkage.visits.frame.selectExpr("search_id", "true AS author_found").distinct()
     return skew_join(linkage.unmatched_requests(), with_authors, "search_id", "left").selectExpr(
         "request_id",
         """CASE WHEN wanted_title IS NULL THEN 'no_title'
@@ -30,7 +30,7 @@ def reasons(linkage: Linkage) -> DataFrame:
 
 def nearest_titles(linkage: Linkage) -> DataFrame:
     """For each unmatched request, the closest title that the catalog holds by its authors."""
-    named = linkage.probes.where(f"filed_under != '{ANY_AUTHOR}' AND wanted_title != ''")
+    named = linkage.probes().where(f"filed_under != '{ANY_AUTHOR}' AND wanted_title != ''")
     nearest = nearest_title_join(
         checkpoint(skew_join(named, linkage.links, "search_id", "anti")),
         linkage.catalog.cards.frame.where(f"filed_under != '{ANY_AUTHOR}' AND title_key != ''"),

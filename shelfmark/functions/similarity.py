@@ -65,6 +65,11 @@ def joined_name(key: ColumnOrName) -> Column:
     return F.array_join(_long_pieces(key), "")
 
 
+def bare_name(key: ColumnOrName) -> Column:
+    """A name without its initials, unless it has nothing else. Both author rules treat it like the whole name."""
+    return F.coalesce(F.nullif(F.array_join(_long_pieces(key), " "), F.lit("")), key)
+
+
 def token_subset(a: ColumnOrName, b: ColumnOrName) -> Column:
     """True if both names have tokens and all tokens of one are among those of the other."""
     tokens_a, tokens_b = name_tokens(a), name_tokens(b)

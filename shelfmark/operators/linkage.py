@@ -5,17 +5,22 @@ Matching runs on distinct keys, so that a much-requested or much-reprinted work
 * A *search* is a distinct combination of a request's title key and name keys.
 * A *card* is a distinct catalog title key filed under an author key, as in a card catalog. Every
   title also has a card filed under :data:`ANY_AUTHOR`, for searches that name nobody.
+* A *shelf* holds the cards that are searched together: those of the authors who differ only in initials,
+  or those of the many authors that one much-requested name accepts. A search *visits* shelves, so the
+  requests for a common surname are never paired with each of its bearers.
 * A *link* joins a search to a card that it matches.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import catalog_author_key, request_name_keys, request_title_key, title_key
 from shelfmark.functions.rows import stacked
+from shelfmark.functions.similarity import bare_name
 from shelfmark.functions.text import digest
 from shelfmark.operators.name_join import common_name_tokens, fuzzy_name_join, index_names, subset_name_join
 from shelfmark.operators.text_join import title_join
@@ -29,6 +34,10 @@ ANY_AUTHOR = ""
 CARD = ("filed_under", "title_key")
 _ANYONE = f"'{ANY_AUTHOR}'"
 _SEARCH = ("search_id", "wanted_title")
+_BARE_NAMES = ("bare_name", "bare_author")
+# Keys are trimmed, so no author's shelf ends in this.
+_NAME_SHELF_MARK = " "
+_NAME_SIMILARITY = "if(count(similarity) = count(*), max(similarity), NULL) AS name_similarity"
 
 _MOST_POPULAR_SEARCHES = 2048
 _REQUESTS_OF_A_POPULAR_SEARCH = 256
@@ -63,6 +72,12 @@ class CatalogIndex:
         guides = self.cards.frame.where(f"title_key IS NULL AND filed_under != {_ANYONE}")
         return guides.selectExpr("filed_under AS author_key")
 
+    @cached_property
+    def bare_authors(self) -> DataFrame:
+        """Each ``bare_author``, an author key without initials, and the ``n_cards`` with a title behind it."""
+        authors = self.cards.frame.where(f"filed_under != {_ANYONE}").groupBy(bare_name("filed_under"))
+        return checkpoint(authors.agg(F.count("title_key")).toDF("bare_author", "n_cards"))
+
     def holdings(self) -> DataFrame:
         """The catalog rows with ``filed_under``, once for each card that they stand behind."""
         filed = self.rows.selectExpr("*", stacked(["filed_under"], [[_ANYONE], ["author_key"]]))
@@ -74,8 +89,8 @@ class PreparedRequests(Staged):
     """Requests cleaned once: the kept columns, ``wanted_title``, ``name_keys`` and ``search_id``.
 
     Attributes:
-        names: ``search_id``, ``wanted_title`` and each ``name_key`` of the searches with a title.
-        name_index: The same, indexed for the token rule.
+        names: ``search_id``, ``wanted_title`` and each ``bare_name`` of the searches with a title.
+        name_index: Each ``bare_name`` with its ``n_searches``, indexed for the token rule.
         popular: The searches that hundreds of requests make, at most two thousand, with their counts.
     """
 
@@ -90,8 +105,10 @@ class PreparedRequests(Staged):
         popular = F.expr(f"filter({commonest}, search -> search.count >= {_REQUESTS_OF_A_POPULAR_SEARCH}) AS popular")
         keyed = stage(rows.withColumn("search_id", digest("wanted_title", "name_keys")).observe(sketch, popular))
         titled = keyed.frame.where("wanted_title IS NOT NULL")
-        names = stage(titled.selectExpr(*_SEARCH, "explode(name_keys) AS name_key").distinct())
-        return cls(keyed.frame, keyed.size, names, index_names(names, "name_key"), dict(sketch.get["popular"]))
+        named = titled.selectExpr(*_SEARCH, "explode(name_keys) AS name_key")
+        names = stage(named.select(*_SEARCH, bare_name("name_key").alias("bare_name")).distinct())
+        counted = Staged(names.frame.groupBy("bare_name").agg(F.expr("count(*) AS n_searches")), names.size)
+        return cls(keyed.frame, keyed.size, names, index_names(counted, "bare_name"), dict(sketch.get["popular"]))
 
 
 @dataclass(frozen=True)
@@ -101,17 +118,26 @@ class Linkage:
     Attributes:
         requests: Every request that was looked up.
         catalog: The catalog that was searched.
-        probes: ``search_id``, ``wanted_title`` and each ``filed_under`` that the author rule
-            lets the search look at, with a ``name_similarity`` where only fuzzy matching does.
-        links: ``search_id``, the card, ``name_similarity``, ``title_score`` and the
-            ``length_gap`` between the two title keys.
+        shelves: Each ``shelf`` that is visited, with each ``bare_author`` on it.
+        visits: ``search_id``, ``wanted_title`` and each ``shelf`` that one of the search's names
+            lets it look at, with a ``similarity`` where fuzzy matching does.
+        links: ``search_id``, the card, a ``name_similarity`` where only fuzzy matching accepts its
+            author, ``title_score`` and the ``length_gap`` between the two title keys.
     """
 
     requests: PreparedRequests
     catalog: CatalogIndex
-    probes: DataFrame
+    shelves: Staged
+    visits: Staged
     links: Staged
 
+    def probes(self) -> DataFrame:
+        """``search_id``, ``wanted_title`` and each ``filed_under`` that it accepts, with the ``name_similarity``."""
+        guides = self.catalog.cards.frame.where("title_key IS NULL")
+        authors = guides.select("filed_under", bare_name("filed_under").alias("bare_author"))
+        visited = expand(skew_join(authors, self.shelves, "bare_author", stored=True), self.visits, "shelf")
+        return visited.groupBy(*_SEARCH, "filed_under").agg(F.expr(_NAME_SIMILARITY))
+
     def pairs(self, request_id: str = "request_id") -> DataFrame:
         """Each ``request_id`` and ``volume_id`` that match, once."""
         volumes = self.hits().selectExpr("search_id", "volume_id").distinct()
@@ -186,19 +212,23 @@ def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",))
 
 def link(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules = DEFAULT_RULES) -> Linkage:
     """Find every match: first the authors that each search accepts, then the titles under them."""
-    probes = stage(_probes(requests, catalog, rules))
-    # Searches that differ only in how they spell a name want the same title under the same author.
-    wanted = Staged(probes.frame.select("filed_under", "wanted_title").distinct(), probes.size)
-    cards, titles = _cards_under(probes, catalog), ("wanted_title", "title_key")
-    found = title_join(wanted, cards, titles, rules.min_title_sim, ["filed_under"])
-    links = skew_join(found, probes, wanted.frame.columns).selectExpr(
-        "search_id",
-        *CARD,
-        "name_similarity",
-        "title_score",
-        "abs(length(wanted_title) - length(title_key)) AS length_gap",
+    accepted = stage(_accepted_authors(requests, catalog, rules))
+    visits = stage(_visits(requests, accepted))
+    shelves = _shelves(accepted, visits)
+    # Searches that differ only in how they spell a name want the same title on the same shelf.
+    wanted = Staged(visits.frame.select("shelf", "wanted_title").distinct(), visits.size)
+    cards, titles = _cards_on(shelves, catalog), ("wanted_title", "title_key")
+    found = title_join(wanted, cards, titles, rules.min_title_sim, ["shelf"])
+    links = (
+        skew_join(found, visits, wanted.frame.columns)
+        .groupBy("search_id", *CARD)
+        .agg(
+            F.expr(_NAME_SIMILARITY),
+            F.expr("max(title_score) AS title_score"),
+            F.expr("max(abs(length(wanted_title) - length(title_key))) AS length_gap"),
+        )
     )
-    return Linkage(requests, catalog, probes.frame, stage(links))
+    return Linkage(requests, catalog, shelves, visits, stage(links))
 
 
 def link_tables(
@@ -217,23 +247,36 @@ def link_tables(
     return link(prepared, index, rules)
 
 
-def _cards_under(probes: Staged, catalog: CatalogIndex) -> DataFrame:
-    """The cards of the authors that were asked for. No others reach the title join's shuffle or Python."""
-    authors = probes if probes.fits_broadcast else stage(probes.frame.select("filed_under").distinct())
-    cards = skew_join(catalog.cards.frame, authors, "filed_under", "semi", stored=True)
-    return cards if authors.fits_broadcast else checkpoint(cards)
+def _accepted_authors(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules) -> DataFrame:
+    """Each ``bare_name`` and ``bare_author`` that match, the ``shelf`` on which they meet, and any ``similarity``."""
+    authors = catalog.bare_authors
+    # Whichever are fewer are copied: the name's searches to the author's shelf, or the author's cards to the name's.
+    accepted = subset_name_join(requests.name_index, authors, "bare_author", catalog.common_tokens).selectExpr(
+        *_BARE_NAMES,
+        f"if(n_cards < n_searches, bare_name || '{_NAME_SHELF_MARK}', bare_author) AS shelf",
+        "float(NULL) AS similarity",
+    )
+    if not rules.fuzzy_authors:
+        return accepted
+    names = Staged(requests.names.frame.select("bare_name").distinct(), requests.names.size)
+    by_spelling = fuzzy_name_join(names, authors.select("bare_author"), _BARE_NAMES, rules.min_author_sim)
+    return accepted.union(by_spelling.selectExpr(*_BARE_NAMES, "bare_author", "similarity"))
 
 
-def _probes(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules) -> DataFrame:
-    authors = catalog.author_keys()
-    title_only = requests.frame.where("wanted_title IS NOT NULL AND size(name_keys) = 0")
-    by_tokens = subset_name_join(requests.name_index, authors, "author_key", catalog.common_tokens)
-    probes = title_only.selectExpr(*_SEARCH, f"{_ANYONE} AS filed_under", "float(NULL) AS similarity").union(
-        by_tokens.selectExpr(*_SEARCH, "author_key", "NULL")
-    )
-    if rules.fuzzy_authors:
-        by_spelling = fuzzy_name_join(requests.names, authors, ("name_key", "author_key"), rules.min_author_sim)
-        probes = probes.union(by_spelling.selectExpr(*_SEARCH, "author_key", "similarity"))
-    return probes.groupBy(*_SEARCH, "filed_under").agg(
-        F.expr("if(count(similarity) = count(*), max(similarity), NULL) AS name_similarity")
-    )
+def _visits(requests: PreparedRequests, accepted: Staged) -> DataFrame:
+    title_only = requests.frame.where("wanted_title IS NOT NULL AND size(name_keys) = 0").select(*_SEARCH).distinct()
+    named = skew_join(accepted.frame.drop("bare_author").distinct(), requests.names, "bare_name")
+    return named.select(*_SEARCH, "shelf", "similarity").union(title_only.selectExpr("*", _ANYONE, "NULL"))
+
+
+def _shelves(accepted: Staged, visits: Staged) -> Staged:
+    anyone = visits.frame.where(f"shelf = {_ANYONE}").selectExpr("shelf", "shelf AS bare_author")
+    shelves = accepted.frame.select("shelf", "bare_author").union(anyone).distinct()
+    unmeasured = Staged(shelves, accepted.size + visits.size)
+    return unmeasured if unmeasured.fits_broadcast else stage(shelves)
+
+
+def _cards_on(shelves: Staged, catalog: CatalogIndex) -> DataFrame:
+    """The cards of the authors that were asked for. No others reach the title join's shuffle or Python."""
+    titled = catalog.cards.frame.where("title_key IS NOT NULL").withColumn("bare_author", bare_name("filed_under"))
+    return checkpoint(skew_join(titled, shelves, "bare_author", stored=True).drop("bare_author"))

@@ -78,6 +78,30 @@ def test_only_the_cards_of_requested_authors_reach_the_title_join(request, monke
     assert wanted == [("ola ness7", "poems")] and {card.filed_under for card in cards} == {"ola ness7"}
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+@pytest.mark.parametrize("short_side", ["requests", "catalog"])
+def test_the_requests_for_a_surname_are_not_paired_with_each_bearer(request, monkeypatch, session, short_side):
+    spark, title_join, sizes = request.getfixturevalue(session), linkage.title_join, []
+
+    def recording_join(wanted, cards, *options):
+        sizes.extend([wanted.frame.count(), cards.count()])
+        return title_join(wanted, cards, *options)
+
+    monkeypatch.setattr(linkage, "title_join", recording_join)
+    names = [
+        "chr(65 + id % 26) || '. ' || chr(65 + id div 26) || '. Ness'",
+        "'Ola' || chr(97 + id % 26) || (id div 26) || ' Ness'",
+    ]
+    wanted, held = names if short_side == "requests" else reversed(names)
+    works = spark.range(60).selectExpr("id", "md5(string(id)) AS title")
+    requests = works.selectExpr("id AS request_id", "title", f"{wanted} AS author")
+    catalog = works.selectExpr("'v' || id AS volume_id", "title", f"{held} AS author")
+    linked = linkage.link_tables(requests, catalog)
+    assert sorted(linked.pairs().collect()) == [(n, f"v{n}") for n in range(60)]
+    assert sizes == [60, 60]
+    assert linked.probes().count() == 60 * 60
+
+
 @pytest.mark.parametrize("value", ["text", "binary(text)", "array(binary(text))", "struct(text)", "map(1, text)"])
 def test_the_size_that_allows_a_broadcast_counts_long_values_of_any_type(spark, value):
     rows = spark.range(10).selectExpr("repeat('x', 5000) AS text").selectExpr(f"{value} AS value")
