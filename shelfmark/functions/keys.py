@@ -10,6 +10,7 @@ from shelfmark.functions.text import (
     has_text,
     is_ascii,
     lower,
+    plain_ascii,
     squeeze,
     tidy,
     trim,
@@ -57,9 +58,8 @@ def forename_first(name: ColumnOrName) -> Column:
 
     Forenames that end in an apostrophe are joined on directly: "Orvé, Tal d'" gives "Tal d'Orvé".
     """
-    swapped = F.regexp_replace(name, r"(?s)^,*([^,]*),*([^,]*).*", "$2,$1")
-    seam = f"{_BLANKS},{_BLANKS}"
-    return trim(F.regexp_replace(F.regexp_replace(swapped, f"'{seam}", "'"), seam, " "))
+    swapped = F.regexp_replace(name, rf"(?s)^,*{_BLANKS}([^,]*),*([^,]*[^,\x00-\x20])?.*", "$2,$1")
+    return trim(F.replace(F.replace(swapped, F.lit("',"), F.lit("'")), F.lit(","), F.lit(" ")))
 
 
 def name_key(full_name: ColumnOrName) -> Column:
@@ -69,7 +69,8 @@ def name_key(full_name: ColumnOrName) -> Column:
 
 def catalog_author_key(author: ColumnOrName) -> Column:
     """The key of a catalog heading, which always stands for one author; null if there is none."""
-    return F.nullif(name_key(forename_first(clean_heading(author))), F.lit(""))
+    name = forename_first(clean_heading(author))
+    return F.nullif(F.when(is_ascii(author), squeeze(plain_ascii(name))).otherwise(name_key(name)), F.lit(""))
 
 
 def request_names(author: ColumnOrName) -> Column:
@@ -94,9 +95,8 @@ def author_label(name_keys: ColumnOrName) -> Column:
 
 
 def _fold_title(raw: ColumnOrName, title: ColumnOrName) -> Column:
-    lowered = lower(title)
-    folded = F.when(is_ascii(raw), lowered).otherwise(fold(lowered))
-    return F.when(has_text(raw), squeeze(drop_punctuation(folded)))
+    plain = F.when(is_ascii(raw), plain_ascii(title)).otherwise(drop_punctuation(fold(lower(title))))
+    return F.when(has_text(raw), squeeze(plain))
 
 
 def _with_unicode_words(pattern: str) -> str:

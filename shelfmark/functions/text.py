@@ -1,11 +1,14 @@
 """White space, case and accent handling. Everything here runs inside the JVM."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 _BLANKS = "".join(map(chr, range(0x21)))
+_ASCII_PUNCTUATION = "!\"#%&'()*,./:;?@[\\]_{}"
 
 # Spark has no function for Unicode normalization, but it ships the ICU library.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
@@ -66,6 +69,11 @@ def is_ascii(text: ColumnOrName) -> Column:
     return F.length(text) == F.octet_length(text)
 
 
+def plain_ascii(text: ColumnOrName) -> Column:
+    """What :func:`lower`, :func:`fold` and :func:`drop_punctuation` make of an ASCII text, in a single pass."""
+    return F.translate(text, f"{ascii_uppercase}-{_ASCII_PUNCTUATION}", f"{ascii_lowercase} ")
+
+
 def words(key: ColumnOrName) -> Column:
     """The distinct non-empty pieces between the spaces of ``key``."""
     return F.array_distinct(F.array_remove(F.split(key, " "), ""))

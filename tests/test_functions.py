@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions import keys, similarity
-from shelfmark.functions.text import digest, lower
+from shelfmark.functions.text import digest, lower, plain_ascii
 from shelfmark.operators.pairs import judge_authors_fuzzily
 from shelfmark.plans.literals import small_table
 from tests.compare import assert_same_rows
@@ -156,6 +156,12 @@ def test_keys_of_random_junk_equal_the_model(spark):
     assert_same_rows(cleaned, expected)
 
 
+def test_the_single_pass_cleans_every_ascii_character_like_the_general_rules(spark):
+    texts = [f"a{chr(code)}b" for code in range(128)]
+    cleaned = small_table(spark, list(zip(texts)), "text string").select("text", plain_ascii("text"))
+    assert_same_rows(cleaned, [(text, rules.title_key(text)) for text in texts])
+
+
 @pytest.mark.parametrize("language", ["tr-TR", "az", "lt"])
 def test_keys_do_not_follow_the_locale_of_the_jvm(spark, language):
     texts = ["THE ILIAD", "ILIADÉ", "İZMİR", "I\u0307 I\u0301 J\u0301 Į\u0301 ÌÍĨ", "İΣ ΟΔΟΣ"]
