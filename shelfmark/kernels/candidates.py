@@ -123,6 +123,16 @@ class _Texts:
         counters = np.eye(_LETTER_CLASSES, dtype=np.uint8).view(np.uint64)
         return _running_sum(counters.take(self.letter, axis=0))
 
+    @cached_property
+    def whole_counts(self) -> np.ndarray:
+        """The :meth:`letter_counts` of each whole text, which take no running sum over all characters."""
+        counts = np.empty((len(self.length), _LETTER_CLASSES), np.int8)
+        for rows in in_runs(self.length + 1, _HITS_PER_CHUNK):
+            text, position = numbered(self.length[rows])
+            entry = text * _LETTER_CLASSES + self.letter[self.offset[rows][text] + position]
+            counts[rows] = np.bincount(entry, minlength=len(rows) * _LETTER_CLASSES).reshape(-1, _LETTER_CLASSES)
+        return counts
+
     @cached_property
     def bigram(self) -> np.ndarray:
         """A number for each letter together with the one before it."""
@@ -191,10 +201,6 @@ class _Search:
         self._full_width = math.floor(round(1 / max(rate, 1 / _WIDEST_SEGMENT), 4))
         self._hashes = patterns.hash(patterns.offset, patterns.offset + patterns.length)
 
-    @cached_property
-    def _counts(self) -> np.ndarray:
-        return self._patterns.letter_counts(self._patterns.offset, self._patterns.offset + self._patterns.length)
-
     def pairs(self) -> IndexPairs:
         """Yield the rows of the patterns and of the texts that pass every test."""
         plausible = (self._with_close_letters(*pairs) for pairs in self._distinct(self._hits(self._cut())))
@@ -298,7 +304,11 @@ class _Search:
     def _with_close_letters(self, pattern: np.ndarray, text: np.ndarray, is_contained: np.ndarray) -> _Triple:
         """A substitution changes two letter counts, an insertion or a deletion only one."""
         n, m, at = self._patterns.length[pattern], self._texts.length[text], self._texts.offset[text]
-        changes = self._counts.take(pattern, axis=0) - self._texts.letter_counts(at, at + np.minimum(n, m))
+        if self._whole:
+            held = self._texts.whole_counts.take(text, axis=0)
+        else:
+            held = self._texts.letter_counts(at, at + np.minimum(n, m))
+        changes = self._patterns.whole_counts.take(pattern, axis=0) - held
         close = np.abs(changes).sum(axis=1, dtype=np.int16) + np.maximum(n - m, 0) <= 2 * self._edits[pattern]
         keep = close | (is_contained == 1) | (n > _LONGEST_COUNTED)
         return pattern[keep], text[keep], is_contained[keep]

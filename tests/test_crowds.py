@@ -112,3 +112,16 @@ def test_the_memory_of_a_search_stays_bounded_as_names_are_added():
         tracemalloc.stop()
     assert {(n, n) for n in range(5)} <= set(found)
     assert peak < 100 * 2**20
+
+
+def test_names_are_compared_without_letter_counts_for_every_character():
+    rng = random.Random(26)
+    wanted, held = (["".join(rng.choices("abcdefghiklmnoprstu", k=20)) for _ in range(n)] for n in (100, 35_000))
+    tracemalloc.start()
+    try:
+        found = proposed([held[0], *wanted], held, 0.7, True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (0, 0) in found
+    assert peak < 40 * 2**20
