@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import GOLDEN, bounds_of, compress_shorts, decompress_shorts, mix, spread, to_lists
 from shelfmark.llm.batches import flat_map, in_slices, map_partitions, mean_over_tasks, per_worker, with_results
 from shelfmark.llm.frames import disclose
-from shelfmark.llm.maxent import SLOTS, MaxEnt, Step, weight_shape
+from shelfmark.llm.maxent import SLOTS, MaxEnt, Step, aligned_weights, weight_shape
 from shelfmark.llm.word_tree import WordTree
 from shelfmark.llm.words import Words
 from shelfmark.plans.checkpoints import checkpoint
@@ -40,8 +40,9 @@ _TOKENS_PER_TALLY = 4_000_000
 # Weights and their changes travel as 16-bit multiples of this.
 _WEIGHT_UNIT = 2**-10
 _MOST_UNITS = 2**15 - 1
-# A task sends a whole table of changes, so it should learn from about this many tokens for each row.
+# A task sends a whole table of changes, so it learns from about this many tokens for each row, even if cores are idle.
 _TOKENS_PER_ROW = 8
+_FEWEST_TASKS = 2
 
 
 def score_documents(
@@ -189,7 +190,8 @@ def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int, weight_bytes: int) -> _Weights:
     spark, shape = texts.sparkSession, weight_shape(vocabulary.total, weight_bytes)
-    tasks = max(spark.sparkContext.defaultParallelism, vocabulary.total // (steps * _TOKENS_PER_ROW * shape[0]))
+    shares = vocabulary.total / (steps * _TOKENS_PER_ROW * shape[0])
+    tasks = max(_FEWEST_TASKS, min(math.ceil(shares), spark.sparkContext.defaultParallelism), math.floor(shares))
 
     def send(units: np.ndarray) -> _Weights:
         return per_worker(spark, partial(_to_weights, compress_shorts(units), shape))
@@ -203,12 +205,14 @@ def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int, weight_bytes:
 
 
 def _to_weights(compressed: bytes, shape: tuple[int, int]) -> np.ndarray:
-    return decompress_shorts(compressed, math.prod(shape)).reshape(shape) * np.float32(_WEIGHT_UNIT)
+    weights = aligned_weights(decompress_shorts(compressed, math.prod(shape)).reshape(shape))
+    weights *= _WEIGHT_UNIT
+    return weights
 
 
 def _descend(lexicon: Broadcast, weights: _Weights, parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
     """One task's change of the weights, and the number of tokens behind it."""
-    model, n_tokens = MaxEnt(lexicon.value.masses, weights().copy()), 0
+    model, n_tokens = MaxEnt(lexicon.value.masses, aligned_weights(weights())), 0
     for part in parts:
         tokens, sizes = _tokenize(part["text"])
         slots, _, below = lexicon.value.look_up(tokens, part["tail"])

@@ -23,8 +23,7 @@ _LEARNING_RATE = 0.08
 # The learning rate of a row falls with the square root of its uses, counted in these units.
 _SETTLING_USES = 50
 _LOGIT_LIMIT = 40
-_WHOLE_ROW = np.dtype((np.void, BRANCHING * np.float32().itemsize))
-_LANES = np.arange(BRANCHING // 2)[:, None]
+_ROW_BYTES = BRANCHING * np.float32().itemsize
 
 
 class Step(NamedTuple):
@@ -48,7 +47,6 @@ class MaxEnt:
         # Row c holds the logarithms of the shares within class c, and the last row those of the classes.
         self._log_shares = log_shares(np.vstack([by_class, by_class.sum(axis=1)]))
         self._uses = np.zeros(len(weights), np.uint32)
-        self._writers = np.empty(len(weights), np.int32)
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
         """The probability of each slot and of the steps ``below`` it, given its column of ``features``."""
@@ -66,16 +64,14 @@ class MaxEnt:
         for step in self._steps(slots, below):
             rows, n_batches = self._rows(features, step), max(1, len(step.targets) // _EVENTS_PER_BATCH)
             rates = self._rates(rows, n_batches)
-            for start in range(n_batches):
-                batch = slice(start, None, n_batches)
-                used = np.ascontiguousarray(rows[:, batch])
+            batches = [slice(start, None, n_batches) for start in range(n_batches)]
+            # Batches interleave, so dealing them all at once reads each line of memory only once.
+            dealt = ([table[:, batch].copy() for batch in batches] for table in (rows, rates))
+            for batch, used, rate in zip(batches, *dealt):
                 gradient, sums = self._odds(used, step, batch)
                 gradient /= -sums[:, None]
                 gradient[np.arange(len(gradient)), step.targets[batch]] += 1
-                for feature, rate in zip(used, rates[:, batch]):
-                    changes = rate.repeat(BRANCHING).reshape(gradient.shape)
-                    changes *= gradient
-                    self._add(feature, changes)
+                self._add(used, rate, gradient)
 
     def _steps(self, slots: np.ndarray, below: Iterable[Step]) -> Iterator[Step]:
         """Choosing the class, then the slot within it, and then whatever lies below."""
@@ -85,7 +81,8 @@ class MaxEnt:
         yield from below
 
     def _rows(self, features: np.ndarray, step: Step) -> np.ndarray:
-        rows = np.add(features[:, step.events], step.nodes, order="C")
+        is_slice = isinstance(step.events, slice)
+        rows = (features[:, step.events] if is_slice else features.take(step.events, axis=1)) + step.nodes
         rows >>= 64 - (len(self.weights) - 1).bit_length()
         return rows.view(np.int64)
 
@@ -98,20 +95,13 @@ class MaxEnt:
         stable = 4 * n_batches / len(rows) / (after - before).astype(np.float32)
         return np.minimum(_LEARNING_RATE / np.sqrt(1 + after.astype(np.float32) / _SETTLING_USES), stable)
 
-    def _add(self, rows: np.ndarray, changes: np.ndarray) -> None:
-        """Add ``changes`` to ``rows``. One change per row is written whole; only repeats need the slow scatter."""
-        uses = np.arange(len(rows), dtype=np.int32)
-        self._writers[rows] = uses
-        writes = self._writers.take(rows) == uses
-        firsts, repeats = np.flatnonzero(writes), np.flatnonzero(~writes)
-        distinct = rows.take(firsts)
-        changed = self.weights.take(distinct, axis=0)
-        changed += changes.take(firsts, axis=0)
-        self.weights.view(_WHOLE_ROW).put(distinct, changed.view(_WHOLE_ROW))
+    def _add(self, rows: np.ndarray, rates: np.ndarray, gradient: np.ndarray) -> None:
+        """Add each event's gradient, at their rates, to the rows of its features."""
         # Adding two weights at a time, as one complex number, halves the work of the scattered update.
-        places = rows.take(repeats) * len(_LANES) + _LANES
-        pairs = changes.take(repeats, axis=0).view(np.complex64).T
-        np.add.at(self.weights.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
+        lanes, pairs = self.weights.view(np.complex64).T, gradient.view(np.complex64).T.copy().view(np.float32)
+        for feature, rate in zip(rows, (rates * np.complex64(1 + 1j)).view(np.float32)):
+            for lane, changes in zip(lanes, (pairs * rate).view(np.complex64)):
+                np.add.at(lane, feature, changes)
 
     def _odds(self, rows: np.ndarray, step: Step, batch: slice) -> tuple[np.ndarray, np.ndarray]:
         logits = step.log_shares.take(step.offsets[batch], axis=0)
@@ -124,11 +114,19 @@ class MaxEnt:
 def weight_shape(n_events: int, most_bytes: int) -> tuple[int, int]:
     """The shape of a table with a row for each training event, as far as ``most_bytes`` allow."""
     rows = WEIGHT_SHAPE[0]
-    while rows < n_events and 2 * rows * _WHOLE_ROW.itemsize <= most_bytes:
+    while rows < n_events and 2 * rows * _ROW_BYTES <= most_bytes:
         rows *= 2
     return rows, BRANCHING
 
 
+def aligned_weights(values: np.ndarray) -> np.ndarray:
+    """A copy of a table of weights in which each row is one line of the processor's cache."""
+    memory = np.empty((len(values) + 1) * _ROW_BYTES, np.uint8)
+    weights = np.ndarray(values.shape, np.float32, memory, -memory.ctypes.data % _ROW_BYTES)
+    weights[:] = values
+    return weights
+
+
 def log_shares(masses: np.ndarray) -> np.ndarray:
     """The logarithm of each mass's share of its row."""
     masses = masses + np.finfo(np.float32).tiny

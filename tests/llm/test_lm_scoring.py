@@ -4,10 +4,10 @@ import zlib
 import numpy as np
 import pytest
 
-from shelfmark.llm import queries
+from shelfmark.llm import lm_scoring, queries
 from shelfmark.llm.arrays import mix
 from shelfmark.llm.lm_scoring import score_documents
-from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt, weight_shape
+from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt, aligned_weights, weight_shape
 from shelfmark.llm.word_tree import WordTree
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, shared_folder, shared_rows, with_odd_rows
@@ -92,6 +92,31 @@ def test_the_weights_grow_with_the_training_tokens_and_all_rows_are_in_reach():
     assert all(part.any() for part in np.split(model.weights, 64))
 
 
+def test_every_use_of_a_row_adds_its_change_and_rows_lie_on_cache_lines():
+    rng = np.random.default_rng(18)
+    expected = rng.random(WEIGHT_SHAPE, np.float32)
+    model = MaxEnt(np.ones(SLOTS), aligned_weights(expected))
+    rows, rates = rng.integers(0, 400, (5, 300)), rng.random((5, 300), np.float32)
+    gradient = rng.random((300, WEIGHT_SHAPE[1]), np.float32)
+    model._add(rows, rates, gradient)
+    np.add.at(expected, rows, rates[:, :, None] * gradient)
+    np.testing.assert_array_equal(model.weights, expected)
+    assert model.weights.ctypes.data % 64 == 0
+
+
+def test_a_small_corpus_does_not_send_a_table_of_weights_from_every_core(spark, monkeypatch):
+    senders, mean_over_tasks = [], lm_scoring.mean_over_tasks
+
+    def recording_mean(rows, *options):
+        senders.append(rows.rdd.getNumPartitions())
+        return mean_over_tasks(rows, *options)
+
+    monkeypatch.setattr(lm_scoring, "mean_over_tasks", recording_mean)
+    texts = spark.range(0, 240, 1, 12).selectExpr("id AS doc_id", "'word' || id AS text")
+    score_documents(texts, texts)
+    assert senders == [2, 2]
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b"), (None, None)]), documents(spark, [])).collect()
     assert sorted(row[1:] for row in scored) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
