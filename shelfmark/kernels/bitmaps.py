@@ -1,6 +1,10 @@
 """Comparisons of many patterns with many texts, in which a machine word holds one bit for each of 64 texts."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
+from operator import iand, ior
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +15,9 @@ TILE_TEXTS = 4096
 WORDS_PER_STEP = 8192
 ALL_BITS = ~np.uint64(0)
 
+# Some rows of a bitmap from one word on: their numbers, that word's number, and the bits.
+Part = tuple[np.ndarray, int, np.ndarray]
+
 
 class Windows:
     """Unions of runs of tables, each kept so that widening it takes only the tables that it gains."""
@@ -30,6 +37,39 @@ class Windows:
         return union
 
 
+class Marks(NamedTuple):
+    """A bitmap in which few bits are set, as the row, the place and the bits of each word that has any."""
+
+    row: np.ndarray
+    word: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[Part]) -> "Marks":
+        """Gather the parts of a bitmap, each while it is still in the processor's cache."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+        for rows, first_word, table in parts:
+            filled = (table != 0).ravel().nonzero()[0]
+            row = filled // table.shape[1]
+            found.append((rows[row], first_word + filled - row * table.shape[1], table.take(filled)))
+        return cls(*map(np.concatenate, zip(*found)))
+
+    def where(self, keep: np.ndarray) -> "Marks":
+        """Some of the words."""
+        return Marks(*(column[keep] for column in self))
+
+    def between(self, first: np.ndarray, end: np.ndarray) -> "Marks":
+        """Of each word, only the texts from its ``first`` to before its ``end``."""
+        start, stop = (np.clip(text - self.word * WORD_BITS, 0, WORD_BITS).astype(np.uint64) for text in (first, end))
+        bits = self.bits & (ALL_BITS << start) & ~(ALL_BITS << stop)
+        return self._replace(bits=bits).where(bits != 0)
+
+    def members(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield, in chunks, the row and the text of each bit that is set."""
+        for i, bit in members(self.bits[:, None]):
+            yield self.row[i], self.word[i] * WORD_BITS + bit
+
+
 def bitmap(rows: np.ndarray, texts: np.ndarray, n_rows: int, n_texts: int) -> np.ndarray:
     """A table in which each of ``texts`` has its bit set in the row that goes with it. No pair may repeat."""
     table = np.zeros((n_rows, -(-n_texts // WORD_BITS)), np.uint64)
@@ -70,37 +110,34 @@ def count_bits(tables: Iterable[np.ndarray]) -> list[np.ndarray]:
 
     The tables are overwritten.
     """
-    digits: list[list[np.ndarray]] = [[] for _ in range(WORD_BITS)]
-
-    def add(table: np.ndarray, place: int) -> None:
-        while len(digits[place]) == 2:
-            first, second = digits[place]
-            second ^= first
-            first ^= table
-            table ^= second
-            first |= second
-            first ^= table
-            digits[place] = [table]
-            table, place = first, place + 1
-        digits[place].append(table)
-
-    for each in tables:
-        add(each, 0)
+    digits = _added(tables)
     for level, held in enumerate(digits):
         if len(held) == 2:
-            add(held[0] & held[1], level + 1)
+            _add(digits, held[0] & held[1], level + 1)
             held[0] ^= held[1]
-    return [held[0] for held in digits if held]
+    return [held[0] for held in digits]
+
 
+def set_in_at_least(tables: Iterable[np.ndarray], needed: int) -> np.ndarray:
+    """The bits that are set in ``needed`` of the tables or more, which takes only the carries of their count.
 
-def at_least(digits: list[np.ndarray], needed: np.ndarray | int) -> np.ndarray:
+    The tables, of which there must be as many and at least one, are overwritten.
+    """
+    digits = _added(tables)
+    if needed <= 0:
+        return digits[0][0] | ALL_BITS
+    # With what ``needed`` lacks of a power of two added to it, a count that is high enough carries into that power.
+    top = (needed - 1).bit_length()
+    for level in range(top):
+        if (-needed >> level) & 1:
+            _add(digits, reduce(ior, digits[level]), level + 1)
+        elif len(digits[level]) == 2:
+            _add(digits, iand(*digits[level]), level + 1)
+    return reduce(ior, chain.from_iterable(digits[top:]))
+
+
+def at_least(digits: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
     """The bits whose :func:`count_bits` reach what their row needs, which is at most the number of tables."""
-    if isinstance(needed, int) and needed > 0:
-        lowest = (needed & -needed).bit_length()
-        reached = digits[lowest - 1]
-        for place, digit in enumerate(digits[lowest:], lowest):
-            reached = digit & reached if (needed >> place) & 1 else digit | reached
-        return reached
     reached, needed = ALL_BITS, np.maximum(needed, 0).reshape(-1, 1)
     for place, digit in enumerate(digits):
         is_free = np.where((needed >> place) & 1, np.uint64(0), ALL_BITS)
@@ -153,3 +190,26 @@ def banded_distances(places: np.ndarray, letters: np.ndarray, lengths: np.ndarra
     costly &= np.bitwise_or.reduce(places[: len(costly)], axis=1, keepdims=True)
     costly[np.arange(len(costly))[:, None] >= lengths] = 0
     return sum(unpacked(digit) * np.uint8(1 << place) for place, digit in enumerate(count_bits(costly)))
+
+
+def _added(tables: Iterable[np.ndarray]) -> list[list[np.ndarray]]:
+    """The count of the tables as one or two tables per binary digit, which are still to be added up."""
+    digits: list[list[np.ndarray]] = []
+    for table in tables:
+        _add(digits, table, 0)
+    return digits
+
+
+def _add(digits: list[list[np.ndarray]], table: np.ndarray, place: int) -> None:
+    while place < len(digits) and len(digits[place]) == 2:
+        first, second = digits[place]
+        second ^= first
+        first ^= table
+        table ^= second
+        first |= second
+        first ^= table
+        digits[place] = [table]
+        table, place = first, place + 1
+    if place == len(digits):
+        digits.append([])
+    digits[place].append(table)

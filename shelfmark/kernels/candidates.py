@@ -24,6 +24,8 @@ from shelfmark.kernels.bitmaps import (
     ALL_BITS,
     TILE_TEXTS,
     WORDS_PER_STEP,
+    Marks,
+    Part,
     Windows,
     at_least,
     bit_places,
@@ -31,6 +33,7 @@ from shelfmark.kernels.bitmaps import (
     count_bits,
     free_steps,
     members,
+    set_in_at_least,
     unpacked,
 )
 from shelfmark.kernels.bundles import IndexPairs, Side, in_batches, in_runs, numbered
@@ -60,6 +63,8 @@ _OWN_CLASSES = 170
 _WINDOW_EDITS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 24, 32, 48, 64, 96])
 # With these, every other bigram tells enough, at a third of the cost.
 _BIGRAM_EDITS = range(3, 25)
+# Many patterns of one length go through a tile in strips, whose tables fit the processor's cache together.
+_STRIP_WORDS = 16
 # Measuring a pair singly costs as much as measuring this many in a bitmap.
 _SINGLE_COST = 24
 
@@ -111,12 +116,22 @@ class _Texts:
         self.length = np.fromiter(map(len, side.texts), np.int64, len(side.texts))
         self.offset = np.cumsum(self.length + 1) - self.length - 1
         padded = "\0".join(side.texts) + "\0" * WORD_BITS
-        codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-        self.letter = (codes % _LETTER_CLASSES).astype(np.uint8)
-        self._unshift = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
-        self._hashes = _running_sum(codes * np.cumprod(np.full(len(codes), _BASE, np.uint64)))
-        is_plain = (codes >= ord("a")) & (codes <= ord("z"))
-        self.is_inside_word = is_plain & np.roll(is_plain, 1)
+        self._codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        self.letter = self._codes.astype(np.uint8) & (_LETTER_CLASSES - 1)
+
+    @cached_property
+    def _unshift(self) -> np.ndarray:
+        return _powers(pow(_BASE, -1, 1 << 64), len(self._codes))
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return _running_sum(self._codes * _powers(_BASE, len(self._codes)))
+
+    @cached_property
+    def is_inside_word(self) -> np.ndarray:
+        """For each character, whether it is sure not to begin a word."""
+        is_plain = (self._codes >= ord("a")) & (self._codes <= ord("z"))
+        return is_plain & np.roll(is_plain, 1)
 
     @cached_property
     def _counts(self) -> np.ndarray:
@@ -199,7 +214,10 @@ class _Search:
         self._whole, self._equal_lengths = whole, equal_lengths
         self._edits = (patterns.length * rate).astype(np.int64)
         self._full_width = math.floor(round(1 / max(rate, 1 / _WIDEST_SEGMENT), 4))
-        self._hashes = patterns.hash(patterns.offset, patterns.offset + patterns.length)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return self._patterns.hash(self._patterns.offset, self._patterns.offset + self._patterns.length)
 
     def pairs(self) -> IndexPairs:
         """Yield the rows of the patterns and of the texts that pass every test."""
@@ -365,18 +383,18 @@ class _CrowdSearch(_Search):
         edge = np.searchsorted(m, n, "right" if self._whole == self._equal_lengths else "left")
         first, end = (np.searchsorted(m, n - self._edits), edge) if self._whole else (edge, np.full(len(n), len(m)))
         for rows, tile in _tiles(first, end, self._edits >= _BIGRAM_EDITS.stop):
-            fitting = _before(end[rows], tile) & ~_before(first[rows], tile)
-            close = self._hold_enough(rows, tile) & fitting
+            close = _fitting(Marks.of(self._hold_enough(rows, tile)), first, end, tile)
             if not self._whole:
-                contained = self._contained(rows, tile) & fitting
-                yield from _listed(contained, rows, tile, is_settled=True)
-                close &= ~contained
-                is_common = np.bitwise_count(close).sum(axis=1) * _SINGLE_COST > len(tile)
-                is_common &= n[rows] <= _LONGEST_COUNTED
+                contained = self._contained(rows, tile)
+                yield from _listed(_fitting(Marks.of([(rows, contained)]), first, end, tile), tile, is_settled=True)
+                own = np.searchsorted(rows, close.row)
+                close = close._replace(bits=close.bits & ~contained[own, close.word])
+                is_common = np.bincount(own, np.bitwise_count(close.bits))[own] * _SINGLE_COST > len(tile)
+                is_common &= n[close.row] <= _LONGEST_COUNTED
                 if is_common.any():
-                    yield from self._measured(close[is_common], rows[is_common], tile)
-                    close[is_common] = 0
-            yield from _listed(close, rows, tile, is_settled=False)
+                    yield from self._measured(close.where(is_common), tile)
+                    close = close.where(~is_common)
+            yield from _listed(close, tile, is_settled=False)
 
     @cached_property
     def _bigrams(self) -> tuple[np.ndarray, np.ndarray]:
@@ -387,22 +405,26 @@ class _CrowdSearch(_Search):
         classes = np.where(rank < _OWN_CLASSES, rank, shared).astype(np.uint8)
         return classes[self._patterns.bigram], classes[self._texts.bigram]
 
-    def _hold_enough(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
-        """Each letter or bigram that a text lacks nearby takes an edit of its own, unless they overlap."""
+    def _hold_enough(self, rows: np.ndarray, tile: np.ndarray) -> Iterator[Part]:
+        """Yield a few patterns at a time, with a bitmap of the texts that hold enough of each.
+
+        Each letter or bigram that a text lacks nearby takes an edit of its own, unless they overlap.
+        """
         patterns, texts = self._patterns, self._texts
         n, edits = patterns.length[rows], self._edits[rows]
         windows = _WINDOW_EDITS.take(np.searchsorted(_WINDOW_EDITS, edits), mode="clip")
         depth = min(n[-1], _LONGEST_COUNTED) + windows[-1] // 2 + 1
         holders = texts.holders(self._bigrams[1], tile, _BIGRAM_CLASSES, depth)
-        passed, stride = np.full((len(rows), holders.shape[2]), ALL_BITS), 1
+        n_words, stride = holders.shape[2], 1
+        yield rows[edits > windows], 0, np.full((np.count_nonzero(edits > windows), n_words), ALL_BITS)
         is_cut = (edits >= _BIGRAM_EDITS.start) & (edits < _BIGRAM_EDITS.stop)
         nearby = Windows(holders)
         for length in np.unique(n[is_cut]):
             alike = slice(*np.searchsorted(n, [length, length + 1]))
-            self._count_bigrams(rows[alike], tile, nearby, out=passed[alike])
+            yield from self._count_bigrams(rows[alike], tile, nearby)
         is_spelled = ~is_cut & (edits <= windows)
         if not is_spelled.any():
-            return passed
+            return
         depth = min(n[is_spelled][-1], _LONGEST_COUNTED) + windows[is_spelled][-1] // 2 + 1
         tables = texts.holders(texts.letter, tile, _LETTER_CLASSES, depth), holders[:depth]
         for window in np.unique(windows[is_spelled]):
@@ -412,14 +434,13 @@ class _CrowdSearch(_Search):
             alike = np.flatnonzero((windows == window) & is_spelled)
             reach = (window if self._whole else (window + 1) // 2, window // 2, min(n[alike[-1]], _LONGEST_COUNTED))
             letters, bigrams = (_nearby(table, stride, *reach) for table in tables)
-            for batch in np.array_split(alike, math.ceil(len(alike) * passed.shape[1] / WORDS_PER_STEP)):
+            for batch in np.array_split(alike, math.ceil(len(alike) * n_words / WORDS_PER_STEP)):
                 own_letters = patterns.heads(patterns.letter, rows[batch], _LETTER_CLASSES)
                 own_bigrams = patterns.heads(self._bigrams[0], rows[batch], _BIGRAM_CLASSES)
                 held = _held(letters, own_letters, bigrams, own_bigrams)
-                passed[batch] = at_least(count_bits(held), len(own_bigrams) - edits[batch])
-        return passed
+                yield rows[batch], 0, at_least(count_bits(held), len(own_bigrams) - edits[batch])
 
-    def _count_bigrams(self, rows: np.ndarray, tile: np.ndarray, nearby: Windows, out: np.ndarray) -> None:
+    def _count_bigrams(self, rows: np.ndarray, tile: np.ndarray, nearby: Windows) -> Iterator[Part]:
         """Cut equally long patterns into bigrams, and mark the texts that lack no more of them than edits allow.
 
         As with segments, so many survive that have no more edits than bigrams before them, nor after them.
@@ -433,10 +454,14 @@ class _CrowdSearch(_Search):
             ahead = min(before, after - least_gap, (edits - least_gap) // 2)
             tables.append(nearby.moved(before, 2 * before + 1 - back, 2 * before + 2 + ahead))
         own = self._bigrams[0].take(self._patterns.offset[rows] + np.arange(1, n, 2)[:, None]).astype(np.int64)
-        size = math.ceil(len(rows) / math.ceil(out.size / WORDS_PER_STEP))
-        for start in range(0, len(rows), size):
-            held = (table.take(bigram, axis=0) for table, bigram in zip(tables, own[:, start : start + size]))
-            out[start : start + size] = at_least(count_bits(held), count - edits)
+        n_words = tables[0].shape[1]
+        width = min(n_words, _STRIP_WORDS) if len(rows) * _STRIP_WORDS >= WORDS_PER_STEP else n_words
+        size = math.ceil(len(rows) / max(round(len(rows) * width / WORDS_PER_STEP), 1))
+        for word in range(0, n_words, width):
+            strips = [np.ascontiguousarray(table[:, word : word + width]) for table in tables]
+            for start in range(0, len(rows), size):
+                held = (strip.take(bigram, axis=0) for strip, bigram in zip(strips, own[:, start : start + size]))
+                yield rows[start : start + size], word, set_in_at_least(held, count - edits)
 
     def _contained(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
         """The texts that hold each pattern whole, from a place that may be a word boundary."""
@@ -465,8 +490,11 @@ class _CrowdSearch(_Search):
                 np.bitwise_or.at(found, (i[is_whole], words), bits)
         return found
 
-    def _measured(self, close: np.ndarray, rows: np.ndarray, tile: np.ndarray) -> _Triples:
-        """Measure in bitmaps the patterns that stay ``close`` to many texts, as a stock phrase makes them."""
+    def _measured(self, marks: Marks, tile: np.ndarray) -> _Triples:
+        """Measure in bitmaps the patterns that stay close to many texts, as a stock phrase makes them."""
+        rows, own = np.unique(marks.row, return_inverse=True)
+        close = np.zeros((len(rows), marks.word.max() + 1), np.uint64)
+        close[own, marks.word] = marks.bits
         near = np.flatnonzero(unpacked(np.bitwise_or.reduce(close)))
         depth = max(self._patterns.length[rows[-1]], 1)
         places = self._texts.holders(self._texts.letter, tile[near], _LETTER_CLASSES, depth)
@@ -521,16 +549,13 @@ def _nearby(table: np.ndarray, stride: int, back: int, ahead: int, length: int)
     return [window for window in merged for _ in range(stride)]
 
 
-def _before(limits: np.ndarray, tile: np.ndarray) -> np.ndarray:
-    """For each limit, a bitmap of the rows of ``tile`` that come before it."""
-    distinct, which = np.unique(limits, return_inverse=True)
-    rows = tile[0] + np.arange(math.ceil(len(tile) / WORD_BITS) * WORD_BITS)
-    is_before = rows < np.minimum(distinct, tile[-1] + 1)[:, None]
-    return np.packbits(is_before, axis=1, bitorder="little").view(np.uint64)[which]
+def _fitting(marks: Marks, first: np.ndarray, end: np.ndarray, tile: np.ndarray) -> Marks:
+    """The marked texts of ``tile`` that lie from their pattern's ``first`` to before its ``end``."""
+    return marks.between(first[marks.row] - tile[0], np.minimum(end[marks.row] - tile[0], len(tile)))
 
 
-def _listed(table: np.ndarray, rows: np.ndarray, tile: np.ndarray, is_settled: bool) -> _Triples:
-    return ((rows[i], tile[j], np.full(len(i), is_settled)) for i, j in members(table))
+def _listed(marks: Marks, tile: np.ndarray, is_settled: bool) -> _Triples:
+    return ((i, tile[j], np.full(len(i), is_settled)) for i, j in marks.members())
 
 
 def _slots(hashes: np.ndarray, groups: np.ndarray | int) -> np.ndarray:
@@ -547,5 +572,12 @@ def _unpack(packed: np.ndarray) -> _Triple:
     return packed >> 32, (packed & 0xFFFFFFFF) >> 1, packed & 1
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers in 64 bits, as products of a few low and a few high ones."""
+    side = math.isqrt(count) + 1
+    low, high = (np.uint64(step) ** np.arange(side, dtype=np.uint64) for step in (base, pow(base, side, 1 << 64)))
+    return np.multiply.outer(high, low).ravel()[:count]
+
+
 def _running_sum(values: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(values, axis=0, include_initial=True)

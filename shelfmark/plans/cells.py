@@ -85,6 +85,9 @@ def split_into_cells(
     total = max(whole.get["work"], _SMALLEST_BUNDLE)
     cores = left.sparkSession.sparkContext.defaultParallelism
     bundles = math.ceil(max(2, total, min(cores, total // _SMALLEST_BUNDLE)))
+    # One bundle more than there are cores would leave all other cores waiting for it.
+    if bundles > cores:
+        bundles += -bundles % cores
     grids = _grids(heavy, _CELLS_PER_BUNDLE * bundles / total, copy_right)
     if whole.get["n_heavy"] <= _MOST_BROADCAST_GRIDS:
         grids = F.broadcast(grids)

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from shelfmark.kernels import candidates
+from shelfmark.kernels import bitmaps, candidates
 from shelfmark.kernels.bit_vectors import common_lengths
 from tests.model import rules
 from tests.test_candidates import LETTERS, THRESHOLDS, assert_lossless, mistyped, proposed
@@ -125,3 +125,25 @@ def test_names_are_compared_without_letter_counts_for_every_character():
         tracemalloc.stop()
     assert (0, 0) in found
     assert peak < 40 * 2**20
+
+
+def test_a_crowd_of_names_keeps_no_bit_for_every_pair():
+    rng = random.Random(27)
+    wanted, held = (["".join(rng.choices("abcdefghiklmnoprstu", k=12)) for _ in range(n)] for n in (48_000, 4096))
+    tracemalloc.start()
+    try:
+        found = proposed([held[0], *wanted], held, 0.7, True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (0, 0) in found
+    assert peak < 40 * 2**20
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 7, 8, 12, 21, 40])
+def test_the_carries_of_a_count_tell_whether_it_is_high_enough(count):
+    shares = np.linspace(0, 1, 1024)
+    bits = np.random.default_rng(count).random((count, len(shares))) < shares
+    for needed in range(-1, count + 1):
+        tables = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
+        assert (bitmaps.unpacked(bitmaps.set_in_at_least(tables, needed)) == (bits.sum(axis=0) >= needed)).all()

@@ -111,3 +111,9 @@ def test_the_size_that_allows_a_broadcast_counts_long_values_of_any_type(spark,
 def test_the_size_of_an_array_of_integers_does_not_depend_on_their_digits(spark):
     short, long = (stage(spark.range(10).selectExpr(f"array_repeat({value}L, 500) AS ids")) for value in (1, 2**62))
     assert short.size == long.size >= 10 * 500 * 8
+
+
+def test_the_bundles_of_a_hot_key_keep_all_cores_busy_to_the_end(spark):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(100).selectExpr("0 AS key", "id")
+    cells = split_into_cells(rows, rows, ["key"], Budget(rows=1000, pairs=100 * 100 // cores))
+    assert cells.partitions == 2 * cores
