@@ -1,12 +1,13 @@
 """Comparisons of many patterns with many texts, in which a machine word holds one bit for each of 64 texts."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import chain
 from operator import iand, ior
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfmark.kernels.bit_vectors import WORD_BITS
 
@@ -27,10 +28,11 @@ class Windows:
 
     def moved(self, window: int, start: int, end: int) -> np.ndarray:
         """The union of the tables from ``start`` to before ``end``, valid until ``window`` moves again."""
+        start, end = max(start, 0), max(end, 0)
         wanted = set(range(start, min(end, len(self._tables))))
         held, union = self._kept.get(window, (None, None))
         if held is None or not held <= wanted:
-            held, union = set(), np.zeros_like(self._tables[0])
+            held, union = wanted, np.bitwise_or.reduce(self._tables[start:end])
         for place in wanted - held:
             union |= self._tables[place]
         self._kept[window] = wanted, union
@@ -64,6 +66,15 @@ class Marks(NamedTuple):
         bits = self.bits & (ALL_BITS << start) & ~(ALL_BITS << stop)
         return self._replace(bits=bits).where(bits != 0)
 
+    def without(self, other: "Marks") -> "Marks":
+        """The bits that are not set in ``other``, whose words are in order."""
+        if not len(other.row):
+            return self
+        own, theirs = ((marks.row << 32) | marks.word for marks in (self, other))
+        place = np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)
+        bits = np.where(theirs[place] == own, self.bits & ~other.bits[place], self.bits)
+        return self._replace(bits=bits).where(bits != 0)
+
     def members(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield, in chunks, the row and the text of each bit that is set."""
         for i, bit in members(self.bits[:, None]):
@@ -78,6 +89,42 @@ def bitmap(rows: np.ndarray, texts: np.ndarray, n_rows: int, n_texts: int) -> np
     return table
 
 
+def bit_planes(values: np.ndarray, starts: np.ndarray, size: int, n_bits: int) -> np.ndarray:
+    """For each low bit and each of ``size`` positions, a bitmap of the texts whose byte has that bit there.
+
+    The texts begin at ``starts`` in ``values``, which must go on for ``size + 7`` bytes from each of them.
+    """
+    starts = np.pad(starts, (0, -len(starts) % WORD_BITS)).reshape(-1, 8).T.ravel()
+    held = np.ascontiguousarray(sliding_window_view(values, size + -size % 8)[starts])
+    # Three rounds of swaps turn one byte of each of eight texts into one byte for each bit.
+    for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        for low, high in held.view(np.uint64).reshape(4 // shift, 2, -1):
+            swapped = low >> shift
+            swapped ^= high
+            swapped &= mask
+            high ^= swapped
+            swapped <<= shift
+            low ^= swapped
+    planes = held.reshape(8, -1, held.shape[1])[:n_bits, :, :size]
+    return np.ascontiguousarray(planes.swapaxes(1, 2)).view(np.uint64)
+
+
+def decoded(planes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each position of :func:`bit_planes` and each value, a bitmap of those of its ``texts`` that hold it."""
+    if len(planes) == 1:
+        return np.stack([texts & ~planes[0], texts & planes[0]], axis=1)
+    low, high = (decoded(half, texts) for half in np.array_split(planes, 2))
+    table = high.repeat(low.shape[1], axis=1).reshape(*high.shape[:2], -1)
+    table &= low.reshape(len(low), 1, -1)
+    return table.reshape(len(low), -1, low.shape[2])
+
+
+def reaching(lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, a bitmap of the texts that are long enough to have it."""
+    lengths = np.pad(np.minimum(lengths, size), (0, -len(lengths) % WORD_BITS)).astype(np.int16)
+    return np.packbits(np.arange(size, dtype=np.int16)[:, None] < lengths, axis=1, bitorder="little").view(np.uint64)
+
+
 def bit_places(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's word in a row of a bitmap, and its bit in that word."""
     return texts // WORD_BITS, np.uint64(1) << (texts & (WORD_BITS - 1)).astype(np.uint64)
@@ -150,26 +197,26 @@ def at_least(digits: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
     return reached
 
 
-def free_steps(places: np.ndarray, letters: np.ndarray, band: int) -> Iterator[np.ndarray]:
+def free_steps(equal: Callable[[slice, slice], np.ndarray], shape: tuple[int, ...], band: int) -> Iterator[np.ndarray]:
     """For each length in turn, the pairs whose heads are no more edits apart than one character earlier.
 
     The edit distance of two heads is their length less their free steps. It is exact up to
     ``2 * band + 1``, and beyond that never too small.
 
     Args:
-        places: For each position and letter, the texts that hold the letter there.
-        letters: For each position, the letter of each pattern.
+        equal: For a run of the patterns' positions and one of the texts', counted from the last,
+            the pairs that hold the same letter.
+        shape: The number of positions, and the shape of a bitmap of the pairs.
     """
-    (size, n_patterns), (_, n_letters, n_words) = letters.shape, places.shape
-    places, first_row = places.reshape(-1, n_words), (np.arange(size)[::-1] * n_letters)[:, None]
+    size = shape[0]
     # How the usual table changes downwards in each of its rows, and rightwards in each column from the last.
-    falls, no_ups, downs = np.zeros((3, size, n_patterns, n_words), np.uint64)
+    falls, no_ups, downs = np.zeros((3, *shape), np.uint64)
     rises = ~falls
     for front in range(2 * size - 1):
         first, last = max(0, front - size + 1, (front - band + 1) // 2), min(front, size - 1, (front + band) // 2)
         rows, columns = slice(first, last + 1), slice(size - 1 - front + first, size - front + last)
         rise, fall, no_up, down = rises[rows], falls[rows], no_ups[columns], downs[columns]
-        free = places.take(first_row[columns] + letters[rows], axis=0)
+        free = equal(rows, columns)
         free |= fall
         free |= down
         level = free & no_up
@@ -185,11 +232,38 @@ def free_steps(places: np.ndarray, letters: np.ndarray, band: int) -> Iterator[n
 
 
 def banded_distances(places: np.ndarray, letters: np.ndarray, lengths: np.ndarray, band: int) -> np.ndarray:
-    """The distances behind :func:`free_steps`, each over the length of the shorter, which is at most 255."""
-    costly = np.stack([~step for step in free_steps(places, letters, band)])
+    """The distances behind :func:`free_steps`, each over the length of the shorter, which is at most 255.
+
+    Args:
+        places: For each position and letter, the texts that hold the letter there.
+        letters: For each position, the letter of each pattern.
+    """
+    (size, n_patterns), (_, n_letters, n_words) = letters.shape, places.shape
+    holders, first_row = places.reshape(-1, n_words), (np.arange(size)[::-1] * n_letters)[:, None]
+
+    def equal(rows: slice, columns: slice) -> np.ndarray:
+        return holders.take(first_row[columns] + letters[rows], axis=0)
+
+    costly = np.stack([~step for step in free_steps(equal, (size, n_patterns, n_words), band)])
     costly &= np.bitwise_or.reduce(places[: len(costly)], axis=1, keepdims=True)
     costly[np.arange(len(costly))[:, None] >= lengths] = 0
-    return sum(unpacked(digit) * np.uint8(1 << place) for place, digit in enumerate(count_bits(costly)))
+    return _counts(costly)
+
+
+def paired_distances(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, band: int) -> np.ndarray:
+    """Like :func:`banded_distances` for listed pairs, 64 to a word, given by the :func:`bit_planes` of both texts."""
+    backwards = ~second[:, ::-1]
+
+    def equal(rows: slice, columns: slice) -> np.ndarray:
+        return reduce(iand, first[:, rows] ^ backwards[:, columns])
+
+    costly = np.stack([~step for step in free_steps(equal, first.shape[1:], band)])
+    costly &= reaching(lengths, len(costly))
+    return _counts(costly)[: len(lengths)]
+
+
+def _counts(tables: np.ndarray) -> np.ndarray:
+    return sum(unpacked(digit) * np.uint8(1 << place) for place, digit in enumerate(count_bits(tables)))
 
 
 def _added(tables: Iterable[np.ndarray]) -> list[list[np.ndarray]]:

@@ -95,13 +95,13 @@ def in_chunks(batches: Batches, size: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def in_batches(chunks: Iterable[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
-    """Regroup chunks of equally long columns into batches of a size that NumPy and Arrow handle well."""
-    held = None
+def in_batches(chunks: Iterable[tuple[np.ndarray, ...]], rows: int | None = None) -> Iterator[np.ndarray]:
+    """Regroup chunks of equally long columns into batches, by default of a size that NumPy and Arrow handle well."""
+    held, rows = None, rows or _BATCH_ROWS
     for columns in chunks:
         held = np.stack(columns) if held is None else np.concatenate([held, columns], axis=1)
-        while held.shape[1] >= _BATCH_ROWS:
-            full, held = np.split(held, [_BATCH_ROWS], axis=1)
+        while held.shape[1] >= rows:
+            full, held = np.split(held, [rows], axis=1)
             yield full
     if held is not None and held.size:
         yield held

@@ -9,6 +9,7 @@ Hash collisions can only add candidates.
 
 In a crowded group a large share of all pairs have a segment in common. There, bitmaps count how much of
 a pattern each text holds near the right place, for 64 texts at a time, and no hit is handled singly.
+The pairs that remain are measured 64 at a time as well.
 """
 
 import math
@@ -29,18 +30,19 @@ from shelfmark.kernels.bitmaps import (
     Windows,
     at_least,
     bit_places,
-    bitmap,
+    bit_planes,
     count_bits,
-    free_steps,
-    members,
+    decoded,
+    paired_distances,
+    reaching,
     set_in_at_least,
-    unpacked,
 )
 from shelfmark.kernels.bundles import IndexPairs, Side, in_batches, in_runs, numbered
 
 _WIDEST_SEGMENT = 6
 _ANCHOR_WIDTH = 8
-_LETTER_CLASSES = 32
+_LETTER_BITS = 5
+_LETTER_CLASSES = 1 << _LETTER_BITS
 _LONGEST_COUNTED = 255
 _HITS_PER_CHUNK = 1 << 16
 _SLOT_BITS = 62
@@ -65,8 +67,9 @@ _WINDOW_EDITS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 24, 32, 48, 64, 96]
 _BIGRAM_EDITS = range(3, 25)
 # Many patterns of one length go through a tile in strips, whose tables fit the processor's cache together.
 _STRIP_WORDS = 16
-# Measuring a pair singly costs as much as measuring this many in a bitmap.
-_SINGLE_COST = 24
+# Listed pairs are measured 64 to a machine word, if so many of them are of a like length.
+_FEWEST_PAIRED = 1024
+_PAIRED_CHARACTERS = 2_000_000
 
 _Triple = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Triples = Iterator[_Triple]
@@ -115,7 +118,7 @@ class _Texts:
         self.text, self.group = side.texts, side.groups.astype(np.uint64)
         self.length = np.fromiter(map(len, side.texts), np.int64, len(side.texts))
         self.offset = np.cumsum(self.length + 1) - self.length - 1
-        padded = "\0".join(side.texts) + "\0" * WORD_BITS
+        padded = "\0".join(side.texts) + "\0" * 2 * _LONGEST_COUNTED
         self._codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
         self.letter = self._codes.astype(np.uint8) & (_LETTER_CLASSES - 1)
 
@@ -165,9 +168,8 @@ class _Texts:
 
     def holders(self, classes: np.ndarray, rows: np.ndarray, padding: int, depth: int) -> np.ndarray:
         """For ``depth`` positions and each class, a bitmap of the ``rows`` that hold it; all hold ``padding``."""
-        text, position = numbered(np.minimum(self.length[rows], depth))
-        entry = position * (padding + 1) + classes[self.offset[rows][text] + position]
-        table = bitmap(entry, text, depth * (padding + 1), len(rows)).reshape(depth, padding + 1, -1)
+        planes = bit_planes(classes, self.offset[rows], depth, padding.bit_length())
+        table = decoded(planes, reaching(self.length[rows], depth))[:, : padding + 1]
         table[:, padding] = ALL_BITS
         return table
 
@@ -222,8 +224,15 @@ class _Search:
     def pairs(self) -> IndexPairs:
         """Yield the rows of the patterns and of the texts that pass every test."""
         plausible = (self._with_close_letters(*pairs) for pairs in self._distinct(self._hits(self._cut())))
-        for pattern, text, is_contained in in_batches(plausible):
-            keep = (is_contained == 1) | self._heads_are_close(pattern, text)
+        return self._close(plausible)
+
+    def _close(self, plausible: _Triples) -> IndexPairs:
+        """The pairs whose pattern is contained or whose heads are close."""
+        measured = (self._within_reach(*pairs) for pairs in in_batches(plausible, _HITS_PER_CHUNK))
+        for pattern, text, is_contained in in_batches(measured):
+            keep = is_contained == 1
+            if not keep.all():
+                keep[~keep] = self._heads_are_close(pattern[~keep], text[~keep])
             yield pattern[keep], text[keep]
 
     def _cut(self) -> _Pieces:
@@ -331,6 +340,23 @@ class _Search:
         keep = close | (is_contained == 1) | (n > _LONGEST_COUNTED)
         return pattern[keep], text[keep], is_contained[keep]
 
+    def _within_reach(self, pattern: np.ndarray, text: np.ndarray, is_contained: np.ndarray) -> _Triple:
+        """Drop in bulk the pairs whose beginnings, of the length of the shorter, are too many edits apart."""
+        patterns, texts = self._patterns, self._texts
+        n, m = patterns.length[pattern], texts.length[text]
+        lengths, allowed = np.minimum(n, m), self._edits[pattern] + np.maximum(n - m, 1)
+        kinds = np.where((is_contained == 0) & (n <= _LONGEST_COUNTED), np.frexp(lengths)[1], 0)
+        keep = np.ones(len(n), bool)
+        for kind in 1 + np.flatnonzero(np.bincount(kinds)[1:] >= _FEWEST_PAIRED):
+            alike = np.flatnonzero(kinds == kind)
+            alike = alike[np.argsort(lengths[alike].astype(np.uint8), kind="stable")]
+            for batch in np.array_split(alike, math.ceil(lengths[alike].sum() / _PAIRED_CHARACTERS)):
+                size, band = int(lengths[batch[-1]]), int(allowed[batch].max()) // 2
+                first = bit_planes(patterns.letter, patterns.offset[pattern[batch]], size, _LETTER_BITS)
+                second = bit_planes(texts.letter, texts.offset[text[batch]], size, _LETTER_BITS)
+                keep[batch] = paired_distances(first, second, lengths[batch], band) <= allowed[batch]
+        return pattern[keep], text[keep], is_contained[keep]
+
     def _heads_are_close(self, pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Equally long texts are never closer than their heads; evening out the lengths adds edits."""
         n, m, at = self._patterns.length[pattern], self._texts.length[text], self._texts.offset[text]
@@ -371,30 +397,20 @@ class _CrowdSearch(_Search):
         # Of beginnings the bitmaps leave too few to repay counting the letters of every text.
         if self._whole:
             plausible = (self._with_close_letters(*pairs) for pairs in plausible)
-        for pattern, text, is_settled in in_batches(plausible):
-            keep = is_settled == 1
-            if not keep.all():
-                keep[~keep] = self._heads_are_close(pattern[~keep], text[~keep])
-            yield pattern[keep], text[keep]
+        return self._close(plausible)
 
     def _plausible(self) -> _Triples:
-        """Yield, tile by tile, the patterns and texts that may match, and whether they need no more tests."""
+        """Yield, tile by tile, the patterns and texts that may match, and whether the pattern is contained."""
         n, m = self._patterns.length, self._texts.length
         edge = np.searchsorted(m, n, "right" if self._whole == self._equal_lengths else "left")
         first, end = (np.searchsorted(m, n - self._edits), edge) if self._whole else (edge, np.full(len(n), len(m)))
         for rows, tile in _tiles(first, end, self._edits >= _BIGRAM_EDITS.stop):
             close = _fitting(Marks.of(self._hold_enough(rows, tile)), first, end, tile)
             if not self._whole:
-                contained = self._contained(rows, tile)
-                yield from _listed(_fitting(Marks.of([(rows, contained)]), first, end, tile), tile, is_settled=True)
-                own = np.searchsorted(rows, close.row)
-                close = close._replace(bits=close.bits & ~contained[own, close.word])
-                is_common = np.bincount(own, np.bitwise_count(close.bits))[own] * _SINGLE_COST > len(tile)
-                is_common &= n[close.row] <= _LONGEST_COUNTED
-                if is_common.any():
-                    yield from self._measured(close.where(is_common), tile)
-                    close = close.where(~is_common)
-            yield from _listed(close, tile, is_settled=False)
+                contained = _fitting(self._contained(rows, tile), first, end, tile)
+                yield from _listed(contained, tile, is_contained=True)
+                close = close.without(contained)
+            yield from _listed(close, tile, is_contained=False)
 
     @cached_property
     def _bigrams(self) -> tuple[np.ndarray, np.ndarray]:
@@ -463,51 +479,43 @@ class _CrowdSearch(_Search):
                 held = (strip.take(bigram, axis=0) for strip, bigram in zip(strips, own[:, start : start + size]))
                 yield rows[start : start + size], word, set_in_at_least(held, count - edits)
 
-    def _contained(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
-        """The texts that hold each pattern whole, from a place that may be a word boundary."""
+    def _contained(self, rows: np.ndarray, tile: np.ndarray) -> Marks:
+        """The texts that hold each pattern whole, from a place that may be a word boundary.
+
+        A place is given up at the first width at which no pattern begins like it.
+        """
         patterns, texts = self._patterns, self._texts
         n, ends = patterns.length[rows], texts.offset[tile] + texts.length[tile]
         at = texts.offset[tile[0]] + np.flatnonzero(~texts.is_inside_word[texts.offset[tile[0]] : ends[-1]])
-        text = np.searchsorted(ends, at)
-        room, found = ends[text] - at, bitmap(rows[:0], tile[:0], len(rows), len(tile))
+        text = np.arange(len(tile)).repeat(np.diff(np.searchsorted(at, ends, "right"), prepend=0))
+        room, places = ends[text] - at, np.arange(len(at))
+        found, is_found = np.zeros((len(rows), math.ceil(len(tile) / WORD_BITS)), np.uint64), np.zeros(len(rows), bool)
         widths = (1 << np.frexp(n)[1].astype(np.int64)) // 2
         for width in np.unique(widths[n > 0]):
-            own, places = np.flatnonzero(widths == width), np.flatnonzero(room >= width)
-            start, begin = patterns.offset[rows[own]], at[places]
+            shortest, longer = np.searchsorted(widths, [width, width + 1])
+            places = places[room[places] >= width]
+            start, begin = patterns.offset[rows[shortest:]], at[places]
             sought, offered = patterns.hash(start, start + width), texts.hash(begin, begin + width)
-            sieve = np.zeros(1 << _SIEVE_BITS, bool)
-            sieve[_slots(sought, 0) >> _SIEVE_SHIFT] = True
-            order = np.flatnonzero(sieve[_slots(offered, 0) >> _SIEVE_SHIFT])
+            begun = _among(offered, sought)
+            places, offered, sought = places[begun], offered[begun], sought[: longer - shortest]
+            order = _among(offered, sought)
             order = order[np.argsort(offered[order])]
-            offered, places = offered[order], places[order]
-            first = np.searchsorted(offered, sought)
-            counts = np.searchsorted(offered, sought, "right") - first
-            for chunk in in_runs(counts, _HITS_PER_CHUNK):
-                owner, number = numbered(counts[chunk])
-                i, place = own[chunk][owner], places[first[chunk][owner] + number]
+            first, end = (np.searchsorted(offered[order], sought, side) for side in ("left", "right"))
+            for chunk in in_runs(end - first, _HITS_PER_CHUNK):
+                owner, number = numbered(end[chunk] - first[chunk])
+                i, place = shortest + chunk[owner], places[order[first[chunk][owner] + number]]
                 is_whole = texts.hash(at[place], at[place] + np.minimum(n[i], room[place])) == self._hashes[rows[i]]
                 words, bits = bit_places(text[place[is_whole]])
                 np.bitwise_or.at(found, (i[is_whole], words), bits)
-        return found
-
-    def _measured(self, marks: Marks, tile: np.ndarray) -> _Triples:
-        """Measure in bitmaps the patterns that stay close to many texts, as a stock phrase makes them."""
-        rows, own = np.unique(marks.row, return_inverse=True)
-        close = np.zeros((len(rows), marks.word.max() + 1), np.uint64)
-        close[own, marks.word] = marks.bits
-        near = np.flatnonzero(unpacked(np.bitwise_or.reduce(close)))
-        depth = max(self._patterns.length[rows[-1]], 1)
-        places = self._texts.holders(self._texts.letter, tile[near], _LETTER_CLASSES, depth)
-        allowed = self._edits[rows] + 1
-        for batch in in_runs((allowed // 2 + 1) * places.shape[2], WORDS_PER_STEP):
-            # The padding of a shorter pattern equals every letter, so all its steps are free.
-            letters = self._patterns.heads(self._patterns.letter, rows[batch], _LETTER_CLASSES)
-            free = count_bits(free_steps(places, letters, int(allowed[batch].max()) // 2))
-            for i, j in members(at_least(free, len(letters) - allowed[batch])):
-                i, j = batch[i[j < len(near)]], near[j[j < len(near)]]
-                words, bits = bit_places(j)
-                keep = (close[i, words] & bits) != 0
-                yield rows[i[keep]], tile[j[keep]], keep[keep]
+                is_found[i[is_whole]] = True
+        return Marks.of([(rows[is_found], 0, found[is_found])])
+
+
+def _among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The indices of the hashes that are among the ``others``, and of a few more."""
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[_slots(others, 0) >> _SIEVE_SHIFT] = True
+    return np.flatnonzero(sieve.take(_slots(hashes, 0) >> _SIEVE_SHIFT))
 
 
 def _tiles(first: np.ndarray, end: np.ndarray, is_long: np.ndarray) -> IndexPairs:
@@ -554,8 +562,8 @@ def _fitting(marks: Marks, first: np.ndarray, end: np.ndarray, tile: np.ndarray)
     return marks.between(first[marks.row] - tile[0], np.minimum(end[marks.row] - tile[0], len(tile)))
 
 
-def _listed(marks: Marks, tile: np.ndarray, is_settled: bool) -> _Triples:
-    return ((i, tile[j], np.full(len(i), is_settled)) for i, j in marks.members())
+def _listed(marks: Marks, tile: np.ndarray, is_contained: bool) -> _Triples:
+    return ((i, tile[j], np.full(len(i), is_contained)) for i, j in marks.members())
 
 
 def _slots(hashes: np.ndarray, groups: np.ndarray | int) -> np.ndarray:

@@ -147,3 +147,21 @@ def test_the_carries_of_a_count_tell_whether_it_is_high_enough(count):
     for needed in range(-1, count + 1):
         tables = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
         assert (bitmaps.unpacked(bitmaps.set_in_at_least(tables, needed)) == (bits.sum(axis=0) >= needed)).all()
+
+
+def test_titles_with_many_different_stock_phrases_are_not_measured_one_by_one():
+    rng = random.Random(28)
+    phrases = [made_up_words(rng, 6) for _ in range(40)]
+    left, right = (
+        [f"{made_up_words(rng, 3)} {rng.choice(phrases)} {made_up_words(rng, 4)}" for _ in range(1200)] for _ in "ab"
+    )
+    with patch.object(candidates, "head_distances", wraps=candidates.head_distances) as singly:
+        assert (0, 1200) in proposed(left, [*right, "x" + left[0][1:]], 0.7, False)
+    assert sum(len(call.args[1]) for call in singly.call_args_list) < 3000
+
+
+@pytest.mark.parametrize("whole", [False, True])
+@pytest.mark.parametrize("threshold", [0.0, 0.5, 0.7, 0.9, 1.0])
+def test_measuring_in_bulk_keeps_the_pairs_at_the_edge_of_the_threshold(monkeypatch, threshold, whole):
+    monkeypatch.setattr(candidates, "_FEWEST_PAIRED", 1)
+    test_bitmaps_keep_the_pairs_at_the_edge_of_the_threshold(monkeypatch, threshold, whole)
