@@ -28,7 +28,8 @@ def coverage_by_list(linkage: Linkage) -> DataFrame:
             F.expr("count(*) AS n")
         )
     )
-    cards = linkage.matched_holdings().groupBy(*CARD).agg(F.some(is_open("access")).alias("is_open"))
+    matched = checkpoint(linkage.matched_holdings())
+    cards = matched.groupBy(*CARD).agg(F.some(is_open("access")).alias("is_open"))
     answered = linkage.per_search(cards).groupBy("search_id").agg(F.expr("any(is_open) AS is_open"))
     request_counts = skew_join(demand.frame, answered, "search_id", "left").selectExpr(
         "list_name",
@@ -37,7 +38,7 @@ def coverage_by_list(linkage: Linkage) -> DataFrame:
         "if(is_open, n, 0) AS n_matched_open",
         "0L AS n_volumes",
     )
-    volumes = count_items(skew_join(linkage.volume_classes(), demand, "search_id"), ["list_name"], "n")
+    volumes = count_items(skew_join(linkage.volume_classes(matched), demand, "search_id"), ["list_name"], "n")
     return (
         request_counts.union(volumes.selectExpr("list_name", "0", "0", "0", "n"))
         .groupBy("list_name")

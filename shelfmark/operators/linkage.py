@@ -179,9 +179,14 @@ class Linkage:
         """Repeat rows about cards for each request that matches their card."""
         return self.per_request(self.per_search(by_card))
 
-    def volume_classes(self) -> DataFrame:
-        """The links, with each ``author_key`` and class of volumes behind them, for counting."""
-        return self.per_search(item_classes(self.matched_holdings(), [*CARD, "author_key"], ["volume_id"]))
+    def volume_classes(self, matched: DataFrame | None = None) -> DataFrame:
+        """The links, with each ``author_key`` and class of volumes behind them, for counting.
+
+        Args:
+            matched: The :meth:`matched_holdings`, if they are stored already.
+        """
+        matched = self.matched_holdings() if matched is None else matched
+        return self.per_search(item_classes(matched, [*CARD, "author_key"], ["volume_id"]))
 
 
 def key_catalog(catalog: DataFrame, keep: Sequence[str] = ("volume_id",)) -> DataFrame:

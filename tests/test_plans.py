@@ -1,15 +1,17 @@
 """Properties of the physical plans on which the cost of a large lookup depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from shelfmark.jobs import lookups
+from shelfmark.jobs import lookups, worksets
 from shelfmark.operators import linkage
 from shelfmark.operators.report import match_report
 from shelfmark.plans.cells import Budget, split_into_cells
 from shelfmark.plans.checkpoints import stage
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -117,3 +119,10 @@ def test_the_bundles_of_a_hot_key_keep_all_cores_busy_to_the_end(spark):
     cores, rows = spark.sparkContext.defaultParallelism, spark.range(100).selectExpr("0 AS key", "id")
     cells = split_into_cells(rows, rows, ["key"], Budget(rows=1000, pairs=100 * 100 // cores))
     assert cells.partitions == 2 * cores
+
+
+def test_the_coverage_of_lists_joins_the_catalog_to_the_links_once(spark, sample):
+    index = linkage.CatalogIndex
+    with patch.object(index, "holdings", autospec=True, side_effect=index.holdings) as passes:
+        assert_same_rows(worksets.list_coverage(spark, sample.folder), sample.list_coverage())
+    assert passes.call_count == 1
