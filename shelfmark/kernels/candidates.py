@@ -9,13 +9,15 @@ Hash collisions can only add candidates.
 
 In a crowded group a large share of all pairs have a segment in common. There, bitmaps count how much of
 a pattern each text holds near the right place, for 64 texts at a time, and no hit is handled singly.
-The pairs that remain are measured 64 at a time as well.
+The pairs that remain are measured 64 at a time as well. So are all pairs of a group with few pairs for its
+rows, such as the titles of an ordinary author, for which an index would cost more than it saves.
 """
 
 import math
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import product
+from operator import contains
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +58,8 @@ _FEWEST_ALIGNED = 12
 _ALIGNED_CHARACTERS = 400_000
 
 _CROWDED_PAIRS = 1_000_000
+# Indexing a row costs about as much as measuring this many pairs.
+_PAIRS_PER_INDEXED_ROW = 24
 # An index of segments takes some 250 bytes a character, and bitmaps a fraction of that.
 _INDEXED_CHARACTERS = 200_000
 _CROWDED_CHARACTERS = 1_000_000
@@ -98,17 +102,23 @@ def _portions(left: Side, right: Side) -> Iterator[tuple[type["_Search"], np.nda
     groups = np.unique(np.concatenate([left.groups, right.groups]), return_inverse=True)[1]
     sizes = np.fromiter(map(len, left.texts + right.texts), np.int64, len(groups)) + _ANCHOR_WIDTH
     is_left = np.arange(len(groups)) < len(left.texts)
-    is_crowded = np.bincount(groups, is_left) * np.bincount(groups, ~is_left) >= _CROWDED_PAIRS
-    lots = np.cumsum(np.bincount(groups, sizes) * ~is_crowded) // _INDEXED_CHARACTERS
-    lots = np.where(is_crowded, -np.cumsum(is_crowded), lots)[groups]
-    for lot in np.unique(lots):
-        search, limit = (_CrowdSearch, _CROWDED_CHARACTERS) if lot < 0 else (_Search, 2 * _INDEXED_CHARACTERS)
-        rows = np.flatnonzero(lots == lot)
-        rows = rows[np.argsort(sizes[rows], kind="stable")]
-        sides = rows[is_left[rows]], rows[~is_left[rows]]
-        for lefts, rights in product(*([side[run] for run in in_runs(sizes[side], limit)] for side in sides)):
-            if len(lefts) and len(rights):
-                yield search, lefts, rights - len(left.texts)
+    n_left, n_right, characters = (np.bincount(groups, weights) for weights in (is_left, ~is_left, sizes))
+    is_crowded = n_left * n_right >= _CROWDED_PAIRS
+    is_sparse = ~is_crowded & (n_left * n_right <= _PAIRS_PER_INDEXED_ROW * (n_left + n_right))
+    is_sparse &= (n_left * n_right)[is_sparse].sum() >= _FEWEST_PAIRED
+    is_indexed = ~is_crowded & ~is_sparse
+    for search, is_own, lots, limit in (
+        (_CrowdSearch, is_crowded, np.cumsum(is_crowded), _CROWDED_CHARACTERS),
+        (_Search, is_indexed, np.cumsum(characters * is_indexed) // _INDEXED_CHARACTERS, 2 * _INDEXED_CHARACTERS),
+        (_SparseSearch, is_sparse, np.cumsum(characters * is_sparse) // _CROWDED_CHARACTERS, _CROWDED_CHARACTERS),
+    ):
+        for lot in np.unique(lots[is_own]):
+            rows = np.flatnonzero((is_own & (lots == lot))[groups])
+            rows = rows[np.argsort(sizes[rows], kind="stable")]
+            sides = rows[is_left[rows]], rows[~is_left[rows]]
+            for lefts, rights in product(*([side[run] for run in in_runs(sizes[side], limit)] for side in sides)):
+                if len(lefts) and len(rights):
+                    yield search, lefts, rights - len(left.texts)
 
 
 class _Texts:
@@ -388,6 +398,32 @@ class _Search:
         return keep
 
 
+class _SparseSearch(_Search):
+    """The search within groups that have few pairs for their rows, which lists them all and builds no index."""
+
+    def pairs(self) -> IndexPairs:
+        """Yield the rows of the patterns and of the texts that pass every test."""
+        return self._close(self._of_fitting_lengths())
+
+    def _of_fitting_lengths(self) -> _Triples:
+        """Yield, in chunks, the patterns and texts whose lengths fit, and whether the pattern is contained."""
+        patterns, texts = self._patterns, self._texts
+        own, held = ((side.group.astype(np.int64) << 32) + side.length for side in (patterns, texts))
+        order = np.argsort(held)
+        held = held[order]
+        edge = np.searchsorted(held, own, "right" if self._whole == self._equal_lengths else "left")
+        far = np.searchsorted(held, own - self._edits if self._whole else own | 0xFFFFFFFF)
+        first, end = (far, edge) if self._whole else (edge, far)
+        sought, offered = (np.array(side.text, object) for side in (patterns, texts))
+        for chunk in in_runs(end - first, _HITS_PER_CHUNK):
+            owner, number = numbered(end[chunk] - first[chunk])
+            pattern, text = chunk[owner], order[first[chunk][owner] + number]
+            if self._whole:
+                yield pattern, text, np.zeros(len(text), bool)
+            else:
+                yield pattern, text, np.fromiter(map(contains, offered[text], sought[pattern]), bool, len(text))
+
+
 class _CrowdSearch(_Search):
     """The search within one crowded group, whose patterns and texts are both ordered by length."""
 

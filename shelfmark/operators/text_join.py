@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from shelfmark.functions.similarity import edit_rate, passes, spelling_similarity, title_score, title_similarity
 from shelfmark.kernels.bundles import PairFinder, Pairing
@@ -108,7 +108,9 @@ def _candidates(
     pairing = Pairing(find, left.columns, [field.name for field in right_fields], texts)
 
     def grouped(rows: DataFrame, cell: str) -> DataFrame:
-        return rows.selectExpr("*", f"to_json(struct({', '.join([cell, *on])})) AS _group")
+        is_plain = len(on) == 1 and isinstance(rows.schema[on[0]].dataType, StringType | IntegralType)
+        group = f"{cell} || ' ' || {on[0]}" if is_plain else f"to_json(struct({', '.join([cell, *on])}))"
+        return rows.selectExpr("*", f"{group} AS _group")
 
     if is_short:
         schema = StructType([*left.schema, *right_fields])

@@ -165,3 +165,21 @@ def test_titles_with_many_different_stock_phrases_are_not_measured_one_by_one():
 def test_measuring_in_bulk_keeps_the_pairs_at_the_edge_of_the_threshold(monkeypatch, threshold, whole):
     monkeypatch.setattr(candidates, "_FEWEST_PAIRED", 1)
     test_bitmaps_keep_the_pairs_at_the_edge_of_the_threshold(monkeypatch, threshold, whole)
+
+
+@pytest.mark.parametrize("whole", [False, True])
+@pytest.mark.parametrize("threshold", THRESHOLDS)
+def test_many_small_groups_are_searched_without_an_index(threshold, whole):
+    rng, left, right = random.Random(f"{threshold}{whole}"), [], []
+    for length in [*range(40)] * 8 + [90, 255, 256, 300]:
+        text = rules.tidy("".join(rng.choices(LETTERS, k=length)))
+        edits = int(len(text) * min(max(1.000001 - threshold, 0), 1))
+        variants = [rules.tidy(mistyped(text, edits, rng) + rng.choice(["", "", " and more"])) for _ in range(8)]
+        left += [text, variants.pop()]
+        right += [*variants, text, "", rules.tidy(f"on {text} again")]
+    with patch.object(candidates._Search, "_look_up", side_effect=AssertionError):
+        found = proposed(left, right, threshold, whole, (np.arange(len(left)) // 2, np.arange(len(right)) // 10))
+    score = rules.spelling_similarity if whole else rules.title_score
+    grouped = {(i, i // 2 * 10 + place) for i in range(len(left)) for place in range(10)}
+    assert len(found) == len(set(found))
+    assert {(i, j) for i, j in grouped if rules.passes(score(left[i], right[j]), threshold)} <= set(found) <= grouped
