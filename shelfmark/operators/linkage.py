@@ -224,14 +224,15 @@ def link(requests: PreparedRequests, catalog: CatalogIndex, rules: MatchRules =
     wanted = Staged(visits.frame.select("shelf", "wanted_title").distinct(), visits.size)
     cards, titles = _cards_on(shelves, catalog), ("wanted_title", "title_key")
     found = title_join(wanted, cards, titles, rules.min_title_sim, ["shelf"])
-    links = (
-        skew_join(found, visits, wanted.frame.columns)
-        .groupBy("search_id", *CARD)
-        .agg(
-            F.expr(_NAME_SIMILARITY),
-            F.expr("max(title_score) AS title_score"),
-            F.expr("max(abs(length(wanted_title) - length(title_key))) AS length_gap"),
-        )
+    # Most visits find nothing, so the finds may fit a broadcast long after the visits have outgrown it.
+    if visits.fits_broadcast:
+        answered = skew_join(found, visits, wanted.frame.columns)
+    else:
+        answered = skew_join(visits.frame, found, wanted.frame.columns, stored=True)
+    links = answered.groupBy("search_id", *CARD).agg(
+        F.expr(_NAME_SIMILARITY),
+        F.expr("max(title_score) AS title_score"),
+        F.expr("max(abs(length(wanted_title) - length(title_key))) AS length_gap"),
     )
     return Linkage(requests, catalog, shelves, visits, stage(links))
 

@@ -9,8 +9,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 from shelfmark.jobs import lookups, worksets
 from shelfmark.operators import linkage
 from shelfmark.operators.report import match_report
+from shelfmark.plans import joins
 from shelfmark.plans.cells import Budget, split_into_cells
-from shelfmark.plans.checkpoints import stage
+from shelfmark.plans.checkpoints import BROADCAST_SETTING, stage
 from tests.compare import assert_same_rows
 
 
@@ -126,3 +127,15 @@ def test_the_coverage_of_lists_joins_the_catalog_to_the_links_once(spark, sample
     with patch.object(index, "holdings", autospec=True, side_effect=index.holdings) as passes:
         assert_same_rows(worksets.list_coverage(spark, sample.folder), sample.list_coverage())
     assert passes.call_count == 1
+
+
+def test_many_requests_are_not_shuffled_to_meet_a_few_finds(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 10_000)
+    works = session.range(500).selectExpr("id", "md5(string(id)) AS title", "'Ola Ness' AS author")
+    requests, catalog = works.withColumnRenamed("id", "request_id"), works.where("id < 3")
+    with patch.object(joins, "split_into_cells", wraps=split_into_cells) as shuffles:
+        linked = linkage.link_tables(requests, catalog.selectExpr("*", "'v' || id AS volume_id"))
+    assert not linked.visits.fits_broadcast
+    assert [call.args[2] for call in shuffles.call_args_list] == [["bare_name"]]
+    assert_same_rows(linked.pairs(), [(n, f"v{n}") for n in range(3)])
