@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.fields import id_list_text, sorted_set
-from shelfmark.operators.linkage import CatalogIndex, Linkage, key_catalog, link, prepare_requests
+from shelfmark.operators.linkage import CatalogIndex, Linkage, catalog_cards, key_catalog, link, prepare_requests
+from shelfmark.plans.checkpoints import measure
 from shelfmark.plans.literals import small_table
 from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.batch_tables import BatchTable
 
 _SETTINGS_SCHEMA = "rules string"
+_CARDS_SCHEMA = "filed_under string, title_key string"
 
 
 class ResumableLookup:
-    """Keeps the cleaned catalog and each finished portion of the requests under ``output``.
+    """Keeps the cleaned catalog, its cards and each finished portion of the requests under ``output``.
 
     Every start on the same output must be given the same tables. The rules are stored with it.
     """
@@ -27,6 +29,7 @@ class ResumableLookup:
         self._catalog_keys = BatchTable(
             spark, f"{output}/catalog_keys", "volume_id string, title_key string, author_key string"
         )
+        self._cards = BatchTable(spark, f"{output}/catalog_keys/cards", _CARDS_SCHEMA)
         self._answers = BatchTable(
             spark, f"{output}/answers_in_{portions}", "request_id bigint, n_volumes bigint, match_ids string"
         )
@@ -50,7 +53,9 @@ class ResumableLookup:
         if not pending:
             return
         self._catalog_keys.append(0, key_catalog(catalog))
-        index = CatalogIndex.of_keyed_rows(self._catalog_keys.read())
+        rows = self._catalog_keys.read()
+        self._cards.append(0, catalog_cards(rows))
+        index = CatalogIndex.of_cards(rows, measure(self._cards.read()))
         for portion in pending:
             share = requests.where(f"pmod(xxhash64(request_id), {self._portions}) = {portion}")
             self._answers.append(portion, _answers(link(prepare_requests(share), index, self._rules)))

@@ -63,8 +63,11 @@ class CatalogIndex:
     @classmethod
     def of_keyed_rows(cls, rows: DataFrame) -> "CatalogIndex":
         """Index stored rows that already have a ``title_key`` and an ``author_key``."""
-        each_card = stacked(CARD, [(_ANYONE, "title_key"), ("author_key", "title_key"), ("author_key", "NULL")])
-        cards = stage(rows.selectExpr(each_card).where("filed_under IS NOT NULL").distinct())
+        return cls.of_cards(rows, stage(catalog_cards(rows)))
+
+    @classmethod
+    def of_cards(cls, rows: DataFrame, cards: Staged) -> "CatalogIndex":
+        """Index stored rows whose :func:`catalog_cards` are stored too."""
         return cls(rows, cards, common_name_tokens(cards.where("title_key IS NULL"), "filed_under"))
 
     def author_keys(self) -> DataFrame:
@@ -196,6 +199,12 @@ def key_catalog(catalog: DataFrame, keep: Sequence[str] = ("volume_id",)) -> Dat
     )
 
 
+def catalog_cards(rows: DataFrame) -> DataFrame:
+    """The cards of a :class:`CatalogIndex` for rows that have a ``title_key`` and an ``author_key``."""
+    each_card = stacked(CARD, [(_ANYONE, "title_key"), ("author_key", "title_key"), ("author_key", "NULL")])
+    return rows.selectExpr(each_card).where("filed_under IS NOT NULL").distinct()
+
+
 def key_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """The ``keep`` columns of each request, with its ``wanted_title`` key and ``name_keys``."""
     return requests.select(

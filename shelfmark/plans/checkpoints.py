@@ -54,6 +54,11 @@ def stage(frame: DataFrame) -> Staged:
     return Staged(stored, measured.get["size"])
 
 
+def measure(stored: DataFrame) -> Staged:
+    """Measure a table that is stored already, and so needs no checkpoint."""
+    return Staged(stored, stored.select(_total_bytes(stored.schema)).first()["size"])
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared checkpoint folder that does not exist yet."""
     return f"{_use_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfmark.jobs import lookups, worksets
+from shelfmark.maintenance.resumable import ResumableLookup
 from shelfmark.operators import linkage
 from shelfmark.operators.report import match_report
 from shelfmark.plans import joins
@@ -139,3 +140,17 @@ def test_many_requests_are_not_shuffled_to_meet_a_few_finds(spark):
     assert not linked.visits.fits_broadcast
     assert [call.args[2] for call in shuffles.call_args_list] == [["bare_name"]]
     assert_same_rows(linked.pairs(), [(n, f"v{n}") for n in range(3)])
+
+
+def test_a_resumed_lookup_does_not_derive_the_cards_of_the_catalog_again(spark, tmp_path):
+    works = spark.range(20).selectExpr("id AS request_id", "'v' || id AS volume_id", "md5(string(id)) AS title")
+    works, stacked = works.selectExpr("*", "'Ola Ness' AS author"), linkage.stacked
+    ResumableLookup(spark, str(tmp_path), portions=2).run(works, works, stop_after=1)
+
+    def failing_for_cards(names, rows):
+        return stacked(names, [("string(raise_error(title_key))", "title_key")] if names == linkage.CARD else rows)
+
+    resumed = ResumableLookup(spark, str(tmp_path), portions=2)
+    with patch.object(linkage, "stacked", failing_for_cards):
+        resumed.run(works, works)
+    assert_same_rows(resumed.read(), [(n, 1, f'["v{n}"]') for n in range(20)])
