@@ -33,7 +33,7 @@ def nearest_titles(linkage: Linkage) -> DataFrame:
     named = linkage.probes().where(f"filed_under != '{ANY_AUTHOR}' AND wanted_title != ''")
     nearest = nearest_title_join(
         checkpoint(skew_join(named, linkage.links, "search_id", "anti")),
-        linkage.catalog.cards.frame.where(f"filed_under != '{ANY_AUTHOR}' AND title_key != ''"),
+        linkage.catalog.cards.frame.where(f"filed_under != '{ANY_AUTHOR}' AND title_key != ''").select(*CARD),
         ("wanted_title", "title_key"),
         on=["filed_under"],
         per="search_id",

@@ -67,7 +67,10 @@ def joined_name(key: ColumnOrName) -> Column:
 
 def bare_name(key: ColumnOrName) -> Column:
     """A name without its initials, unless it has nothing else. Both author rules treat it like the whole name."""
-    return F.coalesce(F.nullif(F.array_join(_long_pieces(key), " "), F.lit("")), key)
+    shortened = F.coalesce(F.nullif(F.array_join(_long_pieces(key), " "), F.lit("")), key)
+    # Most names have no initial, which is cheaper to see than their pieces are to find.
+    has_short_piece = F.concat(F.lit(" "), key, F.lit(" ")).rlike(" [^ ]? ")
+    return F.coalesce(F.when(has_short_piece, shortened), key)
 
 
 def token_subset(a: ColumnOrName, b: ColumnOrName) -> Column:

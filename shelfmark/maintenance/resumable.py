@@ -14,7 +14,7 @@ from shelfmark.rules import DEFAULT_RULES, MatchRules
 from shelfmark.sources.batch_tables import BatchTable
 
 _SETTINGS_SCHEMA = "rules string"
-_CARDS_SCHEMA = "filed_under string, title_key string"
+_CARDS_SCHEMA = "filed_under string, title_key string, bare_author string"
 
 
 class ResumableLookup:

@@ -52,7 +52,7 @@ class CatalogIndex:
     Attributes:
         rows: Every catalog row: the kept columns, ``title_key`` and ``author_key``.
         cards: The distinct ``filed_under`` and ``title_key``, and for each author key one
-            guide card without a title.
+            guide card without a title. ``bare_author`` is ``filed_under`` without initials.
         common_tokens: The name tokens that stand on too many cards to be good for a lookup.
     """
 
@@ -78,7 +78,7 @@ class CatalogIndex:
     @cached_property
     def bare_authors(self) -> DataFrame:
         """Each ``bare_author``, an author key without initials, and the ``n_cards`` with a title behind it."""
-        authors = self.cards.frame.where(f"filed_under != {_ANYONE}").groupBy(bare_name("filed_under"))
+        authors = self.cards.frame.where(f"filed_under != {_ANYONE}").groupBy("bare_author")
         return checkpoint(authors.agg(F.count("title_key")).toDF("bare_author", "n_cards"))
 
     def holdings(self) -> DataFrame:
@@ -136,8 +136,7 @@ class Linkage:
 
     def probes(self) -> DataFrame:
         """``search_id``, ``wanted_title`` and each ``filed_under`` that it accepts, with the ``name_similarity``."""
-        guides = self.catalog.cards.frame.where("title_key IS NULL")
-        authors = guides.select("filed_under", bare_name("filed_under").alias("bare_author"))
+        authors = self.catalog.cards.frame.where("title_key IS NULL").select("filed_under", "bare_author")
         visited = expand(skew_join(authors, self.shelves, "bare_author", stored=True), self.visits, "shelf")
         return visited.groupBy(*_SEARCH, "filed_under").agg(F.expr(_NAME_SIMILARITY))
 
@@ -202,7 +201,8 @@ def key_catalog(catalog: DataFrame, keep: Sequence[str] = ("volume_id",)) -> Dat
 def catalog_cards(rows: DataFrame) -> DataFrame:
     """The cards of a :class:`CatalogIndex` for rows that have a ``title_key`` and an ``author_key``."""
     each_card = stacked(CARD, [(_ANYONE, "title_key"), ("author_key", "title_key"), ("author_key", "NULL")])
-    return rows.selectExpr(each_card).where("filed_under IS NOT NULL").distinct()
+    cards = rows.selectExpr(each_card).where("filed_under IS NOT NULL").distinct()
+    return cards.withColumn("bare_author", bare_name("filed_under"))
 
 
 def key_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
@@ -293,5 +293,5 @@ def _shelves(accepted: Staged, visits: Staged) -> Staged:
 
 def _cards_on(shelves: Staged, catalog: CatalogIndex) -> DataFrame:
     """The cards of the authors that were asked for. No others reach the title join's shuffle or Python."""
-    titled = catalog.cards.frame.where("title_key IS NOT NULL").withColumn("bare_author", bare_name("filed_under"))
+    titled = catalog.cards.frame.where("title_key IS NOT NULL")
     return checkpoint(skew_join(titled, shelves, "bare_author", stored=True).drop("bare_author"))

@@ -192,3 +192,11 @@ def test_the_title_rule_holds_in_both_directions(spark):
 def test_digests_tell_nulls_empty_strings_and_column_borders_apart(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), (None, None)]
     assert small_table(spark, rows, "x string, y string").select(digest("x", "y")).distinct().count() == len(rows)
+
+
+def test_a_bare_name_keeps_its_long_pieces_or_else_everything(spark):
+    rng = random.Random(4)
+    names = {"".join(rng.choices("abж𠀋\t\n   ", k=rng.randrange(9))) for _ in range(3000)}
+    expected = [(name, " ".join(piece for piece in name.split(" ") if len(piece) > 1) or name) for name in names]
+    table = small_table(spark, list(zip([*names, None])), "name string")
+    assert_same_rows(table.select("name", similarity.bare_name("name")), [*expected, (None, None)])

@@ -154,3 +154,11 @@ def test_a_resumed_lookup_does_not_derive_the_cards_of_the_catalog_again(spark,
     with patch.object(linkage, "stacked", failing_for_cards):
         resumed.run(works, works)
     assert_same_rows(resumed.read(), [(n, 1, f'["v{n}"]') for n in range(20)])
+
+
+def test_a_batch_of_requests_does_not_strip_the_catalog_of_initials_again(spark):
+    catalog = spark.sql("VALUES ('v1', 'Ness, Ola B.', 'Poems') AS t (volume_id, author, title)")
+    requests = spark.sql("VALUES (1, 'O. Ness', 'Poems') AS t (request_id, author, title)")
+    index, batch = linkage.index_catalog(catalog), linkage.prepare_requests(requests)
+    with patch.object(linkage, "bare_name", side_effect=AssertionError):
+        assert_same_rows(linkage.link(batch, index).pairs(), [(1, "v1")])
