@@ -29,8 +29,7 @@ class Staged:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= broadcast_limit(self.frame.sparkSession)
 
     def select(self, *columns: str) -> "Staged":
         """Keep or rename some columns; the size bound still holds."""
@@ -41,6 +40,11 @@ class Staged:
         return Staged(self.frame.where(condition), self.size)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may measure and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the session's shared checkpoint folder."""
     _use_shared_folder(frame.sparkSession)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.plans.cells import Budget, split_into_cells
-from shelfmark.plans.checkpoints import Staged, checkpoint, stage
+from shelfmark.plans.checkpoints import Staged, broadcast_limit, checkpoint, stage
 from shelfmark.plans.concurrency import task_count
 
 _BUDGET = Budget(rows=2_000_000, pairs=10_000_000)
+# A sieve has one 64-bit word for so many bytes that may be broadcast, and so measures an eighth of them.
+_BYTES_PER_SIEVE_WORD = 256
 
 
 def skew_join(
@@ -25,13 +27,15 @@ def skew_join(
 
     ``lookup`` is measured and broadcast if it fits, so that ``rows`` is not shuffled at all.
     Otherwise the hot keys are salted over several tasks. That reads ``rows`` twice, first only its
-    keys, so it is checkpointed unless it comes straight from a ``stored`` table.
+    keys, so it is checkpointed unless it comes straight from a ``stored`` table. An inner or semi
+    join first drops rows that are sure to have no partner, so that it shuffles little but matches.
     """
     on = [on] if isinstance(on, str) else list(on)
     staged = lookup if isinstance(lookup, Staged) else stage(lookup)
     if staged.fits_broadcast:
         return rows.join(F.broadcast(staged.frame), on, how)
     partners = staged.frame.select(*on).distinct() if how in ("semi", "anti") else staged.frame
+    rows = _sieved(rows, staged.frame, on) if how in ("inner", "semi") else rows
     rows = rows if stored else checkpoint(rows)
     return split_into_cells(partners, rows, on, _BUDGET, copy_right=how == "inner").join(how)
 
@@ -45,3 +49,16 @@ def expand(rows: DataFrame, lookup: Staged, on: str | Sequence[str]) -> DataFram
     if lookup.fits_broadcast:
         rows = rows.repartition(task_count(rows.sparkSession))
     return skew_join(rows, lookup, on)
+
+
+def _sieved(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``lookup`` and a few more, by a Bloom filter whose size does not follow the tables."""
+    n_words = broadcast_limit(rows.sparkSession) // _BYTES_PER_SIEVE_WORD
+    if n_words < 1:
+        return rows
+    hashed, word = f"xxhash64({', '.join(on)}) AS _hash", f"pmod(shiftright(_hash, 18), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {place}) & 63))" for place in (0, 6, 12))
+    words = lookup.selectExpr(hashed).groupBy(F.expr(f"{word} AS _word"))
+    sieve = checkpoint(words.agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.selectExpr("*", hashed).join(F.broadcast(sieve), passes).drop("_hash", "_word", "_bits")

@@ -162,3 +162,17 @@ def test_a_batch_of_requests_does_not_strip_the_catalog_of_initials_again(spark)
     index, batch = linkage.index_catalog(catalog), linkage.prepare_requests(requests)
     with patch.object(linkage, "bare_name", side_effect=AssertionError):
         assert_same_rows(linkage.link(batch, index).pairs(), [(1, "v1")])
+
+
+@pytest.mark.parametrize("stored", [False, True])
+@pytest.mark.parametrize(("how", "most_shuffled"), [("inner", 1500), ("semi", 1500), ("left", 9000), ("anti", 9000)])
+def test_a_large_join_shuffles_only_the_rows_that_it_may_return(spark, how, most_shuffled, stored):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 30_000)
+    rows = session.range(9000).selectExpr("nullif(id % 4500, 0) AS number", "'t' || id % 3 AS text", "id")
+    lookup = stage(rows.where("id % 10 = 0").withColumnRenamed("id", "partner"))
+    assert not lookup.fits_broadcast
+    with patch.object(joins, "split_into_cells", wraps=split_into_cells) as shuffle:
+        joined = joins.skew_join(rows, lookup, ["number", "text"], how, stored=stored)
+    assert_same_rows(joined, rows.join(lookup.frame, ["number", "text"], how))
+    assert shuffle.call_args.args[1].count() <= most_shuffled
