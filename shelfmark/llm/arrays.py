@@ -31,6 +31,17 @@ def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - bounds_of(sizes)[row]
 
 
+def last_at_most(ascending: np.ndarray, values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The last place whose entry is at most each value, if that is one of ``width`` places from the value's start.
+
+    All values are bisected side by side, so that their reads overlap. No place before a start is returned.
+    """
+    places = starts.astype(np.int64)
+    for bit in reversed(range((width - 1).bit_length())):
+        places += (ascending.take(places + 2**bit, mode="clip") <= values) * 2**bit
+    return np.minimum(places, len(ascending) - 1, out=places)
+
+
 def to_binary(values, bounds: np.ndarray) -> pa.Array:
     """An Arrow view of a buffer, cut at the byte positions ``bounds``."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(values)]

@@ -11,7 +11,8 @@ gradient descent on its share of the documents, and their changes are averaged.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, compress_shorts, decompress_shorts, mix, spread, to_lists
+from shelfmark.llm.arrays import GOLDEN, bounds_of, compress_shorts, decompress_shorts, last_at_most, mix, spread
 from shelfmark.llm.batches import flat_map, in_slices, map_partitions, mean_over_tasks, per_worker, with_results
 from shelfmark.llm.frames import disclose
-from shelfmark.llm.maxent import SLOTS, MaxEnt, Step, aligned_weights, weight_shape
+from shelfmark.llm.maxent import SLOTS, MaxEnt, Scorer, aligned_weights, weight_shape
 from shelfmark.llm.word_tree import WordTree
 from shelfmark.llm.words import Words
 from shelfmark.plans.checkpoints import checkpoint
@@ -37,6 +38,7 @@ _ENDING_MASK = SLOTS - _OWN_SLOTS - 1
 _ENDING_BYTES = 2
 _SKIPS = (2, 3)
 _TOKENS_PER_TALLY = 4_000_000
+_WORDS_PER_BUCKET = 4
 # Weights and their changes travel as 16-bit multiples of this.
 _WEIGHT_UNIT = 2**-10
 _MOST_UNITS = 2**15 - 1
@@ -120,6 +122,16 @@ class _Vocabulary:
         return rows.withColumn("key", key).join(tails.hint("merge"), "key", "left").drop("key")
 
 
+class _Found(NamedTuple):
+    """Each token's slot and count; their distinct words, which one each token is, and an order that sorts by word."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+    which: np.ndarray
+    order: np.ndarray
+
+
 class _Lexicon:
     """What tasks need of the vocabulary: its head, each slot's smoothed count, and the tree over all words.
 
@@ -151,23 +163,44 @@ class _Lexicon:
         numbers += np.arange(len(head))
         self._head, self._numbers = head, np.empty(len(head), np.min_scalar_type(self._starts[-1]))
         self._numbers[np.argsort(head_keys, kind="stable")] = numbers
+        self._bucket_bits = max(1, (len(head) // _WORDS_PER_BUCKET).bit_length())
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's number if it is in the head, or else -1."""
-        at, numbers = _positions(self._head, tokens), np.full(len(tokens), -1)
-        numbers[at >= 0] = self._numbers[at[at >= 0]]
-        return numbers
-
-    def look_up(self, tokens: np.ndarray, tails: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator[Step]]:
-        """Each token's slot and count, and the steps from the slots to the words."""
+        if not len(self._head):
+            return np.full(len(tokens), -1)
+        starts, width = self._directory
+        at = last_at_most(self._head, tokens, starts.take(self._buckets(tokens)), width)
+        return np.where(self._head.take(at) == tokens, self._numbers.take(at).astype(np.int64), -1)
+
+    def look_up(self, tokens: np.ndarray, tails: pa.Array) -> _Found:
+        """Find each token in the head or in ``tails``, or else take the unknown word of its slot."""
+        numbers = self.find(tokens)
+        outside = np.flatnonzero(numbers < 0)
+        numbers[outside] = self._beyond_head(tokens[outside], tails)
+        words, which, order = _grouped(numbers)
+        runs = np.searchsorted(self._starts, words, "right") - 1
+        return _Found(self._slots[runs].take(which), self._counts[runs].take(which), words, which, order)
+
+    def _beyond_head(self, tokens: np.ndarray, tails: pa.Array) -> np.ndarray:
         distinct, which = np.unique(tokens, return_inverse=True)
-        words = self.find(distinct)
-        words[words < 0] = self._starts[self._shared_run(distinct[words < 0], 0)]
+        words = self._starts[self._shared_run(distinct, 0)]
         tail, counts, places = (field.to_numpy() for field in tails.flatten().flatten())
         at = _positions(distinct, tail)
         words[at[at >= 0]] = (self._starts[self._shared_run(tail, counts)] + places)[at >= 0]
-        runs = (np.searchsorted(self._starts, words, "right") - 1)[which]
-        return self._slots[runs], self._counts[runs], self.tree.steps(words, which)
+        return words[which]
+
+    @cached_property
+    def _directory(self) -> tuple[np.ndarray, int]:
+        """Where each bucket starts in the head, and the size of the largest. Each worker builds its own."""
+        sizes = np.bincount(self._buckets(self._head), minlength=2**self._bucket_bits)
+        return bounds_of(sizes).astype(self._numbers.dtype), int(sizes.max())
+
+    def _buckets(self, tokens: np.ndarray) -> np.ndarray:
+        """The leading bits of each token. Tokens are hashes, so only a few of the head share them."""
+        buckets = tokens >> 64 - self._bucket_bits
+        buckets += 2**self._bucket_bits // 2
+        return buckets
 
     def _shared_run(self, tokens: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         return np.searchsorted(self._keys, self._key(_shared_slots(tokens), counts))
@@ -188,20 +221,33 @@ def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ascending.take(at, mode="clip") == values, at, -1)
 
 
+def _grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct numbers, which of them each one is, and an order that sorts the numbers."""
+    # Sorting the numbers with their places in the low bits is much faster than sorting the places by number.
+    bits = len(numbers).bit_length()
+    packed = np.sort(numbers << bits | np.arange(len(numbers)))
+    ascending, order, which = packed >> bits, packed & 2**bits - 1, np.empty_like(numbers)
+    is_first = np.diff(ascending, prepend=-1) > 0
+    which[order] = np.cumsum(is_first) - 1
+    return ascending.compress(is_first), which, order
+
+
 def _train(texts: DataFrame, vocabulary: _Vocabulary, steps: int, weight_bytes: int) -> _Weights:
+    """Learn the weights, and give a getter for their exponentials."""
     spark, shape = texts.sparkSession, weight_shape(vocabulary.total, weight_bytes)
     shares = vocabulary.total / (steps * _TOKENS_PER_ROW * shape[0])
     tasks = max(_FEWEST_TASKS, min(math.ceil(shares), spark.sparkContext.defaultParallelism), math.floor(shares))
 
-    def send(units: np.ndarray) -> _Weights:
-        return per_worker(spark, partial(_to_weights, compress_shorts(units), shape))
+    def send(build: Callable[..., np.ndarray]) -> _Weights:
+        return per_worker(spark, partial(build, compress_shorts(units), shape))
 
     units = np.zeros(math.prod(shape), np.int32)
     for step in range(steps):
         share = vocabulary.with_tails(texts.where(f"pmod(xxhash64(text), {steps}) = {step}"))
-        units += mean_over_tasks(share.coalesce(tasks), partial(_descend, vocabulary.lexicon, send(units)), units.size)
+        descend = partial(_descend, vocabulary.lexicon, send(_to_weights))
+        units += mean_over_tasks(share.coalesce(tasks), descend, units.size)
         units.clip(-_MOST_UNITS, _MOST_UNITS, out=units)
-    return send(units)
+    return send(_to_factors)
 
 
 def _to_weights(compressed: bytes, shape: tuple[int, int]) -> np.ndarray:
@@ -210,13 +256,18 @@ def _to_weights(compressed: bytes, shape: tuple[int, int]) -> np.ndarray:
     return weights
 
 
+def _to_factors(compressed: bytes, shape: tuple[int, int]) -> np.ndarray:
+    weights = _to_weights(compressed, shape)
+    return np.exp(weights, out=weights)
+
+
 def _descend(lexicon: Broadcast, weights: _Weights, parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
     """One task's change of the weights, and the number of tokens behind it."""
     model, n_tokens = MaxEnt(lexicon.value.masses, aligned_weights(weights())), 0
     for part in parts:
         tokens, sizes = _tokenize(part["text"])
-        slots, _, below = lexicon.value.look_up(tokens, part["tail"])
-        model.learn(_features(tokens, slots, sizes), slots, below)
+        slots, _, words, which, _ = lexicon.value.look_up(tokens, part["tail"])
+        model.learn(_features(tokens, slots, sizes), slots, lexicon.value.tree.steps(words, which))
         n_tokens += len(tokens)
     change = model.weights
     change -= weights()
@@ -224,12 +275,14 @@ def _descend(lexicon: Broadcast, weights: _Weights, parts: Iterable[pa.RecordBat
     return np.rint(change, out=change).clip(-_MOST_UNITS, _MOST_UNITS, out=change), n_tokens
 
 
-def _score(lexicon: Broadcast, weights: _Weights, texts: pa.Array, tails: pa.Array) -> tuple:
+def _score(lexicon: Broadcast, factors: _Weights, texts: pa.Array, tails: pa.Array) -> tuple:
     """Each text's tokens, its known tokens, and the sums of their log10 smoothed counts and probabilities."""
     tokens, sizes = _tokenize(texts)
-    slots, counts, below = lexicon.value.look_up(tokens, tails)
-    model = MaxEnt(lexicon.value.masses, weights())
-    in_context = model.log10_probabilities(_features(tokens, slots, sizes), slots, below)
+    slots, counts, words, which, order = lexicon.value.look_up(tokens, tails)
+    # Neighbours in the tree share many rows of weights, which stay in the cache if they are scored together.
+    features, below = _features(tokens, slots, sizes).take(order, axis=1), lexicon.value.tree.steps(words, which[order])
+    in_context = np.empty(len(tokens))
+    in_context[order] = Scorer(lexicon.value.masses, factors()).log10_probabilities(features, slots[order], below)
     firsts = bounds_of(sizes)[:-1]
     return (
         sizes,
@@ -242,8 +295,7 @@ def _score(lexicon: Broadcast, weights: _Weights, texts: pa.Array, tails: pa.Arr
 def _outside_head(lexicon: Broadcast, texts: pa.Array, keys: pa.Array) -> tuple:
     """The tokens that the head lacks, each after the key of its text."""
     tokens, sizes = _tokenize(texts)
-    distinct, which = np.unique(tokens, return_inverse=True)
-    is_outside = (lexicon.value.find(distinct) < 0)[which]
+    is_outside = lexicon.value.find(tokens) < 0
     return np.repeat(keys.to_numpy(), sizes)[is_outside], tokens[is_outside]
 
 

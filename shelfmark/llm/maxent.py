@@ -6,94 +6,112 @@ may lead on to one of the slot's members. Each feature selects one row of weight
 costs a few small softmaxes.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.llm.arrays import GOLDEN
+from shelfmark.llm.arrays import GOLDEN, bounds_of
 
-BRANCHING = 16
+_BRANCH_BITS = 4
+BRANCHING = 2**_BRANCH_BITS
 SLOTS = BRANCHING**2
 # The smallest table of weights. Any table has a power of two of rows.
 WEIGHT_SHAPE = (2**17, BRANCHING)
 
 _EVENTS_PER_BATCH = 2048
+_EVENTS_SCORED_AT_ONCE = 4096
 _LEARNING_RATE = 0.08
 # The learning rate of a row falls with the square root of its uses, counted in these units.
 _SETTLING_USES = 50
 _LOGIT_LIMIT = 40
+_ODDS_LIMIT = math.exp(_LOGIT_LIMIT)
 _ROW_BYTES = BRANCHING * np.float32().itemsize
+# Sweeping over this many rows of the table costs about as much as looking up a single one.
+_ROWS_PER_LOOKUP = 3
+_ROWS_PER_SWEEP = 2**14
+
+
+class Shares:
+    """Each mass's share of its row."""
+
+    def __init__(self, masses: np.ndarray):
+        masses = masses + np.finfo(np.float32).tiny
+        self.logits = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """The exponentials of ``logits``. An empty branch has zero, since tiny numbers are slow to multiply."""
+        return np.exp(np.where(self.logits < -2 * _LOGIT_LIMIT, -np.inf, self.logits))
 
 
 class Step(NamedTuple):
     """One choice among ``BRANCHING`` branches for each of some events."""
 
-    events: np.ndarray | slice
+    events: np.ndarray
     # A hash of the node at which each event chooses.
     nodes: np.ndarray
-    # A table of the branches' logits under weights of zero, and each event's row in it.
-    log_shares: np.ndarray
+    # A table of the branches' shares under weights of zero, and each event's row in it.
+    shares: Shares
     offsets: np.ndarray
     targets: np.ndarray
 
+    def dealt(self, n_batches: int) -> tuple["Step", list[slice]]:
+        """The step with its events dealt to the batches in turn, so that each batch is a slice, and those slices."""
+        hands = [np.arange(start, len(self.targets), n_batches) for start in range(n_batches)]
+        order, bounds = np.concatenate(hands), bounds_of([len(hand) for hand in hands])
+        step = Step(self.events[order], self.nodes[order], self.shares, self.offsets[order], self.targets[order])
+        return step, [slice(*hand) for hand in pairwise(bounds.tolist())]
+
 
 class MaxEnt:
     """The model. With weights of zero it gives each slot its ``prior`` probability."""
 
     def __init__(self, prior: np.ndarray, weights: np.ndarray):
-        self.weights = weights
-        by_class = prior.reshape(BRANCHING, BRANCHING)
-        # Row c holds the logarithms of the shares within class c, and the last row those of the classes.
-        self._log_shares = log_shares(np.vstack([by_class, by_class.sum(axis=1)]))
+        self._prior, self.weights = prior, weights
         self._uses = np.zeros(len(weights), np.uint32)
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
-        """The probability of each slot and of the steps ``below`` it, given its column of ``features``."""
-        total = np.zeros(len(slots))
-        for step in self._steps(slots, below):
-            rows, chances = self._rows(features, step), np.empty(len(step.targets), np.float32)
-            for batch in _batches(len(chances)):
-                odds, sums = self._odds(rows[:, batch], step, batch)
-                chances[batch] = odds[np.arange(len(odds)), step.targets[batch]] / sums
-            total[step.events] += np.log10(chances)
-        return total
+        """What a :class:`Scorer` gives for the weights as they are now."""
+        return Scorer(self._prior, np.exp(self.weights)).log10_probabilities(features, slots, below)
 
     def learn(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> None:
         """One pass of stochastic gradient descent, in batches that take events evenly from all over the input."""
-        for step in self._steps(slots, below):
-            rows, n_batches = self._rows(features, step), max(1, len(step.targets) // _EVENTS_PER_BATCH)
-            rates = self._rates(rows, n_batches)
-            batches = [slice(start, None, n_batches) for start in range(n_batches)]
-            # Batches interleave, so dealing them all at once reads each line of memory only once.
-            dealt = ([table[:, batch].copy() for batch in batches] for table in (rows, rates))
-            for batch, used, rate in zip(batches, *dealt):
-                gradient, sums = self._odds(used, step, batch)
-                gradient /= -sums[:, None]
-                gradient[np.arange(len(gradient)), step.targets[batch]] += 1
-                self._add(used, rate, gradient)
-
-    def _steps(self, slots: np.ndarray, below: Iterable[Step]) -> Iterator[Step]:
-        """Choosing the class, then the slot within it, and then whatever lies below."""
-        classes, places = np.divmod(slots, BRANCHING)
-        for offsets, targets in ((np.full_like(slots, BRANCHING), classes), (classes, places)):
-            yield Step(slice(None), offsets.view(np.uint64) * GOLDEN, self._log_shares, offsets, targets)
-        yield from below
-
-    def _rows(self, features: np.ndarray, step: Step) -> np.ndarray:
-        is_slice = isinstance(step.events, slice)
-        rows = (features[:, step.events] if is_slice else features.take(step.events, axis=1)) + step.nodes
-        rows >>= 64 - (len(self.weights) - 1).bit_length()
-        return rows.view(np.int64)
+        for level in _steps(self._prior, slots, below):
+            step, batches = level.dealt(max(1, len(level.targets) // _EVENTS_PER_BATCH))
+            rows = _rows(features, step.events, step.nodes, len(self.weights))
+            rates = self._rates(rows, len(batches))
+            for batch in batches:
+                self._add(rows[:, batch], rates[:, batch], self._gradient(rows[:, batch], step, batch))
+
+    def _gradient(self, rows: np.ndarray, step: Step, batch: slice) -> np.ndarray:
+        logits = step.shares.logits.take(step.offsets[batch], axis=0)
+        for feature in rows:
+            logits += _fetch(self.weights, feature)
+        gradient = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        gradient /= -np.einsum("ij->i", gradient)[:, None]
+        np.add.at(gradient.ravel(), _cells(step.targets[batch]), np.float32(1))
+        return gradient
 
     def _rates(self, rows: np.ndarray, n_batches: int) -> np.ndarray:
         """Count these uses of ``rows``, and give each its learning rate."""
-        before = self._uses.take(rows)
-        np.add.at(self._uses, rows.ravel(), np.uint32(1))
-        after = self._uses.take(rows)
-        # A row that many events of a batch update at once takes smaller steps, or it would overshoot.
-        stable = 4 * n_batches / len(rows) / (after - before).astype(np.float32)
-        return np.minimum(_LEARNING_RATE / np.sqrt(1 + after.astype(np.float32) / _SETTLING_USES), stable)
+        most = 4 * n_batches / len(rows)
+        if rows.size * _ROWS_PER_LOOKUP < len(self._uses):
+            before = self._uses.take(rows)
+            np.add.at(self._uses, rows.ravel(), np.uint32(1))
+            after = self._uses.take(rows)
+            return _learning_rates(after, after - before, most)
+        # With many uses, one sweep works out each row's rate, in the place of its new uses.
+        new = np.zeros_like(self._uses)
+        np.add.at(new, rows.ravel(), np.uint32(1))
+        rates = new.view(np.float32)
+        for part in _batches(len(new), _ROWS_PER_SWEEP):
+            self._uses[part] += new[part]
+            rates[part] = _learning_rates(self._uses[part], new[part], most)
+        return rates.take(rows)
 
     def _add(self, rows: np.ndarray, rates: np.ndarray, gradient: np.ndarray) -> None:
         """Add each event's gradient, at their rates, to the rows of its features."""
@@ -103,12 +121,29 @@ class MaxEnt:
             for lane, changes in zip(lanes, (pairs * rate).view(np.complex64)):
                 np.add.at(lane, feature, changes)
 
-    def _odds(self, rows: np.ndarray, step: Step, batch: slice) -> tuple[np.ndarray, np.ndarray]:
-        logits = step.log_shares.take(step.offsets[batch], axis=0)
-        for feature in rows:
-            logits += self.weights.take(feature, axis=0)
-        odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+
+class Scorer:
+    """A model that has finished learning. Its odds are products of ``factors``, the exponentials of the weights."""
+
+    def __init__(self, prior: np.ndarray, factors: np.ndarray):
+        self._prior, self._factors = prior, factors
+
+    def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
+        """The probability of each slot and of the steps ``below`` it, given its column of ``features``."""
+        total = np.zeros(len(slots))
+        for step in _steps(self._prior, slots, below):
+            chances = np.empty(len(step.targets), np.float32)
+            for batch in _batches(len(chances), _EVENTS_SCORED_AT_ONCE):
+                chances[batch] = self._chances(features, step, batch)
+            np.add.at(total, step.events, np.log(chances).astype(np.float64))
+        return total / math.log(10)
+
+    def _chances(self, features: np.ndarray, step: Step, batch: slice) -> np.ndarray:
+        odds = step.shares.odds.take(step.offsets[batch], axis=0)
+        for feature in _rows(features, step.events[batch], step.nodes[batch], len(self._factors)):
+            odds *= _fetch(self._factors, feature)
+        odds.clip(1 / _ODDS_LIMIT, _ODDS_LIMIT, out=odds)
+        return odds.take(_cells(step.targets[batch])) / np.einsum("ij->i", odds)
 
 
 def weight_shape(n_events: int, most_bytes: int) -> tuple[int, int]:
@@ -127,11 +162,43 @@ def aligned_weights(values: np.ndarray) -> np.ndarray:
     return weights
 
 
-def log_shares(masses: np.ndarray) -> np.ndarray:
-    """The logarithm of each mass's share of its row."""
-    masses = masses + np.finfo(np.float32).tiny
-    return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+def _steps(prior: np.ndarray, slots: np.ndarray, below: Iterable[Step]) -> Iterator[Step]:
+    """Choosing the class, then the slot within it, and then whatever lies below."""
+    by_class = prior.reshape(BRANCHING, BRANCHING)
+    # Row c holds the shares within class c, and the last row those of the classes.
+    shares = Shares(np.vstack([by_class, by_class.sum(axis=1)]))
+    events, classes = np.arange(len(slots)), slots // BRANCHING
+    for offsets, targets in ((np.full_like(slots, BRANCHING), classes), (classes, slots - classes * BRANCHING)):
+        yield Step(events, offsets.view(np.uint64) * GOLDEN, shares, offsets, targets)
+    yield from below
+
+
+def _rows(features: np.ndarray, events: np.ndarray, nodes: np.ndarray, n_rows: int) -> np.ndarray:
+    """The row that each feature of these events selects at their nodes."""
+    rows = features.take(events, axis=1)
+    rows += nodes
+    rows >>= 64 - (n_rows - 1).bit_length()
+    return rows.view(np.int64)
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    # Reading one cell of each row first lets the processor load many rows at once, where copying waits for each.
+    table.take(rows << _BRANCH_BITS, mode="wrap")
+    return table.take(rows, axis=0)
+
+
+def _learning_rates(uses: np.ndarray, new_uses: np.ndarray, most: float) -> np.ndarray:
+    """The rates of rows with so many uses in all, and so many in this step."""
+    # A row that many events of a batch update at once takes smaller steps, or it would overshoot.
+    with np.errstate(divide="ignore"):
+        stable = most / new_uses.astype(np.float32)
+    return np.minimum(_LEARNING_RATE / np.sqrt(1 + uses.astype(np.float32) / _SETTLING_USES), stable)
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each event's target lies in a flattened table of the events' branches."""
+    return np.arange(0, len(targets) * BRANCHING, BRANCHING) + targets
 
 
-def _batches(size: int) -> Iterator[slice]:
-    return (slice(start, start + _EVENTS_PER_BATCH) for start in range(0, size, _EVENTS_PER_BATCH))
+def _batches(size: int, batch_size: int) -> Iterator[slice]:
+    return (slice(start, start + batch_size) for start in range(0, size, batch_size))

@@ -11,8 +11,8 @@ from itertools import count, pairwise
 
 import numpy as np
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, mix
-from shelfmark.llm.maxent import BRANCHING, SLOTS, Step, log_shares
+from shelfmark.llm.arrays import GOLDEN, bounds_of, last_at_most, mix
+from shelfmark.llm.maxent import BRANCHING, SLOTS, Shares, Step
 
 _LEAF = -1
 
@@ -25,7 +25,7 @@ class WordTree:
         self._slot_starts = bounds_of(sizes)[np.searchsorted(slots, np.arange(SLOTS + 1))]
         self._roots = np.array([shapes.of(*words) for words in pairwise(self._slot_starts.tolist())])
         self._children = np.array(shapes.children, np.int64).ravel()
-        self._log_shares = log_shares(np.diff(np.reshape(shapes.masses, (-1, BRANCHING + 1))))
+        self._shares = Shares(np.diff(np.reshape(shapes.masses, (-1, BRANCHING + 1))))
         # The shapes lie end to end on one line, so that a single search finds every word's branch.
         cuts = np.array(shapes.cuts, np.int64).reshape(-1, BRANCHING + 1)
         self._branch_starts = bounds_of(np.diff(cuts).ravel())
@@ -37,15 +37,16 @@ class WordTree:
         events = np.arange(len(which))
         for depth in count(1):
             goes_on = shapes != _LEAF
-            kept = goes_on[which]
-            if not kept.any():
+            inner, kept = np.flatnonzero(goes_on), np.flatnonzero(goes_on.take(which))
+            if not len(kept):
                 return
-            events, which = events[kept], (np.cumsum(goes_on) - 1)[which[kept]]
-            words, shapes, places = words[goes_on], shapes[goes_on], places[goes_on]
+            events, which = events.take(kept), (np.cumsum(goes_on) - 1).take(which.take(kept))
+            words, shapes, places = words[inner], shapes[inner], places[inner]
             nodes = mix((words - places).view(np.uint64) * GOLDEN + np.uint64(depth))
-            on_line = self._branch_starts[shapes * BRANCHING] + places
-            branches = np.searchsorted(self._branch_starts, on_line, "right") - 1
-            yield Step(events, nodes[which], self._log_shares, shapes[which], (branches % BRANCHING)[which])
+            firsts = shapes * BRANCHING
+            on_line = self._branch_starts[firsts] + places
+            branches = last_at_most(self._branch_starts, on_line, firsts, BRANCHING)
+            yield Step(events, nodes.take(which), self._shares, shapes.take(which), (branches - firsts).take(which))
             shapes, places = self._children[branches], on_line - self._branch_starts[branches]
 
 
