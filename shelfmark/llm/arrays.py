@@ -31,6 +31,11 @@ def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - bounds_of(sizes)[row]
 
 
+def pick(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The entries or rows at ``places``, which must be in range. Not checking that makes it faster than indexing."""
+    return values.take(places, axis=0, out=out, mode="wrap")
+
+
 def last_at_most(ascending: np.ndarray, values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The last place whose entry is at most each value, if that is one of ``width`` places from the value's start.
 

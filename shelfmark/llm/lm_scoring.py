@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, compress_shorts, decompress_shorts, last_at_most, mix, spread
+from shelfmark.llm.arrays import GOLDEN, bounds_of, compress_shorts, decompress_shorts, last_at_most, mix, pick
 from shelfmark.llm.batches import flat_map, in_slices, map_partitions, mean_over_tasks, per_worker, with_results
 from shelfmark.llm.frames import disclose
 from shelfmark.llm.maxent import SLOTS, MaxEnt, Scorer, aligned_weights, weight_shape
@@ -36,7 +36,7 @@ _OWN_SLOTS = SLOTS // 2
 # A token is a 64-bit hash whose low bits depend on the word's last bytes alone, and name its shared slot.
 _ENDING_MASK = SLOTS - _OWN_SLOTS - 1
 _ENDING_BYTES = 2
-_SKIPS = (2, 3)
+_SLOTS_IN_CONTEXT = 3
 _TOKENS_PER_TALLY = 4_000_000
 _WORDS_PER_BUCKET = 4
 # Weights and their changes travel as 16-bit multiples of this.
@@ -123,10 +123,10 @@ class _Vocabulary:
 
 
 class _Found(NamedTuple):
-    """Each token's slot and count; their distinct words, which one each token is, and an order that sorts by word."""
+    """Each token's slot; the distinct words and their counts; which one each token is, and an order by word."""
 
     slots: np.ndarray
-    counts: np.ndarray
+    word_counts: np.ndarray
     words: np.ndarray
     which: np.ndarray
     order: np.ndarray
@@ -175,12 +175,15 @@ class _Lexicon:
 
     def look_up(self, tokens: np.ndarray, tails: pa.Array) -> _Found:
         """Find each token in the head or in ``tails``, or else take the unknown word of its slot."""
-        numbers = self.find(tokens)
+        # Each token is sought once, and in ascending order, so that the head is read from one end to the other.
+        distinct, which, _ = _grouped(tokens)
+        numbers = self.find(distinct)
         outside = np.flatnonzero(numbers < 0)
-        numbers[outside] = self._beyond_head(tokens[outside], tails)
-        words, which, order = _grouped(numbers)
+        numbers[outside] = self._beyond_head(distinct[outside], tails)
+        words, which, order = _grouped(pick(numbers << len(tokens).bit_length(), which))
+        words >>= len(tokens).bit_length()
         runs = np.searchsorted(self._starts, words, "right") - 1
-        return _Found(self._slots[runs].take(which), self._counts[runs].take(which), words, which, order)
+        return _Found(pick(self._slots[runs], which), self._counts[runs], words, which, order)
 
     def _beyond_head(self, tokens: np.ndarray, tails: pa.Array) -> np.ndarray:
         distinct, which = np.unique(tokens, return_inverse=True)
@@ -221,13 +224,19 @@ def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ascending.take(at, mode="clip") == values, at, -1)
 
 
-def _grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct numbers, which of them each one is, and an order that sorts the numbers."""
-    # Sorting the numbers with their places in the low bits is much faster than sorting the places by number.
-    bits = len(numbers).bit_length()
-    packed = np.sort(numbers << bits | np.arange(len(numbers)))
-    ascending, order, which = packed >> bits, packed & 2**bits - 1, np.empty_like(numbers)
-    is_first = np.diff(ascending, prepend=-1) > 0
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, which of them each one is, and an order that sorts the values.
+
+    That order ignores as many low bits as a place has, so values that differ only there may be listed repeatedly.
+    """
+    # Sorting the values with their places in the low bits is much faster than sorting the places by value.
+    low = 2 ** len(values).bit_length() - 1
+    order = values & ~low
+    order |= np.arange(len(values))
+    order.sort()
+    order &= low
+    ascending, which, is_first = pick(values, order), np.empty_like(order), np.ones(len(values), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_first[1:])
     which[order] = np.cumsum(is_first) - 1
     return ascending.compress(is_first), which, order
 
@@ -286,8 +295,8 @@ def _score(lexicon: Broadcast, factors: _Weights, texts: pa.Array, tails: pa.Arr
     firsts = bounds_of(sizes)[:-1]
     return (
         sizes,
-        np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-        np.add.reduceat(np.log10(counts + _SMOOTHING), firsts),
+        np.add.reduceat(pick(counts > 0, which), firsts, dtype=np.int64),
+        np.add.reduceat(pick(np.log10(counts + _SMOOTHING), which), firsts),
         np.add.reduceat(in_context, firsts),
     )
 
@@ -321,14 +330,18 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _features(tokens: np.ndarray, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hashes of each token's context: the last word, the last two, the last slot, and slots further back."""
-    place = spread(sizes)[1]
-
-    def earlier(values: np.ndarray, distance: int) -> np.ndarray:
-        return np.where(place >= distance, np.roll(values, distance), SLOTS)
-
-    def slot_feature(distance: int) -> np.ndarray:
-        return mix(np.arange(SLOTS + 1, dtype=np.uint64) + np.uint64(distance << 32))[earlier(slots, distance)]
+    firsts = bounds_of(sizes)[:-1]
 
-    bigram = earlier(tokens, 1).view(np.uint64) * GOLDEN
-    trigram = (bigram + earlier(tokens, 2).view(np.uint64)) * GOLDEN
-    return np.stack([bigram, trigram, *map(slot_feature, (1, *_SKIPS))])
+    def earlier(values: np.ndarray) -> np.ndarray:
+        values = np.roll(values, 1)
+        values[firsts] = SLOTS
+        return values
+
+    features, last = np.empty((2 + _SLOTS_IN_CONTEXT, len(tokens)), np.uint64), earlier(tokens.view(np.uint64))
+    bigram, trigram, *by_slot = features
+    np.multiply(last, GOLDEN, out=bigram)
+    np.multiply(earlier(last) + bigram, GOLDEN, out=trigram)
+    for distance, feature in enumerate(by_slot, 1):
+        slots = earlier(slots)
+        pick(mix(np.arange(SLOTS + 1, dtype=np.uint64) + np.uint64(distance << 32)), slots, feature)
+    return features

@@ -8,13 +8,13 @@ costs a few small softmaxes.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of
+from shelfmark.llm.arrays import GOLDEN, bounds_of, pick
 
 _BRANCH_BITS = 4
 BRANCHING = 2**_BRANCH_BITS
@@ -24,6 +24,8 @@ WEIGHT_SHAPE = (2**17, BRANCHING)
 
 _EVENTS_PER_BATCH = 2048
 _EVENTS_SCORED_AT_ONCE = 4096
+# The processor keeps about this many scattered rows, and the addresses of their pages, close at hand.
+_ROWS_PER_BLOCK = 384
 _LEARNING_RATE = 0.08
 # The learning rate of a row falls with the square root of its uses, counted in these units.
 _SETTLING_USES = 50
@@ -32,7 +34,9 @@ _ODDS_LIMIT = math.exp(_LOGIT_LIMIT)
 _ROW_BYTES = BRANCHING * np.float32().itemsize
 # Sweeping over this many rows of the table costs about as much as looking up a single one.
 _ROWS_PER_LOOKUP = 3
-_ROWS_PER_SWEEP = 2**14
+_ROWS_PER_SWEEP = 2**16
+_PAIRS_PER_ROW = BRANCHING // 2
+_PLACES_IN_ROW = np.arange(_PAIRS_PER_ROW)[:, None]
 
 
 class Shares:
@@ -49,30 +53,70 @@ class Shares:
 
 
 class Step(NamedTuple):
-    """One choice among ``BRANCHING`` branches for each of some events."""
+    """One choice among ``BRANCHING`` branches for each of some events. Many events make the same choice."""
 
     events: np.ndarray
-    # A hash of the node at which each event chooses.
+    # Which choice each event makes. The arrays below have one entry per choice.
+    which: np.ndarray
+    # A hash of the node at which it is made.
     nodes: np.ndarray
-    # A table of the branches' shares under weights of zero, and each event's row in it.
+    # A table of the branches' shares under weights of zero, and the choice's row in it.
     shares: Shares
     offsets: np.ndarray
     targets: np.ndarray
 
     def dealt(self, n_batches: int) -> tuple["Step", list[slice]]:
         """The step with its events dealt to the batches in turn, so that each batch is a slice, and those slices."""
-        hands = [np.arange(start, len(self.targets), n_batches) for start in range(n_batches)]
+        hands = [np.arange(start, len(self.events), n_batches) for start in range(n_batches)]
         order, bounds = np.concatenate(hands), bounds_of([len(hand) for hand in hands])
-        step = Step(self.events[order], self.nodes[order], self.shares, self.offsets[order], self.targets[order])
+        step = self._replace(events=pick(self.events, order), which=pick(self.which, order))
         return step, [slice(*hand) for hand in pairwise(bounds.tolist())]
 
 
+class _Workspace:
+    """Arrays that batch after batch of ``n_events`` works in, so that they stay in the processor's cache."""
+
+    def __init__(self, n_events: int):
+        n_blocks = max(1, n_events // _ROWS_PER_BLOCK)
+        # The blocks are filled up to whole cache lines with events whose rate is zero.
+        n_filled = n_events + -n_events % (n_blocks * _PAIRS_PER_ROW)
+        tables = aligned_weights(np.zeros((3 * n_filled, BRANCHING), np.float32)).reshape(3, n_filled, BRANCHING)
+        # A value for each branch of each event, room for a row of weights each, and where each event's values start.
+        self.branches, self._fetched, _ = tables[:, :n_events]
+        self.starts = np.arange(n_events) * BRANCHING
+        # An update uses the same memory block by block, with one line for each pair of branches.
+        self._gradient = tables[0].view(np.complex64).reshape(n_blocks, -1, _PAIRS_PER_ROW).mT
+        self._changes, self._pairs, cells = tables.reshape(3, n_blocks, _PAIRS_PER_ROW, -1)
+        self._cells = cells.view(np.int64)
+        self._firsts, self._rates = np.zeros_like(self._cells[:, :1]), np.zeros_like(self._pairs[:, :1])
+
+    def fetch(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """A copy of one row for each event, valid until the next call."""
+        # Reading one cell of each row first lets the processor load many rows at once, where copying waits for each.
+        table.take(rows << _BRANCH_BITS, mode="wrap")
+        return pick(table, rows, self._fetched)
+
+    def scatter(self, table: np.ndarray, rows: np.ndarray, rates: np.ndarray) -> None:
+        """Add each event's ``branches``, at their rates, to the rows of its features. This overwrites ``branches``."""
+        # Adding two weights at a time, as one complex number, halves the work of the scattered update.
+        weights, changes = table.view(np.complex64).reshape(-1, copy=False), self._changes.view(np.complex64).ravel()
+        firsts, doubled = self._firsts.ravel()[: len(self.starts)], self._rates.reshape(-1, 2)[: len(self.starts)]
+        # All pairs of a block's rows are updated before the next block's, so no row is loaded again for its next pair.
+        self._pairs.view(np.complex64)[:] = self._gradient
+        for feature, rate in zip(rows, rates):
+            np.left_shift(feature, _BRANCH_BITS - 1, out=firsts)
+            doubled[:, 0] = doubled[:, 1] = rate
+            np.add(self._firsts, _PLACES_IN_ROW, out=self._cells)
+            np.multiply(self._rates, self._pairs, out=self._changes)
+            np.add.at(weights, self._cells.ravel(), changes)
+
+
 class MaxEnt:
     """The model. With weights of zero it gives each slot its ``prior`` probability."""
 
     def __init__(self, prior: np.ndarray, weights: np.ndarray):
         self._prior, self.weights = prior, weights
-        self._uses = np.zeros(len(weights), np.uint32)
+        self._uses, self._workspace = np.zeros(len(weights), np.uint32), lru_cache(1)(_Workspace)
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
         """What a :class:`Scorer` gives for the weights as they are now."""
@@ -81,69 +125,76 @@ class MaxEnt:
     def learn(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> None:
         """One pass of stochastic gradient descent, in batches that take events evenly from all over the input."""
         for level in _steps(self._prior, slots, below):
-            step, batches = level.dealt(max(1, len(level.targets) // _EVENTS_PER_BATCH))
-            rows = _rows(features, step.events, step.nodes, len(self.weights))
+            step, batches = level.dealt(max(1, len(level.events) // _EVENTS_PER_BATCH))
+            rows = _rows(features, step.events, pick(step.nodes, step.which), len(self.weights))
             rates = self._rates(rows, len(batches))
-            for batch in batches:
-                self._add(rows[:, batch], rates[:, batch], self._gradient(rows[:, batch], step, batch))
-
-    def _gradient(self, rows: np.ndarray, step: Step, batch: slice) -> np.ndarray:
-        logits = step.shares.logits.take(step.offsets[batch], axis=0)
+            offsets, targets = pick(step.offsets, step.which), pick(step.targets, step.which)
+            with np.errstate():
+                # NumPy copies broadcast operands whose rows are shorter than its buffer. The context restores the size.
+                np.setbufsize(_ROWS_PER_BLOCK)
+                for batch in batches:
+                    gradient = self._gradient(rows[:, batch], step.shares, offsets[batch], targets[batch])
+                    self._add(rows[:, batch], rates[:, batch], gradient)
+
+    def _gradient(self, rows: np.ndarray, shares: Shares, offsets: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        space = self._workspace(len(targets))
+        logits = pick(shares.logits, offsets, space.branches)
         for feature in rows:
-            logits += _fetch(self.weights, feature)
+            logits += space.fetch(self.weights, feature)
         gradient = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        gradient /= -np.einsum("ij->i", gradient)[:, None]
-        np.add.at(gradient.ravel(), _cells(step.targets[batch]), np.float32(1))
+        gradient /= (-np.einsum("ij->i", gradient)).repeat(BRANCHING).reshape(gradient.shape)
+        np.add.at(gradient.ravel(), space.starts + targets, np.float32(1))
         return gradient
 
     def _rates(self, rows: np.ndarray, n_batches: int) -> np.ndarray:
         """Count these uses of ``rows``, and give each its learning rate."""
         most = 4 * n_batches / len(rows)
         if rows.size * _ROWS_PER_LOOKUP < len(self._uses):
-            before = self._uses.take(rows)
+            before = pick(self._uses, rows)
             np.add.at(self._uses, rows.ravel(), np.uint32(1))
-            after = self._uses.take(rows)
+            after = pick(self._uses, rows)
             return _learning_rates(after, after - before, most)
-        # With many uses, one sweep works out each row's rate, in the place of its new uses.
+        # With many uses, one sweep works out each used row's rate, in the place of its new uses.
         new = np.zeros_like(self._uses)
         np.add.at(new, rows.ravel(), np.uint32(1))
         rates = new.view(np.float32)
         for part in _batches(len(new), _ROWS_PER_SWEEP):
             self._uses[part] += new[part]
-            rates[part] = _learning_rates(self._uses[part], new[part], most)
-        return rates.take(rows)
+            used = np.flatnonzero(new[part] > 0)
+            rates[part][used] = _learning_rates(pick(self._uses[part], used), pick(new[part], used), most)
+        return pick(rates, rows)
 
     def _add(self, rows: np.ndarray, rates: np.ndarray, gradient: np.ndarray) -> None:
         """Add each event's gradient, at their rates, to the rows of its features."""
-        # Adding two weights at a time, as one complex number, halves the work of the scattered update.
-        lanes, pairs = self.weights.view(np.complex64).T, gradient.view(np.complex64).T.copy().view(np.float32)
-        for feature, rate in zip(rows, (rates * np.complex64(1 + 1j)).view(np.float32)):
-            for lane, changes in zip(lanes, (pairs * rate).view(np.complex64)):
-                np.add.at(lane, feature, changes)
+        space = self._workspace(len(gradient))
+        space.branches[:] = gradient
+        space.scatter(self.weights, rows, rates)
 
 
 class Scorer:
     """A model that has finished learning. Its odds are products of ``factors``, the exponentials of the weights."""
 
     def __init__(self, prior: np.ndarray, factors: np.ndarray):
-        self._prior, self._factors = prior, factors
+        self._prior, self._factors, self._workspace = prior, factors, lru_cache(2)(_Workspace)
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, below: Iterable[Step] = ()) -> np.ndarray:
         """The probability of each slot and of the steps ``below`` it, given its column of ``features``."""
         total = np.zeros(len(slots))
         for step in _steps(self._prior, slots, below):
-            chances = np.empty(len(step.targets), np.float32)
+            chances = np.empty(len(step.events), np.float32)
             for batch in _batches(len(chances), _EVENTS_SCORED_AT_ONCE):
                 chances[batch] = self._chances(features, step, batch)
             np.add.at(total, step.events, np.log(chances).astype(np.float64))
         return total / math.log(10)
 
     def _chances(self, features: np.ndarray, step: Step, batch: slice) -> np.ndarray:
-        odds = step.shares.odds.take(step.offsets[batch], axis=0)
-        for feature in _rows(features, step.events[batch], step.nodes[batch], len(self._factors)):
-            odds *= _fetch(self._factors, feature)
+        which = step.which[batch]
+        space = self._workspace(len(which))
+        odds = pick(step.shares.odds, pick(step.offsets, which), space.branches)
+        for feature in _rows(features, step.events[batch], pick(step.nodes, which), len(self._factors)):
+            odds *= space.fetch(self._factors, feature)
         odds.clip(1 / _ODDS_LIMIT, _ODDS_LIMIT, out=odds)
-        return odds.take(_cells(step.targets[batch])) / np.einsum("ij->i", odds)
+        return pick(odds.ravel(), space.starts + pick(step.targets, which)) / np.einsum("ij->i", odds)
 
 
 def weight_shape(n_events: int, most_bytes: int) -> tuple[int, int]:
@@ -167,38 +218,26 @@ def _steps(prior: np.ndarray, slots: np.ndarray, below: Iterable[Step]) -> Itera
     by_class = prior.reshape(BRANCHING, BRANCHING)
     # Row c holds the shares within class c, and the last row those of the classes.
     shares = Shares(np.vstack([by_class, by_class.sum(axis=1)]))
-    events, classes = np.arange(len(slots)), slots // BRANCHING
-    for offsets, targets in ((np.full_like(slots, BRANCHING), classes), (classes, slots - classes * BRANCHING)):
-        yield Step(events, offsets.view(np.uint64) * GOLDEN, shares, offsets, targets)
+    events, (classes, members) = np.arange(len(slots)), np.divmod(np.arange(SLOTS), BRANCHING)
+    for offsets, targets in ((np.full(SLOTS, BRANCHING), classes), (classes, members)):
+        yield Step(events, slots, offsets.view(np.uint64) * GOLDEN, shares, offsets, targets)
     yield from below
 
 
 def _rows(features: np.ndarray, events: np.ndarray, nodes: np.ndarray, n_rows: int) -> np.ndarray:
     """The row that each feature of these events selects at their nodes."""
-    rows = features.take(events, axis=1)
+    rows = features.take(events, axis=1, mode="wrap")
     rows += nodes
     rows >>= 64 - (n_rows - 1).bit_length()
     return rows.view(np.int64)
 
 
-def _fetch(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    # Reading one cell of each row first lets the processor load many rows at once, where copying waits for each.
-    table.take(rows << _BRANCH_BITS, mode="wrap")
-    return table.take(rows, axis=0)
-
-
 def _learning_rates(uses: np.ndarray, new_uses: np.ndarray, most: float) -> np.ndarray:
     """The rates of rows with so many uses in all, and so many in this step."""
     # A row that many events of a batch update at once takes smaller steps, or it would overshoot.
-    with np.errstate(divide="ignore"):
-        stable = most / new_uses.astype(np.float32)
+    stable = most / new_uses.astype(np.float32)
     return np.minimum(_LEARNING_RATE / np.sqrt(1 + uses.astype(np.float32) / _SETTLING_USES), stable)
 
 
-def _cells(targets: np.ndarray) -> np.ndarray:
-    """Where each event's target lies in a flattened table of the events' branches."""
-    return np.arange(0, len(targets) * BRANCHING, BRANCHING) + targets
-
-
 def _batches(size: int, batch_size: int) -> Iterator[slice]:
     return (slice(start, start + batch_size) for start in range(0, size, batch_size))

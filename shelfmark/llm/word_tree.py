@@ -11,7 +11,7 @@ from itertools import count, pairwise
 
 import numpy as np
 
-from shelfmark.llm.arrays import GOLDEN, bounds_of, last_at_most, mix
+from shelfmark.llm.arrays import GOLDEN, bounds_of, last_at_most, mix, pick
 from shelfmark.llm.maxent import BRANCHING, SLOTS, Shares, Step
 
 _LEAF = -1
@@ -37,16 +37,16 @@ class WordTree:
         events = np.arange(len(which))
         for depth in count(1):
             goes_on = shapes != _LEAF
-            inner, kept = np.flatnonzero(goes_on), np.flatnonzero(goes_on.take(which))
+            inner, kept = np.flatnonzero(goes_on), np.flatnonzero(pick(goes_on, which))
             if not len(kept):
                 return
-            events, which = events.take(kept), (np.cumsum(goes_on) - 1).take(which.take(kept))
+            events, which = pick(events, kept), pick(np.cumsum(goes_on) - 1, pick(which, kept))
             words, shapes, places = words[inner], shapes[inner], places[inner]
             nodes = mix((words - places).view(np.uint64) * GOLDEN + np.uint64(depth))
             firsts = shapes * BRANCHING
             on_line = self._branch_starts[firsts] + places
             branches = last_at_most(self._branch_starts, on_line, firsts, BRANCHING)
-            yield Step(events, nodes.take(which), self._shares, shapes.take(which), (branches - firsts).take(which))
+            yield Step(events, which, nodes, self._shares, shapes, branches - firsts)
             shapes, places = self._children[branches], on_line - self._branch_starts[branches]
 
 

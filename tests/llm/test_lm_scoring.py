@@ -2,9 +2,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfmark.llm import lm_scoring, queries
+from shelfmark.llm import lm_scoring, maxent, queries
 from shelfmark.llm.arrays import mix
 from shelfmark.llm.lm_scoring import score_documents
 from shelfmark.llm.maxent import SLOTS, WEIGHT_SHAPE, MaxEnt, aligned_weights, weight_shape
@@ -104,6 +105,68 @@ def test_every_use_of_a_row_adds_its_change_and_rows_lie_on_cache_lines():
     assert model.weights.ctypes.data % 64 == 0
 
 
+@pytest.mark.parametrize("n_events", [0, 1, 767, 768, 2051])
+def test_updates_in_blocks_equal_updates_one_by_one_batch_after_batch(n_events):
+    rng = np.random.default_rng(19)
+    expected = rng.random(WEIGHT_SHAPE, np.float32)
+    model = MaxEnt(np.ones(SLOTS), aligned_weights(expected))
+    for _ in range(3):
+        rows, rates = rng.integers(0, 400, (5, n_events)), rng.random((5, n_events), np.float32)
+        gradient = rng.standard_normal((n_events, WEIGHT_SHAPE[1]), np.float32)
+        model._add(rows, rates, gradient)
+        np.add.at(expected, rows, rates[:, :, None] * gradient)
+    np.testing.assert_array_equal(model.weights, expected)
+
+
+def test_learning_works_out_rates_only_for_rows_in_use_and_restores_the_buffer_size(monkeypatch):
+    sizes, learning_rates, buffer_size = [], maxent._learning_rates, np.getbufsize()
+
+    def recording_rates(uses, *options):
+        sizes.append(uses.size)
+        return learning_rates(uses, *options)
+
+    monkeypatch.setattr(maxent, "_learning_rates", recording_rates)
+    context = mix(np.arange(1, 6, dtype=np.uint64))[:, None].repeat(20_000, axis=1)
+    MaxEnt(np.ones(SLOTS), np.zeros(WEIGHT_SHAPE, np.float32)).learn(context, np.full(20_000, 3))
+    assert sum(sizes) == 2 * len(context)
+    assert np.getbufsize() == buffer_size
+
+
+def look_up_in(head, counts, tokens):
+    runs, sizes = np.unique([head & lm_scoring._ENDING_MASK, counts], axis=1, return_counts=True)
+    no_tails = pa.nulls(1, pa.list_(pa.struct(dict.fromkeys(["token", "count", "place"], pa.int64()))))
+    return lm_scoring._Lexicon(*runs, sizes, head, counts).look_up(tokens, no_tails)
+
+
+def test_a_repeated_token_is_sought_in_the_vocabulary_once(monkeypatch):
+    sought, find = [], lm_scoring._Lexicon.find
+
+    def recording_find(lexicon, tokens):
+        sought.extend(tokens.tolist())
+        return find(lexicon, tokens)
+
+    monkeypatch.setattr(lm_scoring._Lexicon, "find", recording_find)
+    head = np.sort(mix(np.arange(300, dtype=np.uint64)).view(np.int64))
+    look_up_in(head, np.arange(1, 301), np.tile(head[::-1], 20))
+    assert sought == head.tolist()
+
+
+def test_tokens_that_differ_only_in_their_low_bits_stay_apart():
+    tokens = np.random.default_rng(20).integers(-200, 200, 5000)
+    found = look_up_in(np.arange(-150, 150), np.arange(1, 301), tokens)
+    is_known = (tokens >= -150) & (tokens < 150)
+    np.testing.assert_array_equal(found.word_counts[found.which], np.where(is_known, tokens + 151, 0))
+    assert (np.diff(found.words) > 0).all()
+
+
+def test_a_context_does_not_reach_into_the_text_before():
+    tokens, sizes = mix(np.arange(12, dtype=np.uint64)).view(np.int64), np.array([1, 2, 5, 1, 3])
+    texts = np.split(tokens, np.cumsum(sizes)[:-1])
+    alone = [lm_scoring._features(text, text % SLOTS, np.array([len(text)])) for text in texts]
+    np.testing.assert_array_equal(lm_scoring._features(tokens, tokens % SLOTS, sizes), np.hstack(alone))
+    assert len({tuple(features[:, 0]) for features in alone}) == 1
+
+
 def test_a_small_corpus_does_not_send_a_table_of_weights_from_every_core(spark, monkeypatch):
     senders, mean_over_tasks = [], lm_scoring.mean_over_tasks
 
